@@ -1,0 +1,51 @@
+"""Comparing results as bags of rows, with each other and with SQL run in DuckDB."""
+
+import math
+from pathlib import Path
+
+import duckdb
+import pyarrow
+from pyspark.sql import DataFrame
+
+TABLES = (
+    "ledger_entries",
+    "ledger_csv_lines",
+    "ledger_changes",
+    "rate_files",
+    "rate_messages",
+    "loan_applications",
+    "txn_categories",
+)
+
+
+def run_sql(statement: str, data_dir: str) -> pyarrow.Table:
+    """The result of a DuckDB statement over the tables of a data folder."""
+    with duckdb.connect() as database:
+        for name in TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        return database.sql(statement).to_arrow_table()
+
+
+def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | pyarrow.Table) -> None:
+    """Both have the same columns and the same rows in any order. Floats may differ by the rounding of a sum."""
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    assert actual.column_names == expected.column_names
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+    floats_last = sorted(actual.column_names, key=lambda name: pyarrow.types.is_floating(actual[name].type))
+    for found, wanted in zip(_sorted_rows(actual, floats_last), _sorted_rows(expected, floats_last)):
+        assert found == wanted or all(map(_agree, found, wanted)), f"{floats_last}: {found} instead of {wanted}"
+
+
+def _sorted_rows(table: pyarrow.Table, columns: list[str]) -> list[tuple]:
+    def sort_key(row: tuple) -> list[tuple]:
+        return [(0,) if value is None else (1, round(value, 5) if isinstance(value, float) else value) for value in row]
+
+    values = ([None if value != value else value for value in table[name].to_pylist()] for name in columns)
+    return sorted(zip(*values), key=sort_key)
+
+
+def _agree(found: object, wanted: object) -> bool:
+    if isinstance(found, float) and wanted is not None:
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-7)
+    return found == wanted
