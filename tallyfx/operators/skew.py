@@ -5,11 +5,11 @@ see single rows in order. A small sample finds the hot keys and decides where to
 work is divided: every row is processed, and the result is the same whatever the sample holds.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import accumulate
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,6 +27,18 @@ Figure = tuple[Callable[[Column], Column], Column]
 """An aggregate that can be combined with itself (``F.sum``, ``F.min`` or ``F.max``) and the value it runs over."""
 
 
+class _HotKeys(NamedTuple):
+    """One row for the hash of each hot key, with the number of blocks that it fills as ``_parts``."""
+
+    summaries: DataFrame
+    most_parts: int
+
+    def attach(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the summary of each row's key, null unless it is hot."""
+        hashed = frame.withColumn("_key", F.xxhash64(*keys))
+        return hashed.join(F.broadcast(self.summaries), "_key", "left").drop("_key")
+
+
 def broadcast_if_small(lookup: DataFrame, derived_from: DataFrame | None = None) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows it; else the join shuffles as usual.
 
@@ -48,9 +60,11 @@ class Blocks:
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys, self.order = list(keys), list(order)
-        cuts = self._choose_cuts(frame)
-        self.is_split = cuts is not None
-        self.rows = self._number_blocks(frame, cuts) if self.is_split else frame
+        positions = F.sort_array(F.collect_list(F.struct(*order)))
+        cuts = F.filter(positions, lambda _, index: (index + 1) % _SAMPLES_PER_BLOCK == 0)
+        hot = _hot_keys(frame, keys, order, _cuts=cuts)
+        self.is_split = hot is not None
+        self.rows = self._number_blocks(frame, hot) if self.is_split else frame
         self.block_keys = [*self.keys, "_block"] if self.is_split else self.keys
 
     @property
@@ -84,23 +98,19 @@ class Blocks:
         if not self.is_split:
             return self.rows.withColumns(columns(self.window))
         own, lent = self.rows.withColumn("_own", F.lit(True)), self._lead_in(depth).withColumn("_own", F.lit(False))
-        return own.unionByName(lent).withColumns(columns(self.window)).where("_own").drop("_own", "_block")
+        return own.unionByName(lent).withColumns(columns(self.window)).where("_own").drop("_own", "_hot", "_block")
 
-    def _choose_cuts(self, frame: DataFrame) -> DataFrame | None:
-        positions = F.sort_array(F.collect_list(F.struct(*self.order)))
-        cuts = F.filter(positions, lambda _, index: (index + 1) % _SAMPLES_PER_BLOCK == 0)
-        return _hot_keys(frame, self.keys, cuts.alias("_cuts"), self.order)
-
-    def _number_blocks(self, frame: DataFrame, cuts: DataFrame) -> DataFrame:
-        """Number each row of a hot key with the count of cuts at or before it, found by binary search."""
-        most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
-        rows = frame.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(cuts), "_key", "left")
-        rows = rows.withColumn("_block", F.when(F.col("_cuts").isNotNull(), 0))
-        for power in reversed(range(most_cuts.bit_length())):
+    def _number_blocks(self, frame: DataFrame, hot: _HotKeys) -> DataFrame:
+        """Number each row with the count of its key's cuts at or before it, found by binary search.
+
+        Filters must use ``_hot``. One on ``_block`` would be pushed through the search and triple in size at each step.
+        """
+        rows = hot.attach(frame, self.keys).withColumns({"_hot": F.col("_cuts").isNotNull(), "_block": F.lit(0)})
+        for power in reversed(range(hot.most_parts.bit_length())):
             further = F.col("_block") + 2**power
             reached = F.get("_cuts", further - 1) <= F.struct(*self.order)
             rows = rows.withColumn("_block", F.when(reached, further).otherwise(F.col("_block")))
-        return rows.drop("_key", "_cuts")
+        return rows.drop("_parts", "_cuts")
 
     def _across_blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy("_block")
@@ -108,7 +118,7 @@ class Blocks:
     def _carry(self, rows: DataFrame, figures: dict[str, Figure], blocks: tuple[int, int]) -> DataFrame:
         """One row per block of a hot key, with the figures over a range of the key's blocks."""
         per_block = (
-            rows.where(F.col("_block").isNotNull())
+            rows.where("_hot")
             .groupBy(*self.block_keys)
             .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in figures.items()))
         )
@@ -134,7 +144,7 @@ class Blocks:
         columns = [name for name in self.rows.columns if name != "_block"]
         from_end = Window.partitionBy(*self.block_keys).orderBy(*(F.desc(name) for name in self.order))
         tails = (
-            self.rows.where(F.col("_block").isNotNull())
+            self.rows.where("_hot")
             .withColumn("_from_end", F.row_number().over(from_end))
             .where(F.col("_from_end") <= depth)
         )
@@ -153,7 +163,7 @@ class Salting:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self._hot = _hot_keys(facts, keys, F.ceil(F.count("*") / _SAMPLES_PER_BLOCK).alias("_parts"))
+        self._hot = _hot_keys(facts, keys)
         self.join_keys = self.keys if self._hot is None else [*self.keys, "_salt"]
 
     def spread(self, facts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -175,8 +185,7 @@ class Salting:
     def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
         if self._hot is None:
             return frame
-        with_parts = frame.withColumn("_key", F.xxhash64(*self.keys)).join(F.broadcast(self._hot), "_key", "left")
-        return with_parts.withColumn("_salt", salt).drop("_key", "_parts")
+        return self._hot.attach(frame, self.keys).withColumn("_salt", salt).drop("_parts")
 
 
 def salted_join(
@@ -200,22 +209,33 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFra
     return rows.withColumn(name, first_numbers[part] + position).drop("_id")
 
 
-def _hot_keys(frame: DataFrame, keys: Sequence[str], summary: Column, keep: Sequence[str] = ()) -> DataFrame | None:
-    """The hash of each key that fills more than a block, with a summary of its sampled rows; None if no key does.
+def _hot_keys(frame: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), **summaries: Column) -> _HotKeys | None:
+    """The keys that fill more than a block, with aggregates over their sampled rows; None if no key does.
 
-    The sample holds a fixed number of rows per shuffle partition, which bounds the result. It is written down so that
-    every later reading, and every repeated task, sees the same keys.
+    One scan draws a sample, which is thinned to a fixed number of rows per shuffle partition. That bounds the result,
+    so it can be collected, and every later reading and every repeated task then sees the same keys.
     """
     spark = frame.sparkSession
-    row_count = frame.count()
-    blocks = _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    block_rows = max(_setting(spark, BLOCK_ROWS_SETTING), math.ceil(row_count / blocks))
-    if row_count <= block_rows:
+    rate = min(1.0, _SAMPLES_PER_BLOCK / _setting(spark, BLOCK_ROWS_SETTING))
+    wanted = _SAMPLES_PER_BLOCK * _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sample = frame.select(*keys, *keep).sample(rate, seed=0).select(F.xxhash64(*keys).alias("_key"), *keep).persist()
+    try:
+        drawn = sample.count()
+        if drawn <= _SAMPLES_PER_BLOCK:
+            return None
+        parts = F.ceil(F.count("*") / _SAMPLES_PER_BLOCK).alias("_parts")
+        hot = (
+            sample.sample(min(1.0, wanted / drawn), seed=1)
+            .groupBy("_key")
+            .agg(parts, *(summary.alias(name) for name, summary in summaries.items()))
+            .where(F.col("_parts") > 1)
+        )
+        found = hot.toArrow()
+    finally:
+        sample.unpersist()
+    if not found.num_rows:
         return None
-    sample = frame.select(*keys, *keep).sample(min(1.0, _SAMPLES_PER_BLOCK / block_rows), seed=0)
-    summaries = sample.groupBy(F.xxhash64(*keys).alias("_key")).agg(summary, F.count("*").alias("_samples"))
-    hot = materialize(summaries.where(F.col("_samples") > _SAMPLES_PER_BLOCK).drop("_samples"))
-    return None if hot.isEmpty() else hot
+    return _HotKeys(spark.createDataFrame(found, hot.schema), max(found["_parts"].to_pylist()))
 
 
 def _merge(aggregate: Callable[[Column], Column], own: Column, carried: Column) -> Column:
