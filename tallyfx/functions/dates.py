@@ -43,9 +43,14 @@ def months_through(first: Column | str, last: Column | str) -> Column:
 
 
 def on_days(column: str, days: Iterable[date]) -> Column:
-    """Whether the date column holds one of the days, in a form that reaches the Parquet scan."""
-    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
-    return F.expr(f"`{column}` IS NOT NULL AND `{column}` IN ({listed})") if listed else F.lit(False)
+    """Whether the date column holds one of the days, in a form that reaches the Parquet scan. Never null."""
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
+    literals = [f"DATE'{day.isoformat()}'" for day in days]
+    in_span = f"`{column}` IS NOT NULL AND `{column}` >= {literals[0]} AND `{column}` <= {literals[-1]}"
+    has_gaps = (days[-1] - days[0]).days >= len(days)
+    return F.expr(f"{in_span} AND `{column}` IN ({', '.join(literals)})" if has_gaps else in_span)
 
 
 def days_through(first: date, last: date) -> list[date]:

@@ -11,7 +11,8 @@ FILE_SUFFIX = ".json"
 # so that a number there isn't mistaken for a code.
 DOCUMENT_SCHEMA = "STRUCT<base: VARIANT, date: STRING, rates: MAP<STRING, STRING>>"
 
-_NUMBER = r"\A\s*\+?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+# Spark's cast also reads Java's forms, such as 1.5f and 0x1p3, which are no numbers in a document.
+_JAVA_NUMBER_MARKS = "[dDfFxX]"
 
 
 def parse_document(text: Column) -> Column:
@@ -58,17 +59,16 @@ def listed_rates(parsed: Column) -> Column:
     return F.when(F.size(F.array_distinct(codes)) == F.size(codes), entries).otherwise(last_entries)
 
 
-def usable_rate(text: Column) -> Column:
-    """The rate if the text is a positive finite number, else null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (number > 0) & (number < float("inf")), number)
+def is_usable(text: Column) -> Column:
+    """Whether the text of a rate is a positive finite number. Never null."""
+    return _is_positive_finite(_number(text)).eqNullSafe(True)
 
 
 def usable_rates(listed: Column, base: Column) -> Column:
     """The map from code to usable rate. The base is always in it, at 1."""
-    numbers = F.transform_values(F.map_from_entries(listed), lambda _, text: usable_rate(text))
-    others = F.map_filter(numbers, lambda code, rate: rate.isNotNull() & (code != base))
-    return F.when(base.isNotNull(), F.map_concat(F.create_map(base, F.lit(1.0)), others))
+    numbers = F.transform(listed, lambda entry: _entry(entry["key"], _number(entry["value"])))
+    others = F.filter(numbers, lambda entry: _is_positive_finite(entry["value"]) & (entry["key"] != base))
+    return F.when(base.isNotNull(), F.map_from_entries(F.concat(F.array(_entry(base, F.lit(1.0))), others)))
 
 
 def date_in_name(file_name: Column) -> Column:
@@ -80,3 +80,15 @@ def date_in_name(file_name: Column) -> Column:
 def name_for_date(day: Column) -> Column:
     """The name of a date's rate file."""
     return F.concat(day.cast("string"), F.lit(FILE_SUFFIX))
+
+
+def _number(text: Column) -> Column:
+    return F.when(~text.rlike(_JAVA_NUMBER_MARKS), text.try_cast("double"))
+
+
+def _is_positive_finite(number: Column) -> Column:
+    return (number > 0) & (number < float("inf"))
+
+
+def _entry(code: Column, rate: Column) -> Column:
+    return F.struct(code.alias("key"), rate.alias("value"))

@@ -32,8 +32,13 @@ def whole_number(number: Column) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """The amount as an exact decimal with two places, halves away from zero."""
-    return amount.cast("decimal(26, 2)")
+    """The amount as a whole number of cents, halves away from zero.
+
+    Only amounts whose cents a float can't tell for certain take the slow way through a decimal.
+    """
+    nearest = F.rint(amount * 100)
+    is_certain = (F.abs(amount * 100 - nearest) < 0.25) & (F.abs(amount) < 1e12)
+    return F.when(is_certain, nearest.cast("bigint")).otherwise((amount.cast("decimal(26, 2)") * 100).cast("bigint"))
 
 
 def rate_of(currency: Column, rates: Column | str = "rates") -> Column:

@@ -3,16 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The words with which the bank's systems open a posting's text. A longer form stands before its shorter one.
+# The words with which the bank's systems open a posting's text.
 CHANNELS = (
     "atm cash",
     "balance enquiry",
-    "card check",
     "card",
+    "card check",
     "cheque",
     "fx deal",
-    "giro salary",
     "giro",
+    "giro salary",
     "interest credit",
     "inward",
     "late fee",
@@ -27,13 +27,13 @@ CHANNELS = (
 )
 OTHER_CHANNEL = "other"
 
-_CHANNEL = rf"\A({'|'.join(CHANNELS)})(?: |\z)"
 _WORD = r"[\p{L}\p{M}\p{Nd}]+"
 
 
-def description_of(details: Column | str) -> Column:
+def description_of(details: Column) -> Column:
     """The text in lower case, with runs of spaces made one and edge spaces removed."""
-    return F.trim(F.regexp_replace(F.lower(details), " {2,}", " "))
+    single_spaced = F.when(details.contains("  "), F.regexp_replace(details, " {2,}", " ")).otherwise(details)
+    return F.lower(F.trim(single_spaced))
 
 
 def words_of(text: Column | str) -> Column:
@@ -41,12 +41,12 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def channel_of(details: Column | str) -> Column:
-    """The way in which a posting was made, from the words that open its text."""
-    opening = F.regexp_extract(description_of(details), _CHANNEL, 1)
-    return F.coalesce(F.nullif(opening, F.lit("")), F.lit(OTHER_CHANNEL))
+def channel_of(description: Column) -> Column:
+    """The way in which a posting was made, from the one or two words that open its description."""
+    pair, word = (F.substring_index(description, " ", count) for count in (2, 1))
+    return F.when(pair.isin(*CHANNELS), pair).when(word.isin(*CHANNELS), word).otherwise(OTHER_CHANNEL)
 
 
-def after_channel(details: Column | str) -> Column:
+def after_channel(description: Column, channel: Column) -> Column:
     """The description without its opening channel words: the counterparty and whatever was noted after it."""
-    return F.regexp_replace(description_of(details), _CHANNEL, "")
+    return F.when(channel == OTHER_CHANNEL, description).otherwise(F.substr(description, F.length(channel) + 2))

@@ -7,8 +7,8 @@ Each departure is measured as surprise in nats, so the four add up. A leg is alw
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfx.functions.text import after_channel, channel_of
 from tallyfx.operators.conversion import sides
+from tallyfx.operators.payees import with_channels
 from tallyfx.operators.skew import Salting
 from tallyfx.sinks.folders import materialize
 
@@ -41,9 +41,14 @@ def score(postings: DataFrame) -> DataFrame:
         "timing": _rarity(F.col("with_time_slot") - 1, others, F.col("time_slot_share")),
     }
     parts = [F.col(f"{aspect}_surprise") for aspect in ASPECTS]
-    greatest = F.greatest(*(F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in zip(ASPECTS, parts)))
+    named = (F.struct(part.alias("part"), F.lit(aspect).alias("aspect")) for aspect, part in zip(ASPECTS, parts))
     return judged.withColumns({f"{aspect}_surprise": surprises[aspect] for aspect in ASPECTS}).select(
-        "txn_id", "account_id", "txn_date", sum(parts).alias("anomaly_score"), greatest["name"].alias("main_reason"), *parts
+        "txn_id",
+        "account_id",
+        "txn_date",
+        sum(parts).alias("anomaly_score"),
+        F.greatest(*named)["aspect"].alias("main_reason"),
+        *parts,
     )
 
 
@@ -51,7 +56,7 @@ def _events(postings: DataFrame) -> DataFrame:
     is_deposit = (F.col("withdrawal_amt") == 0) & (F.col("deposit_amt") != 0)
     weekend = (F.weekday("txn_date") >= 5).cast("int")
     return (
-        sides(postings)
+        sides(with_channels(postings))
         .where((F.col("side") == "deposit") == is_deposit)
         .select(
             "txn_id",
@@ -60,8 +65,8 @@ def _events(postings: DataFrame) -> DataFrame:
             "side",
             # Hashing gives postings without an account or a payee a key that joins like any other.
             F.xxhash64("account_id").alias("account"),
-            F.xxhash64(F.regexp_extract(after_channel("details"), r"\A\p{L}*", 0)).alias("payee"),
-            channel_of("details").alias("channel"),
+            F.xxhash64(F.regexp_extract("remainder", r"\A\p{L}*", 0)).alias("payee"),
+            "channel",
             F.when(F.col("amount") != 0, F.col("currency")).otherwise("").alias("currency"),
             (4 * weekend + F.floor(F.hour("received_at") / 6)).alias("time_slot"),
             F.ln(F.abs("amount_sgd")).alias("size"),

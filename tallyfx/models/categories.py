@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfx.functions.money import filled
-from tallyfx.functions.text import after_channel, channel_of
-from tallyfx.operators.payees import counterparty_kind
+from tallyfx.operators.payees import with_channels
+from tallyfx.schemas import SIDES
 from tallyfx.sinks.folders import Scratch
 
 _LETTER_WORD = r"\b[\p{L}\p{M}]+\b"
@@ -21,7 +21,7 @@ def agreed_labels(judgements: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, model_path: str, hashed_terms: int = 2**15) -> None:
-    """Fit naive Bayes to postings with a ``category``, and save it. Hashing fixes the model's size in advance."""
+    """Fit naive Bayes to postings with a ``category``, and save it at a new path. Hashing fixes its size."""
     with Scratch(labelled.sparkSession) as scratch:
         examples = scratch.save(_with_terms(labelled).select("category", "terms"))
         if examples.isEmpty():
@@ -32,7 +32,7 @@ def train(labelled: DataFrame, model_path: str, hashed_terms: int = 2**15) -> No
             NaiveBayes(smoothing=0.05, rawPredictionCol="", probabilityCol=""),
             IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labelsArray[0]),
         ]
-        Pipeline(stages=stages).fit(labels.transform(examples)).write().overwrite().save(model_path)
+        Pipeline(stages=stages).fit(labels.transform(examples)).save(model_path)
 
 
 def predict(ledger: DataFrame, model_path: str) -> DataFrame:
@@ -42,12 +42,7 @@ def predict(ledger: DataFrame, model_path: str) -> DataFrame:
 
 def _with_terms(ledger: DataFrame) -> DataFrame:
     """The channel, the direction of the money, and every word tagged with the kind of counterparty it describes."""
-    channel = F.col("_channel")
-    direction = F.concat_ws("/", F.signum(filled("withdrawal_amt")), F.signum(filled("deposit_amt")))
-    words = F.regexp_extract_all(F.coalesce(after_channel("details"), F.lit("")), F.lit(_LETTER_WORD), 0)
-    tagged = F.transform(words, lambda word: F.concat_ws(":", F.col("_kind"), word))
-    return (
-        ledger.withColumn("_channel", channel_of("details"))
-        .withColumn("_kind", counterparty_kind(channel))
-        .withColumn("terms", F.concat(F.array(channel, "_kind", F.concat(channel, direction)), tagged))
-    )
+    direction = F.concat_ws("/", "channel", *(F.signum(filled(f"{side}_amt")).cast("int") for side in SIDES))
+    words = F.regexp_extract_all("remainder", F.lit(_LETTER_WORD), 0)
+    tagged = F.transform(words, lambda word: F.concat_ws(":", "kind", word))
+    return with_channels(ledger).withColumn("terms", F.concat(F.array("channel", "kind", direction), tagged))

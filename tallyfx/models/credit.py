@@ -11,7 +11,7 @@ from tallyfx.functions.money import filled, known
 
 
 def train(histories: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to the applications with a known outcome, and save it."""
+    """Fit a logistic regression to the applications with a known outcome, and save it at a new path."""
     decided = histories.where(F.col("defaulted").isin(0, 1))
     features = _features()
     model = Pipeline(
@@ -24,7 +24,7 @@ def train(histories: DataFrame, model_path: str) -> None:
     try:
         if examples.isEmpty():
             raise ValueError("no application with a known outcome to learn from")
-        model.fit(examples).write().overwrite().save(model_path)
+        model.fit(examples).save(model_path)
     finally:
         examples.unpersist()
 

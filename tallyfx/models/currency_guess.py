@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfx.functions.money import filled, known
-from tallyfx.functions.text import channel_of
 from tallyfx.operators.conversion import legs, with_upper_codes
 from tallyfx.operators.integrity import POSTING_ORDER
+from tallyfx.operators.payees import with_channels
 from tallyfx.operators.skew import Blocks, Salting
 from tallyfx.schemas import MAIN_CURRENCIES
 from tallyfx.sinks.folders import materialize
@@ -37,7 +37,8 @@ def suggest(ledger: DataFrame, learn_before: date) -> DataFrame:
     asked = clues.select("txn_id", "side", kind.alias("kind"), *_CLUES).where(F.col("kind").isNotNull())
 
     counts = dict(examples.groupBy("currency").count().collect())
-    prior = {code: (counts.get(code, 0) + 1) / (sum(counts.values()) + len(MAIN_CURRENCIES)) for code in MAIN_CURRENCIES}
+    smoothed_total = sum(counts.values()) + len(MAIN_CURRENCIES)
+    prior = {code: (counts.get(code, 0) + 1) / smoothed_total for code in MAIN_CURRENCIES}
     saltings = {clue: Salting(asked, [clue]) for clue in _CLUES}
     odds = asked.withColumns({code: F.lit(share) for code, share in prior.items()})
     for clue, salting in saltings.items():
@@ -46,12 +47,13 @@ def suggest(ledger: DataFrame, learn_before: date) -> DataFrame:
         odds = odds.drop("lift")
 
     best = F.greatest(*(F.struct(F.col(code).alias("odds"), F.lit(code).alias("code")) for code in prior))
-    confidence = best["odds"] / reduce(add, map(F.col, prior))
-    return odds.select("txn_id", "side", "kind", best["code"].alias("suggested_currency"), confidence.alias("confidence"))
+    confidence = (best["odds"] / reduce(add, map(F.col, prior))).alias("confidence")
+    return odds.select("txn_id", "side", "kind", best["code"].alias("suggested_currency"), confidence)
 
 
 def _clues(ledger: DataFrame) -> DataFrame:
-    rows = with_upper_codes(ledger).withColumn("channel", channel_of("details")).drop("details", "value_date")
+    money = ("withdrawal_amt", "withdrawal_currency", "deposit_amt", "deposit_currency", "balance_amt")
+    rows = with_channels(with_upper_codes(ledger)).select("account_id", *POSTING_ORDER, "channel", *money)
     in_sequence = F.col("account_id").isNotNull() & F.col("txn_date").isNotNull()
 
     def balance_step(account: WindowSpec) -> dict[str, Column]:

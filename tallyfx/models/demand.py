@@ -8,10 +8,11 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfx.functions.money import total
+from tallyfx.operators.calendar import days_between
 from tallyfx.schemas import MAIN_CURRENCIES
 from tallyfx.sinks.folders import materialize
 
@@ -32,7 +33,8 @@ def forecast(demand: DataFrame, first: date, last: date, level_days: int = 91) -
     """
     demand = materialize(demand)
     start = demand.agg(F.least(F.min("demand_date"), F.lit(first))).first()[0]
-    days = _calendar(demand, start, last).join(demand.withColumn("seen", F.lit(True)), ["currency", "demand_date"], "left")
+    seen = demand.withColumn("seen", F.lit(True))
+    days = _calendar(demand.sparkSession, start, last).join(seen, ["currency", "demand_date"], "left")
     days = days.withColumn("actual_sgd", F.coalesce("demand", F.lit(0.0)))
     # A day whose withdrawals couldn't be converted says nothing about demand.
     past = days.where((F.col("demand_date") < first) & (F.col("seen").isNull() | F.col("demand").isNotNull()))
@@ -48,16 +50,16 @@ def forecast(demand: DataFrame, first: date, last: date, level_days: int = 91) -
     recent = rhythm.transform(past.where(F.col("demand_date") >= first - timedelta(level_days)))
     levels = recent.groupBy("currency").agg(F.try_divide(total("actual_sgd"), F.sum("rhythm")).alias("level"))
     expected = F.greatest(F.col("level") * F.col("rhythm"), F.lit(0.0)).alias("forecast_sgd")
-    return rhythm.transform(future).join(levels, "currency", "left").select("currency", "demand_date", "actual_sgd", expected)
+    with_level = rhythm.transform(future).join(levels, "currency", "left")
+    return with_level.select("currency", "demand_date", "actual_sgd", expected)
 
 
-def _calendar(like: DataFrame, first: date, last: date) -> DataFrame:
+def _calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
     """Every main currency and date, with the weekday and the day of the month as indicator ``features``."""
     weekday, day = F.weekday("demand_date"), F.day("demand_date") + 6
     indicators = F.transform(F.sequence(F.lit(0), F.lit(37)), lambda slot: slot.isin(weekday, day).cast("double"))
     return (
-        like.sparkSession.tvf.explode(F.sequence(F.lit(first), F.lit(last)))
-        .toDF("demand_date")
+        days_between(spark, first, last, "demand_date")
         .withColumn("currency", F.explode(F.lit(list(MAIN_CURRENCIES))))
         .withColumn("features", array_to_vector(indicators))
     )

@@ -36,6 +36,7 @@ def segment(activity: DataFrame, segments: int = 6, attempts: int = 3) -> DataFr
     figures = F.array(*map(F.log1p, ("leg_count", "gross_deposits_sgd", "gross_withdrawals_sgd")), "foreign_share")
     raw = activity.withColumn("figures", array_to_vector(figures))
     points = StandardScaler(inputCol="figures", outputCol="features", withMean=True).fit(raw).transform(raw)
-    fits = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points) for seed in range(attempts))
+    clustering = KMeans(k=segments, maxIter=50, tol=0.01, predictionCol="segment")
+    fits = (clustering.setSeed(seed).fit(points) for seed in range(attempts))
     tightest = min(fits, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).select(*activity.columns, "segment")

@@ -20,9 +20,13 @@ def with_account(postings: DataFrame) -> DataFrame:
     return postings.where(F.col("account_id").isNotNull())
 
 
-def last_stated_balance() -> Column:
-    """Aggregate: ``txn_date``, ``txn_id`` and ``balance_amt`` of a group's last posting that states a balance."""
-    return F.max(F.when(known("balance_amt").isNotNull(), F.struct("txn_date", "txn_id", "balance_amt")))
+def at_last_balance(column: str) -> Column:
+    """Aggregate: a column of the group's last posting, by date and then row number, that states a balance.
+
+    The order is packed into one number, because a struct would make Spark sort the rows instead of hashing them.
+    """
+    position = F.expr("unix_date(txn_date) * 100000000000000000000 + txn_id")
+    return F.max_by(column, F.when(known("balance_amt").isNotNull(), position))
 
 
 def monthly_statements(postings: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def monthly_statements(postings: DataFrame) -> DataFrame:
             F.count("*").alias("txn_count"),
             F.count_if(is_unconverted()).alias("unconverted_count"),
             *sgd_totals(),
-            last_stated_balance()["balance_amt"].alias("balance"),
+            at_last_balance("balance_amt").alias("balance"),
         )
     )
     by_month = Window.partitionBy("account_id").orderBy("active_month")
@@ -105,6 +109,21 @@ def rolling_flows(postings: DataFrame) -> DataFrame:
     )
 
 
+def reactivations(postings: DataFrame, dormant_days: int = 90, watched_days: int = 7) -> DataFrame:
+    """Each return of an account that had moved no money for ``dormant_days``, with its flows over the first days."""
+    moving = with_account(postings).where((F.col("withdrawal_amt") != 0) | (F.col("deposit_amt") != 0))
+    daily = moving.groupBy("account_id", "txn_date").agg(F.count("*").alias("txn_count"), *sgd_totals())
+    by_day = Window.partitionBy("account_id").orderBy("day_number")
+    watched = by_day.rangeBetween(0, watched_days - 1)
+    returns = daily.withColumn("day_number", F.unix_date("txn_date")).select(
+        "account_id",
+        F.col("txn_date").alias("reactivated_on"),
+        (F.col("day_number") - F.lag("day_number").over(by_day) - 1).alias("quiet_days"),
+        *(F.sum(name).over(watched).alias(name) for name in ("txn_count", "withdrawals_sgd", "deposits_sgd")),
+    )
+    return returns.where(F.col("quiet_days") >= dormant_days)
+
+
 def currency_mix(postings: DataFrame) -> DataFrame:
     """How each account's SGD turnover divides among the main currencies and the rest."""
     per_currency = (
@@ -166,8 +185,9 @@ def applicant_histories(applications: DataFrame, postings: DataFrame, days: int
     both past and received, and leave them when they grow too old; an application reads the figures off on its date.
     """
     counts, amounts = ["txn_count", "foreign_count", "overdrawn_count"], ["deposits_sgd", "withdrawals_sgd"]
-    asked = with_account(applications).select("account_id", F.col("applied_on").alias("day"), F.lit(True).alias("asked"))
-    timeline = _history_changes(postings, days, counts, amounts).unionByName(asked.distinct(), allowMissingColumns=True)
+    asked = with_account(applications).select("account_id", F.col("applied_on").alias("day")).distinct()
+    changes = _history_changes(postings, days, counts, amounts)
+    timeline = changes.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
     so_far = Window.partitionBy("account_id").orderBy("day")
     latest = F.max("balance").over(so_far)
     histories = timeline.select(

@@ -7,13 +7,17 @@ date has at most one sheet, no row is lost or multiplied. Everything here works
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfx.functions.money import known, price_of, rate_of, total, unless_zero
-from tallyfx.schemas import REPORTING_CURRENCY, SIDES
+from tallyfx.functions.money import known, rate_of, total, unless_zero
+from tallyfx.schemas import MAIN_CURRENCIES, REPORTING_CURRENCY, SIDES
 
 
-def with_sheet(frame: DataFrame, sheets: DataFrame, day: str = "txn_date") -> DataFrame:
-    """Add the columns of the date's sheet, null if it has none."""
-    return frame.join(sheets.withColumnRenamed("rate_date", day), day, "left")
+def with_sheet(frame: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Add the columns of the sheet of each row's ``txn_date``, null if it has none."""
+    # Spark searches a map from its start, so the currencies that most postings use go first.
+    main = F.map_filter("rates", lambda code, _: code.isin(*MAIN_CURRENCIES))
+    others = F.map_filter("rates", lambda code, _: ~code.isin(*MAIN_CURRENCIES))
+    lookup = sheets.withColumn("rates", F.map_concat(main, others)).withColumnRenamed("rate_date", "txn_date")
+    return frame.join(lookup, "txn_date", "left")
 
 
 def to_base(postings: DataFrame, sheets: DataFrame, uppercase_codes: bool = False) -> DataFrame:
@@ -36,9 +40,10 @@ def to_currency(postings: DataFrame, sheets: DataFrame, target: str = REPORTING_
     """
     values = {}
     for side in SIDES:
-        amount, price = F.col(f"{side}_amt"), price_of(F.col(f"{side}_currency"), target.upper())
+        amount, price = F.col(f"{side}_amt"), F.try_divide("target_rate", rate_of(F.col(f"{side}_currency")))
         values[f"{side}_{target.lower()}"] = unless_zero(amount, amount * price)
-    return with_sheet(with_upper_codes(postings), sheets).withColumns(values).drop("base", "rates")
+    with_target = sheets.withColumn("target_rate", rate_of(F.lit(target.upper())))
+    return with_sheet(with_upper_codes(postings), with_target).withColumns(values).drop("base", "rates", "target_rate")
 
 
 def convert(postings: DataFrame, sheets: DataFrame, target: str | None = None) -> DataFrame:

@@ -37,7 +37,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         ends = edges.selectExpr("target AS node", "weight AS weight_in", "0 AS weight_out").union(
             edges.selectExpr("source", "0", "weight")
         )
-        nodes = scratch.save(ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("weight_in", "weight_out"))))
+        weights = (F.sum(name).alias(name) for name in ("weight_in", "weight_out"))
+        nodes = scratch.save(ends.groupBy("node").agg(*weights))
         node_count = max(nodes.count(), 1)
 
         salting = Salting(edges, ["source"])
@@ -101,7 +102,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and all its smaller neighbours to the least of those neighbours."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return salted_join(edges, least, ["high"], ["low"]).select(high.alias("high"), F.col("least").alias("low")).distinct()
+    with_least = salted_join(edges, least, ["high"], ["low"])
+    return with_least.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

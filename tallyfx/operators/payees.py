@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfx.functions.money import total
-from tallyfx.functions.text import after_channel, channel_of, words_of
+from tallyfx.functions.text import after_channel, channel_of, description_of, words_of
 from tallyfx.operators.skew import salted_join
 from tallyfx.sinks.folders import Scratch, materialize
 
@@ -36,40 +36,52 @@ _AFTER_NAME = r"(?s)(\n| #| ((ref|invoice|batch) )?\S*\d).*"
 _SHORTEST_CUT = 6
 
 
-def counterparty_kind(channel: Column) -> Column:
-    """What kind of counterparty a channel implies."""
+def with_channels(postings: DataFrame) -> DataFrame:
+    """Divide each posting's text into its ``channel`` and the ``remainder``, and add the ``kind`` of counterparty."""
+    description, channel = F.col("_description"), F.col("channel")
     kinds = F.map_from_arrays(F.lit(list(KIND_OF_CHANNEL)), F.lit(list(KIND_OF_CHANNEL.values())))
-    return F.coalesce(F.try_element_at(kinds, channel), F.lit(PARTY))
+    return (
+        postings.withColumn("_description", F.coalesce(description_of(F.col("details")), F.lit("")))
+        .withColumn("channel", channel_of(description))
+        .withColumn("remainder", after_channel(description, channel))
+        .withColumn("kind", F.coalesce(F.try_element_at(kinds, channel), F.lit(PARTY)))
+        .drop("_description")
+    )
 
 
-def with_payees(ledger: DataFrame, max_typo_rows: int = 2, typo_ratio: int = 50) -> DataFrame:
+def with_payees(ledger: DataFrame, max_rare_rows: int = 2, typo_ratio: int = 50) -> DataFrame:
     """Add each posting's ``payee_kind`` and ``payee``, which is null if its text names nobody.
 
-    Notes are dropped, cut shop names are completed, and a name seen at most ``max_typo_rows`` times gives way to one
-    that differs by a letter and is ``typo_ratio`` times as common.
+    Notes are dropped and cut shop names are completed. A name seen at most ``max_rare_rows`` times completes no other,
+    and gives way to one that differs by a letter and is ``typo_ratio`` times as common.
     """
-    kind = counterparty_kind(channel_of("details"))
-    name = F.array_join(words_of(F.regexp_replace(after_channel("details"), _AFTER_NAME, "")), " ")
-    spelled = ledger.withColumn("kind", kind).withColumn(
-        "spelling", F.when(F.col("kind") == BANK, BANK).otherwise(F.coalesce(name, F.lit("")))
+    spelling = F.when(F.col("kind") == BANK, BANK).otherwise(F.regexp_replace("remainder", _AFTER_NAME, ""))
+    spelled = materialize(with_channels(ledger).select(*ledger.columns, "kind", spelling.alias("spelling")))
+    improvements = (
+        _without_notes,
+        lambda counts: _completed(counts, max_rare_rows),
+        lambda counts: _respelled(counts, max_rare_rows, typo_ratio),
     )
-    spelled = materialize(spelled)
     with Scratch(ledger.sparkSession) as scratch:
-        spellings = spelled.where(F.col("spelling") != "").groupBy("kind", "spelling").agg(F.count("*").alias("rows"))
-        names = scratch.save(spellings.withColumn("name", F.col("spelling")))
-        for better_names in (_without_notes, _completed, lambda counts: _respelled(counts, max_typo_rows, typo_ratio)):
+        names = scratch.save(
+            spelled.groupBy("kind", "spelling")
+            .agg(F.count("*").alias("rows"))
+            .withColumn("name", F.array_join(words_of("spelling"), " "))
+        ).where(F.col("name") != "")
+        for better_names in improvements:
             counts = scratch.save(names.groupBy("kind", "name").agg(F.sum("rows").alias("rows")))
-            renamed = salted_join(names, better_names(counts), ["kind", "name"], ["spelling"], "left")
-            names = scratch.save(renamed.withColumn("name", F.coalesce("better", "name")).drop("better"))
+            keyed = names.withColumn("name_key", _key("name"))
+            renamed = salted_join(keyed, better_names(counts), ["name_key"], ["spelling"], "left")
+            names = scratch.save(renamed.withColumn("name", F.coalesce("better", "name")).select(*names.columns))
         payees = materialize(names.select("kind", "spelling", F.upper("name").alias("payee")))
     resolved = salted_join(spelled, payees, ["kind", "spelling"], ["txn_id"], "left")
     return resolved.select(*ledger.columns, F.col("kind").alias("payee_kind"), "payee")
 
 
-def spending_by_payee(postings: DataFrame) -> DataFrame:
-    """What all accounts together paid to each counterparty in SGD, from postings with resolved payees."""
+def spending_by_payee(withdrawals: DataFrame) -> DataFrame:
+    """What all accounts together paid to each counterparty in SGD, from withdrawals with resolved payees."""
     return (
-        postings.where((F.col("withdrawal_amt") != 0) & F.col("payee").isNotNull())
+        withdrawals.where(F.col("payee").isNotNull())
         .groupBy("payee_kind", "payee")
         .agg(
             F.count("*").alias("payment_count"),
@@ -79,47 +91,56 @@ def spending_by_payee(postings: DataFrame) -> DataFrame:
     )
 
 
+def _key(name: Column | str) -> Column:
+    """Stands for a name of the row's kind in shuffles, so that a long text isn't sent once for each of its parts."""
+    return F.xxhash64("kind", name)
+
+
 def _without_notes(counts: DataFrame) -> DataFrame:
     """End each name before its first word that usually opens a note, that is, follows a commoner complete name."""
-    words = F.split("name", " ")
+    keyed = counts.withColumn("name_key", _key("name"))
     splits = (
-        counts.select("*", F.posexplode(words).alias("position", "word"))
+        keyed.select("*", F.posexplode(F.split("name", " ")).alias("position", "word"))
         .where(F.col("position") > 0)
-        .withColumn("head", F.expr("substring_index(name, ' ', position)"))
+        .withColumn("head_key", _key(F.expr("substring_index(name, ' ', position)")))
+        .drop("kind", "name")
     )
-    heads = counts.select("kind", F.col("name").alias("head"), F.col("rows").alias("head_rows"))
+    heads = keyed.select(F.col("name_key").alias("head_key"), F.col("rows").alias("head_rows"))
     openers = (
-        salted_join(splits, heads, ["kind", "head"], ["name"], "left")
+        salted_join(splits, heads, ["head_key"], ["name_key"], "left")
         .groupBy("word")
         .agg((2 * F.count_if(F.col("head_rows") > F.col("rows")) > F.count("*")).alias("opens_note"))
         .where("opens_note")
     )
-    noted = salted_join(splits, openers, ["word"], ["name"], "left_semi")
-    return noted.groupBy("kind", "name").agg(F.min_by("head", "position").alias("better"))
+    noted = salted_join(splits, openers, ["word"], ["name_key"], "left_semi")
+    ends = noted.groupBy("name_key").agg(F.min("position").alias("position"))
+    return keyed.join(ends, "name_key").selectExpr("name_key", "substring_index(name, ' ', position) AS better")
 
 
-def _completed(counts: DataFrame) -> DataFrame:
+def _completed(counts: DataFrame, max_rare_rows: int) -> DataFrame:
     """Replace a shop name by the commonest one that continues it, unless that one is rarer."""
-    shops = counts.where((F.col("kind") == SHOP) & (F.length("name") >= _SHORTEST_CUT))
-    cuts = shops.withColumn("length", F.explode(F.sequence(F.lit(_SHORTEST_CUT), F.length("name"))))
+    shops = counts.where((F.col("kind") == SHOP) & (F.col("rows") > max_rare_rows))
+    lengths = F.when(F.length("name") >= _SHORTEST_CUT, F.sequence(F.lit(_SHORTEST_CUT), F.length("name")))
+    cuts = shops.withColumn("length", F.explode(lengths))
     commonest = F.max_by("name", F.struct("rows", F.length("name"), "name")).alias("better")
-    fullest = cuts.groupBy("kind", F.left("name", F.col("length")).alias("cut")).agg(commonest)
-    return fullest.withColumnRenamed("cut", "name")
+    return cuts.groupBy(_key(F.left("name", F.col("length"))).alias("name_key")).agg(commonest)
 
 
-def _respelled(counts: DataFrame, max_rows: int, ratio: int) -> DataFrame:
+def _respelled(counts: DataFrame, max_rare_rows: int, ratio: int) -> DataFrame:
     """Replace a rare name by a far commoner one that matches it once at most one letter is deleted from each."""
-    deletions = (
-        counts.where((F.col("rows") <= max_rows) | (F.col("rows") >= ratio))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
-        .withColumn("shortened", F.xxhash64("kind", F.overlay("name", F.lit(""), "position", 1)))
-    )
-    common = deletions.where(F.col("rows") >= ratio).groupBy("shortened")
-    common = common.agg(F.max(F.struct("rows", "name")).alias("common"))
+
+    def deletions(names: DataFrame) -> DataFrame:
+        positions = names.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
+        return positions.withColumn("shortened", _key(F.overlay("name", F.lit(""), "position", 1)))
+
+    common = counts.where(F.col("rows") >= ratio)
+    can_match = F.length("name") <= common.agg(F.max(F.length("name")) + 1).scalar()
+    rare = counts.where((F.col("rows") <= max_rare_rows) & can_match)
+    commonest = deletions(common).groupBy("shortened").agg(F.max(F.struct("rows", "name")).alias("common"))
     return (
-        deletions.where(F.col("rows") <= max_rows)
-        .join(common, "shortened")
+        deletions(rare)
+        .join(commonest, "shortened")
         .where(F.col("common.rows") >= ratio * F.col("rows"))
-        .groupBy("kind", "name")
+        .groupBy(_key("name").alias("name_key"))
         .agg(F.max("common")["name"].alias("better"))
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfx.functions.documents import date_in_name, usable_rate
+from tallyfx.functions.documents import date_in_name, is_usable
 from tallyfx.functions.money import rate_of
+from tallyfx.operators.calendar import days_spanned
 from tallyfx.operators.conversion import legs, with_sheet
 from tallyfx.operators.rates import dated_files, foreign_prices, newest_landings, read_documents
 from tallyfx.schemas import MAIN_CURRENCIES
@@ -29,10 +30,9 @@ def unmatched_legs(postings: DataFrame, sheets: DataFrame) -> DataFrame:
 def dates_without_rates(ledger: DataFrame, landings: DataFrame) -> DataFrame:
     """The days of the ledger's span that have no rates, with the rows waiting on them and the gap they belong to."""
     daily = ledger.groupBy(F.col("txn_date").alias("rate_date")).agg(F.count("*").alias("ledger_rows"))
-    calendar = ledger.agg(F.sequence(F.min("txn_date"), F.max("txn_date")).alias("days"))
     files = read_documents(dated_files(newest_landings(landings)), "body").select("rate_date", "readable")
     lacking = (
-        calendar.select(F.explode("days").alias("rate_date"))
+        days_spanned(daily, "rate_date")
         .join(files, "rate_date", "left")
         .where(~F.col("readable").eqNullSafe(True))
         .join(daily, "rate_date", "left")
@@ -59,7 +59,7 @@ def audit_landings(landings: DataFrame) -> DataFrame:
         .when(stated == F.col("rate_date").cast("string"), "equal")
         .otherwise("different")
     )
-    invalid = F.filter("listed", lambda entry: usable_rate(entry["value"]).isNull())["key"]
+    invalid = F.filter("listed", lambda entry: ~is_usable(entry["value"]))["key"]
     lacking = F.array_except(F.lit(list(MAIN_CURRENCIES)), F.array_append(F.col("listed.key"), F.col("base")))
     findings = {
         "date_check": date_check,

@@ -19,7 +19,8 @@ def recurring_series(postings: DataFrame) -> DataFrame:
     Only a series' distinct dates are gathered, which the calendar bounds. Its amounts are never gathered: the exact
     median is read off running counts.
     """
-    described = postings.dropna(subset=["account_id", "details"]).withColumn("description", description_of("details"))
+    description = description_of(F.col("details"))
+    described = postings.dropna(subset=["account_id", "details"]).withColumn("description", description)
     payments = legs(with_upper_codes(described)).where(F.col("amount") > 0).select(*SERIES, "txn_date", "amount")
     with Scratch(postings.sparkSession) as scratch:
         series = scratch.save(
@@ -45,5 +46,6 @@ def recurring_series(postings: DataFrame) -> DataFrame:
 
 
 def _is_monthly(dates: Column) -> Column:
-    monthly_gaps = F.filter(dates, lambda day, index: F.datediff(day, F.get(dates, index - 1)).between(*MONTHLY_GAP_DAYS))
+    gaps = F.transform(dates, lambda day, index: F.datediff(day, F.get(dates, index - 1)))
+    monthly_gaps = F.filter(gaps, lambda gap: gap.between(*MONTHLY_GAP_DAYS))
     return (F.size(dates) >= MIN_DATES) & (3 * F.size(monthly_gaps) >= 2 * (F.size(dates) - 1))

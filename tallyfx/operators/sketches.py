@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyfx.functions.dates import month_start
 from tallyfx.functions.rows import evaluated_once
 from tallyfx.functions.text import description_of
+from tallyfx.operators.calendar import days_spanned
 from tallyfx.operators.conversion import sides
 from tallyfx.operators.validation import check
 
@@ -27,7 +28,7 @@ def daily_activity(postings: DataFrame) -> DataFrame:
 
 def active_accounts(activity: DataFrame, days: int = 30) -> DataFrame:
     """For every date of the summaries' span, the estimated accounts active on it and over the ``days`` ending on it."""
-    calendar = activity.agg(F.sequence(F.min("txn_date"), F.max("txn_date")).alias("days"))
+    calendar = days_spanned(activity, "txn_date").toDF("as_of_date")
     same_day = F.col("txn_date") == F.col("as_of_date")
     estimates = (
         activity.withColumn("as_of_date", F.explode(F.sequence("txn_date", F.date_add("txn_date", days - 1))))
@@ -38,7 +39,7 @@ def active_accounts(activity: DataFrame, days: int = 30) -> DataFrame:
             _distinct_estimate(F.col("accounts")).alias(f"active_{days}d"),
         )
     )
-    return calendar.select(F.explode("days").alias("as_of_date")).join(estimates, "as_of_date", "left").fillna(0)
+    return calendar.join(estimates, "as_of_date", "left").fillna(0)
 
 
 def amount_quantiles(postings: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -64,7 +65,7 @@ def frequent_descriptions(ledger: DataFrame, one_in: int = 1000) -> DataFrame:
     shuffled, and the counts come out exact.
     """
     described = ledger.where(F.col("details").isNotNull()).select(
-        evaluated_once(description_of("details")).alias("description")
+        evaluated_once(description_of(F.col("details"))).alias("description")
     )
     bucket = F.pmod(F.xxhash64("description"), F.lit(one_in * _BUCKETS_PER_FREQUENT_TEXT))
     described = described.withColumn("bucket", bucket)

@@ -37,7 +37,9 @@ def pair_halves(postings: DataFrame) -> DataFrame:
         )
     )
     status = (
-        F.when(F.col("in_txn_id").isNull(), "out_only").when(F.col("out_txn_id").isNull(), "in_only").otherwise("matched")
+        F.when(F.col("in_txn_id").isNull(), "out_only")
+        .when(F.col("out_txn_id").isNull(), "in_only")
+        .otherwise("matched")
     )
     return pairs.select("transfer_ref", status.alias("status"), *pairs.columns[1:])
 

@@ -1,13 +1,13 @@
 """Values of amounts at other rates than those of their own date, and the gains that rate movements cause."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfx.functions.dates import ledger_date, month_start
 from tallyfx.functions.money import price_of, side_total, to_cents, total
 from tallyfx.functions.rows import evaluated_once
 from tallyfx.operators.conversion import legs, with_sheet, with_upper_codes
-from tallyfx.operators.rates import MESSAGE_ORDER, is_live, prices, read_messages, to_sheets
+from tallyfx.operators.rates import MESSAGE_ORDER, foreign_prices, is_live, prices, read_messages, to_sheets
 from tallyfx.operators.reports import daily_volumes
 from tallyfx.operators.skew import Blocks, broadcast_if_small
 from tallyfx.schemas import REPORTING_CURRENCY
@@ -42,8 +42,8 @@ def at_arrival_rate(postings: DataFrame, messages: DataFrame) -> DataFrame:
     This as-of join never pairs legs with quotes. Both are merged into one timeline per currency, along which the
     latest quote is carried forward; a busy currency is cut into blocks of time.
     """
-    sheets = materialize(to_sheets(read_messages(messages).where(is_live()), *MESSAGE_ORDER))
-    quotes = prices(sheets.dropDuplicates(["message_id"]), *MESSAGE_ORDER).select(
+    sheets = materialize(to_sheets(read_messages(messages.distinct()).where(is_live()), *MESSAGE_ORDER))
+    quotes = prices(sheets, *MESSAGE_ORDER).select(
         "currency",
         F.col("sent_at").alias("time"),
         F.lit(False).alias("is_leg"),
@@ -78,12 +78,11 @@ def settlement_differences(postings: DataFrame, sheets: DataFrame) -> DataFrame:
     settled_later = postings.withColumn("value_date", evaluated_once(ledger_date(F.col("value_date")))).where(
         F.col("value_date") != F.col("txn_date")
     )
-    signed = F.when(F.col("side") == "deposit", F.col("amount")).otherwise(-F.col("amount"))
     flows = (
         legs(with_upper_codes(settled_later))
         .where(F.col("currency") != REPORTING_CURRENCY)
         .groupBy("txn_date", "value_date", "currency")
-        .agg(F.sum(signed).alias("amount"), F.count("*").alias("leg_count"))
+        .agg(F.sum(_signed_amount()).alias("amount"), F.count("*").alias("leg_count"))
     )
     daily_prices = prices(sheets)
     return (
@@ -101,22 +100,15 @@ def settlement_differences(postings: DataFrame, sheets: DataFrame) -> DataFrame:
 
 def exposure(postings: DataFrame, sheets: DataFrame) -> DataFrame:
     """Each currency's daily flows and running net position, exact to the cent, and that position's value in SGD."""
+    cents, inflow, outflow = to_cents(F.col("amount")), F.col("inflow"), F.col("outflow")
     daily = (
         legs(with_upper_codes(postings))
         .groupBy("currency", "txn_date")
-        .agg(
-            side_total("deposit", to_cents(F.col("amount"))).alias("inflow"),
-            side_total("withdrawal", to_cents(F.col("amount"))).alias("outflow"),
-        )
-    )
-    to_date = Window.partitionBy("currency").orderBy("txn_date")
-    positions = daily.select(
-        "currency",
-        "txn_date",
-        F.col("inflow").cast("double"),
-        F.col("outflow").cast("double"),
-        F.sum(F.col("inflow") - F.col("outflow")).over(to_date).cast("double").alias("net_position"),
+        .agg(side_total("deposit", cents).alias("inflow"), side_total("withdrawal", cents).alias("outflow"))
     )
+    net = F.sum((inflow - outflow).cast("decimal(20, 0)")).over(Window.partitionBy("currency").orderBy("txn_date"))
+    positions = daily.withColumn("net_position", (net / 100).cast("double"))
+    positions = positions.withColumns({"inflow": inflow / 100, "outflow": outflow / 100})
     value = F.col("net_position") * price_of(F.col("currency"))
     return with_sheet(positions, sheets).select(*positions.columns, value.alias("position_sgd"))
 
@@ -141,6 +133,52 @@ def at_constant_rates(postings: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
+def revaluation(postings: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Per foreign currency and month, the unrealized gain from valuing its net position at the month's last price.
+
+    The gain is the change in the position's SGD value that the month's flows, at their own days' prices, don't
+    explain. Legs without a price are left out, and so are months in which the currency has no price at all.
+    """
+    volumes = daily_volumes(postings).withColumnRenamed("txn_date", "rate_date")
+    monthly = (
+        foreign_prices(sheets)
+        .join(volumes, ["rate_date", "currency"], "left")
+        .groupBy("currency", month_start("rate_date"))
+        .agg(
+            F.max_by("price", "rate_date").alias("closing_price"),
+            F.sum(_signed_amount()).alias("net_flow"),
+            total(_signed_amount() * F.col("price")).alias("net_flow_sgd"),
+        )
+    )
+    by_month, value = Window.partitionBy("currency").orderBy("month_start"), F.col("position_sgd")
+    return (
+        monthly.withColumn("net_position", F.sum("net_flow").over(by_month))
+        .where(F.col("net_position").isNotNull())
+        .withColumn("position_sgd", F.col("net_position") * F.col("closing_price"))
+        .withColumn("revaluation_gain_sgd", value - F.lag(value, default=0.0).over(by_month) - F.col("net_flow_sgd"))
+        .drop("net_flow")
+    )
+
+
+def exchange_margins(postings: DataFrame) -> DataFrame:
+    """Per month and currency pair, what the bank kept of its customers' exchanges, valued at the daily rates.
+
+    An exchange is an SGD-converted posting that takes one currency out of an account and pays another one in.
+    """
+    sold, bought = F.col("withdrawal_currency"), F.col("deposit_currency")
+    return (
+        postings.where((F.col("withdrawal_sgd") > 0) & (F.col("deposit_sgd") > 0) & (sold != bought))
+        .groupBy(month_start(), sold.alias("sold_currency"), bought.alias("bought_currency"))
+        .agg(
+            F.count("*").alias("deal_count"),
+            F.count_if(F.col("deposit_sgd") > F.col("withdrawal_sgd")).alias("losing_deals"),
+            F.sum("withdrawal_sgd").alias("sold_sgd"),
+            F.sum(F.col("withdrawal_sgd") - F.col("deposit_sgd")).alias("margin_sgd"),
+        )
+        .withColumn("margin_rate", F.col("margin_sgd") / F.col("sold_sgd"))
+    )
+
+
 def fifo_gains(postings: DataFrame) -> DataFrame:
     """Per account and foreign currency, the SGD proceeds and cost of withdrawals taken from deposits oldest first.
 
@@ -148,7 +186,7 @@ def fifo_gains(postings: DataFrame) -> DataFrame:
     deepest that deposits minus withdrawals have ever been below zero, which gives each withdrawal's matched part.
     The lots used are then simply the first deposits, up to the total matched quantity.
     """
-    movements = (
+    movements = materialize(
         legs(postings.where(F.col("account_id").isNotNull()))
         .where((F.col("amount") > 0) & F.col("amount_sgd").isNotNull() & (F.col("currency") != REPORTING_CURRENCY))
         .select(
@@ -157,7 +195,7 @@ def fifo_gains(postings: DataFrame) -> DataFrame:
             "txn_date",
             "txn_id",
             (F.col("side") == "withdrawal").alias("is_withdrawal"),
-            (to_cents(F.col("amount")) * 100).cast("bigint").alias("cents"),
+            to_cents(F.col("amount")).alias("cents"),
             (F.col("amount_sgd") / F.col("amount")).alias("price"),
         )
     )
@@ -180,3 +218,7 @@ def fifo_gains(postings: DataFrame) -> DataFrame:
         (F.sum(F.col("matched") * F.col("price")) / 100).alias("proceeds_sgd"),
         (F.sum(used_of_lot * F.col("price")) / 100).alias("cost_sgd"),
     )
+
+
+def _signed_amount() -> Column:
+    return F.when(F.col("side") == "deposit", F.col("amount")).otherwise(-F.col("amount"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfx.functions.dates import days_through, on_days
+from tallyfx.operators.calendar import days_between
 from tallyfx.operators.validation import REJECTED, check
 from tallyfx.plans.normalization import processed_rows, quarantine
 from tallyfx.schemas import SIDES
@@ -42,7 +43,7 @@ def backfill(
     finished = {row.run_date for row in log.read().select("run_date").collect()}
     pending = [day for day in days_through(start, end) if day not in finished]
     for days in islice(batched(pending, days_per_step), max_steps):
-        arrived = ledger.where(F.col("txn_date").between(days[0], days[-1]) & on_days("txn_date", days))
+        arrived = ledger.where(on_days("txn_date", days))
         quarantine(arrived, lake, days)
         lake.processed().replace_days(processed_rows(arrived, sheets), days)
         log.replace(_reconcile(days, arrived, lake.processed().read_days(days), sheets))
@@ -50,9 +51,9 @@ def backfill(
 
 
 def _reconcile(days: tuple[date, ...], arrived: DataFrame, stored: DataFrame, sheets: DataFrame) -> DataFrame:
-    calendar = arrived.sparkSession.tvf.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))).toDF("txn_date")
-    read = check(arrived).groupBy("txn_date")
-    read = read.agg(
+    calendar = days_between(arrived.sparkSession, days[0], days[-1], "txn_date")
+    checked = check(arrived)
+    read = checked.groupBy("txn_date").agg(
         F.count("*").alias("rows_read"),
         F.count_if(F.col("status") == REJECTED).alias("rows_rejected"),
         *(F.count_if(f"{side}_flag").alias(f"{side}_faults") for side in SIDES),

@@ -48,12 +48,13 @@ class LedgerCopy:
         """
         self.table.recover()
         stored = self.table.read()
-        applied = stored.where(F.col("change_id").isNotNull()).select("txn_id", F.struct(*CHANGE_ORDER).alias("applied"))
+        changed = stored.where(F.col("change_id").isNotNull())
+        applied = changed.select("txn_id", F.struct(*CHANGE_ORDER).alias("applied"))
         is_newer = F.col("applied").isNull() | (F.struct(*CHANGE_ORDER) > F.col("applied"))
         with Scratch(self.table.spark) as scratch:
             effective = scratch.save(newest_changes(changes).join(applied, "txn_id", "left").where(is_newer))
-            superseded = stored.join(effective, "txn_id", "left_semi")
-            images = scratch.save(superseded.select("account_id", "txn_date").union(effective.select("account_id", "txn_date")))
+            superseded = stored.join(effective, "txn_id", "left_semi").select("account_id", "txn_date")
+            images = scratch.save(superseded.union(effective.select("account_id", "txn_date")))
             months = self.table.partitions_of(images)
 
             def merged(rows: DataFrame) -> DataFrame:
@@ -130,7 +131,8 @@ def release_corrected(changes: DataFrame, sheets: DataFrame, lake: Lake) -> Tabl
         judged = scratch.save(to_currency(fill_amounts(corrected), sheets))
         if_released = {name: F.when(is_released, F.col(name)) for name in ("txn_date", "withdrawal_sgd", "deposit_sgd")}
         outcomes.upsert(judged.withColumns(if_released), ["txn_id"])
-        lake.processed(REPORTING_CURRENCY).upsert(with_declared_types(judged.where(is_released)), ["txn_id"])
+        released = with_declared_types(judged.where(is_released))
+        lake.processed(REPORTING_CURRENCY).upsert_mostly_new(released, ["txn_id"])
         settled = judged.where(F.col("outcome").isin("released", "deleted"))
         quarantine.delete(settled.select("txn_id", F.col("rejected_date").alias("txn_date")), ["txn_id"])
     return outcomes

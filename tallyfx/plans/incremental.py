@@ -1,10 +1,11 @@
 """Loading only the rows that have arrived since the last load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfx.operators.validation import refused
 from tallyfx.plans.normalization import processed_rows
+from tallyfx.sinks.folders import matching_paths, read_note, write_note
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import UNPARTITIONED
 
@@ -23,31 +24,36 @@ class IncrementalLoad:
         )
         self.quarantine = lake.table("incremental/quarantine", f"{quarantine.schema}, load_run INT", per_run)
         # The rows that a run took at its very last instant: more may still come with that same time.
-        self.progress = lake.table(
-            "incremental/progress", "received_at TIMESTAMP_NTZ, txn_id BIGINT, load_run INT", per_run
+        self._last_taken = lake.table(
+            "incremental/last_taken", "received_at TIMESTAMP_NTZ, txn_id BIGINT, load_run INT", per_run
         )
-
-    def run(self, ledger: DataFrame, sheets: DataFrame) -> int | None:
-        """Load the rows that no earlier run took. Returns the number of this run, or None if there were none."""
-        last_run = max((int(folder.partition("=")[2]) for folder in self.progress.stored_partitions()), default=0)
-        arrived = self._not_taken(ledger, last_run) if last_run else ledger
-        latest = _latest_arrival(arrived)
-        if latest is None:
-            return None
-        until = F.lit(latest).cast("timestamp_ntz")
-        arrived = arrived.where(F.col("received_at") <= until).withColumn("load_run", F.lit(last_run + 1))
-        self.quarantine.replace(refused(arrived))
-        self.processed.replace(processed_rows(arrived, sheets))
-        self.progress.replace(ledger.where(F.col("received_at") == until).withColumn("load_run", F.lit(last_run + 1)))
+        self._spark, self._finished_runs = lake.spark, lake.folder("incremental/finished_runs")
+
+    def run(self, ledger: DataFrame, sheets: DataFrame) -> int:
+        """Load the rows that no earlier run took, and return this run's number. A run that finds none counts too."""
+        last_run, since = self.progress()
+        arrived = self._not_taken(ledger, last_run, since) if since else ledger
+        until = arrived.agg(F.max("received_at").cast("string")).first()[0]
+        if until:
+            taken = arrived.where(F.col("received_at") <= _instant(until)).withColumn("load_run", F.lit(last_run + 1))
+            self.quarantine.replace(refused(taken))
+            self.processed.replace(processed_rows(taken, sheets))
+            self._last_taken.replace(taken.where(F.col("received_at") == _instant(until)))
+        write_note(self._spark, f"{self._finished_runs}/{last_run + 1}.txt", until or since)
         return last_run + 1
 
-    def _not_taken(self, ledger: DataFrame, last_run: int) -> DataFrame:
-        taken_last = self.progress.read([f"load_run={last_run}"])
-        since = F.lit(_latest_arrival(taken_last)).cast("timestamp_ntz")
-        stragglers = ledger.where(F.col("received_at") == since).join(taken_last, "txn_id", "left_anti")
-        return ledger.where(F.col("received_at") > since).unionByName(stragglers)
+    def progress(self) -> tuple[int, str]:
+        """The number of finished runs and the latest arrival that they took, as text that no time zone can alter."""
+        notes = matching_paths(self._spark, self._finished_runs, "*.txt")
+        last_run = max((int(note.removesuffix(".txt")) for note in notes), default=0)
+        return last_run, read_note(self._spark, f"{self._finished_runs}/{last_run}.txt") if last_run else ""
+
+    def _not_taken(self, ledger: DataFrame, last_run: int, since: str) -> DataFrame:
+        at_last_instant = F.col("received_at") == _instant(since)
+        taken = self._last_taken.read().where(at_last_instant & (F.col("load_run") <= last_run))
+        stragglers = ledger.where(at_last_instant).join(taken, "txn_id", "left_anti")
+        return ledger.where(F.col("received_at") > _instant(since)).unionByName(stragglers)
 
 
-def _latest_arrival(rows: DataFrame) -> str | None:
-    """As text, which no time zone alters on its way through Python."""
-    return rows.agg(F.max("received_at").cast("string")).first()[0]
+def _instant(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

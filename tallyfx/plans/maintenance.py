@@ -1,6 +1,7 @@
-"""Repairs of folders that appending loads with inferred schemas left behind."""
+"""Repairs of what appending loads leave behind: doubled days, small files and drifted column types."""
 
 from functools import reduce
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 from tallyfx.functions.dates import ledger_date
 from tallyfx.functions.money import whole_number
 from tallyfx.schemas import TYPED_ENTRIES
-from tallyfx.sinks.folders import matching_paths, materialize
+from tallyfx.sinks.folders import exists, file_sizes, matching_paths, materialize
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_month
 from tallyfx.sinks.table import Table
@@ -34,6 +35,20 @@ def remove_doubled_rows(table: Table) -> DataFrame:
     )
 
 
+def compact(table: Table, small_file_bytes: int = 8 * 2**20) -> list[str]:
+    """Rewrite the partitions that hold several files of a small mean size, and return them.
+
+    Not for the output of a streaming file sink, whose commit log names its files.
+    """
+    table.recover()
+    if exists(table.spark, f"{table.path}/_spark_metadata"):
+        raise ValueError(f"{table.path} is written by a stream")
+    sizes = {folder: file_sizes(table.spark, f"{table.path}/{folder}") for folder in table.stored_partitions()}
+    scattered = [folder for folder, files in sizes.items() if len(files) > 1 and fmean(files) < small_file_bytes]
+    table.update(scattered, lambda stored: stored)
+    return scattered
+
+
 def partition_schemas(spark: SparkSession, folder: str, depth: int = 1) -> dict[StructType, list[str]]:
     """The partitions of a Parquet folder, ``depth`` levels down, grouped by the schema that their files state."""
     found: dict[StructType, list[str]] = {}
@@ -72,5 +87,6 @@ def _to_declared_types(rows: DataFrame) -> DataFrame:
             return whole_number(F.col(name).try_cast("double"))
         return F.col(name)
 
-    declared = (value_of(field.name).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(TYPED_ENTRIES))
+    fields = StructType.fromDDL(TYPED_ENTRIES)
+    declared = (value_of(field.name).cast(field.dataType).alias(field.name) for field in fields)
     return rows.select(*declared, F.lit("date" if was_date else "text").alias("stored_as"))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyfx.functions.dates import month_start
 from tallyfx.operators.conversion import to_currency
 from tallyfx.operators.reports import PERIOD_TOTALS, period_totals
-from tallyfx.operators.skew import broadcast_if_small
 from tallyfx.operators.validation import ACCEPTED, accepted, refused
 from tallyfx.schemas import POSTING_COLUMNS, REPORTING_CURRENCY, TYPED_POSTING, VERDICT, converted_amounts
 from tallyfx.sinks.catalog import crawl
@@ -14,7 +13,7 @@ from tallyfx.sinks.folders import Scratch
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_date
 from tallyfx.sources.ledger_csv import PARSED_LINES, read_deliveries
-from tallyfx.sources.rate_folder import read_sheets
+from tallyfx.sources.rate_folder import sheet_snapshot
 
 
 def ingest(csv_folder: str, lake: Lake) -> DataFrame:
@@ -62,9 +61,7 @@ class Medallion:
 
     def build_silver(self, rate_folder: str) -> None:
         """Convert bronze to SGD with the rate folder's documents."""
-        spark = self._lake.spark
-        with Scratch(spark) as scratch:
-            sheets = broadcast_if_small(scratch.save(read_sheets(spark, rate_folder)))
+        with sheet_snapshot(self._lake.spark, rate_folder) as sheets:
             self.silver.overwrite(to_currency(self.bronze.read(), sheets))
 
     def build_gold(self) -> None:

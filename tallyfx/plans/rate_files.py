@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfx.functions.dates import days_through
-from tallyfx.functions.documents import usable_rate
+from tallyfx.functions.documents import is_usable
 from tallyfx.operators.rates import LANDING_ORDER, dated_files, newest_landings, rate_rows, read_documents, to_sheets
 from tallyfx.sinks.folders import Scratch
 from tallyfx.sinks.lake import Lake
@@ -78,7 +78,7 @@ def load_history(lake: Lake) -> Table:
         unusable = (
             documents.where("readable")
             .select("rate_date", F.lit("unusable_rate").alias("fault"), F.inline("listed").alias("currency", "text"))
-            .where(usable_rate(F.col("text")).isNull())
+            .where(~is_usable(F.col("text")))
         )
         rate_faults(lake).overwrite(unreadable.unionByName(unusable, allowMissingColumns=True))
         rate_table(lake).overwrite(rate_rows(to_sheets(documents)))

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfx.functions.money import total
-from tallyfx.functions.text import CHANNELS, OTHER_CHANNEL, channel_of
+from tallyfx.functions.text import CHANNELS, OTHER_CHANNEL
+from tallyfx.operators.calendar import days_spanned
 from tallyfx.operators.conversion import legs
+from tallyfx.operators.payees import with_channels
 from tallyfx.operators.rates import prices
 from tallyfx.schemas import MAIN_CURRENCIES
 from tallyfx.sinks.catalog import crawl
@@ -55,21 +57,24 @@ class JdbcWarehouse:
     """Tables in a database that every executor can reach, written over at most ``connections`` at a time."""
 
     spark: SparkSession
-    url: str
+    url: str = field(repr=False)
+    name_prefix: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 32
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace the table's rows and keep its definition, with any keys and grants."""
         writer = rows.write.options(truncate=True, batchsize=10_000, numPartitions=self.connections)
-        writer.jdbc(self.url, name, "overwrite", dict(self.properties))
+        writer.jdbc(self.url, f"{self.name_prefix}_{name}", "overwrite", dict(self.properties))
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows. Facts are read with one query per month."""
-        months = None
+        """The table's rows. Facts are read over several connections, each with a range of dates."""
+        reader = self.spark.read
         if name.startswith("fact_"):
-            months = [f"month_key = {key}" for (key,) in self.read("dim_date").select("month_key").distinct().collect()]
-        return self.spark.read.jdbc(self.url, name, predicates=months, properties=dict(self.properties))
+            first, last = self.read("dim_date").agg(F.min("date_key"), F.max("date_key")).first()
+            ranges = {"lowerBound": first or 0, "upperBound": last or 0, "numPartitions": self.connections}
+            reader = reader.options(partitionColumn="date_key", **ranges)
+        return reader.jdbc(self.url, f"{self.name_prefix}_{name}", properties=dict(self.properties))
 
 
 def load_star(postings: DataFrame, sheets: DataFrame, warehouse: Warehouse) -> None:
@@ -78,7 +83,7 @@ def load_star(postings: DataFrame, sheets: DataFrame, warehouse: Warehouse) -> N
     Every key is computed from the value it stands for. Facts therefore need no lookup join, and keys stay the same
     from one load to the next. Dimensions go first, so that a fact never refers to a row that isn't there.
     """
-    movements = legs(postings.withColumn("channel", channel_of("details")))
+    movements = legs(with_channels(postings))
     daily_prices = prices(sheets)
     with Scratch(postings.sparkSession) as scratch:
         usage = scratch.save(
@@ -120,9 +125,8 @@ def monthly_overview(warehouse: Warehouse) -> DataFrame:
 
 
 def _dates(usage: DataFrame, sheets: DataFrame) -> DataFrame:
-    spans = usage.select("first_date", "last_date").union(sheets.select("rate_date", "rate_date"))
-    days = spans.agg(F.sequence(F.min("first_date"), F.max("last_date")).alias("days"))
-    return days.select(F.explode("days").alias("calendar_date")).select(
+    used = usage.select(F.explode(F.array("first_date", "last_date")).alias("calendar_date"))
+    return days_spanned(used.union(sheets.select("rate_date")), "calendar_date").select(
         *_date_keys("calendar_date"),
         "calendar_date",
         F.trunc("calendar_date", "month").alias("month_start"),
@@ -148,8 +152,8 @@ def _currencies(usage: DataFrame, daily_prices: DataFrame) -> DataFrame:
 
 
 def _date_keys(day: str) -> list[Column]:
-    month_key = F.year(day) * 100 + F.month(day)
-    return [(month_key * 100 + F.day(day)).alias("date_key"), month_key.alias("month_key")]
+    """Dates are keyed by their day number, which has no gaps and so divides into even ranges."""
+    return [F.unix_date(day).alias("date_key"), (F.year(day) * 100 + F.month(day)).alias("month_key")]
 
 
 def _account_key() -> Column:

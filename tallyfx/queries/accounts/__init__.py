@@ -53,3 +53,8 @@ def account_currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_spending_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spending in foreign currencies, grouped into trips with their cost in SGD."""
     return accounts.foreign_trips(sgd_postings(spark, data_dir))
+
+
+def dormant_account_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that woke after 90 quiet days, with the SGD they moved in the first week, for a takeover check."""
+    return accounts.reactivations(sgd_postings(spark, data_dir))

@@ -1,6 +1,7 @@
 -- uses: in_sgd
 WITH months AS (
-    SELECT account_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT account_id,
+           unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM in_sgd WHERE account_id IS NOT NULL GROUP BY account_id
 ), totals AS (
     SELECT account_id, month_start, count(txn_id) AS txn_count,

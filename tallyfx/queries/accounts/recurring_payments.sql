@@ -1,6 +1,7 @@
 -- uses: legs
 WITH payments AS (
-    SELECT account_id, side, currency, trim(regexp_replace(lower(details), ' +', ' ', 'g'), ' ') AS description, txn_date, amount,
+    SELECT account_id, side, currency, trim(regexp_replace(lower(details), ' +', ' ', 'g'), ' ') AS description,
+           txn_date, amount,
            txn_date - lag(txn_date) OVER (PARTITION BY account_id, side, currency, description ORDER BY txn_date) AS gap
     FROM legs WHERE account_id IS NOT NULL AND details IS NOT NULL AND amount > 0
 )

@@ -1,6 +1,7 @@
 -- uses: in_sgd
 SELECT account_id, txn_date, count(*) OVER month AS txn_count_30d,
-       coalesce(sum(withdrawal_sgd) OVER month, 0) AS withdrawals_30d, coalesce(sum(deposit_sgd) OVER month, 0) AS deposits_30d,
+       coalesce(sum(withdrawal_sgd) OVER month, 0) AS withdrawals_30d,
+       coalesce(sum(deposit_sgd) OVER month, 0) AS deposits_30d,
        coalesce(sum(withdrawal_sgd) OVER quarter, 0) AS withdrawals_90d,
        coalesce(sum(deposit_sgd) OVER quarter, 0) AS deposits_90d
 FROM in_sgd WHERE account_id IS NOT NULL

@@ -1,6 +1,7 @@
 -- uses: checked, newest_changes, prices
 WITH judged AS (
-    SELECT r.txn_id, c.* EXCLUDE (txn_id), coalesce(c.withdrawal_amt, 0) AS taken, coalesce(c.deposit_amt, 0) AS paid_in,
+    SELECT r.txn_id, c.* EXCLUDE (txn_id), coalesce(c.withdrawal_amt, 0) AS taken,
+           coalesce(c.deposit_amt, 0) AS paid_in,
            CASE WHEN change_id IS NULL THEN 'waiting' WHEN op = 'D' THEN 'deleted'
                 WHEN c.txn_date IS NOT NULL AND (taken = 0 OR c.withdrawal_currency IS NOT NULL)
                      AND (paid_in = 0 OR c.deposit_currency IS NOT NULL) THEN 'released'

@@ -40,7 +40,9 @@ def load_bronze_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(catalog_name(lake)).drop("received_at")
 
 
-def land_rate_files(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def land_rate_files(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Land the provider's newest answer for each date as a raw JSON file, and return the folder's files."""
     lake = Lake.fresh(spark, "landing")
     rate_files.land(Inputs(spark, data_dir).landings(), lake, start, end)

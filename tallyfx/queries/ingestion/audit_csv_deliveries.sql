@@ -1,7 +1,9 @@
 -- uses: csv_records
 WITH files AS (
     SELECT file_name, count(*) AS line_count, list(line_text ORDER BY line_no) AS content,
-           bool_or(line_no = 1 AND line_text = ',Account_ID,Date,Transaction_details,Chq_no,Value_date,Withdrawal_amt,Withdrawal_currency,Deposit_amt,Deposit_currency,Balance_amt') AS header_ok
+           bool_or(line_no = 1 AND line_text = ',Account_ID,Date,Transaction_details,Chq_no,Value_date,'
+                   || 'Withdrawal_amt,Withdrawal_currency,Deposit_amt,Deposit_currency,Balance_amt')
+               AS header_ok
     FROM ledger_csv_lines GROUP BY file_name
 ), records AS (
     SELECT file_name, count(*) AS records, count(corrupt_line) AS corrupt,

@@ -1,10 +1,12 @@
-"""Postings that deserve a second look, and how late they arrive."""
+"""Postings that deserve a second look, and whether the loads are timely and whole."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfx.operators import integrity
+from tallyfx.operators import controls, integrity
 from tallyfx.operators.rates import rate_lookup
+from tallyfx.plans.normalization import normalize
 from tallyfx.queries.shared import sgd_postings
+from tallyfx.sinks.lake import Lake
 from tallyfx.sources.inputs import Inputs
 
 
@@ -32,3 +34,15 @@ def unusual_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a same-day load misses, and how far back later loads must reach."""
     return integrity.arrival_lags(Inputs(spark, data_dir).ledger())
+
+
+def daily_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's rows and rejections with its weekday's usual ones, to catch cut or repeated deliveries."""
+    return controls.load_health(Inputs(spark, data_dir).ledger())
+
+
+def reconcile_stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the ledger, then prove for each date that the stored tables hold every row once and unchanged."""
+    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark, "reconciled")
+    processed = normalize(inputs.ledger(), rate_lookup(inputs.landings()), lake)
+    return controls.control_totals(inputs.ledger(), processed.read(), lake.quarantine.read())

@@ -1,4 +1,5 @@
-SELECT date_trunc('month', txn_date)::DATE AS month_start, count(*) AS row_count, count(*) FILTER (lag > 0) AS late_count,
+SELECT date_trunc('month', txn_date)::DATE AS month_start, count(*) AS row_count,
+       count(*) FILTER (lag > 0) AS late_count,
        list(lag ORDER BY lag) FILTER (lag > 0)[(50 * late_count + 99) // 100] AS median_lag,
        list(lag ORDER BY lag) FILTER (lag > 0)[(95 * late_count + 99) // 100] AS p95_lag,
        max(lag) FILTER (lag > 0) AS max_lag, count(DISTINCT (txn_date, lag)) FILTER (lag > 0) AS reopenings

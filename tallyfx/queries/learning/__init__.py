@@ -66,5 +66,6 @@ def resolve_payee_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payee_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the SGD withdrawals of all accounts by resolved payee."""
-    postings = sgd_postings(spark, data_dir).select("txn_id", "account_id", "details", "withdrawal_amt", "withdrawal_sgd")
-    return payees.spending_by_payee(payees.with_payees(postings))
+    withdrawals = sgd_postings(spark, data_dir).where(F.col("withdrawal_amt") != 0)
+    resolved = payees.with_payees(withdrawals.select("txn_id", "account_id", "details", "withdrawal_sgd"))
+    return payees.spending_by_payee(resolved)

@@ -12,7 +12,7 @@ from tallyfx.plans import backfill, normalization, rate_files, warehouse
 from tallyfx.plans.incremental import IncrementalLoad
 from tallyfx.queries.shared import catalog_name, received_before, sgd_postings
 from tallyfx.schemas import REPORTING_CURRENCY
-from tallyfx.sinks.catalog import crawl
+from tallyfx.sinks.catalog import crawl, discover
 from tallyfx.sinks.lake import Lake
 from tallyfx.sources.inputs import Inputs
 
@@ -72,10 +72,14 @@ def catalog_processed_table(spark: SparkSession, data_dir: str, second_from: dat
     inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark, "crawled")
     processed, name = lake.processed(), catalog_name(lake)
     rows = normalization.processed_rows(inputs.ledger(), rate_lookup(inputs.landings()))
+
+    def crawl_folder() -> list[str]:
+        return crawl(discover(spark, processed.path) or processed, name)
+
     processed.replace(rows.where(F.col("txn_date") < second_from))
-    crawls = [crawl(processed, name)]
+    crawls = [crawl_folder()]
     processed.replace(rows.where(F.col("txn_date") >= second_from))
-    crawls += [crawl(processed, name), crawl(processed, name)]
+    crawls += [crawl_folder(), crawl_folder()]
     discoveries = pyarrow.Table.from_pylist(
         [{"folder": folder, "crawl": number} for number, found in enumerate(crawls, 1) for folder in found],
         pyarrow.schema({"folder": "string", "crawl": "int32"}),

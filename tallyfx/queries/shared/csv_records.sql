@@ -13,7 +13,9 @@ WITH split AS (
         regexp_full_match(f[1], '[+-]?\d+'), regexp_full_match(f[2], '[+-]?\d+'),
         coalesce(strftime(try_strptime(f[3], '%Y-%m-%d'), '%Y-%m-%d'), '') = f[3],
         regexp_full_match(f[5], '[+-]?\d+(\.0)?')
-    ] || [regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') FOR amount IN [f[7], f[9], f[11]]], false) AS sound
+    ] || [
+        regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') FOR amount IN [f[7], f[9], f[11]]
+    ], false) AS sound
     FROM split
 )
 SELECT file_name, g[1]::BIGINT AS txn_id, g[2]::BIGINT AS account_id, g[3]::DATE AS txn_date, g[4] AS details,

@@ -1,5 +1,6 @@
 -- uses: accepted, prices
-SELECT accepted.* REPLACE (upper(withdrawal_currency) AS withdrawal_currency, upper(deposit_currency) AS deposit_currency),
+SELECT accepted.* REPLACE (upper(withdrawal_currency) AS withdrawal_currency,
+                           upper(deposit_currency) AS deposit_currency),
        if(withdrawal_amt = 0, 0, withdrawal_amt * w.price) AS withdrawal_sgd,
        if(deposit_amt = 0, 0, deposit_amt * d.price) AS deposit_sgd
 FROM accepted

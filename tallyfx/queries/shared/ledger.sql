@@ -1,6 +1,8 @@
 -- The raw ledger with NaN read as null.
 SELECT * REPLACE (
-    nullif(chq_no, 'NaN') AS chq_no, nullif(withdrawal_amt, 'NaN') AS withdrawal_amt,
-    nullif(deposit_amt, 'NaN') AS deposit_amt, nullif(balance_amt, 'NaN') AS balance_amt
+    if(isnan(chq_no), NULL, chq_no) AS chq_no,
+    if(isnan(withdrawal_amt), NULL, withdrawal_amt) AS withdrawal_amt,
+    if(isnan(deposit_amt), NULL, deposit_amt) AS deposit_amt,
+    if(isnan(balance_amt), NULL, balance_amt) AS balance_amt
 )
 FROM ledger_entries

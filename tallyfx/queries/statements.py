@@ -9,7 +9,7 @@ _USES = "-- uses:"
 
 
 def statement_for(query: Callable) -> str | None:
-    """The complete statement in the ``.sql`` file beside a query's code and of its name, or None without such a file."""
+    """The complete statement in the ``.sql`` file beside a query's code and of its name; None if there is none."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return with_shared(path.read_text(encoding="utf-8")) if path.exists() else None
 

@@ -52,3 +52,14 @@ def constant_currency_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def realized_fx_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's realized SGD proceeds and cost on foreign currency, first in, first out."""
     return valuation.fifo_gains(sgd_postings(spark, data_dir))
+
+
+def month_end_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revalue the net position in each foreign currency at every month's end, to book the unrealized gain or loss."""
+    inputs = Inputs(spark, data_dir)
+    return valuation.revaluation(accepted(inputs.ledger()), file_sheets(inputs.landings()))
+
+
+def exchange_deal_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the bank earned on customers' currency exchanges against the daily rates, by month and currency pair."""
+    return valuation.exchange_margins(sgd_postings(spark, data_dir))

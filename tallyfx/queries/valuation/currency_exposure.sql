@@ -1,6 +1,7 @@
 -- uses: legs, prices
 WITH daily AS (
-    SELECT currency, txn_date, sum(if(side = 'deposit', cents, 0)) AS inflow, sum(if(side = 'withdrawal', cents, 0)) AS outflow
+    SELECT currency, txn_date, sum(if(side = 'deposit', cents, 0)) AS inflow,
+           sum(if(side = 'withdrawal', cents, 0)) AS outflow
     FROM (SELECT *, amount::VARCHAR::DECIMAL(26, 2) AS cents FROM legs) GROUP BY ALL
 )
 SELECT d.currency, txn_date, inflow::DOUBLE AS inflow, outflow::DOUBLE AS outflow,

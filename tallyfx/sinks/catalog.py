@@ -1,13 +1,26 @@
 """Registration of stored folders as external tables, so that SQL can query them by name."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-from tallyfx.sinks.table import Table, few_listing_tasks
+from tallyfx.sinks.folders import matching_paths
+from tallyfx.sinks.layouts import Layout
+from tallyfx.sinks.table import Table
 
 _PARTITIONS_PER_STATEMENT = 1000
 
 
+def discover(spark: SparkSession, path: str) -> Table | None:
+    """The table in a Parquet folder, with the schema of its last partition by name; None if it holds no data yet."""
+    leaf, partition_columns = path, {}
+    while folders := matching_paths(spark, leaf, "*=*"):
+        name = folders[-1].partition("=")[0]
+        leaf, partition_columns[name] = f"{leaf}/{folders[-1]}", name
+    if not matching_paths(spark, leaf, "*.parquet"):
+        return None
+    schema = spark.read.option("basePath", path).parquet(leaf).schema
+    return Table(spark, path, schema.toDDL(), Layout(partition_columns))
+
+
 def crawl(table: Table, name: str) -> list[str]:
     """Create the external table if it is absent, register the partitions it doesn't know yet and return those.
 
@@ -35,12 +48,6 @@ def registered_partitions(spark: SparkSession, name: str) -> list[str]:
     return [row.partition for row in spark.sql(f"SHOW PARTITIONS {_quoted(name)}").collect()]
 
 
-def folder_schema(spark: SparkSession, path: str) -> StructType:
-    """The schema of a Parquet folder, partition columns included, as its files state it."""
-    with few_listing_tasks(spark):
-        return spark.read.parquet(path).schema
-
-
 def _partition_clause(table: Table, folder: str) -> str:
     levels = (level.split("=", 1) for level in folder.split("/"))
     values = ", ".join(f"{name} = {_literal(value)}" for name, value in levels)

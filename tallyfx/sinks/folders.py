@@ -15,6 +15,12 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The sizes in bytes of the Parquet files directly in a folder."""
+    system, glob = _locate(spark, f"{folder}/*.parquet")
+    return [status.getLen() for status in system.globStatus(glob) or ()]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)

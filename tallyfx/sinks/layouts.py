@@ -5,6 +5,9 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Self
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 DEFAULT_BUCKETS = 16
 UNDATED_MONTH = "period=0"
 
@@ -18,6 +21,15 @@ class Layout:
     folder_of_day: str | None = None
     one_folder_per_day: bool = False
 
+    @property
+    def expressions(self) -> list[str]:
+        """The SQL that selects the partition columns from a row."""
+        return [f"{value} AS `{name}`" for name, value in self.columns.items()]
+
+    def folder_name(self) -> Column:
+        """The folder of a row that has its partition columns."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.columns))
+
     def then_by(self, column: str) -> Self:
         """Divide each folder further by a batch or run number, so that a repeated write replaces only its own rows."""
         return replace(self, columns={**self.columns, column: column})

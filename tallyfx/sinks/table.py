@@ -7,7 +7,6 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfx.functions.dates import on_days
@@ -41,8 +40,8 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions to which the rows belong."""
-        values = rows.selectExpr(*self.layout.columns.values()).distinct().collect()
-        return sorted("/".join(f"{name}={value}" for name, value in zip(self.layout.columns, row)) for row in values)
+        values = rows.selectExpr(*self.layout.expressions).distinct()
+        return sorted(folder for (folder,) in values.select(self.layout.folder_name()).collect())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions without listing the others. What isn't there is empty."""
@@ -50,7 +49,9 @@ class Table:
             paths = [self.path] if exists(self.spark, self.path) else []
         else:
             paths = [f"{self.path}/{folder}" for folder in self._present(partitions)]
-        with few_listing_tasks(self.spark):
+        # By itself Spark would start one task for every folder that it lists.
+        listing_tasks = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
             reader = self.spark.read.schema(self.schema)
             rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
         return rows.select(*self.columns)
@@ -61,7 +62,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
         """Replace the partitions that the rows fall in and keep the others.
@@ -84,6 +85,19 @@ class Table:
         """Insert the rows, in place of any stored rows with the same keys in the same partitions."""
         self.update(self.partitions_of(rows), lambda stored: stored.join(rows, list(keys), "left_anti"), rows)
 
+    def upsert_mostly_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Like ``upsert``, but a partition that holds none of the keys gets new files instead of being rewritten.
+
+        The keys that a stopped run has added are found by the next, so repeating it doubles nothing.
+        """
+        self.recover()
+        touched = self.partitions_of(rows)
+        clashing = self.partitions_of(self.read(touched).join(rows, list(keys), "left_semi"))
+        placed, clashes = self._with_partition_columns(rows), self.layout.folder_name().isin(clashing)
+        self.update(clashing, lambda stored: stored.join(rows, list(keys), "left_anti"), placed.where(clashes))
+        if len(clashing) < len(touched):
+            self._write(placed.where(~clashes), "append")
+
     def delete(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Rewrite the rows' partitions without the stored rows that have their keys."""
         self.update(self.partitions_of(rows), lambda stored: stored.join(rows, list(keys), "left_anti"))
@@ -127,16 +141,19 @@ class Table:
 
     def _publish(self, rows: DataFrame, covering: Collection[str]) -> None:
         prefixes = tuple(f"{folder}/" for folder in covering)
-        covered = {folder for folder in self.stored_partitions() if f"{folder}/".startswith(prefixes)} if prefixes else set()
+        stored = self.stored_partitions() if covering else []
+        covered = {folder for folder in stored if f"{folder}/".startswith(prefixes)}
         emptied = covered - set(self.partitions_of(rows)) if covered else set()
-        self._write(rows, "dynamic")
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
         for folder in sorted(emptied):
             self.read(()).drop(*self.layout.columns).write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        names = list(self.layout.columns)
-        data = [f"`{name}`" for name in self.columns if name not in names]
-        rows = rows.selectExpr(*data, *(f"{value} AS `{name}`" for name, value in self.layout.columns.items()))
+    def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        data = (f"`{name}`" for name in self.columns if name not in self.layout.columns)
+        return rows.selectExpr(*data, *self.layout.expressions)
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        names, rows = list(self.layout.columns), self._with_partition_columns(rows)
         if names:
             # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
             rows = rows.hint("rebalance", *names)
@@ -144,11 +161,4 @@ class Table:
             rows = rows.sortWithinPartitions(*names, *self.sort_by)
         # Opening a file takes time however little goes in it, so even a small write is spread over all cores.
         with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-            writer.partitionBy(*names).parquet(self.path)
-
-
-def few_listing_tasks(spark: SparkSession):
-    """A block in which Spark lists folders with one task per core instead of one per folder."""
-    tasks = spark.sparkContext.defaultParallelism
-    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+            rows.write.mode(mode).options(**options).partitionBy(*names).parquet(self.path)

@@ -5,7 +5,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,8 @@ def messages_from_records(records: DataFrame) -> DataFrame:
 def consecutive_parts(table: DataFrame, column: str, count: int) -> list[DataFrame]:
     """The whole table, divided into equal ranges of a never-null number or time, in ascending order."""
     bounds = table.agg(F.min(column).alias("low"), F.max(column).alias("high"))
-    kind, low, high = table.schema[column].dataType, F.col("low"), F.col("high")
+    kind = table.schema[column].dataType
+    low, high = (F.col(name).cast("double" if isinstance(kind, NumericType) else kind) for name in ("low", "high"))
     inner = ((low + (high - low) * (index / count)).cast(kind).cast("string") for index in range(1, count))
     cuts = [F.lit(cut).cast(kind) for cut in bounds.select(F.array(*inner)).first()[0]]
     return [table.where(_in_range(F.col(column), start, end)) for start, end in pairwise([None, *cuts, None])]

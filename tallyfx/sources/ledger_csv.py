@@ -89,5 +89,5 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lay_out_lines(lines: DataFrame, folder: str) -> None:
-    """Write a table of delivered lines as CSV files. Records don't depend on their file, so none is shuffled."""
-    lines.select("line_text").write.mode("overwrite").text(folder)
+    """Write a table of delivered lines to a new CSV folder. Records don't depend on their file, so none moves."""
+    lines.select("line_text").write.text(folder)

@@ -4,6 +4,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from urllib.parse import quote
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyfx.functions.documents import FILE_SUFFIX
 from tallyfx.operators.rates import dated_files, read_documents, to_sheets
-from tallyfx.sinks.folders import exists, full_uri, matching_paths
+from tallyfx.operators.skew import broadcast_if_small
+from tallyfx.sinks.folders import Scratch, exists, full_uri, matching_paths
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -60,3 +62,10 @@ def read_files_with_empty(spark: SparkSession, folder: str) -> DataFrame:
 def read_sheets(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """The rate sheets of the folder's readable files, or that of one date."""
     return to_sheets(read_documents(read_files(spark, folder, day), "body"))
+
+
+@contextmanager
+def sheet_snapshot(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The folder's sheets for joining, read once, so that a file landing meanwhile can't change a run halfway."""
+    with Scratch(spark) as scratch:
+        yield broadcast_if_small(scratch.save(read_sheets(spark, folder)))

@@ -76,7 +76,8 @@ class OpeningRateJoin(MergingJob):
             self.postings.replace(converted(batch.where(F.col("txn_id").isNotNull())))
 
     def result(self) -> DataFrame:
-        return self.postings.read().select("txn_id", "txn_date", "status", "message_id", "withdrawal_sgd", "deposit_sgd")
+        stored = self.postings.read()
+        return stored.select("txn_id", "txn_date", "status", "message_id", "withdrawal_sgd", "deposit_sgd")
 
     def _open_days(self, messages: DataFrame, batch_id: int) -> list[date]:
         """Store each date's earliest message. Returns the dates that this batch opened, also when it is repeated."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyfx.functions.dates import on_days
 from tallyfx.functions.money import total
-from tallyfx.operators.accounts import last_stated_balance, with_account
+from tallyfx.operators.accounts import at_last_balance, with_account
 from tallyfx.operators.conversion import sgd_totals, to_currency
 from tallyfx.operators.reports import PERIOD_TOTALS, period_totals
 from tallyfx.operators.validation import accepted, check, refused
@@ -94,16 +94,15 @@ class AccountBalances(RunningAggregate):
         self.table = self.lake.table("accounts", schema, by_hash("account_id", buckets))
 
     def prepare(self, ledger: DataFrame) -> DataFrame:
-        latest = last_stated_balance()
         return (
             to_currency(accepted(with_account(ledger)), self._sheets)
             .groupBy("account_id")
             .agg(
                 F.count("*").alias("txn_count"),
                 *sgd_totals(),
-                latest["balance_amt"].alias("balance_amt"),
-                latest["txn_date"].alias("balance_date"),
-                latest["txn_id"].alias("balance_txn_id"),
+                at_last_balance("balance_amt").alias("balance_amt"),
+                at_last_balance("txn_date").alias("balance_date"),
+                at_last_balance("txn_id").alias("balance_txn_id"),
             )
         )
 
