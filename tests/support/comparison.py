@@ -1,32 +1,49 @@
 """Comparing results as bags of rows, with each other and with SQL run in DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "ledger_entries",
-    "ledger_csv_lines",
-    "ledger_changes",
-    "rate_files",
-    "rate_messages",
-    "loan_applications",
-    "txn_categories",
-)
+from tests.support.awkward import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pyarrow.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return database.sql(statement).to_arrow_table()
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples with nulls first."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return sorted(map(tuple, rows), key=_sort_key)
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    """One column's values, sorted with nulls first."""
+    return [value for (value,) in rows_of(frame, column)]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def files_under(folder: str) -> set[Path]:
+    """The data files below a folder. Spark never reuses a name, so equal sets mean that nothing was rewritten."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | pyarrow.Table) -> None:
     """Both have the same columns and the same rows in any order. Floats may differ by the rounding of a sum."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
@@ -38,11 +55,12 @@ def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | py
 
 
 def _sorted_rows(table: pyarrow.Table, columns: list[str]) -> list[tuple]:
-    def sort_key(row: tuple) -> list[tuple]:
-        return [(0,) if value is None else (1, round(value, 5) if isinstance(value, float) else value) for value in row]
-
     values = ([None if value != value else value for value in table[name].to_pylist()] for name in columns)
-    return sorted(zip(*values), key=sort_key)
+    return sorted(zip(*values), key=_sort_key)
+
+
+def _sort_key(row: tuple) -> list[tuple]:
+    return [(0,) if value is None else (1, round(value, 5) if isinstance(value, float) else value) for value in row]
 
 
 def _agree(found: object, wanted: object) -> bool:
