@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfx.operators.conversion import sides
-from tallyfx.operators.payees import with_channels
+from tallyfx.operators.payees import with_channels, with_payees
 from tallyfx.operators.skew import Salting
 from tallyfx.sinks.folders import materialize
 
@@ -56,7 +56,7 @@ def _events(postings: DataFrame) -> DataFrame:
     is_deposit = (F.col("withdrawal_amt") == 0) & (F.col("deposit_amt") != 0)
     weekend = (F.weekday("txn_date") >= 5).cast("int")
     return (
-        sides(with_channels(postings))
+        sides(with_channels(with_payees(postings.drop("chq_no", "value_date", "balance_amt"))))
         .where((F.col("side") == "deposit") == is_deposit)
         .select(
             "txn_id",
@@ -65,7 +65,7 @@ def _events(postings: DataFrame) -> DataFrame:
             "side",
             # Hashing gives postings without an account or a payee a key that joins like any other.
             F.xxhash64("account_id").alias("account"),
-            F.xxhash64(F.regexp_extract("remainder", r"\A\p{L}*", 0)).alias("payee"),
+            F.xxhash64("payee_kind", "payee").alias("payee"),
             "channel",
             F.when(F.col("amount") != 0, F.col("currency")).otherwise("").alias("currency"),
             (4 * weekend + F.floor(F.hour("received_at") / 6)).alias("time_slot"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfx.functions.money import filled, known
+from tallyfx.sinks.folders import cached
 
 
 def train(histories: DataFrame, model_path: str) -> None:
@@ -20,13 +21,10 @@ def train(histories: DataFrame, model_path: str) -> None:
             LogisticRegression(labelCol="defaulted", family="binomial", regParam=0.02, maxIter=50, tol=1e-4),
         ]
     )
-    examples = decided.withColumns(features).select("defaulted", *features).persist()
-    try:
+    with cached(decided.withColumns(features).select("defaulted", *features)) as examples:
         if examples.isEmpty():
             raise ValueError("no application with a known outcome to learn from")
         model.fit(examples).save(model_path)
-    finally:
-        examples.unpersist()
 
 
 def score(histories: DataFrame, model_path: str) -> DataFrame:

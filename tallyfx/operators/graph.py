@@ -4,12 +4,18 @@ Each iteration is written to the shared folder, which keeps plans short and lets
 handled by partial aggregation and salted joins: a node's neighbours are never gathered in one task.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfx.functions.money import total
+from tallyfx.functions.rows import first_row
 from tallyfx.operators.skew import Salting, salted_join
-from tallyfx.sinks.folders import Scratch, materialize
+from tallyfx.sinks.folders import Scratch, cached, materialize
+
+# Most searches end within this many steps, and so never pay for shortcuts.
+_STEPS_WITHOUT_SHORTCUTS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,8 +53,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         )
         shares = shares.select(*salting.join_keys, "target", (F.col("weight") / F.col("weight_out")).alias("share"))
         # The cache keeps its partitioning, so only the scores move in each iteration.
-        shares = shares.repartition(*salting.join_keys).persist()
-        try:
+        with cached(shares.repartition(*salting.join_keys)) as shares:
             scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
             for _ in range(iterations):
                 sources = salting.repeat(scores.withColumnRenamed("node", "source"))
@@ -60,28 +65,26 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
                 rest = 1 - inflows.agg(total("inflow")).first()[0]
                 scores = inflows.select("node", (F.col("inflow") + rest / node_count).alias("score"))
             return materialize(nodes.join(scores, "node"))
-        finally:
-            shares.unpersist()
 
 
 def earliest_arrivals(connections: DataFrame, starts: DataFrame) -> DataFrame:
     """The earliest time at which each ``node`` is ``reached`` from the starts, which have the same two columns.
 
     A connection (source, target, departs, arrives) can be taken if its source is reached by the time it departs.
-    Each iteration follows only the connections of nodes whose time has just improved, until none improves.
+    Each step follows the connections of the nodes whose time has just improved, until none improves. A search that
+    goes on for long also takes shortcuts, so that a chain isn't walked one connection at a time.
     """
     with Scratch(connections.sparkSession) as scratch:
         fastest = connections.groupBy("source", "target", "departs").agg(F.min("arrives").alias("arrives"))
         connections = scratch.save(fastest)
-        salting = Salting(connections, ["source"])
-        connections = salting.spread(connections, ["target", "departs"])
-        times = scratch.save(starts.select("node", "reached", F.lit(True).alias("improved")))
-        while not (frontier := times.where("improved")).isEmpty():
-            offers = (
-                connections.join(salting.repeat(frontier.withColumnRenamed("node", "source")), salting.join_keys)
-                .where(F.col("departs") >= F.col("reached"))
-                .select(F.col("target").alias("node"), F.col("arrives").alias("offered"))
-            )
+        salting, shortcuts = Salting(connections, ["source"]), _shortcuts(connections, scratch)
+        times, steps = scratch.save(starts.select("node", "reached", F.lit(True).alias("improved"))), 0
+        while not times.where("improved").isEmpty():
+            sources, steps = times.withColumnRenamed("node", "source"), steps + 1
+            ways = salting.join(connections, sources.where("improved"), ["target", "departs"])
+            if steps > _STEPS_WITHOUT_SHORTCUTS:
+                ways = ways.unionByName(salted_join(next(shortcuts), sources, ["source"], ["target"]))
+            offers = ways.where(F.col("departs") >= F.col("reached")).selectExpr("target AS node", "arrives AS offered")
             known, offered = F.min("reached"), F.min("offered")
             times = scratch.save(
                 times.unionByName(offers, allowMissingColumns=True)
@@ -91,6 +94,23 @@ def earliest_arrivals(connections: DataFrame, starts: DataFrame) -> DataFrame:
         return materialize(times.select("node", "reached"))
 
 
+def _shortcuts(connections: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+    """Journeys of 2, 4, 8, … connections, in the form of connections, and from 2 again once none is left.
+
+    They are made of each node's first connection in, so there is never more than one for each node.
+    """
+    first_in = first_row(["source", "departs", "arrives"], ["arrives", "source", "departs"]).alias("first_in")
+    journeys = single = scratch.save(connections.groupBy("target").agg(first_in).select("target", "first_in.*"))
+    while True:
+        earlier = journeys.selectExpr("target AS source", "struct(source, departs, arrives) AS earlier")
+        joined = salted_join(journeys, earlier, ["source"], ["target"])
+        in_time = joined.where(F.col("earlier.arrives") <= F.col("departs"))
+        journeys = scratch.save(in_time.select("target", "earlier.source", "earlier.departs", "arrives"))
+        yield journeys
+        if journeys.isEmpty():
+            journeys = single
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge to that end's own least neighbour, where it has a smaller one."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyfx.sinks.folders import materialize
+from tallyfx.sinks.folders import cached, materialize
 
 BROADCAST_BYTES_SETTING = "spark.tallyfx.maxBroadcastBytes"
 BLOCK_ROWS_SETTING = "spark.tallyfx.minBlockRows"
@@ -218,8 +218,8 @@ def _hot_keys(frame: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), *
     spark = frame.sparkSession
     rate = min(1.0, _SAMPLES_PER_BLOCK / _setting(spark, BLOCK_ROWS_SETTING))
     wanted = _SAMPLES_PER_BLOCK * _BLOCKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sample = frame.select(*keys, *keep).sample(rate, seed=0).select(F.xxhash64(*keys).alias("_key"), *keep).persist()
-    try:
+    sample = frame.select(*keys, *keep).sample(rate, seed=0).select(F.xxhash64(*keys).alias("_key"), *keep)
+    with cached(sample):
         drawn = sample.count()
         if drawn <= _SAMPLES_PER_BLOCK:
             return None
@@ -231,8 +231,6 @@ def _hot_keys(frame: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), *
             .where(F.col("_parts") > 1)
         )
         found = hot.toArrow()
-    finally:
-        sample.unpersist()
     if not found.num_rows:
         return None
     return _HotKeys(spark.createDataFrame(found, hot.schema), max(found["_parts"].to_pylist()))

@@ -1,15 +1,16 @@
 """Slowly changing history tables, in which late data takes its proper place."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfx.operators.balances import closings, versions
 from tallyfx.operators.quotes import VERSIONS, rate_versions
 from tallyfx.operators.rates import MESSAGE_ORDER, read_messages, to_sheets
 from tallyfx.schemas import MESSAGE_SHEET
 from tallyfx.sinks.distinct_log import DistinctLog
-from tallyfx.sinks.folders import Scratch
+from tallyfx.sinks.folders import Scratch, cached
 from tallyfx.sinks.lake import Lake
-from tallyfx.sinks.layouts import DEFAULT_BUCKETS, by_hash, by_month
+from tallyfx.sinks.layouts import UNDATED_MONTH, by_month
 
 
 class RateHistory:
@@ -24,7 +25,8 @@ class RateHistory:
 
         Batches are numbered upwards, and a failed one is repeated under its number.
         """
-        days = self._messages.admit(to_sheets(read_messages(messages), *MESSAGE_ORDER), batch_id)
+        with cached(to_sheets(read_messages(messages), *MESSAGE_ORDER)) as sheets:
+            days = self._messages.admit(sheets, batch_id)
         with Scratch(self.table.spark) as scratch:
             self.table.replace_days(rate_versions(self._messages.read_days(days), scratch), days)
 
@@ -33,25 +35,35 @@ class BalanceHistory:
     """Each account's closing balances, as periods with a ``valid_from`` and an exclusive ``valid_to``.
 
     The daily closings are stored beside the history, because a late row can split a period on a day that the
-    history no longer shows.
+    history no longer shows. Periods lie in the month in which they end, so old ones are never touched again.
     """
 
-    def __init__(self, lake: Lake, buckets: int = DEFAULT_BUCKETS):
-        layout = by_hash("account_id", buckets)
+    def __init__(self, lake: Lake):
         self._closings = lake.table(
-            "balance_history/closings", "account_id BIGINT, txn_date DATE, txn_id BIGINT, balance_amt DOUBLE", layout
+            "balance_history/closings",
+            "account_id BIGINT, txn_date DATE, txn_id BIGINT, balance_amt DOUBLE",
+            by_month("txn_date"),
         )
         self.table = lake.table(
             "balance_history/versions",
             "account_id BIGINT, valid_from DATE, valid_to DATE, balance_amt DOUBLE, is_current BOOLEAN",
-            layout,
+            by_month("valid_to"),
         )
 
     def merge(self, ledger: DataFrame) -> None:
-        """Take in ledger rows of any dates and rebuild the history of their accounts. Repeating it changes nothing."""
+        """Take in ledger rows and rebuild the history from the month of the earliest. Repeating it changes nothing."""
         with Scratch(self.table.spark) as scratch:
             arrived = scratch.save(closings(ledger))
-            accounts, buckets = scratch.save(arrived.select("account_id").distinct()), self.table.partitions_of(arrived)
-            self._closings.update(buckets, lambda stored: closings(stored.unionByName(arrived)))
-            rebuilt = versions(self._closings.read(buckets).join(accounts, "account_id", "left_semi"))
-            self.table.update(buckets, lambda stored: stored.join(accounts, "account_id", "left_anti"), rebuilt)
+            days = [row.txn_date for row in arrived.select("txn_date").distinct().collect()]
+            if not days:
+                return
+            touched = self._closings.layout.folders_of_days(days)
+            self._closings.update(touched, lambda stored: closings(stored.unionByName(arrived)))
+        months = [folder for folder in self._closings.stored_partitions() if folder >= touched[0]]
+
+        def rebuilt(stored: DataFrame) -> DataFrame:
+            begun_earlier = stored.where(F.col("valid_from") < min(days).replace(day=1))
+            carried = begun_earlier.select("account_id", F.col("valid_from").alias("txn_date"), "balance_amt")
+            return versions(carried.unionByName(self._closings.read(months).drop("txn_id")))
+
+        self.table.update([*months, UNDATED_MONTH], rebuilt)

@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfx.operators.rates import earliest_landings, rate_lookup
+from tallyfx.operators.rates import earliest_landings
 from tallyfx.plans.changes import LedgerCopy, MonthlyAccountTotals, release_corrected
 from tallyfx.plans.histories import BalanceHistory, RateHistory
 from tallyfx.plans.normalization import normalize
 from tallyfx.plans.restatement import Restatement
-from tallyfx.queries.shared import received_before
+from tallyfx.queries.shared import received_before, stored_sheets
 from tallyfx.schemas import REPORTING_CURRENCY
 from tallyfx.sinks.lake import Lake
 from tallyfx.sources.feeds import consecutive_parts
@@ -38,7 +38,7 @@ def merge_ledger_changes(spark: SparkSession, data_dir: str, batches: int = 3) -
 def reprocess_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the ledger, release the rejected rows that corrections repair, and return each one's outcome."""
     inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark, "rejections")
-    sheets = rate_lookup(inputs.landings())
+    sheets = stored_sheets(spark, data_dir)
     normalize(inputs.ledger(), sheets, lake, REPORTING_CURRENCY)
     return release_corrected(inputs.changes(), sheets, lake).read().drop("rejected_date")
 
@@ -46,7 +46,7 @@ def reprocess_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_gold_from_changes(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Build monthly SGD totals per account, update them for the change feed batch by batch, and return them."""
     inputs = Inputs(spark, data_dir)
-    totals = MonthlyAccountTotals(Lake.fresh(spark, "gold"), rate_lookup(inputs.landings()))
+    totals = MonthlyAccountTotals(Lake.fresh(spark, "gold"), stored_sheets(spark, data_dir))
     totals.load(inputs.ledger())
     for batch in consecutive_parts(inputs.changes(), "change_id", batches):
         totals.merge(batch)

@@ -7,10 +7,10 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfx.operators.rates import file_sheets, rate_lookup
+from tallyfx.operators.rates import rate_lookup
 from tallyfx.plans import backfill, normalization, rate_files, warehouse
 from tallyfx.plans.incremental import IncrementalLoad
-from tallyfx.queries.shared import catalog_name, received_before, sgd_postings
+from tallyfx.queries.shared import catalog_name, received_before, stored_sheets
 from tallyfx.schemas import REPORTING_CURRENCY
 from tallyfx.sinks.catalog import crawl, discover
 from tallyfx.sinks.lake import Lake
@@ -48,7 +48,7 @@ def daily_ledger_run(spark: SparkSession, data_dir: str, run_dates: Sequence[dat
 def backfill_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the ledger's whole date range, stopping halfway and resuming, and return the run log."""
     inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark, "backfill")
-    ledger, sheets = inputs.ledger(), rate_lookup(inputs.landings())
+    ledger, sheets = inputs.ledger(), stored_sheets(spark, data_dir)
     start, end = ledger.agg(F.min("txn_date"), F.max("txn_date")).first()
     if start:
         half = (end - start).days // 2 + 1
@@ -60,7 +60,7 @@ def backfill_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_ledger_load(spark: SparkSession, data_dir: str, load_dates: Sequence[date] = LOAD_DATES) -> DataFrame:
     """Load what had arrived by each load date, then everything, twice, and return the rows with their load run."""
     inputs, load = Inputs(spark, data_dir), IncrementalLoad(Lake.fresh(spark, "incremental"))
-    ledger, sheets = inputs.ledger(), rate_lookup(inputs.landings())
+    ledger, sheets = inputs.ledger(), stored_sheets(spark, data_dir)
     for visible in (*(ledger.where(received_before(day)) for day in load_dates), ledger, ledger):
         load.run(visible, sheets)
     amounts = ("normalized_withdrawal", "normalized_deposit")
@@ -102,7 +102,8 @@ def catalog_processed_table(spark: SparkSession, data_dir: str, second_from: dat
 
 def load_warehouse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star schema into a folder warehouse, and return its facts by month, currency, channel and side."""
-    lake = Lake.fresh(spark, "warehouse")
+    lake, sheets = Lake.fresh(spark, "warehouse"), stored_sheets(spark, data_dir)
     target = warehouse.FolderWarehouse(lake, catalog_name(lake))
-    warehouse.load_star(sgd_postings(spark, data_dir), file_sheets(Inputs(spark, data_dir).landings()), target)
+    postings = normalization.processed_rows(Inputs(spark, data_dir).ledger(), sheets, REPORTING_CURRENCY)
+    warehouse.load_star(postings, sheets, target)
     return warehouse.monthly_overview(target)

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfx.operators.conversion import to_currency
-from tallyfx.operators.rates import rate_lookup
+from tallyfx.operators.rates import file_sheets, rate_lookup
+from tallyfx.operators.skew import broadcast_if_small
 from tallyfx.operators.validation import accepted
+from tallyfx.sinks.folders import materialize
 from tallyfx.sinks.lake import Lake
 from tallyfx.sources.inputs import Inputs
 
@@ -18,6 +20,11 @@ def sgd_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_currency(accepted(inputs.ledger()), rate_lookup(inputs.landings()))
 
 
+def stored_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets of the daily files for joining, parsed only once for a job that converts several times."""
+    return broadcast_if_small(materialize(file_sheets(Inputs(spark, data_dir).landings())))
+
+
 def received_before(day: date) -> Column:
     """Whether a ledger row arrived before the day began."""
     return F.col("received_at") < F.lit(day).cast("timestamp_ntz")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfx.operators.rates import rate_lookup
+from tallyfx.queries.shared import stored_sheets
 from tallyfx.schemas import RATE_MESSAGES
 from tallyfx.sinks.lake import Lake
 from tallyfx.sources.feeds import FileFeed, consecutive_parts
@@ -53,24 +53,28 @@ def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_normalize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and convert ledger files as they arrive, appending each accepted row exactly once."""
-    processed = LedgerNormalizer(Lake.fresh(spark, "stream"), _sheets(spark, data_dir)).replay(_ledger(spark, data_dir))
+    job = LedgerNormalizer(Lake.fresh(spark, "stream"), stored_sheets(spark, data_dir))
+    processed = job.replay(_ledger(spark, data_dir))
     converted = ("withdrawal_rate", "deposit_rate", "normalized_withdrawal", "normalized_deposit")
     return processed.select("txn_id", "account_id", "txn_date", *converted)
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live gold table of each day's SGD totals and rejections, late rows included."""
-    return DailyTotals(Lake.fresh(spark, "stream"), _sheets(spark, data_dir)).replay(_ledger(spark, data_dir))
+    job = DailyTotals(Lake.fresh(spark, "stream"), stored_sheets(spark, data_dir))
+    return job.replay(_ledger(spark, data_dir))
 
 
 def stream_account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each account's latest balance and lifetime SGD totals current from the ledger stream."""
-    return AccountBalances(Lake.fresh(spark, "stream"), _sheets(spark, data_dir)).replay(_ledger(spark, data_dir))
+    job = AccountBalances(Lake.fresh(spark, "stream"), stored_sheets(spark, data_dir))
+    return job.replay(_ledger(spark, data_dir))
 
 
 def stream_withdrawal_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on accounts that post five or more withdrawals within an hour."""
-    return WithdrawalBursts(Lake.fresh(spark, "stream"), _sheets(spark, data_dir)).replay(_ledger(spark, data_dir))
+    job = WithdrawalBursts(Lake.fresh(spark, "stream"), stored_sheets(spark, data_dir))
+    return job.replay(_ledger(spark, data_dir))
 
 
 def stream_await_opening_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,3 @@ def _messages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _ledger(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return consecutive_parts(Inputs(spark, data_dir).ledger(), "received_at", DELIVERIES)
-
-
-def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rate_lookup(Inputs(spark, data_dir).landings())

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfx.sinks.folders import Scratch
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_month
 
@@ -25,13 +24,13 @@ class DistinctLog:
     def admit(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Append the rows whose key no earlier batch brought, and return the batch's dates.
 
-        A batch writes only folders with its own number, so repeating it replaces its own rows.
+        A batch writes only folders with its own number, so repeating it replaces its own rows. The rows are read
+        twice, so costly ones should be cached.
         """
-        with Scratch(self._table.spark) as scratch:
-            rows = scratch.save(rows.dropDuplicates([self._key]))
-            days = [day for (day,) in rows.select(self._date_column).distinct().collect()]
-            earlier = self._table.read_days(days).where(F.col("batch_id") < batch_id)
-            self._table.replace(rows.join(earlier, self._key, "left_anti").withColumn("batch_id", F.lit(batch_id)))
+        days = [day for (day,) in rows.select(self._date_column).distinct().collect()]
+        earlier = self._table.read_days(days).where(F.col("batch_id") < batch_id)
+        new = rows.dropDuplicates([self._key]).join(earlier, self._key, "left_anti")
+        self._table.replace(new.withColumn("batch_id", F.lit(batch_id)))
         return days
 
     def read(self) -> DataFrame:

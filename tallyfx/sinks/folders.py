@@ -1,17 +1,25 @@
 """Folder listings and intermediate results, on any file system that Spark can reach."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a glob pattern, relative to the folder and sorted."""
-    system, glob = _locate(spark, f"{folder}/{pattern}")
-    paths = (status.getPath().toString() for status in system.globStatus(glob) or ())
-    depth = pattern.count("/") + 1
+def matching_paths(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
+    """The paths under a folder that match any of some equally deep glob patterns, relative to the folder and sorted."""
+    system, glob = _locate(spark, f"{folder}/{{{','.join(patterns)}}}")
+    if not (statuses := system.globStatus(glob)):
+        return []
+    # Fetched as one text of the form {uri,uri}, since fetching each path would take several calls to the JVM.
+    apache = spark._jvm.org.apache
+    listed = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    paths = re.split(r",(?=[\w+.-]+:/)", listed[1:-1])
+    depth = patterns[0].count("/") + 1
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
@@ -107,6 +115,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Scratch(frame.sparkSession).save(frame)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

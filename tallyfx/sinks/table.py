@@ -139,13 +139,19 @@ class Table:
         depths = {folder.count("/") + 1 for folder in partitions}
         return sorted({folder for depth in depths for folder in self.stored_partitions(depth)} & set(partitions))
 
+    def _files_in(self, partitions: Collection[str]) -> set[str]:
+        if not (present := self._present(partitions)):
+            return set()
+        levels = len(self.layout.columns)
+        patterns = (folder + "/*" * (levels - folder.count("/") - 1) + "/[!_.]*" for folder in present)
+        return set(matching_paths(self.spark, self.path, *patterns))
+
     def _publish(self, rows: DataFrame, covering: Collection[str]) -> None:
-        prefixes = tuple(f"{folder}/" for folder in covering)
-        stored = self.stored_partitions() if covering else []
-        covered = {folder for folder in stored if f"{folder}/".startswith(prefixes)}
-        emptied = covered - set(self.partitions_of(rows)) if covered else set()
+        earlier_files = self._files_in(covering)
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        for folder in sorted(emptied):
+        # Spark leaves a partition as it was if no row falls in it.
+        stale_files = earlier_files and earlier_files & self._files_in(covering)
+        for folder in sorted({file.rpartition("/")[0] for file in stale_files}):
             self.read(()).drop(*self.layout.columns).write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyfx.operators.skew import broadcast_if_small
 from tallyfx.operators.validation import accepted
 from tallyfx.plans.normalization import processed_rows, publish
 from tallyfx.schemas import REPORTING_CURRENCY, converted_amounts
-from tallyfx.sinks.folders import Scratch
+from tallyfx.sinks.folders import Scratch, cached
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_date, by_month
 from tallyfx.sinks.table import Table
@@ -63,17 +63,17 @@ class OpeningRateJoin(MergingJob):
         return postings.unionByName(live.select("rate_date", "payload", *MESSAGE_ORDER), allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.lake.spark) as scratch:
-            batch = scratch.save(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            opened = self._open_days(batch.where(F.col("message_id").isNotNull()), batch_id)
-            sheets = broadcast_if_small(to_sheets(read_documents(self.openings.read(), "payload"), "message_id"))
+        with cached(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as arrived:
+            opened = self._open_days(arrived.where(F.col("message_id").isNotNull()), batch_id)
+            openings = self.openings.read()
+            sheets = broadcast_if_small(to_sheets(read_documents(openings, "payload"), "message_id"), openings)
 
             def converted(rows: DataFrame) -> DataFrame:
                 status = F.when(F.col("message_id").isNull(), "waiting").otherwise("released")
                 return to_currency(rows.select(*_HELD_COLUMNS, "batch_id"), sheets).withColumn("status", status)
 
             self.postings.update(self.postings.layout.folders_of_days(opened), converted)
-            self.postings.replace(converted(batch.where(F.col("txn_id").isNotNull())))
+            self.postings.replace(converted(arrived.where(F.col("txn_id").isNotNull())))
 
     def result(self) -> DataFrame:
         stored = self.postings.read()

@@ -13,7 +13,7 @@ from tallyfx.operators.conversion import sgd_totals, to_currency
 from tallyfx.operators.reports import PERIOD_TOTALS, period_totals
 from tallyfx.operators.validation import accepted, check, refused
 from tallyfx.plans.normalization import processed_rows
-from tallyfx.sinks.folders import Scratch
+from tallyfx.sinks.folders import cached
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import DEFAULT_BUCKETS, by_hash, by_month
 from tallyfx.sinks.table import Table
@@ -56,8 +56,8 @@ class RunningAggregate(MergingJob):
     table: Table
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.lake.spark) as scratch:
-            self.table.upsert(scratch.save(batch), [self.key])
+        with cached(batch):
+            self.table.upsert(batch, [self.key])
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -138,8 +138,7 @@ class WithdrawalBursts(MergingJob):
         counted = batch.groupBy("account_id", F.window("received_at", "15 minutes")["start"].alias("quarter")).agg(
             F.count("*").alias("withdrawal_count"), total("withdrawal_sgd").alias("total_sgd")
         )
-        with Scratch(self.lake.spark) as scratch:
-            quarters = scratch.save(counted.withColumn("day", F.col("quarter").cast("date")))
+        with cached(counted.withColumn("day", F.col("quarter").cast("date"))) as quarters:
             self._quarters.replace(quarters.withColumn("batch_id", F.lit(batch_id)))
             touched = {row.day for row in quarters.select("day").distinct().collect()}
         # A window that starts late in the evening reaches into the next day.

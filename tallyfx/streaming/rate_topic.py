@@ -25,6 +25,7 @@ from tallyfx.operators.rates import (
 )
 from tallyfx.schemas import MESSAGE_SHEET, RATE_MESSAGES
 from tallyfx.sinks.distinct_log import DistinctLog
+from tallyfx.sinks.folders import cached
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import UNPARTITIONED, by_month
 from tallyfx.sources.rate_folder import write_files
@@ -46,12 +47,9 @@ class TopicJob(MergingJob):
         return read_messages(messages)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             self.unreadable.replace(batch.where(~F.col("readable")).withColumn("batch_id", F.lit(batch_id)))
             self.consume(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     @abstractmethod
     def consume(self, messages: DataFrame, batch_id: int) -> None:

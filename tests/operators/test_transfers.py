@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
 from tallyfx.operators import transfers
 from tallyfx.schemas import LOAN_APPLICATIONS
+from tallyfx.sinks.folders import Scratch
 from tests.support.comparison import rows_of
 from tests.support.rows import day, deposit, frame, in_sgd, withdrawal
 
@@ -73,3 +75,13 @@ def test_tracing_equals_relaxing_every_transfer_until_nothing_changes(links):
     applications = frame(LOAN_APPLICATIONS, [(0, account, day(on), 1.0, outcome) for account, on, outcome in loans])
     expected = sorted((account, account in (50, 999), date) for account, date in reached.items())
     assert rows_of(transfers.trace_defaults(frame(TRANSFERS, links), applications)) == expected
+
+
+def test_a_long_chain_is_traced_in_few_steps_and_only_as_far_as_time_allows():
+    chain = [(number, number + 1, day(number // 10), day(number // 10)) for number in range(700)]
+    chain[600] = (600, 601, day(0), day(0))
+    applications = frame(LOAN_APPLICATIONS, [(0, 0, day(0), 1.0, 1)])
+    with mock.patch.object(Scratch, "save", autospec=True, side_effect=Scratch.save) as saves:
+        traced = transfers.trace_defaults(frame(TRANSFERS, chain), applications)
+    assert rows_of(traced, "account_id", "reached_on") == [(0, day(0)), *(link[1:3] for link in chain[:600])]
+    assert saves.call_count < 40

@@ -95,10 +95,11 @@ def test_a_late_message_takes_its_place_in_the_rate_history(lake):
     ]
 
 
-def test_late_rows_split_replace_and_join_stored_balance_periods(lake):
-    def balances(*rows):
-        return ledger(*(posting(on, txn_id=txn_id, balance_amt=balance) for txn_id, on, balance in rows))
+def balances(*rows: tuple[int, int, float]):
+    return ledger(*(posting(on, txn_id=txn_id, balance_amt=balance) for txn_id, on, balance in rows))
+
 
+def test_late_rows_split_replace_and_join_stored_balance_periods(lake):
     history = BalanceHistory(lake)
     history.merge(balances((10, 1, 5.0), (30, 3, 5.0), (50, 5, 7.0), (60, 6, 5.0)))
     run_with_stops(lambda: history.merge(balances((20, 2, 9.0), (51, 5, 5.0), (59, 6, 1.0))))
@@ -107,3 +108,14 @@ def test_late_rows_split_replace_and_join_stored_balance_periods(lake):
         (1, day(2), day(3), 9.0, False),
         (1, day(3), None, 5.0, True),
     ]
+
+
+def test_a_balance_merge_extends_a_period_from_an_earlier_month_and_leaves_older_ones_alone(lake):
+    history = BalanceHistory(lake)
+    history.merge(balances((1, 1, 1.0), (2, 9, 5.0), (3, 61, 7.0), (4, 100, 8.0)))
+    ended_in_january = files_under(f"{history.table.path}/period=202401")
+    history.merge(balances((5, 61, 5.0)))
+
+    periods = rows_of(history.table.read(), "valid_from", "valid_to")
+    assert periods == [(day(1), day(9)), (day(9), day(100)), (day(100), None)]
+    assert ended_in_january and ended_in_january < files_under(history.table.path)
