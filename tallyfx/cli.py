@@ -13,6 +13,7 @@ from tallyfx.sinks.lake import Lake
 
 COMMANDS = (
     commands.land_rates,
+    commands.import_csv,
     commands.validate,
     commands.load_bronze,
     commands.daily,

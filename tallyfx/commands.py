@@ -19,7 +19,9 @@ from tallyfx.sinks import catalog
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.table import Table
 from tallyfx.sources.feeds import FileFeed, rate_topic
+from tallyfx.sources.ledger_csv import stream_deliveries
 from tallyfx.sources.rate_folder import sheet_snapshot
+from tallyfx.streaming.deliveries import DeliveryImport
 from tallyfx.streaming.joined import OpeningRateJoin, land_and_convert
 from tallyfx.streaming.ledger_feed import AccountBalances, DailyTotals, LedgerNormalizer, WithdrawalBursts
 from tallyfx.streaming.rate_topic import DistinctDocuments, FeedOutages, JumpAlerts, RateBars, RateLanding
@@ -37,6 +39,11 @@ def land_rates(lake: Lake, landings: str, start: date | None = None, end: date |
     rate_files.load_history(lake)
 
 
+def import_csv(lake: Lake, deliveries: str, every: str | None = None) -> None:
+    """Add each new CSV file of a folder once to the raw ledger in the lake's folder imported/ledger."""
+    DeliveryImport(lake).run(stream_deliveries(lake.spark, deliveries), every=every)
+
+
 def validate(lake: Lake, ledger: str, run_date: date | None = None) -> None:
     """Split the ledger, or one date of it, into accepted, rejected and undated CSV folders."""
     hand_over.split_ledger(_read(lake, ledger), lake, run_date)
@@ -83,7 +90,7 @@ def reconcile(lake: Lake, ledger: str, target: str | None = None) -> None:
 
 
 def restate(lake: Lake, landings: str) -> None:
-    """Convert the SGD table again on the dates whose rate file has been replaced."""
+    """Convert the SGD table again on the dates whose rate file has changed since the last restatement."""
     log.info("restated %d dates", len(Restatement(lake).restate(_read(lake, landings, schemas.RATE_FILES))))
 
 
@@ -103,9 +110,7 @@ def release_rejected(lake: Lake, changes: str, rates: str | None = None) -> None
 
 def load_warehouse(lake: Lake, table: str, rates: str | None = None, jdbc_url: str | None = None) -> None:
     """Copy the SGD table into a star schema, in the lake or in a database."""
-    target = warehouse.FolderWarehouse(lake, table)
-    if jdbc_url:
-        target = warehouse.JdbcWarehouse(lake.spark, jdbc_url, table)
+    target = warehouse.open_warehouse(lake, table, jdbc_url)
     with sheet_snapshot(lake.spark, rates or lake.rate_folder) as sheets:
         warehouse.load_star(lake.processed(schemas.REPORTING_CURRENCY).read(), sheets, target)
 

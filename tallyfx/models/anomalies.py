@@ -1,7 +1,8 @@
 """How far each posting departs from its account's habits of amount, currency, counterparty and timing.
 
-Each departure is measured as surprise in nats, so the four add up. A leg is always judged against the account's
-*other* legs, so an outlier doesn't excuse itself, and an account with few legs borrows from the bank as a whole.
+Each departure is the logarithm of how many times less likely the posting is than the account's most usual one, so the
+four add up. A leg is always judged against the account's *other* legs, so an outlier doesn't excuse itself, and an
+account with few legs borrows from the bank as a whole.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfx.operators.conversion import sides
 from tallyfx.operators.payees import with_channels, with_payees
-from tallyfx.operators.skew import Salting
+from tallyfx.operators.skew import Salting, salted_join
 from tallyfx.sinks.folders import materialize
 
 ASPECTS = ("amount", "currency", "payee", "timing")
@@ -18,6 +19,10 @@ ASPECTS = ("amount", "currency", "payee", "timing")
 _PRIOR_LEGS = 5.0
 # In squared logarithms: amounts that never vary may still differ by a tenth without causing surprise.
 _LEAST_VARIANCE = 0.01
+# Of Student's t, whose tails allow for the occasional large purchase.
+_DEGREES_OF_FREEDOM = 20
+# However rare a currency or an hour is in the whole bank, it counts as at least this share.
+_LEAST_SHARE = 0.02
 _CELL = ["side", "channel", "currency", "time_slot"]
 _SUMS = ("legs", "sized", "size_sum", "size_squares")
 
@@ -28,17 +33,18 @@ def score(postings: DataFrame) -> DataFrame:
     A posting that uses both sides is judged by its withdrawal, and one that moves no money has no amount surprise.
     """
     events = materialize(_events(postings))
-    payees = events.groupBy("account", "payee").agg(F.count("*").alias("with_payee"))
-    judged = Salting(events, ["account", *_CELL]).join(events, _habits(events), ["txn_id"])
+    payees = materialize(events.groupBy("account", "payee").agg(F.count("*").alias("with_payee")))
+    one_offs = payees.groupBy("account").agg(F.count_if(F.col("with_payee") == 1).alias("one_off_payees"))
+    judged = salted_join(events, _habits(events).join(one_offs, "account"), ["account", *_CELL], ["txn_id"])
     judged = Salting(events, ["account", "payee"]).join(judged, payees, ["txn_id"])
 
-    others = F.col("account_legs") - 1
+    # The share of payees met only once estimates the chance of a new one (Good-Turing).
+    new_payee = F.ln((F.col("account_legs") + 1) / (F.col("one_off_payees") + 1))
     surprises = {
         "amount": _amount_surprise(),
-        "currency": _rarity(F.col("with_currency") - 1, others, F.col("currency_share")),
-        # Fades as the payee is met again, and counts only once the account has habits to depart from.
-        "payee": F.log1p(others / _PRIOR_LEGS) / F.col("with_payee"),
-        "timing": _rarity(F.col("with_time_slot") - 1, others, F.col("time_slot_share")),
+        "currency": _rarity("currency"),
+        "payee": new_payee / F.col("with_payee"),
+        "timing": _rarity("time_slot"),
     }
     parts = [F.col(f"{aspect}_surprise") for aspect in ASPECTS]
     named = (F.struct(part.alias("part"), F.lit(aspect).alias("aspect")) for aspect, part in zip(ASPECTS, parts))
@@ -67,7 +73,7 @@ def _events(postings: DataFrame) -> DataFrame:
             F.xxhash64("account_id").alias("account"),
             F.xxhash64("payee_kind", "payee").alias("payee"),
             "channel",
-            F.when(F.col("amount") != 0, F.col("currency")).otherwise("").alias("currency"),
+            F.when(F.col("amount") != 0, F.trim("currency")).otherwise("").alias("currency"),
             (4 * weekend + F.floor(F.hour("received_at") / 6)).alias("time_slot"),
             F.ln(F.abs("amount_sgd")).alias("size"),
         )
@@ -110,18 +116,23 @@ def _habits(events: DataFrame) -> DataFrame:
         summed("legs", "account", "time_slot").alias("with_time_slot"),
         *(summed(name, "account", *like).alias(name) for name in _SUMS[1:]),
     )
-    return own.join(materialize(bank), _CELL)
+    account = Window.partitionBy("account")
+    most_usual = {f"with_usual_{name}": F.max(f"with_{name}").over(account) for name in ("currency", "time_slot")}
+    return own.withColumns(most_usual).join(materialize(bank), _CELL)
 
 
 def _amount_surprise() -> Column:
-    """The heavy-tailed (Student's t, 4 degrees) surprise of the log amount among others of its side and channel."""
+    """The surprise of the log amount among the account's others of its side and channel."""
     size, others = F.col("size"), F.col("sized") - 1
     their_sum, their_squares = F.col("size_sum") - size, F.col("size_squares") - size * size
     mean = (their_sum + F.col("bank_mean")) / (others + 1)
     scatter = F.when(others > 0, their_squares - their_sum**2 / others).otherwise(0.0)
     variance = F.greatest((scatter + F.col("bank_variance")) / F.greatest(others, F.lit(1)), F.lit(_LEAST_VARIANCE))
-    return F.coalesce(2.5 * F.log1p((size - mean) ** 2 / variance / 4), F.lit(0.0))
+    distance = F.log1p((size - mean) ** 2 / variance / _DEGREES_OF_FREEDOM)
+    return F.coalesce((_DEGREES_OF_FREEDOM + 1) / 2 * distance, F.lit(0.0))
 
 
-def _rarity(alike: Column, others: Column, bank_share: Column) -> Column:
-    return F.ln((others + _PRIOR_LEGS) / (alike + _PRIOR_LEGS * bank_share))
+def _rarity(choice: str) -> Column:
+    """How much rarer a leg's currency or time slot is in its account than the account's most usual one."""
+    borrowed = _PRIOR_LEGS * F.greatest(f"{choice}_share", F.lit(_LEAST_SHARE))
+    return F.ln((F.col(f"with_usual_{choice}") - 1 + _PRIOR_LEGS) / (F.col(f"with_{choice}") - 1 + borrowed))

@@ -11,7 +11,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfx.functions.money import total
 from tallyfx.operators.calendar import days_between
 from tallyfx.schemas import MAIN_CURRENCIES
 from tallyfx.sinks.folders import materialize
@@ -29,7 +28,8 @@ def daily_demand(postings: DataFrame) -> DataFrame:
 def forecast(demand: DataFrame, first: date, last: date, level_days: int = 91) -> DataFrame:
     """The forecast for each currency and date from ``first`` through ``last``, beside the demand seen on it.
 
-    Only dates before ``first`` are learned from, and the level is that of the last ``level_days`` of them.
+    Only dates before ``first`` are learned from. The level is the median of the last ``level_days`` of them, so
+    that one huge withdrawal doesn't raise a whole month's forecast.
     """
     demand = materialize(demand)
     start = demand.agg(F.least(F.min("demand_date"), F.lit(first))).first()[0]
@@ -48,7 +48,7 @@ def forecast(demand: DataFrame, first: date, last: date, level_days: int = 91) -
     rhythm = regression.fit(materialize(examples.withColumn("relative", F.col("actual_sgd") / F.col("mean"))))
 
     recent = rhythm.transform(past.where(F.col("demand_date") >= first - timedelta(level_days)))
-    levels = recent.groupBy("currency").agg(F.try_divide(total("actual_sgd"), F.sum("rhythm")).alias("level"))
+    levels = recent.groupBy("currency").agg(F.median(F.try_divide("actual_sgd", "rhythm")).alias("level"))
     expected = F.greatest(F.col("level") * F.col("rhythm"), F.lit(0.0)).alias("forecast_sgd")
     with_level = rhythm.transform(future).join(levels, "currency", "left")
     return with_level.select("currency", "demand_date", "actual_sgd", expected)

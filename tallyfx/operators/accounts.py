@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyfx.functions.dates import month_start, months_through
 from tallyfx.functions.money import known, total
 from tallyfx.operators.conversion import is_unconverted, legs, sgd_totals
+from tallyfx.operators.skew import salted_join
 from tallyfx.schemas import MAIN_CURRENCIES, REPORTING_CURRENCY, SIDES
 
 HALF_A_CENT = 0.005
@@ -198,7 +199,8 @@ def applicant_histories(applications: DataFrame, postings: DataFrame, days: int
         *(F.sum(name).over(so_far).cast("double").alias(name) for name in amounts),
         F.when(F.datediff("day", latest["txn_date"]) <= days, latest["balance_amt"]).alias("last_balance"),
     )
-    answered = applications.join(histories.where("asked").drop("asked"), ["account_id", "applied_on"], "left")
+    on_application = histories.where("asked").drop("asked")
+    answered = salted_join(applications, on_application, ["account_id", "applied_on"], ["application_id"], "left")
     return answered.fillna(0, counts + amounts)
 
 

@@ -11,31 +11,35 @@ from tallyfx.schemas import SIDES
 BALANCED = "balanced"
 
 _LEAST_WEEKS = 4
+_MONTHS = 3
 
 
 def load_health(ledger: DataFrame, weeks: int = 8, volume_factor: int = 2, deviations: float = 4.0) -> DataFrame:
     """A ``verdict`` on each calendar day's rows, against the same weekday of the ``weeks`` before it.
 
     A day is short or swollen when it is ``volume_factor`` times below or above their median, as after a cut or a
-    repeated delivery. Its rejections are too many when they lie ``deviations`` Poisson deviations above their rate.
+    repeated delivery. So that paydays pass, a swollen day must also be that far above its day of the last months.
+    Its rejections are too many when they lie ``deviations`` Poisson deviations above the weekday's rate.
     """
     daily = ledger.groupBy("txn_date").agg(
         F.count("*").alias("row_count"), F.count_if(~is_accepted()).alias("rejected_count")
     )
     days = days_spanned(daily, "txn_date").join(daily, "txn_date", "left").fillna(0)
     earlier = Window.partitionBy(F.weekday("txn_date")).orderBy("txn_date").rowsBetween(-weeks, -1)
+    earlier_months = Window.partitionBy(F.day("txn_date")).orderBy("txn_date").rowsBetween(-_MONTHS, -1)
     has_history = F.count("*").over(earlier) >= _LEAST_WEEKS
-    rows, usual, expected = F.col("row_count"), F.col("usual_rows"), F.col("expected_rejections")
+    rows, usual, expected = F.col("row_count"), F.col("weekday_rows"), F.col("expected_rejections")
     rejection_rate = F.try_divide(F.sum("rejected_count").over(earlier), F.sum(rows).over(earlier))
     verdict = (
         F.when(usual.isNull(), "no_history")
         .when(rows * volume_factor < usual, "short")
-        .when(rows > usual * volume_factor, "swollen")
+        .when(rows > F.greatest(usual, "day_of_month_rows") * volume_factor, "swollen")
         .when(F.col("rejected_count") > expected + deviations * F.sqrt(expected + 1), "many_rejections")
         .otherwise("normal")
     )
     baselines = {
-        "usual_rows": F.when(has_history, F.percentile(rows, 0.5).over(earlier)),
+        "weekday_rows": F.when(has_history, F.percentile(rows, 0.5).over(earlier)),
+        "day_of_month_rows": F.percentile(rows, 0.5).over(earlier_months),
         "expected_rejections": F.when(has_history, rows * rejection_rate),
     }
     return days.withColumns(baselines).withColumn("verdict", verdict)

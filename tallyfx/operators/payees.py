@@ -4,7 +4,7 @@ All matching happens on distinct spellings and through shared keys (leading word
 deletions), each of which keeps only its commonest spelling. No two spellings are ever compared as a pair.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfx.functions.money import total
@@ -97,7 +97,10 @@ def _key(name: Column | str) -> Column:
 
 
 def _without_notes(counts: DataFrame) -> DataFrame:
-    """End each name before its first word that usually opens a note, that is, follows a commoner complete name."""
+    """End each name before its first word that usually opens a note, that is, follows a commoner complete name.
+
+    What a word follows in the middle of a note says nothing about this, and doesn't count.
+    """
     keyed = counts.withColumn("name_key", _key("name"))
     splits = (
         keyed.select("*", F.posexplode(F.split("name", " ")).alias("position", "word"))
@@ -106,10 +109,14 @@ def _without_notes(counts: DataFrame) -> DataFrame:
         .drop("kind", "name")
     )
     heads = keyed.select(F.col("name_key").alias("head_key"), F.col("rows").alias("head_rows"))
+    follows_name = F.col("head_rows") > F.col("rows")
+    earlier_words = Window.partitionBy("name_key").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     openers = (
         salted_join(splits, heads, ["head_key"], ["name_key"], "left")
+        .withColumn("inside_note", F.count_if(follows_name).over(earlier_words) > 0)
+        .where(follows_name | ~F.col("inside_note"))
         .groupBy("word")
-        .agg((2 * F.count_if(F.col("head_rows") > F.col("rows")) > F.count("*")).alias("opens_note"))
+        .agg((2 * F.count_if(follows_name) > F.count("*")).alias("opens_note"))
         .where("opens_note")
     )
     noted = salted_join(splits, openers, ["word"], ["name_key"], "left_semi")

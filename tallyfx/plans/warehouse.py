@@ -77,6 +77,11 @@ class JdbcWarehouse:
         return reader.jdbc(self.url, f"{self.name_prefix}_{name}", properties=dict(self.properties))
 
 
+def open_warehouse(lake: Lake, name_prefix: str, jdbc_url: str | None = None) -> Warehouse:
+    """The database at the URL or, without one, folders in the lake."""
+    return JdbcWarehouse(lake.spark, jdbc_url, name_prefix) if jdbc_url else FolderWarehouse(lake, name_prefix)
+
+
 def load_star(postings: DataFrame, sheets: DataFrame, warehouse: Warehouse) -> None:
     """Load SGD-converted postings and daily prices as facts, with date, account, currency and channel dimensions.
 

@@ -34,9 +34,10 @@ def categorize_transactions(spark: SparkSession, data_dir: str, train_before: da
         .when(labelled & (F.col("txn_date") >= train_before), "test")
         .otherwise("none")
     )
-    ledger = inputs.ledger().join(categories.agreed_labels(inputs.judgements()), "txn_id", "left")
-    categories.train(ledger.where(labelled & (F.col("txn_date") < train_before)), model_path)
-    return categories.predict(ledger, model_path).select("txn_id", label_use.alias("label_use"), "predicted_category")
+    ledger, labels = inputs.ledger(), categories.agreed_labels(inputs.judgements())
+    categories.train(ledger.where(F.col("txn_date") < train_before).join(labels, "txn_id"), model_path)
+    predicted = categories.predict(ledger, model_path).join(labels, "txn_id", "left")
+    return predicted.select("txn_id", label_use.alias("label_use"), "predicted_category")
 
 
 def suggest_missing_currency(spark: SparkSession, data_dir: str, learn_before: date = LAST_MONTH[0]) -> DataFrame:

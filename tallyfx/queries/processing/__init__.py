@@ -100,10 +100,10 @@ def catalog_processed_table(spark: SparkSession, data_dir: str, second_from: dat
     )
 
 
-def load_warehouse_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star schema into a folder warehouse, and return its facts by month, currency, channel and side."""
+def load_warehouse_model(spark: SparkSession, data_dir: str, jdbc_url: str | None = None) -> DataFrame:
+    """Load the star schema into folders or a database, and return its facts by month, currency, channel and side."""
     lake, sheets = Lake.fresh(spark, "warehouse"), stored_sheets(spark, data_dir)
-    target = warehouse.FolderWarehouse(lake, catalog_name(lake))
+    target = warehouse.open_warehouse(lake, catalog_name(lake), jdbc_url)
     postings = normalization.processed_rows(Inputs(spark, data_dir).ledger(), sheets, REPORTING_CURRENCY)
     warehouse.load_star(postings, sheets, target)
     return warehouse.monthly_overview(target)

@@ -7,6 +7,8 @@ from tallyfx.schemas import RATE_MESSAGES
 from tallyfx.sinks.lake import Lake
 from tallyfx.sources.feeds import FileFeed, consecutive_parts
 from tallyfx.sources.inputs import Inputs
+from tallyfx.sources.ledger_csv import lay_out_lines, stream_deliveries
+from tallyfx.streaming.deliveries import DeliveryImport
 from tallyfx.streaming.joined import OpeningRateJoin, land_and_convert
 from tallyfx.streaming.ledger_feed import AccountBalances, DailyTotals, LedgerNormalizer, WithdrawalBursts
 from tallyfx.streaming.rate_topic import DistinctDocuments, FeedOutages, JumpAlerts, RateBars, RateLanding
@@ -51,6 +53,16 @@ def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeedOutages(Lake.fresh(spark, "stream")).replay(_messages(spark, data_dir))
 
 
+def stream_import_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import ledger CSV files into the raw ledger as they arrive, each once, and quarantine their corrupt lines."""
+    lake = Lake.fresh(spark, "stream")
+    job, inbox = DeliveryImport(lake), lake.folder("deliveries")
+    for lines in consecutive_parts(Inputs(spark, data_dir).csv_lines(), "line_id", DELIVERIES):
+        lay_out_lines(lines, inbox)
+        job.run(stream_deliveries(spark, inbox))
+    return job.result().drop("received_at")
+
+
 def stream_normalize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and convert ledger files as they arrive, appending each accepted row exactly once."""
     job = LedgerNormalizer(Lake.fresh(spark, "stream"), stored_sheets(spark, data_dir))

@@ -135,6 +135,14 @@ class Table:
                 self._publish(self.spark.read.schema(self.schema).parquet(f"{folder}/rows"), partitions)
                 write_note(self.spark, f"{folder}/published", "")
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with the table's columns, divided among tasks and sorted as they are to be written."""
+        names, rows = list(self.layout.columns), self._with_partition_columns(rows)
+        if names:
+            # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
+            rows = rows.hint("rebalance", *names)
+        return rows.sortWithinPartitions(*names, *self.sort_by) if self.sort_by else rows
+
     def _present(self, partitions: Collection[str]) -> list[str]:
         depths = {folder.count("/") + 1 for folder in partitions}
         return sorted({folder for depth in depths for folder in self.stored_partitions(depth)} & set(partitions))
@@ -159,12 +167,6 @@ class Table:
         return rows.selectExpr(*data, *self.layout.expressions)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
-        names, rows = list(self.layout.columns), self._with_partition_columns(rows)
-        if names:
-            # Rebalancing gives a small partition one file and spreads a huge one over many tasks.
-            rows = rows.hint("rebalance", *names)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*names, *self.sort_by)
         # Opening a file takes time however little goes in it, so even a small write is spread over all cores.
         with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}):
-            rows.write.mode(mode).options(**options).partitionBy(*names).parquet(self.path)
+            self.arrange(rows).write.mode(mode).options(**options).partitionBy(*self.layout.columns).parquet(self.path)

@@ -19,6 +19,12 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL")
 
 PARSED_LINES = f"{TYPED_POSTING}, corrupt_line STRING"
 
+_SCAN_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
+
+def _unless_missing(text: Column) -> Column:
+    return F.when(~F.array_contains(F.lit(list(NULL_TOKENS)), text), text)
+
 
 def _integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint"))
@@ -62,32 +68,38 @@ def parse_lines(lines: DataFrame, text: str) -> DataFrame:
         ", ".join(f"{name} STRING" for name in (*POSTING_COLUMNS, "misshapen")),
         {"escape": '"', "columnNameOfCorruptRecord": "misshapen"},
     )
-    given = {name: F.when(~F.col("fields")[name].isin(*NULL_TOKENS), F.col("fields")[name]) for name in POSTING_COLUMNS}
-    typed = {name: _READERS[name](value) if name in _READERS else value for name, value in given.items()}
-    corrupt = F.col("fields.misshapen").isNotNull()
+    given = {name: F.col(f"_given_{name}") for name in POSTING_COLUMNS}
+    corrupt = F.col("_fields.misshapen").isNotNull()
     for name in _STRICT_READERS:
-        corrupt |= given[name].isNotNull() & F.col("typed")[name].isNull()
+        corrupt |= given[name].isNotNull() & F.col(name).isNull()
     return (
-        lines.withColumn("fields", evaluated_once(fields))
-        .withColumn("typed", evaluated_once(F.struct(*(value.alias(name) for name, value in typed.items()))))
+        lines.withColumn("_fields", evaluated_once(fields))
+        .withColumns({f"_given_{name}": _unless_missing(F.col("_fields")[name]) for name in POSTING_COLUMNS})
+        .withColumns({name: _READERS[name](value) if name in _READERS else value for name, value in given.items()})
         .withColumn("corrupt_line", F.when(corrupt, F.col(text)))
-        .select(
-            *lines.columns,
-            *(F.when(F.col("corrupt_line").isNull(), F.col("typed")[name]).alias(name) for name in POSTING_COLUMNS),
-            "corrupt_line",
-        )
+        .withColumns({name: F.when(F.col("corrupt_line").isNull(), F.col(name)) for name in POSTING_COLUMNS})
+        .select(*lines.columns, *POSTING_COLUMNS, "corrupt_line")
     )
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record in a folder of deliveries, typed or marked as corrupt. Long files are split among tasks."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+def parse_records(lines: DataFrame) -> DataFrame:
+    """The records among the lines of a text scan, typed or marked as corrupt. Lines may end in CR LF."""
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
-    records = lines.select(without_return.alias("line")).where(is_record(F.col("line")))
-    return parse_lines(records, "line").drop("line")
+    return parse_lines(lines.withColumn("value", without_return).where(is_record(line)), "value").drop("value")
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record in a folder of deliveries. Long files are split among tasks."""
+    return parse_records(spark.read.text(folder, **_SCAN_OPTIONS))
+
+
+def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of the files that arrive in a folder, each ``received_at`` its file's modification time in UTC."""
+    arrival = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("received_at")
+    return parse_records(spark.readStream.text(folder, **_SCAN_OPTIONS).select("value", arrival))
 
 
 def lay_out_lines(lines: DataFrame, folder: str) -> None:
-    """Write a table of delivered lines to a new CSV folder. Records don't depend on their file, so none moves."""
-    lines.select("line_text").write.text(folder)
+    """Add a table of delivered lines to a CSV folder. Records don't depend on their file, so none is shuffled."""
+    lines.select("line_text").write.mode("append").text(folder)

@@ -8,11 +8,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyfx.session import default_settings
 from tallyfx.sinks.lake import Lake
+from tallyfx.sinks.table import Table
 from tallyfx.sources.feeds import FileFeed
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def append_to(table: Table, rows: DataFrame) -> DataStreamWriter:
+    """A writer to the table through Spark's file sink, whose commit log makes every row appear exactly once."""
+    writer = table.arrange(rows).writeStream.format("parquet").option("path", table.path)
+    return writer.partitionBy(*table.layout.columns)
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoints in a folder of the lake that carries its ``name``."""
 

@@ -63,17 +63,17 @@ class OpeningRateJoin(MergingJob):
         return postings.unionByName(live.select("rate_date", "payload", *MESSAGE_ORDER), allowMissingColumns=True)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as arrived:
-            opened = self._open_days(arrived.where(F.col("message_id").isNotNull()), batch_id)
-            openings = self.openings.read()
-            sheets = broadcast_if_small(to_sheets(read_documents(openings, "payload"), "message_id"), openings)
+        arrived = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        opened = self._open_days(arrived.where(F.col("message_id").isNotNull()), batch_id)
+        openings = self.openings.read()
+        sheets = broadcast_if_small(to_sheets(read_documents(openings, "payload"), "message_id"), openings)
 
-            def converted(rows: DataFrame) -> DataFrame:
-                status = F.when(F.col("message_id").isNull(), "waiting").otherwise("released")
-                return to_currency(rows.select(*_HELD_COLUMNS, "batch_id"), sheets).withColumn("status", status)
+        def converted(rows: DataFrame) -> DataFrame:
+            status = F.when(F.col("message_id").isNull(), "waiting").otherwise("released")
+            return to_currency(rows.select(*_HELD_COLUMNS, "batch_id"), sheets).withColumn("status", status)
 
-            self.postings.update(self.postings.layout.folders_of_days(opened), converted)
-            self.postings.replace(converted(arrived.where(F.col("txn_id").isNotNull())))
+        self.postings.update(self.postings.layout.folders_of_days(opened), converted)
+        self.postings.replace(converted(arrived.where(F.col("txn_id").isNotNull())))
 
     def result(self) -> DataFrame:
         stored = self.postings.read()
@@ -81,12 +81,12 @@ class OpeningRateJoin(MergingJob):
 
     def _open_days(self, messages: DataFrame, batch_id: int) -> list[date]:
         """Store each date's earliest message. Returns the dates that this batch opened, also when it is repeated."""
-        arrived = messages.select(*self.openings.columns)
-        months = self.openings.partitions_of(arrived)
+        with cached(earliest_per_date(messages.select(*self.openings.columns))) as arrived:
 
-        def earliest(stored: DataFrame) -> DataFrame:
-            return earliest_per_date(stored.unionByName(earliest_per_date(arrived).join(stored, "message_id", "anti")))
+            def earliest(stored: DataFrame) -> DataFrame:
+                return earliest_per_date(stored.unionByName(arrived.join(stored, "message_id", "left_anti")))
 
-        self.openings.update(months, earliest)
+            months = self.openings.partitions_of(arrived)
+            self.openings.update(months, earliest)
         opened = self.openings.read(months).where(F.col("batch_id") == batch_id)
         return [row.rate_date for row in opened.select("rate_date").collect()]

@@ -17,14 +17,11 @@ from tallyfx.sinks.folders import cached
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import DEFAULT_BUCKETS, by_hash, by_month
 from tallyfx.sinks.table import Table
-from tallyfx.streaming.job import MergingJob, StreamJob
+from tallyfx.streaming.job import MergingJob, StreamJob, append_to
 
 
 class LedgerNormalizer(StreamJob):
-    """Appends accepted rows to a processed table and the others to a quarantine.
-
-    Both are Spark file sinks, whose commit logs make every row appear exactly once.
-    """
+    """Appends each row exactly once, the accepted ones to a processed table and the others to a quarantine."""
 
     name = "normalized_feed"
 
@@ -35,10 +32,9 @@ class LedgerNormalizer(StreamJob):
         self.quarantine = self.lake.table("quarantine", lake.quarantine.schema)
 
     def outputs(self, ledger: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = processed_rows(ledger, self._sheets).select(*self.processed.columns).hint("rebalance", "txn_date")
         return {
-            "processed": rows.writeStream.format("parquet").partitionBy("txn_date").option("path", self.processed.path),
-            "quarantine": refused(ledger).writeStream.format("parquet").option("path", self.quarantine.path),
+            "processed": append_to(self.processed, processed_rows(ledger, self._sheets)),
+            "quarantine": append_to(self.quarantine, refused(ledger)),
         }
 
     def result(self) -> DataFrame:

@@ -55,8 +55,8 @@ def test_a_file_is_a_copy_only_with_the_same_lines_in_the_same_order():
     ]
 
 
-def test_cut_repeated_and_faulty_deliveries_stand_out_from_their_weekday():
-    sizes = dict.fromkeys(range(1, 36), 10) | {30: 0, 31: 21, 32: 4}
+def test_cut_repeated_and_faulty_deliveries_stand_out_but_paydays_do_not():
+    sizes = dict.fromkeys(range(1, 36), 10) | {3: 50, 30: 0, 31: 21, 32: 4, 34: 50}
     sound = (deposit(1.0, on=on) for on, size in sizes.items() for _ in range(size))
     health = controls.load_health(ledger(*sound, *[deposit(1.0, None, on=32)] * 6, posting(None)))
     verdicts = [verdict for _, verdict in rows_of(health, "txn_date", "verdict")]

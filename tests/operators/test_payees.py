@@ -16,6 +16,7 @@ def test_variants_resolve_to_one_payee_and_different_payees_stay_apart():
         "ONLINE WOBBLETON BAKERY thanks " + "and more " * 500: BAKERY,
         "CARD WOBBLETON BOOKS": BOOKS,
         "REFUND WOBBLETON BOOKS thanks; see note": BOOKS,
+        "CARD WOBBLETON BOOKS see advice": BOOKS,
         "TRF TO ZIMMIT REF T1": "ZIMMIT",
         "CHEQUE ZIMMIT\nsecond line": "ZIMMIT",
         "TRF TO ZIMMAT REF T2": "ZIMMAT",

@@ -60,15 +60,6 @@ def write_awkward_tables(folder: Path) -> None:
         "loan_applications": [_application(chance, number) for number in range(150)],
         "txn_categories": [(chance.choice(ledger)["txn_id"], chance.choice(labels)) for _ in range(400)],
     }
-    _write(folder, tables)
-
-
-def write_empty_tables(folder: Path) -> None:
-    """Write all input tables without a row."""
-    _write(folder, {name: [] for name in SCHEMAS})
-
-
-def _write(folder: Path, tables: dict[str, list]) -> None:
     for name, rows in tables.items():
         pyarrow.parquet.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
 

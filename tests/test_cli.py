@@ -8,6 +8,7 @@ from tallyfx.plans.backfill import run_log
 from tallyfx.plans.changes import LedgerCopy
 from tallyfx.plans.incremental import IncrementalLoad
 from tallyfx.queries.registry import QUERIES
+from tallyfx.streaming.deliveries import DeliveryImport
 from tallyfx.streaming.joined import OpeningRateJoin
 from tests.support.comparison import rows_of, values_of
 from tests.support.rows import at, change, changes, day, deposit, document, landings, ledger, messages
@@ -37,6 +38,17 @@ def test_a_day_from_landing_rates_to_the_catalog(spark, run):
         run("reconcile --lake {lake} --ledger {ledger_entries} --target SGD")
 
 
+def test_csv_files_are_imported_once_and_feed_the_daily_run(lake, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number in (1, 2):
+        # The second line is cut off on purpose.
+        (tmp_path / "inbox" / f"{number}.csv").write_text(f"{number},1,2024-01-01,,7.0,02-01-2024,5,USD,,,\n9,1,20")
+        run("import-csv --lake {lake} --deliveries {data}/inbox")
+    run("daily --lake {lake} --ledger {lake}/imported/ledger --run-date 2024-01-01")
+    assert rows_of(lake.processed().read(), "txn_id", "chq_no", "value_date") == [(1, 7, day(2)), (2, 7, day(2))]
+    assert values_of(DeliveryImport(lake).corrupt.read(), "corrupt_line") == ["9,1,20"] * 2
+
+
 def test_validation_hands_over_to_bronze(spark, run):
     run("validate --lake {lake} --ledger {ledger_entries}")
     run("load-bronze --lake {lake} --table handed_over")
