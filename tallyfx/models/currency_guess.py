@@ -16,7 +16,7 @@ from tallyfx.operators.conversion import legs, with_upper_codes
 from tallyfx.operators.integrity import POSTING_ORDER
 from tallyfx.operators.payees import with_channels
 from tallyfx.operators.skew import Blocks, Salting
-from tallyfx.schemas import MAIN_CURRENCIES
+from tallyfx.schemas import MAIN_CURRENCIES, MONEY_FIELDS
 from tallyfx.sinks.folders import materialize
 
 _CLUES = ("implied_price", "size", "account")
@@ -52,8 +52,8 @@ def suggest(ledger: DataFrame, learn_before: date) -> DataFrame:
 
 
 def _clues(ledger: DataFrame) -> DataFrame:
-    money = ("withdrawal_amt", "withdrawal_currency", "deposit_amt", "deposit_currency", "balance_amt")
-    rows = with_channels(with_upper_codes(ledger)).select("account_id", *POSTING_ORDER, "channel", *money)
+    needed = ("account_id", *POSTING_ORDER, "channel", *MONEY_FIELDS, "balance_amt")
+    rows = with_channels(with_upper_codes(ledger)).select(*needed)
     in_sequence = F.col("account_id").isNotNull() & F.col("txn_date").isNotNull()
 
     def balance_step(account: WindowSpec) -> dict[str, Column]:

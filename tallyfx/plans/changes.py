@@ -1,30 +1,22 @@
 """Applying the change feed: to a copy of the ledger, to monthly totals, and to rows held in quarantine."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfx.functions.dates import month_start
-from tallyfx.functions.rows import last_row
 from tallyfx.operators.accounts import with_account
+from tallyfx.operators.change_feed import CHANGE_ORDER, DELETE, newest_changes
 from tallyfx.operators.conversion import sgd_totals, to_currency
 from tallyfx.operators.validation import REJECTED, accepted, fill_amounts, is_accepted, with_declared_types
-from tallyfx.schemas import LEDGER_CHANGES, LEDGER_FIELDS, POSTING_COLUMNS, REPORTING_CURRENCY
+from tallyfx.schemas import LEDGER_CHANGES, REPORTING_CURRENCY
 from tallyfx.sinks.folders import Scratch
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_month
 from tallyfx.sinks.table import Table
 
-DELETE = "D"
-CHANGE_ORDER = ("changed_at", "change_id")
-
-
-def newest_changes(changes: DataFrame) -> DataFrame:
-    """The last change made to each posting. Redeliveries fall away with the older ones."""
-    newest = last_row([*CHANGE_ORDER, "op", *LEDGER_FIELDS], CHANGE_ORDER).alias("newest")
-    return changes.groupBy("txn_id").agg(newest).select("txn_id", "newest.*")
-
 
 class LedgerCopy:
     """A stored copy of the raw ledger into which batches of changes are merged.
@@ -33,8 +25,9 @@ class LedgerCopy:
     comes later is thus recognised and ignored, which also makes a replayed batch harmless.
     """
 
-    def __init__(self, lake: Lake):
-        self.table = lake.table("ledger_copy", LEDGER_CHANGES, by_month("txn_date"))
+    def __init__(self, lake: Lake, without: Collection[str] = ()):
+        schema = StructType([field for field in StructType.fromDDL(LEDGER_CHANGES) if field.name not in without])
+        self.table = lake.table("ledger_copy", schema.toDDL(), by_month("txn_date"))
 
     def load(self, ledger: DataFrame) -> None:
         """Start again from the ledger as it arrived."""
@@ -52,7 +45,8 @@ class LedgerCopy:
         applied = changed.select("txn_id", F.struct(*CHANGE_ORDER).alias("applied"))
         is_newer = F.col("applied").isNull() | (F.struct(*CHANGE_ORDER) > F.col("applied"))
         with Scratch(self.table.spark) as scratch:
-            effective = scratch.save(newest_changes(changes).join(applied, "txn_id", "left").where(is_newer))
+            newest = newest_changes(changes.select(*self.table.columns))
+            effective = scratch.save(newest.join(applied, "txn_id", "left").where(is_newer))
             superseded = stored.join(effective, "txn_id", "left_semi").select("account_id", "txn_date")
             images = scratch.save(superseded.union(effective.select("account_id", "txn_date")))
             months = self.table.partitions_of(images)
@@ -66,7 +60,7 @@ class LedgerCopy:
 
     def read(self) -> DataFrame:
         """The postings that exist now, each with the ``last_change_id`` that made it."""
-        return _alive(self.table.read()).select(*POSTING_COLUMNS, F.col("change_id").alias("last_change_id"))
+        return _alive(self.table.read()).withColumn("last_change_id", F.col("change_id")).drop("op", *CHANGE_ORDER)
 
 
 class MonthlyAccountTotals:
@@ -76,10 +70,11 @@ class MonthlyAccountTotals:
     """
 
     _GROUP = ["account_id", "month_start"]
+    _UNUSED = ("details", "chq_no", "value_date", "balance_amt")
 
     def __init__(self, lake: Lake, sheets: DataFrame):
         self._sheets = sheets
-        self._copy = LedgerCopy(Lake(lake.spark, lake.folder("account_months")))
+        self._copy = LedgerCopy(Lake(lake.spark, lake.folder("account_months")), without=self._UNUSED)
         schema = "account_id BIGINT, month_start DATE, txn_count BIGINT, withdrawals_sgd DOUBLE, deposits_sgd DOUBLE"
         self.table = lake.table("account_months/gold", schema, by_month("month_start"))
 

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfx.operators.rates import earliest_landings
+from tallyfx.operators.change_feed import adjustments_since_close
+from tallyfx.operators.rates import earliest_landings, rate_lookup
 from tallyfx.plans.changes import LedgerCopy, MonthlyAccountTotals, release_corrected
 from tallyfx.plans.histories import BalanceHistory, RateHistory
 from tallyfx.plans.normalization import normalize
@@ -53,6 +54,12 @@ def refresh_gold_from_changes(spark: SparkSession, data_dir: str, batches: int =
     return totals.table.read()
 
 
+def prior_period_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain how each month's net SGD inflow has moved since the month was closed, by late rows and corrections."""
+    inputs = Inputs(spark, data_dir)
+    return adjustments_since_close(inputs.ledger(), inputs.changes(), rate_lookup(inputs.landings()))
+
+
 def rate_version_history(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Load the rate topic batch by batch into a history that tells which rate was known when."""
     history = RateHistory(Lake.fresh(spark, "versions"))

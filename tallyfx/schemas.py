@@ -4,19 +4,9 @@ SIDES = ("withdrawal", "deposit")
 REPORTING_CURRENCY = "SGD"
 MAIN_CURRENCIES = ("EUR", "GBP", "INR", "SGD", "USD")
 
+MONEY_FIELDS = ("withdrawal_amt", "withdrawal_currency", "deposit_amt", "deposit_currency")
 # What a posting says, apart from its row number.
-LEDGER_FIELDS = (
-    "account_id",
-    "txn_date",
-    "details",
-    "chq_no",
-    "value_date",
-    "withdrawal_amt",
-    "withdrawal_currency",
-    "deposit_amt",
-    "deposit_currency",
-    "balance_amt",
-)
+LEDGER_FIELDS = ("account_id", "txn_date", "details", "chq_no", "value_date", *MONEY_FIELDS, "balance_amt")
 POSTING_COLUMNS = ("txn_id", *LEDGER_FIELDS)
 
 # A posting as the source system sends it: the cheque number is a float and the value date is free text.

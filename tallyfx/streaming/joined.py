@@ -10,7 +10,7 @@ from tallyfx.operators.rates import MESSAGE_ORDER, earliest_per_date, is_live, r
 from tallyfx.operators.skew import broadcast_if_small
 from tallyfx.operators.validation import accepted
 from tallyfx.plans.normalization import processed_rows, publish
-from tallyfx.schemas import REPORTING_CURRENCY, converted_amounts
+from tallyfx.schemas import MONEY_FIELDS, REPORTING_CURRENCY, converted_amounts
 from tallyfx.sinks.folders import Scratch, cached
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_date, by_month
@@ -19,7 +19,7 @@ from tallyfx.sources.rate_folder import read_sheets
 from tallyfx.streaming.job import MergingJob
 from tallyfx.streaming.rate_topic import DATED_MESSAGES, RateLanding
 
-_HELD_COLUMNS = ["txn_id", "txn_date", "withdrawal_amt", "withdrawal_currency", "deposit_amt", "deposit_currency"]
+_HELD_COLUMNS = ["txn_id", "txn_date", *MONEY_FIELDS]
 
 
 def land_and_convert(messages: DataFrame, ledger: DataFrame, lake: Lake) -> Table:
