@@ -10,7 +10,7 @@ from tallyfx.schemas import MESSAGE_SHEET
 from tallyfx.sinks.distinct_log import DistinctLog
 from tallyfx.sinks.folders import Scratch, cached
 from tallyfx.sinks.lake import Lake
-from tallyfx.sinks.layouts import UNDATED_MONTH, by_month
+from tallyfx.sinks.layouts import UNDATED_PERIOD, by_month
 
 
 class RateHistory:
@@ -66,4 +66,4 @@ class BalanceHistory:
             carried = begun_earlier.select("account_id", F.col("valid_from").alias("txn_date"), "balance_amt")
             return versions(carried.unionByName(self._closings.read(months).drop("txn_id")))
 
-        self.table.update([*months, UNDATED_MONTH], rebuilt)
+        self.table.update([*months, UNDATED_PERIOD], rebuilt)

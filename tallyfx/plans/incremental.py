@@ -15,6 +15,7 @@ class IncrementalLoad:
 
     A run writes only folders that carry its own number, ``txn_date=…/load_run=…``, and records its progress last.
     Stored rows are therefore never read or rewritten, and a failed run is replaced by its repetition.
+    Rows must become visible in the order of their ``received_at``.
     """
 
     def __init__(self, lake: Lake):

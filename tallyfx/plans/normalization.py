@@ -11,7 +11,7 @@ from tallyfx.operators.conversion import convert
 from tallyfx.operators.skew import broadcast_if_small
 from tallyfx.operators.validation import accepted, refused, with_declared_types
 from tallyfx.sinks.lake import Lake
-from tallyfx.sinks.layouts import UNDATED_MONTH
+from tallyfx.sinks.layouts import UNDATED_PERIOD
 from tallyfx.sinks.table import Table
 from tallyfx.sources.rate_folder import read_sheets
 
@@ -60,7 +60,7 @@ def quarantine(ledger: DataFrame, lake: Lake, days: Collection[date | None]) ->
         return
     undated = ledger.where(F.col("txn_date").isNull())
     table.update(
-        [*table.layout.folders_of_days(dated), UNDATED_MONTH],
+        [*table.layout.folders_of_days(dated), UNDATED_PERIOD],
         lambda stored: stored.where(~on_days("txn_date", dated)).join(undated, "txn_id", "left_anti"),
         refused(ledger),
     )

@@ -7,21 +7,22 @@ from pyspark.sql import SparkSession
 
 from tallyfx.schemas import LEDGER_ENTRIES, TYPED_ENTRIES, VERDICT, converted_amounts
 from tallyfx.sinks.folders import new_work_folder
-from tallyfx.sinks.layouts import UNPARTITIONED, Layout, by_date, by_month, by_year_month_day
+from tallyfx.sinks.layouts import UNPARTITIONED, Layout, by_date, by_day, by_month, by_year_month_day
 from tallyfx.sinks.table import Table
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Where jobs keep their outputs and their progress."""
+    """Where jobs keep their outputs and their progress. The quarantine's layout must stay the same for its life."""
 
     spark: SparkSession
     root: str
+    quarantine_layout: Layout = by_day("txn_date")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Self:
-        """An empty lake in the cluster's shared folder."""
-        return cls(spark, new_work_folder(spark, label))
+        """An empty lake in the shared folder for loading many dates at once, whose quarantine is kept by month."""
+        return cls(spark, new_work_folder(spark, label), by_month("txn_date"))
 
     def folder(self, name: str) -> str:
         """The path of a folder in the lake."""
@@ -39,7 +40,7 @@ class Lake:
     @property
     def quarantine(self) -> Table:
         """Rejected and undated rows as they arrived, with their flags."""
-        return self.table("quarantine", f"{LEDGER_ENTRIES}, {VERDICT}", by_month("txn_date"))
+        return self.table("quarantine", f"{LEDGER_ENTRIES}, {VERDICT}", self.quarantine_layout)
 
     @property
     def bronze(self) -> Table:

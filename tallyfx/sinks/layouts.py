@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 16
-UNDATED_MONTH = "period=0"
+UNDATED_PERIOD = "period=0"
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,12 @@ def by_year_month_day(column: str) -> Layout:
     return Layout(parts, column, "year={day.year}/month={day.month}/day={day.day}", one_folder_per_day=True)
 
 
+def by_day(column: str) -> Layout:
+    """Folders such as ``period=20240309``, for daily tables that also hold undated rows. These lie in period 0."""
+    period = f"coalesce(year({column}) * 10000 + month({column}) * 100 + day({column}), 0)"
+    return Layout({"period": period}, column, "period={day.year}{day.month:02}{day.day:02}", one_folder_per_day=True)
+
+
 def by_month(column: str) -> Layout:
     """Folders such as ``period=202403``, for tables too thin for one folder a day. Undated rows lie in period 0."""
     period = f"coalesce(year({column}) * 100 + month({column}), 0)"

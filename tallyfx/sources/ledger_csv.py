@@ -95,9 +95,12 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the files that arrive in a folder, each ``received_at`` its file's modification time in UTC."""
-    arrival = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time").alias("received_at")
-    return parse_records(spark.readStream.text(folder, **_SCAN_OPTIONS).select("value", arrival))
+    """The records of the files that arrive in a folder, each ``received_at`` the UTC time of its micro-batch.
+
+    A copied file may keep an old modification time, so that time neither dates its rows nor excludes it.
+    """
+    lines = spark.readStream.option("maxFileAge", "36500d").text(folder, **_SCAN_OPTIONS)
+    return parse_records(lines).withColumn("received_at", F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()))
 
 
 def lay_out_lines(lines: DataFrame, folder: str) -> None:

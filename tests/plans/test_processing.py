@@ -22,14 +22,14 @@ def test_normalizing_again_replaces_its_dates_and_keeps_the_others(lake):
 
 def test_a_daily_run_touches_only_its_date_and_repairs_a_failed_run(lake):
     rate_files.land(landings((1, document(1, SGD=2)), (2, document(2, SGD=4))), lake)
-    rows = ledger(deposit(8.0), deposit(8.0, on=2), deposit(8.0, None, on=2), deposit(8.0, on=3))
+    rows = ledger(deposit(8.0), deposit(8.0, on=2), deposit(8.0, None, on=2), deposit(8.0, on=3), deposit(8.0, None))
     processed = normalization.run_day(rows, day(1), lake, lake.rate_folder)
-    first_day = files_under(processed.path)
+    first_day = files_under(lake.root)
     run_with_stops(lambda: normalization.run_day(rows, day(2), lake, lake.rate_folder))
 
     assert rows_of(processed.read(), "txn_id", "normalized_deposit") == [(1, 4.0), (2, 2.0)]
-    assert values_of(lake.quarantine.read(), "txn_id") == [3]
-    assert first_day < files_under(processed.path)
+    assert values_of(lake.quarantine.read(), "txn_id") == [3, 5]
+    assert first_day < files_under(lake.root)
 
 
 def test_a_date_that_no_longer_has_accepted_rows_ends_up_empty(lake):

@@ -1,5 +1,7 @@
 """The command line, from arguments to stored tables."""
 
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -38,12 +40,16 @@ def test_a_day_from_landing_rates_to_the_catalog(spark, run):
         run("reconcile --lake {lake} --ledger {ledger_entries} --target SGD")
 
 
-def test_csv_files_are_imported_once_and_feed_the_daily_run(lake, run, tmp_path):
+def test_csv_files_are_imported_once_whatever_their_age_and_feed_the_loads(lake, run, tmp_path):
     (tmp_path / "inbox").mkdir()
-    for number in (1, 2):
-        # The second line is cut off on purpose.
-        (tmp_path / "inbox" / f"{number}.csv").write_text(f"{number},1,2024-01-01,,7.0,02-01-2024,5,USD,,,\n9,1,20")
+    for number, modified in {1: 1_700_000_000, 2: 1_600_000_000}.items():
+        delivery = tmp_path / "inbox" / f"{number}.csv"
+        # The lines are made up, and the second is cut off on purpose.
+        delivery.write_text(f"{number},1,2024-01-01,,7.0,02-01-2024,5,USD,,,\n9,1,20")
+        os.utime(delivery, (modified, modified))
         run("import-csv --lake {lake} --deliveries {data}/inbox")
+        run("incremental --lake {lake} --ledger {lake}/imported/ledger")
+    assert rows_of(IncrementalLoad(lake).processed.read(), "txn_id", "load_run") == [(1, 1), (2, 2)]
     run("daily --lake {lake} --ledger {lake}/imported/ledger --run-date 2024-01-01")
     assert rows_of(lake.processed().read(), "txn_id", "chq_no", "value_date") == [(1, 7, day(2)), (2, 7, day(2))]
     assert values_of(DeliveryImport(lake).corrupt.read(), "corrupt_line") == ["9,1,20"] * 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfx.sinks import catalog
 from tallyfx.sinks.distinct_log import DistinctLog
 from tallyfx.sinks.folders import Scratch, new_work_folder
-from tallyfx.sinks.layouts import by_date, by_hash, by_month, by_year_month_day
+from tallyfx.sinks.layouts import by_date, by_day, by_hash, by_month, by_year_month_day
 from tallyfx.sinks.table import Table
 from tests.support.comparison import files_under, rows_of
 from tests.support.conditions import Stopped, run_with_stops
@@ -39,7 +39,7 @@ def test_an_absent_table_is_empty_with_its_schema(lake):
     assert rows.isEmpty()
 
 
-@pytest.mark.parametrize("layout", [by_date, by_month, by_year_month_day])
+@pytest.mark.parametrize("layout", [by_date, by_day, by_month, by_year_month_day])
 def test_replacing_days_keeps_the_others_and_empties_those_without_rows(lake, layout):
     table = lake.table("notes", SCHEMA, layout("txn_date"))
     table.overwrite(notes((1, "old", 1), (2, "gone", 2), (3, "kept", 3)))
