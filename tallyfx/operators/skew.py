@@ -44,9 +44,13 @@ def broadcast_if_small(lookup: DataFrame, derived_from: DataFrame | None = None)
 
     ``derived_from`` is measured instead when given. It must be at least as large, and cheaper to scan.
     """
-    measured = lookup if derived_from is None else derived_from
-    size = measured.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(lookup) if size <= _setting(lookup.sparkSession, BROADCAST_BYTES_SETTING) else lookup
+    return F.broadcast(lookup) if is_small(lookup if derived_from is None else derived_from) else lookup
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether the rows, measured as JSON text, are few enough bytes to broadcast."""
+    size = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= _setting(frame.sparkSession, BROADCAST_BYTES_SETTING)
 
 
 class Blocks:
@@ -195,6 +199,15 @@ def salted_join(
     return Salting(facts, keys).join(facts, lookup, spread_by, how)
 
 
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a stored lookup: by broadcast if its measured size allows it, and else with the hot keys salted."""
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, spread_by, how)
+
+
 def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without bringing them into one task.
 

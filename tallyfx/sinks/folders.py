@@ -4,12 +4,20 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfx.session import default_settings
+
+# Saved rows replace their lineage, so the shuffle files behind them needn't wait for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_run: ContextVar[ExitStack | None] = ContextVar("run", default=None)
+
 
 def matching_paths(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
     """The paths under a folder that match any of some equally deep glob patterns, relative to the folder and sorted."""
@@ -44,10 +52,15 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, _locate(spark, path)[1]):
@@ -87,6 +100,11 @@ class Scratch:
         self._saved = 0
         self._path = f"{inside}/{uuid.uuid4().hex}" if inside else new_work_folder(spark, "scratch")
 
+    @classmethod
+    def for_run(cls, spark: SparkSession) -> Self:
+        """A folder that is removed at the end of the enclosing ``run_scope``, and stays if there is none."""
+        return cls(spark) if (run := _run.get()) is None else run.enter_context(cls(spark))
+
     @property
     def path(self) -> str:
         """Where the folder lies."""
@@ -96,7 +114,8 @@ class Scratch:
         """Write the rows and read them back, which computes them once, cuts their lineage and measures their size."""
         self._saved += 1
         path = f"{self._path}/{name or self._saved}"
-        frame.write.parquet(path)
+        with default_settings(frame.sparkSession, _FREE_SHUFFLE_FILES):
+            frame.write.parquet(path)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def remove(self) -> None:
@@ -111,9 +130,17 @@ class Scratch:
         self.remove()
 
 
+@contextmanager
+def run_scope() -> Iterator[None]:
+    """Remove at the end of a block what was materialized in it. Write or collect results before leaving it."""
+    with ExitStack() as folders:
+        folders.callback(_run.reset, _run.set(folders))
+        yield
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Save rows that a returned DataFrame will read, and that must therefore stay in the shared folder."""
-    return Scratch(frame.sparkSession).save(frame)
+    """Save rows that a returned DataFrame will read. They stay in the shared folder until the ``run_scope`` ends."""
+    return Scratch.for_run(frame.sparkSession).save(frame)
 
 
 @contextmanager
