@@ -18,14 +18,14 @@ _JAVA_NUMBER_MARKS = "[dDfFxX]"
 def parse_document(text: Column) -> Column:
     """Parse a document under the declared schema, for use with the other functions of this module.
 
-    Spark's JSON reader stops after the first value and ignores what follows. The text is therefore wrapped in an
-    object whose last field is reached only if the text was exactly one complete value.
+    Spark's JSON reader stops after the first value and ignores what follows. The text is therefore read both as
+    the only element of an array and as a field of an object. Nothing but exactly one complete value passes as both.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    is_one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.from_json(
-        wrapped,
+        F.when(is_one_element, F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))),
         f"document {DOCUMENT_SCHEMA}, complete BOOLEAN, fault STRING",
-        {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"},
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"},
     )
 
 

@@ -53,6 +53,7 @@ def test_a_document_is_readable_only_when_complete_with_a_text_base_and_a_rates_
     readable = [sound, f"\n {sound}\n", '{"rates": {}, "base": "", "date": 5, "extra": [1]}']
     unreadable = [
         *(sound[:-1], f"{sound} x", f"{sound}{sound}", f"[{sound}]", sound.replace('"', "'"), "", "null", None),
+        *(f'{sound},"x":1', f"{sound},1", f"{sound}]", sound + ',"complete":true}', sound.replace("1.3", "NaN")),
         *('{"base": 1, "rates": {}}', '{"base": null, "rates": {}}', '{"base": "USD", "rates": []}', '{"base": "USD"}'),
     ]
     cases = dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
