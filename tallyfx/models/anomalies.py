@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyfx.operators.conversion import sides
 from tallyfx.operators.payees import with_channels, with_payees
 from tallyfx.operators.skew import Salting, salted_join
+from tallyfx.operators.validation import check
 from tallyfx.sinks.folders import materialize
 
 ASPECTS = ("amount", "currency", "payee", "timing")
@@ -23,6 +24,8 @@ _LEAST_VARIANCE = 0.01
 _DEGREES_OF_FREEDOM = 20
 # However rare a currency or an hour is in the whole bank, it counts as at least this share.
 _LEAST_SHARE = 0.02
+# Codes are upper-cased, so none can equal this.
+_NO_CODE = "missing"
 _CELL = ["side", "channel", "currency", "time_slot"]
 _SUMS = ("legs", "sized", "size_sum", "size_squares")
 
@@ -30,7 +33,8 @@ _SUMS = ("legs", "sized", "size_sum", "size_squares")
 def score(postings: DataFrame) -> DataFrame:
     """One row per SGD-converted posting, with its ``anomaly_score``, the four parts of it and the ``main_reason``.
 
-    A posting that uses both sides is judged by its withdrawal, and one that moves no money has no amount surprise.
+    A posting is scored whatever its validation ``status``, on the aspects that it has: there is no amount surprise
+    without an SGD value, and no currency surprise without a code. One that uses both sides is judged by its withdrawal.
     """
     events = materialize(_events(postings))
     payees = materialize(events.groupBy("account", "payee").agg(F.count("*").alias("with_payee")))
@@ -42,7 +46,7 @@ def score(postings: DataFrame) -> DataFrame:
     new_payee = F.ln((F.col("account_legs") + 1) / (F.col("one_off_payees") + 1))
     surprises = {
         "amount": _amount_surprise(),
-        "currency": _rarity("currency"),
+        "currency": F.when(F.col("currency") == _NO_CODE, 0.0).otherwise(_rarity("currency")),
         "payee": new_payee / F.col("with_payee"),
         "timing": _rarity("time_slot"),
     }
@@ -52,6 +56,7 @@ def score(postings: DataFrame) -> DataFrame:
         "txn_id",
         "account_id",
         "txn_date",
+        "status",
         sum(parts).alias("anomaly_score"),
         F.greatest(*named)["aspect"].alias("main_reason"),
         *parts,
@@ -60,20 +65,21 @@ def score(postings: DataFrame) -> DataFrame:
 
 def _events(postings: DataFrame) -> DataFrame:
     is_deposit = (F.col("withdrawal_amt") == 0) & (F.col("deposit_amt") != 0)
-    weekend = (F.weekday("txn_date") >= 5).cast("int")
+    weekend = (F.weekday(F.coalesce("txn_date", F.col("received_at").cast("date"))) >= 5).cast("int")
     return (
-        sides(with_channels(with_payees(postings.drop("chq_no", "value_date", "balance_amt"))))
+        sides(with_channels(with_payees(check(postings).drop("chq_no", "value_date", "balance_amt"))))
         .where((F.col("side") == "deposit") == is_deposit)
         .select(
             "txn_id",
             "account_id",
             "txn_date",
+            "status",
             "side",
             # Hashing gives postings without an account or a payee a key that joins like any other.
             F.xxhash64("account_id").alias("account"),
             F.xxhash64("payee_kind", "payee").alias("payee"),
             "channel",
-            F.when(F.col("amount") != 0, F.trim("currency")).otherwise("").alias("currency"),
+            F.when(F.col("amount") != 0, F.nvl(F.trim("currency"), F.lit(_NO_CODE))).otherwise("").alias("currency"),
             (4 * weekend + F.floor(F.hour("received_at") / 6)).alias("time_slot"),
             F.ln(F.abs("amount_sgd")).alias("size"),
         )

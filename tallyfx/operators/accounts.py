@@ -15,6 +15,8 @@ from tallyfx.schemas import MAIN_CURRENCIES, REPORTING_CURRENCY, SIDES
 
 HALF_A_CENT = 0.005
 
+ACCOUNT_MONTHS = "account_id BIGINT, month_start DATE, txn_count BIGINT, withdrawals_sgd DOUBLE, deposits_sgd DOUBLE"
+
 
 def with_account(postings: DataFrame) -> DataFrame:
     """The postings that name an account."""
@@ -110,17 +112,27 @@ def rolling_flows(postings: DataFrame) -> DataFrame:
     )
 
 
+def monthly_totals(postings: DataFrame) -> DataFrame:
+    """The number of postings and their SGD totals for each account and month that has any."""
+    months = with_account(postings).groupBy("account_id", month_start())
+    return months.agg(F.count("*").alias("txn_count"), *sgd_totals())
+
+
 def reactivations(postings: DataFrame, dormant_days: int = 90, watched_days: int = 7) -> DataFrame:
-    """Each return of an account that had moved no money for ``dormant_days``, with its flows over the first days."""
+    """Each return of an account that had moved no money for ``dormant_days``, with its flows over the first days.
+
+    Pass rejected rows too: money that moves without a currency or a rate still ends a quiet spell.
+    """
     moving = with_account(postings).where((F.col("withdrawal_amt") != 0) | (F.col("deposit_amt") != 0))
-    daily = moving.groupBy("account_id", "txn_date").agg(F.count("*").alias("txn_count"), *sgd_totals())
+    counts = F.count("*").alias("txn_count"), F.count_if(is_unconverted()).alias("unconverted_count")
+    daily = moving.where(F.isnotnull("txn_date")).groupBy("account_id", "txn_date").agg(*counts, *sgd_totals())
     by_day = Window.partitionBy("account_id").orderBy("day_number")
     watched = by_day.rangeBetween(0, watched_days - 1)
     returns = daily.withColumn("day_number", F.unix_date("txn_date")).select(
         "account_id",
         F.col("txn_date").alias("reactivated_on"),
         (F.col("day_number") - F.lag("day_number").over(by_day) - 1).alias("quiet_days"),
-        *(F.sum(name).over(watched).alias(name) for name in ("txn_count", "withdrawals_sgd", "deposits_sgd")),
+        *(F.sum(name).over(watched).alias(name) for name in daily.columns[2:]),
     )
     return returns.where(F.col("quiet_days") >= dormant_days)
 

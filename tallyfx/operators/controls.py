@@ -2,8 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from tallyfx.functions.money import filled, known, total
+from tallyfx.functions.dates import ledger_date
+from tallyfx.functions.money import filled, known, total, whole_number
 from tallyfx.operators.calendar import days_spanned
 from tallyfx.operators.validation import is_accepted
 from tallyfx.schemas import SIDES
@@ -48,12 +50,12 @@ def load_health(ledger: DataFrame, weeks: int = 8, volume_factor: int = 2, devia
 def control_totals(ledger: DataFrame, processed: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per date, whether the processed and the quarantined rows together are exactly the ledger's.
 
-    Besides the counts, it compares sums of row hashes. That finds a changed amount, or a lost row hidden by a doubled
+    Besides the counts, it compares sums of row hashes. That finds a changed field, or a lost row hidden by a doubled
     one, without joining or shuffling a single row.
     """
 
     def tally(rows: DataFrame, count: str, sign: int) -> DataFrame:
-        checksum = F.sum(F.shiftright(_posting_hash(), 8).cast("decimal(18, 0)"))
+        checksum = F.sum(F.shiftright(_posting_hash(rows), 8).cast("decimal(18, 0)"))
         return rows.groupBy("txn_date").agg(F.count("*").alias(count), (sign * checksum).alias("checksum"))
 
     tallies = (
@@ -73,8 +75,17 @@ def control_totals(ledger: DataFrame, processed: DataFrame, quarantined: DataFra
     return tallies.groupBy("txn_date").agg(*figures)
 
 
-def _posting_hash() -> Column:
-    """A hash of what processing must leave as it is. It may fill amounts, upper-case codes and type the rest."""
-    amounts = [filled(f"{side}_amt") for side in SIDES]
-    codes = [F.coalesce(F.upper(f"{side}_currency"), F.lit("")) for side in SIDES]
-    return F.xxhash64("txn_id", "account_id", "details", *amounts, *codes, known("balance_amt"))
+def _posting_hash(rows: DataFrame) -> Column:
+    """A hash of every ledger column. Processing may fill amounts, upper-case codes and type accepted rows."""
+
+    def with_fields(cheque: Column, value_date: Column) -> Column:
+        amounts, codes = [filled(f"{side}_amt") for side in SIDES], [F.upper(f"{side}_currency") for side in SIDES]
+        plain = map(F.col, ("txn_id", "account_id", "details", "received_at"))
+        # Hashed one by one, since a hash of several values skips the nulls among them.
+        return F.xxhash64(*map(F.xxhash64, (*plain, cheque, value_date, *amounts, *codes, known("balance_amt"))))
+
+    cheque, value_date = F.col("chq_no"), F.col("value_date")
+    if isinstance(rows.schema["value_date"].dataType, DateType):
+        return with_fields(cheque, value_date)
+    typed = with_fields(whole_number(cheque), ledger_date(value_date))
+    return F.when(is_accepted(), typed).otherwise(with_fields(known(cheque), value_date))

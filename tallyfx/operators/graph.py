@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfx.functions.money import total
-from tallyfx.functions.rows import first_row
-from tallyfx.operators.skew import Salting, salted_join
+from tallyfx.operators.skew import Blocks, Salting, salted_join
 from tallyfx.sinks.folders import Scratch, cached, materialize
 
 # Most searches end within this many steps, and so never pay for shortcuts.
@@ -77,7 +76,7 @@ def earliest_arrivals(connections: DataFrame, starts: DataFrame) -> DataFrame:
     with Scratch(connections.sparkSession) as scratch:
         fastest = connections.groupBy("source", "target", "departs").agg(F.min("arrives").alias("arrives"))
         connections = scratch.save(fastest)
-        salting, shortcuts = Salting(connections, ["source"]), _shortcuts(connections, scratch)
+        salting, shortcuts = Salting(connections, ["source"]), _shortcuts(connections, starts, scratch)
         times, steps = scratch.save(starts.select("node", "reached", F.lit(True).alias("improved"))), 0
         while not times.where("improved").isEmpty():
             sources, steps = times.withColumnRenamed("node", "source"), steps + 1
@@ -94,23 +93,37 @@ def earliest_arrivals(connections: DataFrame, starts: DataFrame) -> DataFrame:
         return materialize(times.select("node", "reached"))
 
 
-def _shortcuts(connections: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
+def _shortcuts(connections: DataFrame, starts: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
     """Journeys of 2, 4, 8, … connections, in the form of connections, and from 2 again once none is left.
 
-    They are made of each node's first connection in, so there is never more than one for each node.
+    Each ends with another connection and goes back along the links to predecessors, which double at every step.
     """
-    first_in = first_row(["source", "departs", "arrives"], ["arrives", "source", "departs"]).alias("first_in")
-    journeys = single = scratch.save(connections.groupBy("target").agg(first_in).select("target", "first_in.*"))
+    journeys = single = scratch.save(_with_predecessors(connections, starts, scratch))
     while True:
-        earlier = journeys.selectExpr("target AS source", "struct(source, departs, arrives) AS earlier")
-        joined = salted_join(journeys, earlier, ["source"], ["target"])
-        in_time = joined.where(F.col("earlier.arrives") <= F.col("departs"))
-        journeys = scratch.save(in_time.select("target", "earlier.source", "earlier.departs", "arrives"))
-        yield journeys
+        earlier = journeys.selectExpr("id AS predecessor", "struct(source, departs, predecessor) AS earlier")
+        joined = salted_join(journeys.dropna(subset="predecessor"), earlier, ["predecessor"], ["id"])
+        journeys = scratch.save(joined.select("id", "target", "arrives", "earlier.*"))
+        yield journeys.select(*connections.columns)
         if journeys.isEmpty():
             journeys = single
 
 
+def _with_predecessors(connections: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each connection's ``id``, and that of a ``predecessor``: the last to arrive at its source in time.
+
+    A connection that departs before anything has arrived can never be taken, and is nobody's predecessor.
+    """
+    entries = connections.selectExpr("target AS source", "arrives").union(starts.select("node", "reached"))
+    opened = entries.groupBy("source").agg(F.min("arrives").alias("opened"))
+    usable = salted_join(connections, opened, ["source"], ["target"]).where("opened <= departs")
+    usable = scratch.save(usable.select(*connections.columns, F.monotonically_increasing_id().alias("id")))
+    arrivals = usable.selectExpr("target AS node", "arrives AS time", "false AS leaves", "*")
+    departures = usable.selectExpr("source", "departs", "true", "*")
+    timeline = Blocks(arrivals.union(departures), ["node"], ["time", "leaves", "id"])
+    rows = timeline.running(timeline.rows, last=(F.max, F.when(~F.col("leaves"), F.struct("time", "departs", "id"))))
+    return rows.where("leaves").select(*usable.columns, F.col("last.id").alias("predecessor"))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge to that end's own least neighbour, where it has a smaller one."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))

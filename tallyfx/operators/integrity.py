@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tallyfx.functions.dates import month_start
 from tallyfx.functions.money import filled, known, total, whole_number
 from tallyfx.operators.conversion import to_currency
-from tallyfx.operators.skew import Blocks
+from tallyfx.operators.rates import prices
+from tallyfx.operators.skew import Blocks, broadcast_if_small, lookup_join
 from tallyfx.operators.validation import fill_amounts
-from tallyfx.schemas import LEDGER_FIELDS
+from tallyfx.schemas import LEDGER_FIELDS, REPORTING_CURRENCY
+from tallyfx.sinks.folders import materialize
 
 POSTING_ORDER = ["txn_date", "txn_id"]
 
@@ -38,6 +40,46 @@ def broken_balances(ledger: DataFrame, sheets: DataFrame, slack: float = 1.0, sp
     )
 
 
+def implied_prices(ledger: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The SGD price at which the bank booked each foreign currency each day, beside the price in the rate files.
+
+    A posting with a single foreign amount shows a price in how far it moved its account's balance. The day's price is
+    the exact median of these, found by rank so that no task holds a whole day. Re-sent rows are left out.
+    """
+    originals = ledger.join(broadcast_if_small(resent_rows(ledger).select("txn_id")), "txn_id", "left_anti")
+    taken, paid_in = filled("withdrawal_amt"), filled("deposit_amt")
+    code = F.when(taken == 0, F.col("deposit_currency")).when(paid_in == 0, F.col("withdrawal_currency"))
+    postings = originals.dropna(subset=["account_id", "txn_date"]).select(
+        "account_id",
+        *POSTING_ORDER,
+        F.upper(code).alias("currency"),
+        (paid_in - taken).alias("amount"),
+        known("balance_amt").alias("balance"),
+    )
+
+    def from_previous(account: WindowSpec) -> dict[str, Column]:
+        return {"price": F.try_divide(F.col("balance") - F.lag("balance").over(account), "amount")}
+
+    day = ["txn_date", "currency"]
+    observed = materialize(
+        Blocks(postings, ["account_id"], POSTING_ORDER)
+        .looking_back(1, from_previous)
+        .where(F.isnotnull("price") & (F.col("currency") != REPORTING_CURRENCY))
+        .select(*day, "price", "txn_id")
+    )
+    by_price = Blocks(observed, day, ["price", "txn_id"])
+    counts = broadcast_if_small(observed.groupBy(*day).agg(F.count("*").alias("observation_count")))
+    return (
+        by_price.running(by_price.rows, rank=(F.sum, F.lit(1)))
+        .join(counts, day)
+        .where(F.abs(2 * F.col("rank") - F.col("observation_count") - 1) <= 1)
+        .groupBy(*day, "observation_count")
+        .agg(F.avg("price").alias("implied_price"))
+        .join(prices(sheets).toDF(*day, "file_price"), day, "left")
+        .withColumn("price_ratio", F.try_divide("implied_price", "file_price"))
+    )
+
+
 def outsized_withdrawals(
     postings: DataFrame, history: int = 50, min_history: int = 10, deviations: float = 4.0
 ) -> DataFrame:
@@ -65,8 +107,10 @@ def outsized_withdrawals(
 def resent_rows(ledger: DataFrame) -> DataFrame:
     """The rows that equal an earlier arrival in all ten fields, each numbered and tied to that original."""
     numbers = {name: known(name) for name in ("chq_no", "withdrawal_amt", "deposit_amt", "balance_amt")}
-    # The hash comes first only so that sorting rarely has to compare the fields themselves.
-    rows = ledger.withColumns(numbers).withColumn("content_hash", F.xxhash64(*LEDGER_FIELDS))
+    # Counting hashes first spares shuffling the many rows that are unique. The fields themselves then decide.
+    hashed = ledger.withColumns(numbers).withColumn("content_hash", F.xxhash64(*LEDGER_FIELDS))
+    repeated = materialize(hashed.groupBy("content_hash").count().where(F.col("count") > 1).drop("count"))
+    rows = materialize(lookup_join(hashed, repeated, ["content_hash"], ["txn_id"], "left_semi"))
     copies = Blocks(rows, ["content_hash", *LEDGER_FIELDS], ["received_at", "txn_id"])
     numbered = copies.running(copies.rows, arrival=(F.sum, F.lit(1)), original=(F.min, F.struct(*copies.order)))
     return numbered.where(F.col("arrival") > 1).select(

@@ -13,6 +13,7 @@ from tallyfx.operators.skew import salted_join
 from tallyfx.sinks.folders import Scratch, materialize
 
 SHOP, BANK, PARTY = "shop", "bank", "party"
+UNKNOWN = "(unknown)"
 
 # Who stands on the other side, by channel. Every other channel names a person or firm.
 KIND_OF_CHANNEL = {
@@ -33,7 +34,6 @@ KIND_OF_CHANNEL = {
 
 # A name ends where a branch number, a document number or a second line begins.
 _AFTER_NAME = r"(?s)(\n| #| ((ref|invoice|batch) )?\S*\d).*"
-_SHORTEST_CUT = 6
 
 
 def with_channels(postings: DataFrame) -> DataFrame:
@@ -49,19 +49,16 @@ def with_channels(postings: DataFrame) -> DataFrame:
     )
 
 
-def with_payees(ledger: DataFrame, max_rare_rows: int = 2, typo_ratio: int = 50) -> DataFrame:
+def with_payees(ledger: DataFrame, typo_share: float = 0.02) -> DataFrame:
     """Add each posting's ``payee_kind`` and ``payee``, which is null if its text names nobody.
 
-    Notes are dropped and cut shop names are completed. A name seen at most ``max_rare_rows`` times completes no other,
-    and gives way to one that differs by a letter and is ``typo_ratio`` times as common.
+    Notes are dropped. A name gives way to one that differs by a letter if it has at most ``typo_share`` of that one's
+    rows. Cut shop names are completed. Counts are only ever compared with each other, so more of the same data resolves
+    the same way.
     """
     spelling = F.when(F.col("kind") == BANK, BANK).otherwise(F.regexp_replace("remainder", _AFTER_NAME, ""))
     spelled = materialize(with_channels(ledger).select(*ledger.columns, "kind", spelling.alias("spelling")))
-    improvements = (
-        _without_notes,
-        lambda counts: _completed(counts, max_rare_rows),
-        lambda counts: _respelled(counts, max_rare_rows, typo_ratio),
-    )
+    improvements = (_without_notes, lambda counts: _respelled(counts, typo_share), _completed)
     with Scratch(ledger.sparkSession) as scratch:
         names = scratch.save(
             spelled.groupBy("kind", "spelling")
@@ -79,12 +76,16 @@ def with_payees(ledger: DataFrame, max_rare_rows: int = 2, typo_ratio: int = 50)
 
 
 def spending_by_payee(withdrawals: DataFrame) -> DataFrame:
-    """What all accounts together paid to each counterparty in SGD, from withdrawals with resolved payees."""
+    """What all accounts together paid to each counterparty in SGD, from withdrawals with resolved payees.
+
+    Payments that name nobody go to ``(unknown)``, and those without a rate are counted as unconverted.
+    """
     return (
-        withdrawals.where(F.col("payee").isNotNull())
+        withdrawals.fillna(UNKNOWN, ["payee"])
         .groupBy("payee_kind", "payee")
         .agg(
             F.count("*").alias("payment_count"),
+            F.count_if(F.isnull("withdrawal_sgd")).alias("unconverted_count"),
             F.count_distinct("account_id").alias("account_count"),
             total("withdrawal_sgd").alias("spent_sgd"),
         )
@@ -124,30 +125,35 @@ def _without_notes(counts: DataFrame) -> DataFrame:
     return keyed.join(ends, "name_key").selectExpr("name_key", "substring_index(name, ' ', position) AS better")
 
 
-def _completed(counts: DataFrame, max_rare_rows: int) -> DataFrame:
-    """Replace a shop name by the commonest one that continues it, unless that one is rarer."""
-    shops = counts.where((F.col("kind") == SHOP) & (F.col("rows") > max_rare_rows))
-    lengths = F.when(F.length("name") >= _SHORTEST_CUT, F.sequence(F.lit(_SHORTEST_CUT), F.length("name")))
-    cuts = shops.withColumn("length", F.explode(lengths))
-    commonest = F.max_by("name", F.struct("rows", F.length("name"), "name")).alias("better")
-    return cuts.groupBy(_key(F.left("name", F.col("length"))).alias("name_key")).agg(commonest)
+def _completed(counts: DataFrame) -> DataFrame:
+    """Replace a shop name that others continue by the commonest of these that is not itself continued."""
+    shops = counts.where(F.col("kind") == SHOP).withColumn("name_key", _key("name"))
+
+    def cuts(names: DataFrame) -> DataFrame:
+        lengths = names.withColumn("length", F.explode(F.sequence(F.lit(0), F.length("name") - 1)))
+        return lengths.withColumn("name_key", _key(F.left("name", F.col("length"))))
+
+    complete = shops.join(cuts(shops).select("name_key").distinct(), "name_key", "left_anti")
+    commonest = F.max(F.struct("rows", _key("name").alias("key")))["key"].alias("better_key")
+    chosen = cuts(complete).groupBy("name_key").agg(commonest).join(shops, "name_key", "left_semi")
+    return chosen.join(shops.selectExpr("name_key AS better_key", "name AS better"), "better_key").drop("better_key")
 
 
-def _respelled(counts: DataFrame, max_rare_rows: int, ratio: int) -> DataFrame:
-    """Replace a rare name by a far commoner one that matches it once at most one letter is deleted from each."""
+def _respelled(counts: DataFrame, share: float) -> DataFrame:
+    """Replace a name by a far commoner one that matches it once at most one letter is deleted from each."""
 
     def deletions(names: DataFrame) -> DataFrame:
         positions = names.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
         return positions.withColumn("shortened", _key(F.overlay("name", F.lit(""), "position", 1)))
 
-    common = counts.where(F.col("rows") >= ratio)
-    can_match = F.length("name") <= common.agg(F.max(F.length("name")) + 1).scalar()
-    rare = counts.where((F.col("rows") <= max_rare_rows) & can_match)
+    # Both filters follow from the rule itself, and only save work.
+    common = counts.where(F.col("rows") * share >= counts.agg(F.min("rows")).scalar())
+    rare = counts.where(F.length("name") <= common.agg(F.max(F.length("name")) + 1).scalar())
     commonest = deletions(common).groupBy("shortened").agg(F.max(F.struct("rows", "name")).alias("common"))
     return (
         deletions(rare)
         .join(commonest, "shortened")
-        .where(F.col("common.rows") >= ratio * F.col("rows"))
+        .where(F.col("common.rows") * share >= F.col("rows"))
         .groupBy(_key("name").alias("name_key"))
         .agg(F.max("common")["name"].alias("better"))
     )

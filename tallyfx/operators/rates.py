@@ -12,7 +12,7 @@ from tallyfx.functions import documents
 from tallyfx.functions.dates import iso_date
 from tallyfx.functions.money import rate_of
 from tallyfx.functions.rows import evaluated_once, first_row, last_row
-from tallyfx.operators.skew import broadcast_if_small
+from tallyfx.operators.skew import broadcast_if_small, is_small
 from tallyfx.schemas import REPORTING_CURRENCY
 
 LANDING_ORDER = ("landed_at", "landing_id")
@@ -82,8 +82,18 @@ def file_sheets(landings: DataFrame) -> DataFrame:
 
 
 def rate_lookup(landings: DataFrame) -> DataFrame:
-    """``file_sheets`` for joining with the ledger: broadcast if the files are small enough, so no posting moves."""
-    return broadcast_if_small(file_sheets(landings), derived_from=landings.select("body"))
+    """``file_sheets`` for joining with the ledger: broadcast if they are small enough, so no posting moves.
+
+    The landings are larger and cheaper to measure, so the sheets themselves are measured only if those are too large.
+    """
+    sheets = file_sheets(landings)
+    return F.broadcast(sheets) if is_small(landings.select("body")) else broadcast_if_small(sheets)
+
+
+def sheet_hashes(sheets: DataFrame) -> DataFrame:
+    """The ``sheet_hash`` of the base and the rates of each ``txn_date`` that has a sheet."""
+    content = F.xxhash64("base", F.sort_array(F.map_entries("rates")))
+    return sheets.select(F.col("rate_date").alias("txn_date"), content.alias("sheet_hash"))
 
 
 def read_messages(messages: DataFrame) -> DataFrame:

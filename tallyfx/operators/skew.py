@@ -59,7 +59,7 @@ class Blocks:
     Windows run inside a block. What a block needs from its neighbours travels as a few rows per block, and the number
     of blocks follows the number of shuffle partitions, not the data, so those rows can be broadcast.
 
-    The order columns must be non-null and identify a row within its key.
+    The order columns must be non-null. Rows that tie in them stay in one block, in no particular order.
     """
 
     def __init__(self, frame: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -76,6 +76,11 @@ class Blocks:
         """The rows of one block, in order."""
         return Window.partitionBy(*self.block_keys).orderBy(*self.order)
 
+    @property
+    def across_blocks(self) -> WindowSpec:
+        """The blocks of one split key, in order, for a table with one row per block."""
+        return Window.partitionBy(*self.keys).orderBy("_block")
+
     def running(self, rows: DataFrame, **figures: Figure) -> DataFrame:
         """Add each figure over the key's rows from its first through the current one."""
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -116,9 +121,6 @@ class Blocks:
             rows = rows.withColumn("_block", F.when(reached, further).otherwise(F.col("_block")))
         return rows.drop("_parts", "_cuts")
 
-    def _across_blocks(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy("_block")
-
     def _carry(self, rows: DataFrame, figures: dict[str, Figure], blocks: tuple[int, int]) -> DataFrame:
         """One row per block of a hot key, with the figures over a range of the key's blocks."""
         per_block = (
@@ -126,7 +128,7 @@ class Blocks:
             .groupBy(*self.block_keys)
             .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in figures.items()))
         )
-        span = self._across_blocks().rowsBetween(*blocks)
+        span = self.across_blocks.rowsBetween(*blocks)
         carried = (aggregate(F.col(name)).over(span).alias(name) for name, (aggregate, _) in figures.items())
         return per_block.select(F.struct(*self.block_keys, *carried).alias("_carried"))
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfx.functions.dates import ledger_date, month_start
+from tallyfx.functions.dates import ledger_date, month_start, months_through
 from tallyfx.functions.money import price_of, side_total, to_cents, total
 from tallyfx.functions.rows import evaluated_once
-from tallyfx.operators.conversion import legs, with_sheet, with_upper_codes
+from tallyfx.operators.conversion import is_unconverted, legs, with_sheet, with_upper_codes
 from tallyfx.operators.rates import MESSAGE_ORDER, foreign_prices, is_live, prices, read_messages, to_sheets
 from tallyfx.operators.reports import daily_volumes
 from tallyfx.operators.skew import Blocks, broadcast_if_small
@@ -134,48 +134,118 @@ def at_constant_rates(postings: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def revaluation(postings: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Per foreign currency and month, the unrealized gain from valuing its net position at the month's last price.
+    """Per foreign currency and month, the unrealized gain from valuing its net position at the last known price.
 
     The gain is the change in the position's SGD value that the month's flows, at their own days' prices, don't
-    explain. Legs without a price are left out, and so are months in which the currency has no price at all.
+    explain. Every leg counts. One on a day without a price is among the ``unpriced_legs``, and is valued at the last
+    price before it or else the first after it. A currency that never has a price has a position but no SGD figures.
     """
-    volumes = daily_volumes(postings).withColumnRenamed("txn_date", "rate_date")
-    monthly = (
-        foreign_prices(sheets)
-        .join(volumes, ["rate_date", "currency"], "left")
-        .groupBy("currency", month_start("rate_date"))
+    flows = (
+        legs(with_upper_codes(postings))
+        .where(F.col("currency") != REPORTING_CURRENCY)
+        .groupBy("currency", "txn_date")
+        .agg(F.sum(to_cents(_signed_amount())).alias("cents"), F.count("*").alias("leg_count"))
+    )
+    days = flows.join(
+        foreign_prices(sheets).withColumnRenamed("rate_date", "txn_date"), ["currency", "txn_date"], "full"
+    )
+    by_day = Window.partitionBy("currency").orderBy("txn_date")
+    first_price = F.first("price", True).over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    monthly = materialize(
+        days.withColumn("known_price", F.coalesce(F.last("price", True).over(by_day), first_price))
+        .groupBy("currency", month_start())
         .agg(
-            F.max_by("price", "rate_date").alias("closing_price"),
-            F.sum(_signed_amount()).alias("net_flow"),
-            total(_signed_amount() * F.col("price")).alias("net_flow_sgd"),
+            F.max_by("known_price", "txn_date").alias("closing_price"),
+            F.sum("cents").alias("cents"),
+            total(F.col("cents") / 100 * F.col("known_price")).alias("net_flow_sgd"),
+            total(F.when(F.isnull("price"), F.col("leg_count"))).alias("unpriced_legs"),
         )
     )
+    starts = monthly.where(F.isnotnull("cents")).groupBy("currency").agg(F.min("month_start").alias("first"))
+    starts = starts.withColumn("last", monthly.agg(F.max("month_start")).scalar())
+    months = starts.select("currency", F.explode(months_through("first", "last")).alias("month_start"))
     by_month, value = Window.partitionBy("currency").orderBy("month_start"), F.col("position_sgd")
+    price = F.last("closing_price", True).over(by_month)
     return (
-        monthly.withColumn("net_position", F.sum("net_flow").over(by_month))
-        .where(F.col("net_position").isNotNull())
+        months.join(monthly, ["currency", "month_start"], "left")
+        .select(
+            *months.columns,
+            price.alias("closing_price"),
+            F.when(price.isNotNull(), F.zeroifnull("net_flow_sgd")).alias("net_flow_sgd"),
+            F.zeroifnull("unpriced_legs").alias("unpriced_legs"),
+            (F.sum("cents").over(by_month) / 100).alias("net_position"),
+        )
         .withColumn("position_sgd", F.col("net_position") * F.col("closing_price"))
         .withColumn("revaluation_gain_sgd", value - F.lag(value, default=0.0).over(by_month) - F.col("net_flow_sgd"))
-        .drop("net_flow")
+    )
+
+
+def value_at_risk(postings: DataFrame, sheets: DataFrame, one_day_in: int = 20) -> DataFrame:
+    """What each account's foreign positions, at the latest prices, would have lost under every past day's price moves.
+
+    ``var_95_sgd`` is the loss reached on one day in ``one_day_in``, and ``shortfall_sgd`` the mean loss of those days.
+    A currency's returns travel as one array, so an account stays one row however many days there are.
+    """
+    daily = materialize(prices(sheets))
+    eves = daily.select(F.date_add("rate_date", 1).alias("rate_date"), "currency", F.col("price").alias("eve"))
+    moves = daily.join(eves, ["rate_date", "currency"]).withColumn("move", F.col("price") / F.col("eve") - 1)
+    # SGD has a price on every day that has any, so its moves name all scenarios.
+    scenarios = moves.agg(F.sort_array(F.collect_set("rate_date"))).scalar()
+    by_date = F.map_from_entries(F.collect_list(F.struct("rate_date", "move"))).alias("moves")
+    currencies = materialize(
+        daily.where(F.col("currency") != REPORTING_CURRENCY)
+        .groupBy("currency")
+        .agg(F.max_by("price", "rate_date").alias("price"))
+        .join(moves.groupBy("currency").agg(by_date), "currency", "left")
+        .withColumn("days", scenarios)
+        .select("currency", "price", F.transform("days", lambda day: F.zeroifnull(F.col("moves")[day])).alias("moves"))
+    )
+    value = (F.col("cents") / 100 * F.col("price")).alias("value")
+    accounts = (
+        legs(with_upper_codes(postings.where(F.isnotnull("account_id"))))
+        .groupBy("account_id", "currency")
+        .agg(F.sum(to_cents(_signed_amount())).alias("cents"))
+        .repartition("account_id")
+        .join(broadcast_if_small(currencies), "currency")
+        .groupBy("account_id")
+        .agg(F.sum(F.abs(value)).alias("gross_exposure_sgd"), F.collect_list(F.struct(value, "moves")).alias("held"))
+    )
+
+    def less_gains(losses: Column, held: Column) -> Column:
+        return F.zip_with(losses, held["moves"], lambda loss, move: F.coalesce(loss, F.lit(0.0)) - held["value"] * move)
+
+    losses = F.sort_array(F.aggregate("held", F.array().cast("array<double>"), less_gains), asc=False)
+    tail = accounts.withColumn(
+        "tail", F.slice(losses, 1, F.ceil(F.size(F.col("held")[0]["moves"]) / one_day_in).cast("int"))
+    )
+    return tail.select(
+        "account_id",
+        "gross_exposure_sgd",
+        F.array_min("tail").alias("var_95_sgd"),
+        F.try_divide(
+            F.aggregate("tail", F.lit(0.0), lambda so_far, loss: so_far + loss), F.size("tail")
+        ).alias("shortfall_sgd"),
     )
 
 
 def exchange_margins(postings: DataFrame) -> DataFrame:
     """Per month and currency pair, what the bank kept of its customers' exchanges, valued at the daily rates.
 
-    An exchange is an SGD-converted posting that takes one currency out of an account and pays another one in.
+    An exchange is a posting that takes one currency out of an account and pays another one in. All are counted, but
+    the SGD figures leave out the ``unpriced_deals``, which lack a rate on either side.
     """
     sold, bought = F.col("withdrawal_currency"), F.col("deposit_currency")
     return (
-        postings.where((F.col("withdrawal_sgd") > 0) & (F.col("deposit_sgd") > 0) & (sold != bought))
+        postings.where((F.col("withdrawal_amt") > 0) & (F.col("deposit_amt") > 0) & (sold != bought))
         .groupBy(month_start(), sold.alias("sold_currency"), bought.alias("bought_currency"))
         .agg(
             F.count("*").alias("deal_count"),
+            F.count_if(is_unconverted()).alias("unpriced_deals"),
             F.count_if(F.col("deposit_sgd") > F.col("withdrawal_sgd")).alias("losing_deals"),
-            F.sum("withdrawal_sgd").alias("sold_sgd"),
-            F.sum(F.col("withdrawal_sgd") - F.col("deposit_sgd")).alias("margin_sgd"),
+            total(F.when(~is_unconverted(), F.col("withdrawal_sgd"))).alias("sold_sgd"),
+            total(F.col("withdrawal_sgd") - F.col("deposit_sgd")).alias("margin_sgd"),
         )
-        .withColumn("margin_rate", F.col("margin_sgd") / F.col("sold_sgd"))
+        .withColumn("margin_rate", F.try_divide("margin_sgd", "sold_sgd"))
     )
 
 
@@ -204,11 +274,8 @@ def fifo_gains(postings: DataFrame) -> DataFrame:
     paid_in = F.col("cents") - taken
     blocks = Blocks(movements, ["account_id", "currency"], ["txn_date", "txn_id", "is_withdrawal"])
 
-    rows = blocks.running(blocks.rows, net=(F.sum, paid_in - taken), deposited=(F.sum, paid_in))
-    net_before = F.col("net") - paid_in + taken
-    rows = blocks.running(rows, lowest_before=(F.min, net_before))
-    rows = rows.withColumn("matched", F.least(taken, net_before - F.col("lowest_before")))
-    rows = blocks.overall(rows, all_matched=(F.sum, F.col("matched")))
+    rows = _with_lot_figures(blocks, paid_in, taken)
+    rows = rows.withColumn("matched", F.least(taken, F.col("net_before") - F.col("lowest_before")))
     used_of_lot = F.greatest(zero, F.least(paid_in, F.col("all_matched") - (F.col("deposited") - paid_in)))
 
     return rows.groupBy("account_id", "currency").agg(
@@ -220,5 +287,48 @@ def fifo_gains(postings: DataFrame) -> DataFrame:
     )
 
 
+def _with_lot_figures(blocks: Blocks, paid_in: Column, taken: Column) -> DataFrame:
+    """Add the running ``deposited``, ``net_before`` and ``lowest_before``, and the key's total ``all_matched``.
+
+    All are first worked out within a block. A hot key's blocks are then shifted by one small table of their totals.
+    """
+    so_far = blocks.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = blocks.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    net = paid_in - taken
+    rows = blocks.rows.withColumns(
+        {"deposited": F.sum(paid_in).over(so_far), "net_before": F.sum(net).over(so_far) - net}
+    )
+    low = F.least("net_before", F.col("net_before") + net)
+    own = {
+        "lowest_before": F.min("net_before").over(so_far),
+        "all_matched": F.sum(taken).over(whole) + F.min(low).over(whole),
+    }
+    if not blocks.is_split:
+        return rows.withColumns(own)
+
+    sums = F.sum(paid_in).alias("paid_in"), F.sum(taken).alias("taken"), F.min(low).alias("low")
+    earlier = blocks.across_blocks.rowsBetween(Window.unboundedPreceding, -1)
+    every = blocks.across_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shift, lowest = F.col("shift"), F.min(F.col("shift") + F.col("low"))
+    carried = materialize(
+        rows.where("_hot")
+        .groupBy(*blocks.block_keys)
+        .agg(*sums)
+        .withColumn("shift", F.coalesce(F.sum(F.col("paid_in") - F.col("taken")).over(earlier), F.lit(0)))
+        .select(
+            *blocks.block_keys,
+            F.sum("paid_in").over(earlier).alias("earlier_deposits"),
+            (lowest.over(earlier) - shift).alias("earlier_lowest"),
+            (F.sum("taken").over(every) + lowest.over(every)).alias("key_matched"),
+        )
+    )
+    shifted = {
+        "deposited": F.col("deposited") + F.zeroifnull("earlier_deposits"),
+        "lowest_before": F.least("lowest_before", "earlier_lowest"),
+        "all_matched": F.coalesce("key_matched", "all_matched"),
+    }
+    return rows.withColumns(own).join(F.broadcast(carried), blocks.block_keys, "left").withColumns(shifted)
+
+
 def _signed_amount() -> Column:
     return F.when(F.col("side") == "deposit", F.col("amount")).otherwise(-F.col("amount"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfx.operators import accounts, balances, recurring
 from tallyfx.operators.validation import accepted
-from tallyfx.queries.shared import sgd_postings
+from tallyfx.queries.shared import sgd_ledger, sgd_postings
 from tallyfx.sources.inputs import Inputs
 
 
@@ -57,4 +57,4 @@ def foreign_spending_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dormant_account_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that woke after 90 quiet days, with the SGD they moved in the first week, for a takeover check."""
-    return accounts.reactivations(sgd_postings(spark, data_dir))
+    return accounts.reactivations(sgd_ledger(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfx.operators import controls, integrity
-from tallyfx.operators.rates import rate_lookup
+from tallyfx.operators.rates import file_sheets, rate_lookup
 from tallyfx.plans.normalization import normalize
 from tallyfx.queries.shared import sgd_postings
 from tallyfx.sinks.lake import Lake
@@ -46,3 +46,9 @@ def reconcile_stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark, "reconciled")
     processed = normalize(inputs.ledger(), rate_lookup(inputs.landings()), lake)
     return controls.control_totals(inputs.ledger(), processed.read(), lake.quarantine.read())
+
+
+def implied_bank_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bank's own daily rates as its balances imply them, to expose wrong provider rates and fill missing ones."""
+    inputs = Inputs(spark, data_dir)
+    return integrity.implied_prices(inputs.ledger(), file_sheets(inputs.landings()))

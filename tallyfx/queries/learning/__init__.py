@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfx.models import anomalies, categories, credit, currency_guess, demand, segments
 from tallyfx.operators import payees
 from tallyfx.operators.accounts import applicant_histories
-from tallyfx.queries.shared import sgd_postings
+from tallyfx.queries.shared import sgd_ledger, sgd_postings
 from tallyfx.sinks.folders import materialize, new_work_folder
 from tallyfx.sources.inputs import Inputs
 
@@ -56,8 +56,8 @@ def forecast_currency_demand(spark: SparkSession, data_dir: str, period: tuple[d
 
 
 def learn_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every accepted posting by how far it departs from its account's amounts, currencies, payees and timing."""
-    return anomalies.score(sgd_postings(spark, data_dir))
+    """Score every ledger row by how far it departs from its account's amounts, currencies, payees and timing."""
+    return anomalies.score(sgd_ledger(spark, data_dir))
 
 
 def resolve_payee_names(spark: SparkSession, data_dir: str) -> DataFrame:

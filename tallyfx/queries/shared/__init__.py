@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfx.operators.conversion import to_currency
 from tallyfx.operators.rates import file_sheets, rate_lookup
 from tallyfx.operators.skew import broadcast_if_small
-from tallyfx.operators.validation import accepted
+from tallyfx.operators.validation import accepted, fill_amounts
 from tallyfx.sinks.folders import materialize
 from tallyfx.sinks.lake import Lake
 from tallyfx.sources.inputs import Inputs
@@ -20,6 +20,12 @@ def sgd_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_currency(accepted(inputs.ledger()), rate_lookup(inputs.landings()))
 
 
+def sgd_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``sgd_postings``, but with the rejected and undated rows, whose amounts are converted where they can be."""
+    inputs = Inputs(spark, data_dir)
+    return to_currency(fill_amounts(inputs.ledger()), rate_lookup(inputs.landings()))
+
+
 def stored_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of the daily files for joining, parsed only once for a job that converts several times."""
     return broadcast_if_small(materialize(file_sheets(Inputs(spark, data_dir).landings())))

@@ -63,3 +63,9 @@ def month_end_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_deal_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the bank earned on customers' currency exchanges against the daily rates, by month and currency pair."""
     return valuation.exchange_margins(sgd_postings(spark, data_dir))
+
+
+def account_fx_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account's foreign-currency positions could lose in a day, going by every past day's rate moves."""
+    inputs = Inputs(spark, data_dir)
+    return valuation.value_at_risk(accepted(inputs.ledger()), file_sheets(inputs.landings()))

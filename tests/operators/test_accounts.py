@@ -7,8 +7,9 @@ import pytest
 from tallyfx.operators import accounts, balances, recurring
 from tallyfx.operators.validation import accepted
 from tallyfx.schemas import LOAN_APPLICATIONS
+from tallyfx.queries.accounts import dormant_account_reactivations
 from tests.support.comparison import rows_of
-from tests.support.rows import NAN, at, day, deposit, frame, in_sgd, ledger, posting, withdrawal
+from tests.support.rows import NAN, at, day, deposit, frame, in_sgd, landings, ledger, posting, withdrawal
 
 
 def test_quiet_months_carry_the_balance():
@@ -42,7 +43,14 @@ def test_rolling_flows_span_calendar_days():
 
 def test_an_enquiry_does_not_wake_a_dormant_account():
     postings = in_sgd(deposit(1.0), posting(50), *(withdrawal(5.0, on=on) for on in (92, 98, 99, 189)))
-    assert rows_of(accounts.reactivations(postings)) == [(1, day(92), 90, 2, 10.0, 0.0)]
+    assert rows_of(accounts.reactivations(postings)) == [(1, day(92), 90, 2, 0, 10.0, 0.0)]
+
+
+def test_a_rejected_posting_ends_a_quiet_spell(spark, tmp_path):
+    rows = ledger(deposit(1.0), deposit(1.0, None, on=50), deposit(1.0, on=100), deposit(1.0, None, on=200))
+    rows.write.parquet(f"{tmp_path}/ledger_entries.parquet")
+    landings().write.parquet(f"{tmp_path}/rate_files.parquet")
+    assert rows_of(dormant_account_reactivations(spark, str(tmp_path))) == [(1, day(200), 99, 1, 1, 0.0, 0.0)]
 
 
 def test_the_currency_mix_uses_absolute_amounts_and_breaks_ties_by_code():

@@ -1,6 +1,9 @@
 """Checks on postings, deliveries and loads. The corrupt lines are made up for these tests."""
 
+import pytest
+
 from tallyfx.operators import controls, deliveries, integrity
+from tallyfx.operators.validation import with_declared_types
 from tallyfx.schemas import LEDGER_CSV_LINES
 from tallyfx.sources.ledger_csv import HEADER
 from tests.support.comparison import rows_of
@@ -75,3 +78,28 @@ def test_control_totals_find_lost_doubled_and_altered_rows():
         (day(4), 1, 1, 0, "rows_differ"),
         (day(5), 2, 2, 0, "rows_differ"),
     ]
+
+
+def test_altering_any_one_stored_column_is_found():
+    sound = {
+        "details": "a", "chq_no": 7.0, "value_date": "02-01-2024", "balance_amt": 1.0, "withdrawal_currency": "EUR"
+    }
+    others = {
+        "details": None, "chq_no": 8.0, "value_date": "2024-01-03", "balance_amt": 2.0, "withdrawal_currency": "USD"
+    }
+    others |= {"txn_id": 99, "account_id": 2, "withdrawal_amt": 1.0, "deposit_amt": 2.0, "received_at": at(99)}
+    rows = [deposit(1.0, on=on, **sound) for on in range(1, len(others) + 2)]
+    altered = [row | {name: value} for row, (name, value) in zip(rows[1:], others.items())]
+    totals = controls.control_totals(ledger(*rows), with_declared_types(ledger(rows[0], *altered)), ledger())
+    assert [verdict for *_, verdict in rows_of(totals)] == ["balanced"] + ["rows_differ"] * len(others)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_implied_price_is_the_median_move_of_the_balance_per_unit():
+    first, second = deposit(10.0, "usd", balance_amt=20.0), withdrawal(1.0, "USD", balance_amt=17.0)
+    exchange = withdrawal(1.0, "USD", deposit_amt=2.0, deposit_currency="USD", balance_amt=0.0)
+    rows = ledger(posting(balance_amt=0.0), first, first, second, exchange, deposit(1.0, "XXX", balance_amt=5.0))
+    assert rows_of(integrity.implied_prices(rows, steady_sheets())) == [
+        (day(1), "USD", 2, 2.5, 2.0, 1.25),
+        (day(1), "XXX", 1, 5.0, None, None),
+    ]

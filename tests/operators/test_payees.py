@@ -1,6 +1,10 @@
 """Resolving spellings to payees. All names, and their corruptions, are made up for these tests."""
 
+import pytest
+
 from tallyfx.operators.payees import spending_by_payee, with_payees
+from tallyfx.queries.learning import payee_spending
+from tallyfx.queries.reports import monthly_withdrawals_sgd
 from tests.support.comparison import rows_of
 from tests.support.rows import frame, ledger, posting
 
@@ -34,4 +38,23 @@ def test_variants_resolve_to_one_payee_and_different_payees_stay_apart():
 def test_spending_is_totalled_by_payee():
     rows = [("shop", BOOKS, 1, 2.0), ("shop", BOOKS, 1, None), ("shop", BOOKS, 2, 3.0), ("party", None, 1, 9.0)]
     withdrawals = frame("payee_kind STRING, payee STRING, account_id BIGINT, withdrawal_sgd DOUBLE", rows)
-    assert rows_of(spending_by_payee(withdrawals)) == [("shop", BOOKS, 3, 2, 5.0)]
+    assert rows_of(spending_by_payee(withdrawals)) == [
+        ("party", "(unknown)", 1, 0, 1, 9.0), ("shop", BOOKS, 3, 1, 2, 5.0)
+    ]
+
+
+@pytest.mark.parametrize("copies", [1, 70])
+def test_a_cut_name_is_completed_at_any_count_and_any_length(copies):
+    names = {"ZED": 5, "ZEDDLE M": 9, "ZEDDLE MART": 1, "WOBBLETON B": 9, BAKERY: 1, BOOKS: 2}
+    rows = ledger(*(posting(details=f"CARD {name}") for name, count in names.items() for _ in range(count * copies)))
+    resolved = dict(rows_of(with_payees(rows), "details", "payee"))
+    assert [resolved[f"CARD {name}"] for name in names] == [*["ZEDDLE MART"] * 3, BOOKS, BAKERY, BOOKS]
+
+
+def test_spending_adds_up_to_the_monthly_withdrawals(spark, data_root):
+    by_payee, by_month = (
+        query(spark, str(data_root / "sf0.001")) for query in (payee_spending, monthly_withdrawals_sgd)
+    )
+    expected = by_month.groupBy().sum("total_withdrawal_sgd", "withdrawal_count", "unconverted_count").first()
+    found = by_payee.groupBy().sum("spent_sgd", "payment_count", "unconverted_count").first()
+    assert tuple(found) == pytest.approx(tuple(expected))

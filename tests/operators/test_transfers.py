@@ -80,8 +80,9 @@ def test_tracing_equals_relaxing_every_transfer_until_nothing_changes(links):
 def test_a_long_chain_is_traced_in_few_steps_and_only_as_far_as_time_allows():
     chain = [(number, number + 1, day(number // 10), day(number // 10)) for number in range(700)]
     chain[600] = (600, 601, day(0), day(0))
+    unrelated = [(1000 + n, n, day(n // 10 - back), day(n // 10 - back)) for n in range(700) for back in (0, 5)]
     applications = frame(LOAN_APPLICATIONS, [(0, 0, day(0), 1.0, 1)])
     with mock.patch.object(Scratch, "save", autospec=True, side_effect=Scratch.save) as saves:
-        traced = transfers.trace_defaults(frame(TRANSFERS, chain), applications)
+        traced = transfers.trace_defaults(frame(TRANSFERS, chain + unrelated), applications)
     assert rows_of(traced, "account_id", "reached_on") == [(0, day(0)), *(link[1:3] for link in chain[:600])]
     assert saves.call_count < 40

@@ -8,7 +8,7 @@ import pytest
 from tallyfx.operators import valuation
 from tallyfx.operators.conversion import to_currency
 from tallyfx.operators.validation import accepted
-from tests.support.comparison import rows_of
+from tests.support.comparison import plan_of, rows_of
 from tests.support.rows import NAN, at, day, deposit, document, in_sgd, ledger, messages, posting, sheets, withdrawal
 
 
@@ -66,17 +66,39 @@ def test_revaluation_counts_only_what_rates_did_to_the_position():
     rows = accepted(ledger(deposit(100.0, "USD", 1), withdrawal(40.0, "USD", 61), deposit(7.0, "USD", 5)))
     revalued = valuation.revaluation(rows, usd_prices({-5: 9.0, 1: 2.0, 31: 2.5, 60: 3.0, 61: 3.0, 91: 2.0}))
     assert rows_of(revalued, "month_start", "net_position", "position_sgd", "revaluation_gain_sgd") == [
-        (day(1), 100.0, 250.0, 50.0),
-        (day(32), 100.0, 300.0, 50.0),
-        (day(61), 60.0, 120.0, -60.0),
+        (day(1), 107.0, 267.5, 53.5),
+        (day(32), 107.0, 321.0, 53.5),
+        (day(61), 67.0, 134.0, -67.0),
     ]
+    assert rows_of(revalued, "month_start", "unpriced_legs") == [(day(1), 1), (day(32), 0), (day(61), 0)]
+
+
+def test_a_position_outlives_its_prices_and_needs_none():
+    rows = accepted(ledger(deposit(5.0, "USD", 1), deposit(3.0, "XXX", 61)))
+    revalued = valuation.revaluation(rows, usd_prices({2: 2.0}))
+    assert rows_of(revalued, "currency", "month_start", "net_position", "position_sgd", "revaluation_gain_sgd") == [
+        *(("USD", day(first), 5.0, 10.0, 0.0) for first in (1, 32, 61)),
+        ("XXX", day(61), 3.0, None, None),
+    ]
+
+
+def test_value_at_risk_replays_the_moves_between_consecutive_days():
+    rows = accepted(
+        ledger(deposit(10.0, "USD"), withdrawal(10.0, "usd", account_id=2), deposit(9.0, "XXX", account_id=3))
+    )
+    rates = usd_prices({1: 4.0, 2: 2.0, 3: 1.5, 4: 3.0, 9: 1.0})
+    assert rows_of(valuation.value_at_risk(rows, rates, one_day_in=2)) == [(1, 10, 2.5, 3.75), (2, 10, -2.5, 3.75)]
+    assert rows_of(valuation.value_at_risk(rows, usd_prices({1: 4.0}))) == [(1, 40, None, None), (2, 40, None, None)]
 
 
 def test_the_exchange_margin_is_what_was_sold_less_what_was_bought():
     deals = (withdrawal(100.0, "USD", deposit_amt=got, deposit_currency="EUR") for got in (47.0, 51.0))
     no_exchange = withdrawal(5.0, "USD", deposit_amt=4.0, deposit_currency="usd")
-    margins = valuation.exchange_margins(in_sgd(*deals, no_exchange))
-    assert rows_of(margins) == [(day(1), "USD", "EUR", 2, 1, 400.0, 8.0, 0.02)]
+    unpriced = withdrawal(5.0, "USD", deposit_amt=4.0, deposit_currency="XXX")
+    assert rows_of(valuation.exchange_margins(in_sgd(*deals, no_exchange, unpriced))) == [
+        (day(1), "USD", "EUR", 2, 0, 1, 400.0, 8.0, 0.02),
+        (day(1), "USD", "XXX", 1, 1, 0, 0.0, 0.0, None),
+    ]
 
 
 def gains_from_a_queue(postings) -> dict[tuple, list[float]]:
@@ -112,4 +134,7 @@ def test_fifo_gains_equal_a_queue_of_single_cents():
     rates = sheets({number: {"SGD": chance.uniform(1, 2), "EUR": chance.uniform(0.5, 1)} for number in range(1, 9)})
     postings = to_currency(accepted(ledger(*(movement() for _ in range(800)))), rates)
     expected = {key: pytest.approx(values) for key, values in gains_from_a_queue(postings.collect()).items()}
-    assert {row[:2]: list(row[2:]) for row in rows_of(valuation.fifo_gains(postings))} == expected
+    gains = valuation.fifo_gains(postings)
+    # Only the movements and the totals of the hot keys' blocks.
+    assert plan_of(gains).count("FileScan") == 2
+    assert {row[:2]: list(row[2:]) for row in rows_of(gains)} == expected

@@ -41,6 +41,32 @@ def test_categories_match_later_labels(spark, data_dir):
     assert (held_out.predicted_category == held_out.category).mean() >= 0.75
 
 
+def with_table(data_dir: str, folder: Path, name: str, rows) -> str:
+    """A data folder in which one table is replaced."""
+    rows.write.parquet(str(folder / f"{name}.parquet"))
+    for table in Path(data_dir).glob("*.parquet"):
+        if table.stem != name:
+            (folder / table.name).symlink_to(table)
+    return str(folder)
+
+
+def test_held_out_outcomes_do_not_influence_default_probabilities(spark, data_dir, tmp_path):
+    outcome = F.when(F.col("applied_on") < learning.LABELS_BEFORE, F.col("defaulted")).otherwise(1 - F.col("defaulted"))
+    flipped = Inputs(spark, data_dir).applications().withColumn("defaulted", outcome)
+    folders = data_dir, with_table(data_dir, tmp_path, "loan_applications", flipped)
+    assert_same_rows(*(learning.loan_default_model(spark, folder).drop("defaulted") for folder in folders))
+
+
+def test_held_out_labels_do_not_influence_categories(spark, data_root, tmp_path):
+    inputs = Inputs(spark, str(data_root / "sf0.001"))
+    category = F.when(F.col("txn_date") < learning.LABELS_BEFORE, F.col("category")).otherwise("made up")
+    judgements = inputs.judgements().join(inputs.ledger(), "txn_id", "left").select(
+        "txn_id", category.alias("category")
+    )
+    folders = inputs.folder, with_table(inputs.folder, tmp_path, "txn_categories", judgements)
+    assert_same_rows(*(learning.categorize_transactions(spark, folder).drop("label_use") for folder in folders))
+
+
 def test_a_posting_is_labelled_only_when_its_judgements_agree():
     judgements = [(1, "rent"), (1, "rent"), (1, None), (2, "rent"), (2, "cash"), (3, None)]
     assert rows_of(categories.agreed_labels(frame("txn_id BIGINT, category STRING", judgements))) == [(1, "rent")]
@@ -118,3 +144,9 @@ def test_each_kind_of_departure_outscores_every_habitual_posting_and_is_named():
     assert len(scores) == 605 and numpy.isfinite(scores.anomaly_score).all()
     highest = scores[scores.account_id.notna()].nlargest(4, "anomaly_score").sort_values("txn_id")
     assert list(zip(highest.txn_id, highest.main_reason)) == list(enumerate(departures, 1))
+
+
+def test_every_ledger_row_has_an_anomaly_score_whatever_its_status(spark, data_dir):
+    scores = learning.learn_anomaly_scores(spark, data_dir).toPandas()
+    assert len(scores) == Inputs(spark, data_dir).ledger().count() and numpy.isfinite(scores.anomaly_score).all()
+    assert set(scores.status) == {"accepted", "rejected", "undated"}
