@@ -9,7 +9,8 @@ from datetime import date
 from tallyfx import __version__, commands
 from tallyfx.queries.registry import QUERIES
 from tallyfx.session import build_session
-from tallyfx.sinks.lake import Lake
+from tallyfx.sinks.folders import run_scope
+from tallyfx.sinks.lake import QUARANTINE_LAYOUTS, Lake
 
 COMMANDS = (
     commands.land_rates,
@@ -29,7 +30,9 @@ COMMANDS = (
     commands.crawl,
     commands.compact,
     commands.repair_bronze,
+    commands.erase_expired,
     commands.stream_ledger,
+    commands.follow_rates,
     commands.stream_rates,
     commands.stream_opening_rates,
     commands.topic_to_processed,
@@ -39,6 +42,11 @@ COMMANDS = (
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 OPTIONS = {
     "lake": {"help": "root folder of the stored tables and the saved progress"},
+    "quarantine_by": {
+        "choices": QUARANTINE_LAYOUTS,
+        "default": Lake.quarantine_by,
+        "help": "the quarantine's folders, the same for the life of a lake (default: day; month suits bulk loads)",
+    },
     "ledger": {"help": "Parquet file or folder of raw ledger rows"},
     "deliveries": {"help": "folder of delivered ledger CSV files"},
     "changes": {"help": "Parquet file or folder of ledger changes"},
@@ -51,6 +59,7 @@ OPTIONS = {
     "run_date": {**_DATE, "help": "transaction date to process"},
     "start": {**_DATE, "help": "first date"},
     "end": {**_DATE, "help": "last date"},
+    "cutoff": {**_DATE, "help": "first date on which a posting keeps its account"},
     "target": {"help": "currency to convert to (default: each day's base)"},
     "every": {"help": "keep running at an interval such as '1 hour' (default: once over what has arrived)"},
     "ledger_job": {"choices": commands.LEDGER_JOBS, "help": "what to keep up to date"},
@@ -74,6 +83,8 @@ def build_parser() -> argparse.ArgumentParser:
             if name != "spark":
                 required = parameter.default is parameter.empty
                 subparser.add_argument(f"--{name.replace('_', '-')}", required=required, **OPTIONS[name])
+            if name == "lake":
+                subparser.add_argument("--quarantine-by", **OPTIONS["quarantine_by"])
     subparsers.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     return parser
 
@@ -88,4 +99,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyfx").setLevel(logging.INFO)
     spark = build_session()
-    command(Lake(spark, arguments.pop("lake")) if "lake" in arguments else spark, **arguments)
+    subject = Lake(spark, arguments.pop("lake"), arguments.pop("quarantine_by")) if "lake" in arguments else spark
+    with run_scope():
+        command(subject, **arguments)

@@ -14,6 +14,7 @@ from tallyfx.plans import hand_over, maintenance, normalization, rate_files, war
 from tallyfx.plans.incremental import IncrementalLoad
 from tallyfx.plans.medallion import Medallion
 from tallyfx.plans.restatement import Restatement
+from tallyfx.plans.retention import Retention
 from tallyfx.queries.registry import QUERIES
 from tallyfx.sinks import catalog
 from tallyfx.sinks.lake import Lake
@@ -22,6 +23,7 @@ from tallyfx.sources.feeds import FileFeed, rate_topic
 from tallyfx.sources.ledger_csv import stream_deliveries
 from tallyfx.sources.rate_folder import sheet_snapshot
 from tallyfx.streaming.deliveries import DeliveryImport
+from tallyfx.streaming.following import RateFollower
 from tallyfx.streaming.joined import OpeningRateJoin, land_and_convert
 from tallyfx.streaming.ledger_feed import AccountBalances, DailyTotals, LedgerNormalizer, WithdrawalBursts
 from tallyfx.streaming.rate_topic import DistinctDocuments, FeedOutages, JumpAlerts, RateBars, RateLanding
@@ -40,7 +42,7 @@ def land_rates(lake: Lake, landings: str, start: date | None = None, end: date |
 
 
 def import_csv(lake: Lake, deliveries: str, every: str | None = None) -> None:
-    """Add each new CSV file of a folder once to the raw ledger in the lake's folder imported/ledger."""
+    """Add each new row of a folder of CSV files once to the raw ledger in the lake's folder imported/ledger."""
     DeliveryImport(lake).run(stream_deliveries(lake.spark, deliveries), every=every)
 
 
@@ -83,14 +85,15 @@ def layers(lake: Lake, deliveries: str, table: str, rates: str | None = None) ->
 
 
 def reconcile(lake: Lake, ledger: str, target: str | None = None) -> None:
-    """Fail unless the processed table and the quarantine together hold exactly the ledger's rows."""
-    totals = control_totals(_read(lake, ledger), lake.processed(target).read(), lake.quarantine.read())
+    """Fail unless the processed table and the quarantine together hold exactly the ledger's rows, as released."""
+    rows = normalization.with_settlements(_read(lake, ledger), lake)
+    totals = control_totals(rows, lake.processed(target).read(), lake.quarantine.read())
     if faults := totals.where(F.col("verdict") != BALANCED).orderBy("txn_date").collect():
         raise RuntimeError("; ".join(f"{day.txn_date or 'undated'}: {day.verdict}" for day in faults))
 
 
 def restate(lake: Lake, landings: str) -> None:
-    """Convert the SGD table again on the dates whose rate file has changed since the last restatement."""
+    """Convert the SGD table again on the dates whose rate file has changed since they were converted."""
     log.info("restated %d dates", len(Restatement(lake).restate(_read(lake, landings, schemas.RATE_FILES))))
 
 
@@ -116,7 +119,7 @@ def load_warehouse(lake: Lake, table: str, rates: str | None = None, jdbc_url: s
 
 
 def crawl(spark: SparkSession, folder: str, table: str) -> None:
-    """Register a Parquet folder as an external table, and any of its partitions that are new."""
+    """Register a Parquet folder as an external table, with any columns and partitions that are new."""
     log.info("registered %d partitions", len(catalog.crawl(_stored_table(spark, folder), table)))
 
 
@@ -130,11 +133,23 @@ def repair_bronze(lake: Lake) -> None:
     log.info("repaired %d dates", maintenance.remove_doubled_rows(lake.bronze).where("repaired").count())
 
 
+def erase_expired(lake: Lake, cutoff: date) -> None:
+    """Erase the accounts without a posting since the cutoff from bronze, the quarantine, silver and gold."""
+    report = Retention(lake).erase(cutoff)
+    for layer, erased in report.groupBy("layer").agg(F.sum(F.col("rows_before") - F.col("rows_after"))).collect():
+        log.info("erased %d rows from %s", erased, layer)
+
+
 def stream_ledger(lake: Lake, ledger_job: str, ledger: str, rates: str | None = None, every: str | None = None) -> None:
-    """Consume arriving ledger files, converting them with the rates that are known at the start."""
+    """Consume arriving ledger files, converting each batch with the rate files that have landed by then."""
     feed = FileFeed(lake.spark, ledger, schemas.LEDGER_ENTRIES)
-    with sheet_snapshot(lake.spark, rates or lake.rate_folder) as sheets:
-        LEDGER_JOBS[ledger_job](lake, sheets).run(feed.stream(), every=every)
+    LEDGER_JOBS[ledger_job](lake, rates or lake.rate_folder).run(feed.stream(), every=every)
+
+
+def follow_rates(lake: Lake, ledger: str, landings: str, every: str | None = None) -> None:
+    """Store arriving ledger rows in SGD, and convert a date again whenever its rate file lands or is replaced."""
+    feeds = FileFeed(lake.spark, ledger, schemas.LEDGER_ENTRIES), FileFeed(lake.spark, landings, schemas.RATE_FILES)
+    RateFollower(lake).run(*(feed.stream() for feed in feeds), every=every)
 
 
 def stream_rates(lake: Lake, rate_job: str, topic: str, every: str | None = None) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfx.functions.dates import days_through, on_days
 from tallyfx.operators.calendar import days_between
 from tallyfx.operators.validation import REJECTED, check
-from tallyfx.plans.normalization import processed_rows, quarantine
+from tallyfx.plans.normalization import processed_rows, quarantine, with_settlements
 from tallyfx.schemas import SIDES
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_date
@@ -43,7 +43,7 @@ def backfill(
     finished = {row.run_date for row in log.read().select("run_date").collect()}
     pending = [day for day in days_through(start, end) if day not in finished]
     for days in islice(batched(pending, days_per_step), max_steps):
-        arrived = ledger.where(on_days("txn_date", days))
+        arrived = with_settlements(ledger.where(on_days("txn_date", days)), lake, days)
         quarantine(arrived, lake, days)
         lake.processed().replace_days(processed_rows(arrived, sheets), days)
         log.replace(_reconcile(days, arrived, lake.processed().read_days(days), sheets))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfx.functions.dates import month_start
-from tallyfx.operators.accounts import with_account
+from tallyfx.operators.accounts import ACCOUNT_MONTHS, monthly_totals
 from tallyfx.operators.change_feed import CHANGE_ORDER, DELETE, newest_changes
-from tallyfx.operators.conversion import sgd_totals, to_currency
-from tallyfx.operators.validation import REJECTED, accepted, fill_amounts, is_accepted, with_declared_types
+from tallyfx.operators.conversion import to_currency
+from tallyfx.operators.skew import broadcast_if_small
+from tallyfx.operators.validation import REJECTED, accepted, fill_amounts, is_accepted
+from tallyfx.plans.normalization import processed_rows
 from tallyfx.schemas import LEDGER_CHANGES, REPORTING_CURRENCY
-from tallyfx.sinks.folders import Scratch
+from tallyfx.sinks.batch_log import KeyedLog
+from tallyfx.sinks.folders import Scratch, matching_paths
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_month
 from tallyfx.sinks.table import Table
@@ -27,40 +30,42 @@ class LedgerCopy:
 
     def __init__(self, lake: Lake, without: Collection[str] = ()):
         schema = StructType([field for field in StructType.fromDDL(LEDGER_CHANGES) if field.name not in without])
-        self.table = lake.table("ledger_copy", schema.toDDL(), by_month("txn_date"))
+        self.table = KeyedLog(lake, "ledger_copy", schema.toDDL(), by_month("txn_date"), ["txn_id"])
 
     def load(self, ledger: DataFrame) -> None:
         """Start again from the ledger as it arrived."""
-        self.table.overwrite(self.table.read(()).unionByName(ledger, allowMissingColumns=True))
+        self.table.overwrite(self.table.read(()).limit(0).unionByName(ledger, allowMissingColumns=True))
 
     def merge(self, changes: DataFrame, before_write: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
-        """Apply a batch, rewriting only the months that a changed posting leaves or enters.
+        """Apply a batch. One scan of a few columns finds the old rows, and only the changed postings are written.
 
-        ``before_write`` is given the old and new images of the changed postings and the new content of those months.
+        ``before_write`` is given the old and new images of the changed postings and the new content of their months.
         If the merge stops after it, the repeated batch calls it again with the same rows.
         """
         self.table.recover()
-        stored = self.table.read()
-        changed = stored.where(F.col("change_id").isNotNull())
-        applied = changed.select("txn_id", F.struct(*CHANGE_ORDER).alias("applied"))
-        is_newer = F.col("applied").isNull() | (F.struct(*CHANGE_ORDER) > F.col("applied"))
-        with Scratch(self.table.spark) as scratch:
+        with Scratch(changes.sparkSession) as scratch:
             newest = newest_changes(changes.select(*self.table.columns))
-            effective = scratch.save(newest.join(applied, "txn_id", "left").where(is_newer))
-            superseded = stored.join(effective, "txn_id", "left_semi").select("account_id", "txn_date")
-            images = scratch.save(superseded.union(effective.select("account_id", "txn_date")))
-            months = self.table.partitions_of(images)
-
-            def merged(rows: DataFrame) -> DataFrame:
-                return rows.join(effective, "txn_id", "left_anti").unionByName(effective.drop("applied"))
-
-            if before_write and months:
-                before_write(images, _alive(merged(self.table.read(months))))
-            self.table.update(months, merged)
+            named = self.table.read().join(broadcast_if_small(changes.select("txn_id")), "txn_id", "left_semi")
+            # A merge that stopped halfway may have left a posting in two months.
+            old = named.groupBy("txn_id").agg(
+                F.min(F.struct(*CHANGE_ORDER)).alias("applied"),
+                F.collect_list(F.struct("account_id", "txn_date")).alias("images"),
+            )
+            is_newer = F.col("applied").isNull() | (F.struct(*CHANGE_ORDER) > F.col("applied"))
+            effective = scratch.save(newest.join(old, "txn_id", "left").where(is_newer))
+            if effective.isEmpty():
+                return
+            rows, superseded = effective.select(*self.table.columns), effective.select("txn_id", F.inline("images"))
+            if before_write:
+                images = superseded.union(rows.select(*superseded.columns))
+                others = self.table.read(self.table.partitions_of(images)).join(rows, "txn_id", "left_anti")
+                before_write(images, _alive(others.unionByName(rows)))
+            self.table.put(rows, instead_of=superseded)
 
     def read(self) -> DataFrame:
         """The postings that exist now, each with the ``last_change_id`` that made it."""
-        return _alive(self.table.read()).withColumn("last_change_id", F.col("change_id")).drop("op", *CHANGE_ORDER)
+        rows = _alive(self.table.read()).withColumn("last_change_id", F.col("change_id"))
+        return rows.drop("op", *CHANGE_ORDER)
 
 
 class MonthlyAccountTotals:
@@ -75,8 +80,7 @@ class MonthlyAccountTotals:
     def __init__(self, lake: Lake, sheets: DataFrame):
         self._sheets = sheets
         self._copy = LedgerCopy(Lake(lake.spark, lake.folder("account_months")), without=self._UNUSED)
-        schema = "account_id BIGINT, month_start DATE, txn_count BIGINT, withdrawals_sgd DOUBLE, deposits_sgd DOUBLE"
-        self.table = lake.table("account_months/gold", schema, by_month("month_start"))
+        self.table = KeyedLog(lake, "account_months/gold", ACCOUNT_MONTHS, by_month("month_start"), self._GROUP)
 
     def load(self, ledger: DataFrame) -> None:
         """Build the table from the ledger as it arrived."""
@@ -89,22 +93,19 @@ class MonthlyAccountTotals:
 
     def _refresh(self, images: DataFrame, postings: DataFrame) -> None:
         groups = images.dropna().select("account_id", month_start()).distinct()
-        self.table.update(
-            self.table.partitions_of(groups),
-            lambda stored: stored.join(groups, self._GROUP, "left_anti"),
-            self._totals(postings).join(groups, self._GROUP, "left_semi"),
-        )
+        touched = postings.select("*", month_start()).join(broadcast_if_small(groups), self._GROUP, "left_semi")
+        self.table.put(self._totals(touched.drop("month_start")), instead_of=groups)
 
     def _totals(self, ledger: DataFrame) -> DataFrame:
-        postings = to_currency(accepted(with_account(ledger)), self._sheets)
-        return postings.groupBy("account_id", month_start()).agg(F.count("*").alias("txn_count"), *sgd_totals())
+        return monthly_totals(to_currency(accepted(ledger), self._sheets))
 
 
 def release_corrected(changes: DataFrame, sheets: DataFrame, lake: Lake) -> Table:
-    """Move rejected rows that their latest correction repairs from the quarantine to the SGD table.
+    """Move rejected rows that their latest correction repairs from the quarantine to the processed tables.
 
-    Returns the table of every rejected row's outcome. The quarantine shrinks last and the other writes are upserts,
-    so a stopped run is finished by the next and nothing is released twice.
+    Returns the table of every rejected row's outcome. Settled rows are also kept by themselves, so that processing
+    a date again neither loses nor revives them. The quarantine shrinks last and the other writes are upserts, so a
+    stopped run is finished by the next and nothing is released twice.
     """
     schema = """
         txn_id BIGINT, outcome STRING, change_id BIGINT, txn_date DATE, withdrawal_sgd DOUBLE, deposit_sgd DOUBLE,
@@ -123,12 +124,16 @@ def release_corrected(changes: DataFrame, sheets: DataFrame, lake: Lake) -> Tabl
     is_released = F.col("outcome") == "released"
     with Scratch(lake.spark) as scratch:
         corrected = held.join(newest_changes(changes), "txn_id", "left").withColumn("outcome", outcome)
-        judged = scratch.save(to_currency(fill_amounts(corrected), sheets))
+        judged = scratch.save(fill_amounts(corrected))
         if_released = {name: F.when(is_released, F.col(name)) for name in ("txn_date", "withdrawal_sgd", "deposit_sgd")}
-        outcomes.upsert(judged.withColumns(if_released), ["txn_id"])
-        released = with_declared_types(judged.where(is_released))
-        lake.processed(REPORTING_CURRENCY).upsert_mostly_new(released, ["txn_id"])
+        outcomes.upsert(to_currency(judged, sheets).withColumns(if_released), ["txn_id"])
         settled = judged.where(F.col("outcome").isin("released", "deleted"))
+        released = settled.where(is_released).select(*lake.settlements.columns)
+        deleted = settled.where(~is_released).select("txn_id")
+        lake.settlements.upsert_mostly_new(released.unionByName(deleted, allowMissingColumns=True), ["txn_id"])
+        stored = matching_paths(lake.spark, lake.root, "processed", "processed_???")
+        for target in {REPORTING_CURRENCY, *(name.partition("_")[2].upper() or None for name in stored)}:
+            lake.processed(target).upsert_mostly_new(processed_rows(released, sheets, target), ["txn_id"])
         quarantine.delete(settled.select("txn_id", F.col("rejected_date").alias("txn_date")), ["txn_id"])
     return outcomes
 

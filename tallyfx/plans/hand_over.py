@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from tallyfx.operators.validation import ACCEPTED, check, with_declared_types
 from tallyfx.schemas import LEDGER_ENTRIES, VERDICT
 from tallyfx.sinks.catalog import crawl
+from tallyfx.sinks.folders import read_note, write_note
 from tallyfx.sinks.lake import Lake
 
 _FOLDER = "validated"
+_RUN_DATE_NOTE = f"{_FOLDER}/_run_date"
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -30,6 +32,7 @@ def split_ledger(ledger: DataFrame, lake: Lake, run_date: date | None = None) ->
         .options(partitionOverwriteMode="static", maxRecordsPerFile=1_000_000)
         .csv(lake.folder(_FOLDER))
     )
+    write_note(lake.spark, lake.folder(_RUN_DATE_NOTE), str(run_date or ""))
 
 
 def read_split(lake: Lake) -> DataFrame:
@@ -40,10 +43,21 @@ def read_split(lake: Lake) -> DataFrame:
 
 
 def load_bronze(lake: Lake, table_name: str, run_date: date | None = None) -> None:
-    """Load the hand-over's accepted rows, or those of one date, in place of their days, and register the days."""
+    """Load the hand-over's accepted rows, or those of one date, in place of their days, and register the days.
+
+    A date that the last validation didn't cover is refused, because loading it would empty that day.
+    """
     rows = with_declared_types(read_split(lake).where(F.col("status") == ACCEPTED))
     if run_date is None:
         lake.bronze.replace(rows)
-    else:
+    elif _covers(lake, run_date):
         lake.bronze.replace_days(rows.where(F.col("txn_date") == run_date), [run_date])
+    else:
+        raise ValueError(f"the last validation didn't cover {run_date}; validate that date first")
     crawl(lake.bronze, table_name)
+
+
+def _covers(lake: Lake, day: date) -> bool:
+    if validated_date := read_note(lake.spark, lake.folder(_RUN_DATE_NOTE)):
+        return validated_date == str(day)
+    return not read_split(lake).where(F.col("txn_date") == day).isEmpty()

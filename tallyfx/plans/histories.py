@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tallyfx.operators.balances import closings, versions
 from tallyfx.operators.quotes import VERSIONS, rate_versions
 from tallyfx.operators.rates import MESSAGE_ORDER, read_messages, to_sheets
+from tallyfx.operators.skew import broadcast_if_small
 from tallyfx.schemas import MESSAGE_SHEET
+from tallyfx.sinks.batch_log import BatchLog, KeyedLog
 from tallyfx.sinks.distinct_log import DistinctLog
 from tallyfx.sinks.folders import Scratch, cached
 from tallyfx.sinks.lake import Lake
-from tallyfx.sinks.layouts import UNDATED_PERIOD, by_month
+from tallyfx.sinks.layouts import by_hash, by_month
 
 
 class RateHistory:
@@ -35,35 +37,38 @@ class BalanceHistory:
     """Each account's closing balances, as periods with a ``valid_from`` and an exclusive ``valid_to``.
 
     The daily closings are stored beside the history, because a late row can split a period on a day that the
-    history no longer shows. Periods lie in the month in which they end, so old ones are never touched again.
+    history no longer shows. Periods lie in the month in which they end, so a scan skips the old ones.
     """
 
     def __init__(self, lake: Lake):
-        self._closings = lake.table(
+        self._closings = BatchLog(
+            lake,
             "balance_history/closings",
             "account_id BIGINT, txn_date DATE, txn_id BIGINT, balance_amt DOUBLE",
-            by_month("txn_date"),
+            by_hash("account_id"),
+            combine=closings,
         )
-        self.table = lake.table(
+        self.table = KeyedLog(
+            lake,
             "balance_history/versions",
             "account_id BIGINT, valid_from DATE, valid_to DATE, balance_amt DOUBLE, is_current BOOLEAN",
             by_month("valid_to"),
+            ["account_id", "valid_from"],
         )
 
     def merge(self, ledger: DataFrame) -> None:
-        """Take in ledger rows and rebuild the history from the month of the earliest. Repeating it changes nothing."""
-        with Scratch(self.table.spark) as scratch:
+        """Take in ledger rows, redo the periods of their accounts and write those that differ. It may be repeated."""
+        self.table.recover()
+        with Scratch(ledger.sparkSession) as scratch:
             arrived = scratch.save(closings(ledger))
-            days = [row.txn_date for row in arrived.select("txn_date").distinct().collect()]
-            if not days:
+            if not (earliest := arrived.agg(F.min("txn_date")).first()[0]):
                 return
-            touched = self._closings.layout.folders_of_days(days)
-            self._closings.update(touched, lambda stored: closings(stored.unionByName(arrived)))
-        months = [folder for folder in self._closings.stored_partitions() if folder >= touched[0]]
-
-        def rebuilt(stored: DataFrame) -> DataFrame:
-            begun_earlier = stored.where(F.col("valid_from") < min(days).replace(day=1))
-            carried = begun_earlier.select("account_id", F.col("valid_from").alias("txn_date"), "balance_amt")
-            return versions(carried.unionByName(self._closings.read(months).drop("txn_id")))
-
-        self.table.update([*months, UNDATED_PERIOD], rebuilt)
+            self._closings.add(arrived)
+            accounts = broadcast_if_small(arrived.select("account_id").distinct())
+            days = self._closings.read(self._closings.partitions_of(arrived)).join(accounts, "account_id", "left_semi")
+            may_change = F.col("is_current") | (F.col("valid_to") >= earliest)
+            rebuilt = versions(closings(days)).where(may_change)
+            stored = self.table.read().where(may_change).join(accounts, "account_id", "left_semi")
+            both = rebuilt.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+            changes = scratch.save(both.groupBy(*stored.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
+            self.table.put(changes.where("sign > 0"), instead_of=changes.where("sign < 0"))

@@ -1,21 +1,27 @@
-"""Loading only the rows that have arrived since the last load."""
+"""Loading only the rows that no earlier load has taken."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfx.functions.dates import on_days
 from tallyfx.operators.validation import refused
 from tallyfx.plans.normalization import processed_rows
-from tallyfx.sinks.folders import matching_paths, read_note, write_note
+from tallyfx.sinks.folders import Scratch, matching_paths, read_note, write_note
 from tallyfx.sinks.lake import Lake
-from tallyfx.sinks.layouts import UNPARTITIONED
+from tallyfx.sinks.layouts import UNPARTITIONED, by_month
 
 
 class IncrementalLoad:
     """Adds new arrivals to a processed table, late ones to the dates they belong to.
 
-    A run writes only folders that carry its own number, ``txn_date=…/load_run=…``, and records its progress last.
-    Stored rows are therefore never read or rewritten, and a failed run is replaced by its repetition.
-    Rows must become visible in the order of their ``received_at``.
+    Progress is the set of ids taken, so rows may become visible in any order. To keep that cheap, a run tallies the
+    ids of each day of arrival, and compares single ids only on the days whose tally has changed since the last run.
+
+    A run writes only folders that carry its own number, ``txn_date=…/load_run=…``, and records its tallies last.
+    Stored postings are therefore never read or rewritten, and a failed run is replaced by its repetition.
     """
 
     def __init__(self, lake: Lake):
@@ -24,37 +30,40 @@ class IncrementalLoad:
             "incremental/processed", f"{processed.schema}, load_run INT", processed.layout.then_by("load_run")
         )
         self.quarantine = lake.table("incremental/quarantine", f"{quarantine.schema}, load_run INT", per_run)
-        # The rows that a run took at its very last instant: more may still come with that same time.
-        self._last_taken = lake.table(
-            "incremental/last_taken", "received_at TIMESTAMP_NTZ, txn_id BIGINT, load_run INT", per_run
-        )
+        by_arrival = by_month("received_on").then_by("load_run")
+        self._taken = lake.table("incremental/taken", "txn_id BIGINT, received_on DATE, load_run INT", by_arrival)
         self._spark, self._finished_runs = lake.spark, lake.folder("incremental/finished_runs")
 
     def run(self, ledger: DataFrame, sheets: DataFrame) -> int:
         """Load the rows that no earlier run took, and return this run's number. A run that finds none counts too."""
-        last_run, since = self.progress()
-        arrived = self._not_taken(ledger, last_run, since) if since else ledger
-        until = arrived.agg(F.max("received_at").cast("string")).first()[0]
-        if until:
-            taken = arrived.where(F.col("received_at") <= _instant(until)).withColumn("load_run", F.lit(last_run + 1))
-            self.quarantine.replace(refused(taken))
-            self.processed.replace(processed_rows(taken, sheets))
-            self._last_taken.replace(taken.where(F.col("received_at") == _instant(until)))
-        write_note(self._spark, f"{self._finished_runs}/{last_run + 1}.txt", until or since)
+        last_run, known = self._last_tallies()
+        rows = ledger.withColumn("received_on", F.col("received_at").cast("date"))
+        tallies = _tallies(rows)
+        if days := [date.fromisoformat(day) for day, tally in tallies.items() if tally != known.get(day)]:
+            earlier = self._taken.read_days(days).where(F.col("load_run") <= last_run)
+            # Unlike the list of days, a bound on the stored column lets the scan skip old files.
+            recent = rows.where(F.col("received_at") >= F.lit(min(days)).cast("timestamp_ntz"))
+            with Scratch(self._spark) as scratch:
+                new = scratch.save(recent.where(on_days("received_on", days)).join(earlier, "txn_id", "left_anti"))
+                taken = new.withColumn("load_run", F.lit(last_run + 1))
+                self.quarantine.replace(refused(taken))
+                self.processed.replace(processed_rows(taken, sheets))
+                self._taken.replace(taken)
+        write_note(self._spark, f"{self._finished_runs}/{last_run + 1}.txt", json.dumps(known | tallies))
         return last_run + 1
 
     def progress(self) -> tuple[int, str]:
         """The number of finished runs and the latest arrival that they took, as text that no time zone can alter."""
+        last_run, tallies = self._last_tallies()
+        return last_run, max((latest for *_, latest in tallies.values()), default="")
+
+    def _last_tallies(self) -> tuple[int, dict[str, list]]:
         notes = matching_paths(self._spark, self._finished_runs, "*.txt")
         last_run = max((int(note.removesuffix(".txt")) for note in notes), default=0)
-        return last_run, read_note(self._spark, f"{self._finished_runs}/{last_run}.txt") if last_run else ""
-
-    def _not_taken(self, ledger: DataFrame, last_run: int, since: str) -> DataFrame:
-        at_last_instant = F.col("received_at") == _instant(since)
-        taken = self._last_taken.read().where(at_last_instant & (F.col("load_run") <= last_run))
-        stragglers = ledger.where(at_last_instant).join(taken, "txn_id", "left_anti")
-        return ledger.where(F.col("received_at") > _instant(since)).unionByName(stragglers)
+        return last_run, json.loads(read_note(self._spark, f"{self._finished_runs}/{last_run}.txt")) if last_run else {}
 
 
-def _instant(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def _tallies(rows: DataFrame) -> dict[str, list]:
+    """For each day of arrival, its number of rows, a checksum of their ids and its latest time."""
+    figures = F.count("*"), F.bit_xor(F.xxhash64("txn_id")), F.max("received_at").cast("string")
+    return {day.isoformat(): tally for day, *tally in rows.groupBy("received_on").agg(*figures).collect()}

@@ -1,7 +1,11 @@
 """Repairs of what appending loads leave behind: doubled days, small files and drifted column types."""
 
+import math
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
-from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +13,17 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from tallyfx.functions.dates import ledger_date
 from tallyfx.functions.money import whole_number
+from tallyfx.operators.skew import Blocks
 from tallyfx.schemas import TYPED_ENTRIES
-from tallyfx.sinks.folders import exists, file_sizes, matching_paths, materialize
+from tallyfx.sinks.folders import exists, matching_paths, materialize
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_month
 from tallyfx.sinks.table import Table
 
+ROWS_PER_FILE = 1_000_000
+
+_EXACT_TIMES = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
 
 def remove_doubled_rows(table: Table) -> DataFrame:
     """Keep one row per ``txn_id`` on each date of a daily table, rewriting only the dates that hold one twice.
@@ -35,18 +44,62 @@ def remove_doubled_rows(table: Table) -> DataFrame:
     )
 
 
-def compact(table: Table, small_file_bytes: int = 8 * 2**20) -> list[str]:
-    """Rewrite the partitions that hold several files of a small mean size, and return them.
+def compact(table: Table, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    """Rewrite the partitions that have more files than their rows need into as few as possible, and return them.
 
-    Not for the output of a streaming file sink, whose commit log names its files.
+    The old files go only once a copy has been checked against them. Not for the output of a streaming file sink, whose
+    commit log names its files.
     """
-    table.recover()
     if exists(table.spark, f"{table.path}/_spark_metadata"):
         raise ValueError(f"{table.path} is written by a stream")
-    sizes = {folder: file_sizes(table.spark, f"{table.path}/{folder}") for folder in table.stored_partitions()}
-    scattered = [folder for folder, files in sizes.items() if len(files) > 1 and fmean(files) < small_file_bytes]
-    table.update(scattered, lambda stored: stored)
-    return scattered
+    packed = PackedTable(table.spark, table.path, table.schema, table.layout, table.sort_by, rows_per_file)
+    packed.recover()
+    files = file_counts(table)
+    before = _tallies(table, table.read([folder for folder, count in files.items() if folder and count > 1]))
+    scattered = {name: tally for name, tally in before.items() if files[name] > math.ceil(tally[0] / rows_per_file)}
+
+    def verify(copy: DataFrame) -> None:
+        if _tallies(table, copy) != scattered:
+            raise RuntimeError(f"the compacted copy of {table.path} differs from it")
+
+    packed.update(list(scattered), lambda stored: stored, verify=verify)
+    return sorted(scattered)
+
+
+def file_counts(table: Table) -> Counter[str]:
+    """The number of data files in each partition."""
+    files = matching_paths(table.spark, table.path, "*=*/" * len(table.layout.columns) + "[!_.]*")
+    return Counter(file.rpartition("/")[0] for file in files)
+
+
+def in_full_files(rows: DataFrame, keys: Sequence[str], rows_per_file: int) -> DataFrame:
+    """The rows of each key dealt out in whole files' worth, so that many tasks can write as few files as possible."""
+    blocks = Blocks(rows.withColumn("_hash", F.xxhash64(F.to_json(F.struct("*")))), keys, ["_hash"])
+    numbered = blocks.running(blocks.rows, _number=(F.sum, F.lit(1)))
+    return numbered.repartition(*keys, F.ceil(F.col("_number") / rows_per_file)).select(*rows.columns)
+
+
+@dataclass(frozen=True)
+class PackedTable(Table):
+    """A table whose partitions are written as the fewest files of at most ``rows_per_file`` rows."""
+
+    rows_per_file: int = ROWS_PER_FILE
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        names = list(self.layout.columns)
+        dealt = in_full_files(self._with_partition_columns(rows), names, self.rows_per_file)
+        return dealt.sortWithinPartitions(*names, *self.sort_by)
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        super()._write(rows, mode, maxRecordsPerFile=str(self.rows_per_file), **options)
+
+
+def _tallies(table: Table, rows: DataFrame) -> dict[str, tuple[int, Decimal]]:
+    """The number of rows and a checksum of them, for each partition."""
+    checksum = F.shiftright(F.xxhash64(F.to_json(F.struct(*table.columns), _EXACT_TIMES)), 8).cast("decimal(18, 0)")
+    placed = rows.select(checksum.alias("_checksum"), *map(F.expr, table.layout.expressions))
+    tallies = placed.groupBy(table.layout.folder_name()).agg(F.count("*"), F.sum("_checksum"))
+    return {folder: (count, total) for folder, count, total in tallies.collect()}
 
 
 def partition_schemas(spark: SparkSession, folder: str, depth: int = 1) -> dict[StructType, list[str]]:

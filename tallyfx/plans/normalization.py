@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfx.functions.dates import on_days
+from tallyfx.operators.calendar import days_between
 from tallyfx.operators.conversion import convert
+from tallyfx.operators.rates import sheet_hashes
 from tallyfx.operators.skew import broadcast_if_small
 from tallyfx.operators.validation import accepted, refused, with_declared_types
+from tallyfx.schemas import REPORTING_CURRENCY
+from tallyfx.sinks.folders import cached, exists
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import UNDATED_PERIOD
 from tallyfx.sinks.table import Table
@@ -21,9 +25,17 @@ def processed_rows(ledger: DataFrame, sheets: DataFrame, target: str | None = No
     return convert(with_declared_types(accepted(ledger)), sheets, target)
 
 
-def normalize(ledger: DataFrame, sheets: DataFrame, lake: Lake, target: str | None = None) -> Table:
-    """Process every date that occurs in the ledger, and keep the lake's other dates."""
-    return publish(ledger, processed_rows(ledger, sheets, target), lake, lake.processed(target))
+def normalize(
+    ledger: DataFrame, sheets: DataFrame, lake: Lake, target: str | None = None, into: Table | None = None
+) -> Table:
+    """Replace every date of the ledger in the quarantine and in the processed table, and keep all other dates."""
+    days = [row.txn_date for row in ledger.select("txn_date").distinct().collect()]
+    dated, table = [day for day in days if day], into or lake.processed(target)
+    rows = with_settlements(ledger, lake, dated)
+    quarantine(rows, lake, days)
+    table.replace_days(processed_rows(rows, sheets, target), dated)
+    _note_rates(sheets, dated, lake, table)
+    return table
 
 
 def run_day(ledger: DataFrame, run_date: date, lake: Lake, rate_folder: str, target: str | None = None) -> Table:
@@ -32,21 +44,32 @@ def run_day(ledger: DataFrame, run_date: date, lake: Lake, rate_folder: str, tar
     Every stage replaces the date and nothing else, and an error in any of them ends the run. Running the date again
     therefore repairs a failed run.
     """
-    arrived = ledger.where(F.col("txn_date") == run_date)
+    arrived = with_settlements(ledger.where(F.col("txn_date") == run_date), lake, [run_date])
     quarantine(arrived, lake, [run_date])
     lake.bronze.replace_days(with_declared_types(accepted(arrived)), [run_date])
-    sheet = broadcast_if_small(read_sheets(lake.spark, rate_folder, run_date))
     processed = lake.processed(target)
-    processed.replace_days(convert(lake.bronze.read_days([run_date]), sheet, target), [run_date])
+    with cached(read_sheets(lake.spark, rate_folder, run_date)) as sheet:
+        converted = convert(lake.bronze.read_days([run_date]), broadcast_if_small(sheet), target)
+        processed.replace_days(converted, [run_date])
+        _note_rates(sheet, [run_date], lake, processed)
     return processed
 
 
-def publish(ledger: DataFrame, rows: DataFrame, lake: Lake, table: Table) -> Table:
-    """Replace the ledger's dates, in the quarantine with its refused rows and in the table with its processed ones."""
-    days = [row.txn_date for row in ledger.select("txn_date").distinct().collect()]
-    quarantine(ledger, lake, days)
-    table.replace_days(rows, [day for day in days if day])
-    return table
+def with_settlements(ledger: DataFrame, lake: Lake, days: Collection[date] | None = None) -> DataFrame:
+    """The ledger without the rejected rows that corrections have settled, and with the released ones as corrected.
+
+    A row may have been released to another date. Given the ``days`` that a job replaces, the rows released to these
+    days are added, wherever they came from.
+    """
+    if not exists(lake.spark, lake.settlements.path):
+        return ledger
+    lake.settlements.recover()
+    settled = lake.settlements.read()
+    released = settled.where(F.isnotnull("txn_date")) if days is None else lake.settlements.read_days(days)
+    unsettled = ledger.select(*settled.columns).join(
+        broadcast_if_small(settled.select("txn_id")), "txn_id", "left_anti"
+    )
+    return unsettled.unionByName(released)
 
 
 def quarantine(ledger: DataFrame, lake: Lake, days: Collection[date | None]) -> None:
@@ -64,3 +87,11 @@ def quarantine(ledger: DataFrame, lake: Lake, days: Collection[date | None]) ->
         lambda stored: stored.where(~on_days("txn_date", dated)).join(undated, "txn_id", "left_anti"),
         refused(ledger),
     )
+
+
+def _note_rates(sheets: DataFrame, days: Collection[date], lake: Lake, table: Table) -> None:
+    """Record what dates of the SGD table were converted with, so that a restatement can tell what has changed."""
+    if days and table.path == lake.processed(REPORTING_CURRENCY).path:
+        published = days_between(lake.spark, min(days), max(days), "txn_date").where(on_days("txn_date", days))
+        used = published.join(sheet_hashes(sheets), "txn_date", "left")
+        lake.applied_rates.replace_days(used.withColumn("landing_id", F.lit(None).cast("bigint")), days)

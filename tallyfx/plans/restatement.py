@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyfx.functions.dates import on_days
 from tallyfx.operators.conversion import to_currency
-from tallyfx.operators.rates import dated_files, newest_landings, rate_lookup
+from tallyfx.operators.rates import dated_files, file_sheets, newest_landings, rate_lookup, sheet_hashes
 from tallyfx.operators.skew import broadcast_if_small
 from tallyfx.plans.normalization import normalize
 from tallyfx.schemas import REPORTING_CURRENCY, SIDES
 from tallyfx.sinks.lake import Lake
-from tallyfx.sinks.layouts import by_date, by_month
+from tallyfx.sinks.layouts import by_date
 
 _AMOUNTS = [f"{side}_sgd" for side in SIDES]
 
@@ -23,7 +23,7 @@ class Restatement:
     def __init__(self, lake: Lake):
         self._lake = lake
         self.processed = lake.processed(REPORTING_CURRENCY)
-        self.applied = lake.table("restatement/applied", "txn_date DATE, landing_id BIGINT", by_month("txn_date"))
+        self.applied = lake.applied_rates
         amounts = ", ".join(f"{age}_{name} DOUBLE" for age in ("old", "new") for name in _AMOUNTS)
         self.trail = lake.table(
             "restatement/trail",
@@ -37,11 +37,17 @@ class Restatement:
         self.applied.overwrite(_current_landings(landings))
 
     def restate(self, landings: DataFrame) -> list[date]:
-        """Convert the stored rows again on the dates whose newest landing has changed, and return those dates."""
+        """Convert the stored rows again on the dates whose newest landing has changed, and return those dates.
+
+        A date that was published from a rate folder has no known landing. It has changed if its rates have.
+        """
         self.processed.recover()
         self.applied.recover()
-        replaced = _current_landings(landings).join(self.applied.read(), ["txn_date", "landing_id"], "left_anti")
-        news = replaced.collect()
+        applied = self.applied.read().toDF("applied_date", "applied_hash", "applied_id")
+        same = F.coalesce(F.col("landing_id") == F.col("applied_id"), F.equal_null("sheet_hash", "applied_hash"))
+        replaced = _current_landings(landings).join(applied, (F.col("txn_date") == applied.applied_date) & same, "anti")
+        published = set(self.processed.stored_partitions())
+        news = [row for row in replaced.drop("sheet_hash").collect() if f"txn_date={row.txn_date}" in published]
         days, sheets = sorted(row.txn_date for row in news), rate_lookup(landings)
 
         # A stopped run may have restated a date already. Its trail came first and holds the true old values.
@@ -57,4 +63,5 @@ class Restatement:
 
 
 def _current_landings(landings: DataFrame) -> DataFrame:
-    return dated_files(newest_landings(landings)).select(F.col("rate_date").alias("txn_date"), "landing_id")
+    newest = dated_files(newest_landings(landings)).select(F.col("rate_date").alias("txn_date"), "landing_id")
+    return newest.join(sheet_hashes(file_sheets(landings)), "txn_date", "left")

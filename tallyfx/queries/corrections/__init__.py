@@ -10,6 +10,7 @@ from tallyfx.plans.changes import LedgerCopy, MonthlyAccountTotals, release_corr
 from tallyfx.plans.histories import BalanceHistory, RateHistory
 from tallyfx.plans.normalization import normalize
 from tallyfx.plans.restatement import Restatement
+from tallyfx.plans.retention import Retention
 from tallyfx.queries.shared import received_before, stored_sheets
 from tallyfx.schemas import REPORTING_CURRENCY
 from tallyfx.sinks.lake import Lake
@@ -17,6 +18,7 @@ from tallyfx.sources.feeds import consecutive_parts
 from tallyfx.sources.inputs import Inputs
 
 SECOND_LOAD_FROM = date(2025, 1, 1)
+RETENTION_CUTOFF = date(2025, 1, 1)
 
 
 def restate_corrected_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +76,10 @@ def account_balance_history(spark: SparkSession, data_dir: str, second_from: dat
     history.merge(ledger.where(received_before(second_from)))
     history.merge(ledger.where(~received_before(second_from)))
     return history.table.read()
+
+
+def erase_expired_accounts(spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF) -> DataFrame:
+    """Store all layers, erase the accounts without a posting since the cutoff, and report what went from each."""
+    retention = Retention(Lake.fresh(spark, "retention"))
+    retention.fill(Inputs(spark, data_dir).ledger(), stored_sheets(spark, data_dir))
+    return retention.erase(cutoff)

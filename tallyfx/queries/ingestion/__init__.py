@@ -1,9 +1,8 @@
 """Getting ledger rows and rate documents in: validation, CSV deliveries, the bronze table and the rate folder."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyfx.operators import deliveries, validation
 from tallyfx.operators.rates import newest_landings
@@ -34,7 +33,8 @@ def load_bronze_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, lake = Inputs(spark, data_dir).ledger(), Lake.fresh(spark, "bronze")
     hand_over.split_ledger(ledger, lake)
     hand_over.load_bronze(lake, catalog_name(lake))
-    if latest := validation.accepted(ledger).agg(F.max("txn_date")).first()[0]:
+    days = (datetime.strptime(folder, "year=%Y/month=%m/day=%d").date() for folder in lake.bronze.stored_partitions())
+    if latest := max(days, default=None):
         hand_over.split_ledger(ledger, lake, latest)
         hand_over.load_bronze(lake, catalog_name(lake), latest)
     return spark.table(catalog_name(lake)).drop("received_at")

@@ -1,2 +1,2 @@
 -- uses: csv_records
-SELECT * EXCLUDE (file_name) FROM csv_records
+SELECT * EXCLUDE (file_name, line_text) FROM csv_records

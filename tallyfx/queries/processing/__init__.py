@@ -13,7 +13,6 @@ from tallyfx.plans.incremental import IncrementalLoad
 from tallyfx.queries.shared import catalog_name, received_before, stored_sheets
 from tallyfx.schemas import REPORTING_CURRENCY
 from tallyfx.sinks.catalog import crawl, discover
-from tallyfx.sinks.folders import new_work_folder
 from tallyfx.sinks.lake import Lake
 from tallyfx.sources.inputs import Inputs
 
@@ -39,7 +38,7 @@ def normalize_to_sgd(spark: SparkSession, data_dir: str, target: str = REPORTING
 
 def daily_ledger_run(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES) -> DataFrame:
     """Do the daily run for each run date in turn, repeats included, and return the processed table."""
-    inputs, lake = Inputs(spark, data_dir), Lake(spark, new_work_folder(spark, "daily"))
+    inputs, lake = Inputs(spark, data_dir), Lake.fresh(spark, "daily", quarantine_by="day")
     rate_files.land(inputs.landings(), lake, min(run_dates), max(run_dates))
     for run_date in run_dates:
         normalization.run_day(inputs.ledger(), run_date, lake, lake.rate_folder)

@@ -18,8 +18,8 @@ WITH split AS (
     ], false) AS sound
     FROM split
 )
-SELECT file_name, g[1]::BIGINT AS txn_id, g[2]::BIGINT AS account_id, g[3]::DATE AS txn_date, g[4] AS details,
-       g[5]::DECIMAL(20, 0)::BIGINT AS chq_no,
+SELECT file_name, line_text, g[1]::BIGINT AS txn_id, g[2]::BIGINT AS account_id, g[3]::DATE AS txn_date,
+       g[4] AS details, g[5]::DECIMAL(20, 0)::BIGINT AS chq_no,
        CASE g[6] WHEN strftime(try_strptime(g[6], '%d-%m-%Y'), '%d-%m-%Y') THEN try_strptime(g[6], '%d-%m-%Y')
                  WHEN strftime(try_strptime(g[6], '%Y-%m-%d'), '%Y-%m-%d') THEN try_strptime(g[6], '%Y-%m-%d')
        END::DATE AS value_date,

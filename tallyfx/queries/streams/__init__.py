@@ -1,19 +1,25 @@
 """The streaming jobs, each fed a whole stored table in several deliveries and restarted between them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfx.operators.skew import lookup_join, number_rows
 from tallyfx.queries.shared import stored_sheets
 from tallyfx.schemas import RATE_MESSAGES
 from tallyfx.sinks.lake import Lake
-from tallyfx.sources.feeds import FileFeed, consecutive_parts
+from tallyfx.sources.feeds import FileFeed, consecutive_parts, parts_before
 from tallyfx.sources.inputs import Inputs
-from tallyfx.sources.ledger_csv import lay_out_lines, stream_deliveries
+from tallyfx.sources.ledger_csv import lay_out_files, stream_deliveries
 from tallyfx.streaming.deliveries import DeliveryImport
+from tallyfx.streaming.following import RateFollower
 from tallyfx.streaming.joined import OpeningRateJoin, land_and_convert
 from tallyfx.streaming.ledger_feed import AccountBalances, DailyTotals, LedgerNormalizer, WithdrawalBursts
 from tallyfx.streaming.rate_topic import DistinctDocuments, FeedOutages, JumpAlerts, RateBars, RateLanding
 
 DELIVERIES = 3
+CYCLE_TIMES = ("2024-07-01 12:00", "2025-01-01 12:00", "2025-06-27 12:00")
 
 
 def stream_land_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +60,13 @@ def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_import_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import ledger CSV files into the raw ledger as they arrive, each once, and quarantine their corrupt lines."""
+    """Import ledger CSV files into the raw ledger as they arrive, each row once, and quarantine all other lines."""
     lake = Lake.fresh(spark, "stream")
     job, inbox = DeliveryImport(lake), lake.folder("deliveries")
-    for lines in consecutive_parts(Inputs(spark, data_dir).csv_lines(), "line_id", DELIVERIES):
-        lay_out_lines(lines, inbox)
+    lines = Inputs(spark, data_dir).csv_lines()
+    files = number_rows(lines.select("file_name").distinct(), [F.col("file_name")], "file_no")
+    for arriving in consecutive_parts(files, "file_no", DELIVERIES):
+        lay_out_files(lookup_join(lines, arriving, ["file_name"], ["line_id"], "left_semi"), inbox)
         job.run(stream_deliveries(spark, inbox))
     return job.result().drop("received_at")
 
@@ -94,6 +102,16 @@ def stream_await_opening_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return OpeningRateJoin(Lake.fresh(spark, "stream")).replay(_ledger(spark, data_dir), _messages(spark, data_dir))
 
 
+def stream_follow_landed_rates(spark: SparkSession, data_dir: str, times: Sequence[str] = CYCLE_TIMES) -> DataFrame:
+    """Convert arriving rows to SGD with the rate files landed so far, and again when a date's file comes later."""
+    inputs, job = Inputs(spark, data_dir), RateFollower(Lake.fresh(spark, "stream"))
+    rows = parts_before(inputs.ledger(), "received_at", times)
+    landings = parts_before(inputs.landings(), "landed_at", times)
+    first = ("stored_in", "first_withdrawal_sgd", "first_deposit_sgd")
+    final = ("converted_in", "landing_id", "withdrawal_sgd", "deposit_sgd")
+    return job.replay(rows, landings).select("txn_id", "txn_date", *first, *final)
+
+
 def _messages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return consecutive_parts(Inputs(spark, data_dir).messages(), "message_id", DELIVERIES)
 

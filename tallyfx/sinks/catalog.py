@@ -1,37 +1,49 @@
 """Registration of stored folders as external tables, so that SQL can query them by name."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from tallyfx.sinks.folders import matching_paths
+from tallyfx.sinks.folders import few_listing_tasks, matching_paths
 from tallyfx.sinks.layouts import Layout
 from tallyfx.sinks.table import Table
 
 _PARTITIONS_PER_STATEMENT = 1000
 
 
+class SchemaConflict(ValueError):
+    """A column has different types in two files, or in a folder and in the catalog."""
+
+
 def discover(spark: SparkSession, path: str) -> Table | None:
-    """The table in a Parquet folder, with the schema of its last partition by name; None if it holds no data yet."""
+    """The table in a Parquet folder, with every column that any file has; None if it holds no data yet."""
     leaf, partition_columns = path, {}
     while folders := matching_paths(spark, leaf, "*=*"):
         name = folders[-1].partition("=")[0]
         leaf, partition_columns[name] = f"{leaf}/{folders[-1]}", name
-    if not matching_paths(spark, leaf, "*.parquet"):
+    if not (files := matching_paths(spark, path, "*=*/" * len(partition_columns) + "*.parquet")):
         return None
-    schema = spark.read.option("basePath", path).parquet(leaf).schema
-    return Table(spark, path, schema.toDDL(), Layout(partition_columns))
+    return Table(spark, path, _schema_of(spark, path, files, whole=True).toDDL(), Layout(partition_columns))
 
 
 def crawl(table: Table, name: str) -> list[str]:
-    """Create the external table if it is absent, register the partitions it doesn't know yet and return those.
+    """Create the external table or add the columns that it lacks, then register its new partitions and return them.
 
-    Only folder names are read: no data file is opened or rewritten.
+    Columns that have vanished from the folder stay. A ``SchemaConflict`` is raised before anything has changed.
     """
     spark, quoted = table.spark, _quoted(name)
-    partitioning = f"PARTITIONED BY ({', '.join(table.layout.columns)})" if table.layout.columns else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quoted} ({table.schema}) USING parquet {partitioning} "
-        f"LOCATION {_literal(table.path)}"
-    )
+    if not spark.catalog.tableExists(quoted):
+        partitioning = f"PARTITIONED BY ({', '.join(table.layout.columns)})" if table.layout.columns else ""
+        spark.sql(
+            f"CREATE TABLE {quoted} ({table.schema}) USING parquet {partitioning} LOCATION {_literal(table.path)}"
+        )
+    else:
+        # The type of a partition column is only guessed from folder names, so it can't conflict.
+        found = StructType(
+            [field for field in StructType.fromDDL(table.schema) if field.name not in table.layout.columns]
+        )
+        if added := _new_fields(spark.table(quoted).schema, found):
+            spark.sql(f"ALTER TABLE {quoted} ADD COLUMNS ({StructType(added).toDDL()})")
     discovered = []
     if table.layout.columns:
         registered = set(registered_partitions(spark, name))
@@ -48,6 +60,27 @@ def registered_partitions(spark: SparkSession, name: str) -> list[str]:
     return [row.partition for row in spark.sql(f"SHOW PARTITIONS {_quoted(name)}").collect()]
 
 
+def _schema_of(spark: SparkSession, path: str, files: list[str], whole: bool = False) -> StructType:
+    """Tasks read and merge the files' footers. If they can't, the files are halved until the conflict has a name."""
+    paths = [path] if whole else [f"{path}/{file}" for file in files]
+    try:
+        with few_listing_tasks(spark):
+            return spark.read.option("basePath", path).parquet(*paths, mergeSchema=True).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error) or len(files) == 1:
+            raise
+    first, second = (_schema_of(spark, path, half) for half in (files[: len(files) // 2], files[len(files) // 2 :]))
+    return StructType([*first, *_new_fields(first, second)])
+
+
+def _new_fields(known: StructType, found: StructType) -> list[StructField]:
+    types = {field.name.lower(): field.dataType.simpleString() for field in known}
+    for field in found:
+        if (kind := field.dataType.simpleString()) != types.get(field.name.lower(), kind):
+            raise SchemaConflict(f"column {field.name} is both {types[field.name.lower()]} and {kind}")
+    return [field for field in found if field.name.lower() not in types]
+
+
 def _partition_clause(table: Table, folder: str) -> str:
     levels = (level.split("=", 1) for level in folder.split("/"))
     values = ", ".join(f"{name} = {_literal(value)}" for name, value in levels)

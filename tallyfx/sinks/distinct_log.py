@@ -1,42 +1,30 @@
 """An append-only table that holds each key once, however often and however late it is delivered."""
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyfx.sinks.batch_log import BatchLog
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_month
 
 
-class DistinctLog:
+class DistinctLog(BatchLog):
     """Removes repeats across batches without a watermark, and without state that grows in memory.
 
     All copies of a key must share their date. A batch is then compared only with the stored rows of its own dates.
     """
 
     def __init__(self, lake: Lake, name: str, schema: str, key: str, date_column: str):
-        self._key, self._date_column = key, date_column
-        layout = by_month(date_column).then_by("batch_id")
-        self._table = lake.table(name, f"{schema}, batch_id BIGINT", layout, sort_by=(date_column,))
+        super().__init__(lake, name, schema, by_month(date_column), sort_by=(date_column,))
+        self._key = key
 
     def admit(self, rows: DataFrame, batch_id: int) -> list[date]:
-        """Append the rows whose key no earlier batch brought, and return the batch's dates.
+        """Add the rows whose key no earlier batch brought, and return the batch's dates.
 
-        A batch writes only folders with its own number, so repeating it replaces its own rows. The rows are read
-        twice, so costly ones should be cached.
+        The rows are read more than once, so costly ones should be cached.
         """
-        days = [day for (day,) in rows.select(self._date_column).distinct().collect()]
-        earlier = self._table.read_days(days).where(F.col("batch_id") < batch_id)
-        new = rows.dropDuplicates([self._key]).join(earlier, self._key, "left_anti")
-        self._table.replace(new.withColumn("batch_id", F.lit(batch_id)))
+        days = [day for (day,) in rows.select(self.layout.date_column).distinct().collect()]
+        earlier = self.read_days(days, before_batch=batch_id)
+        self.add(rows.dropDuplicates([self._key]).join(earlier, self._key, "left_anti"), batch_id)
         return days
-
-    def read(self) -> DataFrame:
-        """All admitted rows."""
-        return self._table.read().drop("batch_id")
-
-    def read_days(self, days: Collection[date]) -> DataFrame:
-        """The admitted rows of some dates."""
-        return self._table.read_days(days).drop("batch_id")

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Self
 
@@ -32,10 +32,10 @@ def matching_paths(spark: SparkSession, folder: str, *patterns: str) -> list[str
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
-def file_sizes(spark: SparkSession, folder: str) -> list[int]:
-    """The sizes in bytes of the Parquet files directly in a folder."""
-    system, glob = _locate(spark, f"{folder}/*.parquet")
-    return [status.getLen() for status in system.globStatus(glob) or ()]
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark's readers list folders with one task per core, instead of one per folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -95,15 +95,16 @@ class Scratch:
     Used in a ``with`` block, it is removed at the end. It is the only thing that this library ever deletes.
     """
 
-    def __init__(self, spark: SparkSession, inside: str | None = None):
+    def __init__(self, spark: SparkSession, inside: str | None = None, label: str = "scratch"):
         self._spark = spark
         self._saved = 0
-        self._path = f"{inside}/{uuid.uuid4().hex}" if inside else new_work_folder(spark, "scratch")
+        self._path = f"{inside}/{uuid.uuid4().hex}" if inside else new_work_folder(spark, label)
 
     @classmethod
-    def for_run(cls, spark: SparkSession) -> Self:
+    def for_run(cls, spark: SparkSession, label: str = "scratch") -> Self:
         """A folder that is removed at the end of the enclosing ``run_scope``, and stays if there is none."""
-        return cls(spark) if (run := _run.get()) is None else run.enter_context(cls(spark))
+        folder, run = cls(spark, label=label), _run.get()
+        return folder if run is None else run.enter_context(folder)
 
     @property
     def path(self) -> str:

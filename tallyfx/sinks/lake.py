@@ -6,10 +6,13 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from tallyfx.schemas import LEDGER_ENTRIES, TYPED_ENTRIES, VERDICT, converted_amounts
-from tallyfx.sinks.folders import new_work_folder
-from tallyfx.sinks.layouts import UNPARTITIONED, Layout, by_date, by_day, by_month, by_year_month_day
+from tallyfx.sinks.folders import Scratch
+from tallyfx.sinks.layouts import UNPARTITIONED, Layout, by_date, by_day, by_month, by_year, by_year_month_day
 from tallyfx.sinks.table import Table
 
+# Daily runs replace a daily folder outright. Loads of many dates at once write far fewer files by month.
+QUARANTINE_LAYOUTS = {"day": by_day("txn_date"), "month": by_month("txn_date")}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -17,12 +20,12 @@ class Lake:
 
     spark: SparkSession
     root: str
-    quarantine_layout: Layout = by_day("txn_date")
+    quarantine_by: str = "day"
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str) -> Self:
-        """An empty lake in the shared folder for loading many dates at once, whose quarantine is kept by month."""
-        return cls(spark, new_work_folder(spark, label), by_month("txn_date"))
+    def fresh(cls, spark: SparkSession, label: str, quarantine_by: str = "month") -> Self:
+        """An empty lake in the shared folder, which lasts as long as the enclosing ``run_scope``."""
+        return cls(spark, Scratch.for_run(spark, label).path, quarantine_by)
 
     def folder(self, name: str) -> str:
         """The path of a folder in the lake."""
@@ -40,7 +43,17 @@ class Lake:
     @property
     def quarantine(self) -> Table:
         """Rejected and undated rows as they arrived, with their flags."""
-        return self.table("quarantine", f"{LEDGER_ENTRIES}, {VERDICT}", self.quarantine_layout)
+        return self.table("quarantine", f"{LEDGER_ENTRIES}, {VERDICT}", QUARANTINE_LAYOUTS[self.quarantine_by])
+
+    @property
+    def settlements(self) -> Table:
+        """The rejected rows that a correction has released, as corrected, or deleted, with nothing but their id."""
+        return self.table("settlements", LEDGER_ENTRIES, by_month("txn_date"))
+
+    @property
+    def applied_rates(self) -> Table:
+        """What each date of the SGD table was converted with: a hash of its sheet and, if known, the landing."""
+        return self.table("applied_rates", "txn_date DATE, sheet_hash BIGINT, landing_id BIGINT", by_year("txn_date"))
 
     @property
     def bronze(self) -> Table:

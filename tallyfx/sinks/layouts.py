@@ -65,6 +65,11 @@ def by_month(column: str) -> Layout:
     return Layout({"period": period}, column, "period={day.year}{day.month:02}")
 
 
+def by_year(column: str) -> Layout:
+    """Folders such as ``period=2024``, for tables with a row or so a day."""
+    return Layout({"period": f"year({column})"}, column, "period={day.year}")
+
+
 def by_hash(column: str, buckets: int = DEFAULT_BUCKETS) -> Layout:
     """Folders such as ``bucket=7``. The number of buckets must stay the same for the life of the table."""
     return Layout({"bucket": f"pmod(xxhash64({column}), {buckets})"})

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -11,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from tallyfx.functions.dates import on_days
 from tallyfx.session import default_settings
-from tallyfx.sinks.folders import Scratch, exists, matching_paths, read_note, write_note
+from tallyfx.sinks.folders import Scratch, exists, few_listing_tasks, matching_paths, read_note, write_note
 from tallyfx.sinks.layouts import UNPARTITIONED, Layout
 
 # Readers skip names that start with an underscore.
 _STAGING = "_staged"
+# Up to so many partitions are looked up one by one, which saves listing all the others.
+_FEW_PARTITIONS = 32
 
 
 @dataclass(frozen=True)
@@ -49,9 +52,7 @@ class Table:
             paths = [self.path] if exists(self.spark, self.path) else []
         else:
             paths = [f"{self.path}/{folder}" for folder in self._present(partitions)]
-        # By itself Spark would start one task for every folder that it lists.
-        listing_tasks = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        with few_listing_tasks(self.spark):
             reader = self.spark.read.schema(self.schema)
             rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
         return rows.select(*self.columns)
@@ -103,12 +104,16 @@ class Table:
         self.update(self.partitions_of(rows), lambda stored: stored.join(rows, list(keys), "left_anti"))
 
     def update(
-        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], added: DataFrame | None = None
+        self,
+        partitions: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        added: DataFrame | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Rewrite some partitions as a function of the rows they hold, plus any added rows.
 
-        Overwriting a partition isn't atomic, so the new content is first written aside in full. If the run stops
-        while that copy is being published, ``recover`` publishes it again and no row is lost.
+        Overwriting a partition isn't atomic, so the new content is first written aside in full, where ``verify``
+        may refuse it. If the run stops while that copy is being published, ``recover`` publishes it again.
         """
         self.recover()
         if not partitions:
@@ -119,9 +124,13 @@ class Table:
         if not self._present(partitions):
             self._publish(rows, ())
             return
-        staging = Scratch(self.spark, inside=f"{self.path}/{_STAGING}")
-        staged = staging.save(rows, "rows")
-        write_note(self.spark, f"{staging.path}/ready", json.dumps(list(partitions)))
+        with ExitStack() as unless_ready:
+            staging = unless_ready.enter_context(Scratch(self.spark, inside=f"{self.path}/{_STAGING}"))
+            staged = staging.save(rows, "rows")
+            if verify:
+                verify(staged)
+            write_note(self.spark, f"{staging.path}/ready", json.dumps(list(partitions)))
+            unless_ready.pop_all()
         self._publish(staged, partitions)
         write_note(self.spark, f"{staging.path}/published", "")
         staging.remove()
@@ -135,6 +144,11 @@ class Table:
                 self._publish(self.spark.read.schema(self.schema).parquet(f"{folder}/rows"), partitions)
                 write_note(self.spark, f"{folder}/published", "")
 
+    def staged_copies(self) -> dict[str, DataFrame]:
+        """The rows that stopped runs have written aside, by folder. After ``recover``, these folders may be deleted."""
+        folders = (f"{self.path}/{rows}" for rows in matching_paths(self.spark, self.path, f"{_STAGING}/*/rows"))
+        return {rows.removesuffix("/rows"): self.spark.read.schema(self.schema).parquet(rows) for rows in folders}
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """The rows with the table's columns, divided among tasks and sorted as they are to be written."""
         names, rows = list(self.layout.columns), self._with_partition_columns(rows)
@@ -144,6 +158,8 @@ class Table:
         return rows.sortWithinPartitions(*names, *self.sort_by) if self.sort_by else rows
 
     def _present(self, partitions: Collection[str]) -> list[str]:
+        if len(partitions) <= _FEW_PARTITIONS:
+            return sorted(folder for folder in set(partitions) if exists(self.spark, f"{self.path}/{folder}"))
         depths = {folder.count("/") + 1 for folder in partitions}
         return sorted({folder for depth in depths for folder in self.stored_partitions(depth)} & set(partitions))
 

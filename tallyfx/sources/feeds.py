@@ -1,5 +1,6 @@
 """Streams of ledger rows and rate messages, and the replay of a stored table as such a stream."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -53,6 +54,12 @@ def consecutive_parts(table: DataFrame, column: str, count: int) -> list[DataFra
     return [table.where(_in_range(F.col(column), start, end)) for start, end in pairwise([None, *cuts, None])]
 
 
+def parts_before(table: DataFrame, column: str, times: Sequence[str]) -> list[DataFrame]:
+    """The whole table, divided into what is new before each of some ascending times, and the rest."""
+    passed = sum(((F.col(column) >= F.lit(time).cast("timestamp_ntz")).cast("int") for time in times), F.lit(0))
+    return [table.where(passed == count) for count in range(len(times) + 1)]
+
+
 def _in_range(value: Column, after: Column | None, through: Column | None) -> Column:
     above = F.lit(True) if after is None else value > after
     return above if through is None else above & (value <= through)

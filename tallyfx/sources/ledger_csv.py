@@ -95,14 +95,22 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the files that arrive in a folder, each ``received_at`` the UTC time of its micro-batch.
+    """The records of the files that arrive in a folder, each with its ``file_path`` and its ``line``.
 
-    A copied file may keep an old modification time, so that time neither dates its rows nor excludes it.
+    A record is ``received_at`` the UTC time of its micro-batch. A copied file may keep an old modification time, so
+    that time neither dates its rows nor excludes it.
     """
     lines = spark.readStream.option("maxFileAge", "36500d").text(folder, **_SCAN_OPTIONS)
+    lines = lines.select("value", "_metadata.file_path", F.col("value").alias("line"))
     return parse_records(lines).withColumn("received_at", F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()))
 
 
 def lay_out_lines(lines: DataFrame, folder: str) -> None:
     """Add a table of delivered lines to a CSV folder. Records don't depend on their file, so none is shuffled."""
     lines.select("line_text").write.mode("append").text(folder)
+
+
+def lay_out_files(lines: DataFrame, folder: str) -> None:
+    """Add a table of delivered lines to a CSV folder, with a subfolder for each ``file_name``."""
+    in_order = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", "line_no")
+    in_order.select("file_name", "line_text").write.mode("append").partitionBy("file_name").text(folder)

@@ -2,30 +2,64 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tallyfx.operators.skew import Blocks
 from tallyfx.schemas import LEDGER_ENTRIES
+from tallyfx.sinks.batch_log import BatchLog
+from tallyfx.sinks.folders import Scratch, exists
 from tallyfx.sinks.lake import Lake
-from tallyfx.streaming.job import StreamJob, append_to
+from tallyfx.sinks.layouts import UNPARTITIONED
+from tallyfx.streaming.job import MergingJob
 
+IMPORTED = "imported"
 
-class DeliveryImport(StreamJob):
-    """Appends the records of each new file once, the sound ones to a raw ledger and the others to a quarantine."""
+_RECORDS = f"{LEDGER_ENTRIES}, corrupt_line STRING, status STRING, file_path STRING"
+
+
+class DeliveryImport(MergingJob):
+    """Adds each ``txn_id`` once to a raw ledger, however often and under whatever file name it is delivered.
+
+    All other records go to a quarantine, with the ``status`` ``corrupt``, ``unnumbered`` or ``repeated``. Of records
+    that arrive together with one id, the first by file and text is imported. A folder of the ledger is never written
+    twice, so that streams can consume the ledger in turn.
+    """
 
     name = "imported"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.ledger = self.lake.table("ledger", LEDGER_ENTRIES)
-        self.corrupt = self.lake.table("corrupt", "corrupt_line STRING, received_at TIMESTAMP_NTZ")
+        per_batch = UNPARTITIONED.then_by("batch_id")
+        self.ledger = self.lake.table("ledger", f"{LEDGER_ENTRIES}, batch_id BIGINT", per_batch, sort_by=("txn_id",))
+        self.quarantine = BatchLog(self.lake, "quarantine", _RECORDS)
 
-    def outputs(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        is_corrupt = F.col("corrupt_line").isNotNull()
-        return {
-            "ledger": append_to(self.ledger, records.where(~is_corrupt).to(StructType.fromDDL(LEDGER_ENTRIES))),
-            "corrupt": append_to(self.corrupt, records.where(is_corrupt)),
-        }
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(self.lake.spark) as scratch:
+            judged = scratch.save(self._with_status(scratch.save(batch), batch_id).to(StructType.fromDDL(_RECORDS)))
+            self.quarantine.add(judged.where(F.col("status") != IMPORTED), batch_id)
+            new = judged.where(F.col("status") == IMPORTED).withColumn("batch_id", F.lit(batch_id))
+            folder = f"batch_id={batch_id}"
+            was_written = exists(self.lake.spark, f"{self.ledger.path}/{folder}")
+            if not was_written or self.ledger.read([folder]).count() < new.count():
+                self.ledger.replace(new)
 
     def result(self) -> DataFrame:
-        return self.ledger.read().unionByName(self.corrupt.read(), allowMissingColumns=True)
+        imported = self.ledger.read().drop("batch_id").withColumn("status", F.lit(IMPORTED))
+        return self.quarantine.read().drop("file_path").unionByName(imported, allowMissingColumns=True)
+
+    def _with_status(self, records: DataFrame, batch_id: int) -> DataFrame:
+        # Ids mostly rise, so their range lets the scan skip nearly all of the ledger.
+        low, high = records.agg(F.min("txn_id"), F.max("txn_id")).first()
+        earlier = self.ledger.read().where((F.col("batch_id") < batch_id) & F.col("txn_id").between(low, high))
+        copies = Blocks(records, ["txn_id"], ["file_path", "line"])
+        status = (
+            F.when(F.isnotnull("corrupt_line"), "corrupt")
+            .when(F.isnull("txn_id"), "unnumbered")
+            .when(F.col("is_known") | (F.col("copy") > 1), "repeated")
+            .otherwise(IMPORTED)
+        )
+        return (
+            copies.running(copies.rows, copy=(F.sum, F.lit(1)))
+            .join(earlier.select("txn_id", F.lit(True).alias("is_known")), "txn_id", "left")
+            .withColumn("status", status)
+        )

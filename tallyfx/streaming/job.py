@@ -4,62 +4,49 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyfx.session import default_settings
 from tallyfx.sinks.lake import Lake
-from tallyfx.sinks.table import Table
 from tallyfx.sources.feeds import FileFeed
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+class MergingJob(ABC):
+    """A streaming job that merges each micro-batch into tables in a folder of the lake that carries its ``name``.
 
-def append_to(table: Table, rows: DataFrame) -> DataStreamWriter:
-    """A writer to the table through Spark's file sink, whose commit log makes every row appear exactly once."""
-    writer = table.arrange(rows).writeStream.format("parquet").option("path", table.path)
-    return writer.partitionBy(*table.layout.columns)
-
-
-class StreamJob(ABC):
-    """A streaming job that keeps its tables and its checkpoints in a folder of the lake that carries its ``name``."""
+    After a failure Spark delivers the same batch again under the same number, so ``merge`` must be idempotent.
+    """
 
     name: str
 
     def __init__(self, lake: Lake):
         self.lake = Lake(lake.spark, lake.folder(self.name))
 
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The part of the work that runs in the streaming plan."""
+        (stream,) = streams
+        return stream
+
     @abstractmethod
-    def outputs(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's writers, each under a name for its checkpoint."""
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to date with one prepared batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start from the saved progress, either on a schedule such as ``"1 hour"`` or once over what has arrived."""
-        spark = self.lake.spark
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # State lives on disk, in as many parts as there are cores, since adaptive execution can't resize it.
-        state = {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        }
-        with default_settings(spark, state):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=self.lake.folder(f"checkpoints/{name}"))
-                for name, writer in self.outputs(*streams).items()
-            ]
+        writer = self.prepare(*streams).writeStream.foreachBatch(self.merge).trigger(**trigger)
+        return writer.start(checkpointLocation=self.lake.folder("checkpoints/merge"))
 
     def run(self, *streams: DataFrame, every: str | None = None) -> None:
-        """Start and wait. If one output fails, the others are stopped and its error is raised."""
-        running = self.start(*streams, every=every)
+        """Start and wait. If a batch fails, its error is raised."""
+        query = self.start(*streams, every=every)
         try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(5)]
+            query.awaitTermination()
         finally:
-            for query in running:
-                query.stop()
+            query.stop()
 
     def replay(self, *deliveries: Sequence[DataFrame]) -> DataFrame:
         """Feed stored rows through the job as arriving files, one list of deliveries per stream, and return the result.
@@ -75,24 +62,3 @@ class StreamJob(ABC):
                 feed.deliver(rows)
             self.run(*(feed.stream() for feed in feeds))
         return self.result()
-
-
-class MergingJob(StreamJob):
-    """A job that merges each micro-batch into stored tables.
-
-    After a failure Spark delivers the same batch again under the same number, so ``merge`` must be idempotent.
-    """
-
-    output_mode = "append"
-
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The part of the work that runs in the streaming plan."""
-        (stream,) = streams
-        return stream
-
-    @abstractmethod
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one prepared batch."""
-
-    def outputs(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"merge": self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.merge)}

@@ -9,8 +9,9 @@ from tallyfx.operators.conversion import to_currency
 from tallyfx.operators.rates import MESSAGE_ORDER, earliest_per_date, is_live, read_documents, read_messages, to_sheets
 from tallyfx.operators.skew import broadcast_if_small
 from tallyfx.operators.validation import accepted
-from tallyfx.plans.normalization import processed_rows, publish
+from tallyfx.plans.normalization import normalize
 from tallyfx.schemas import MONEY_FIELDS, REPORTING_CURRENCY, converted_amounts
+from tallyfx.sinks.batch_log import BatchLog
 from tallyfx.sinks.folders import Scratch, cached
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import by_date, by_month
@@ -34,7 +35,7 @@ def land_and_convert(messages: DataFrame, ledger: DataFrame, lake: Lake) -> Tabl
     origins = landing.documents.read().select("rate_date", "message_id")
     with Scratch(lake.spark) as scratch:
         sheets = broadcast_if_small(scratch.save(read_sheets(lake.spark, lake.rate_folder).join(origins, "rate_date")))
-        return publish(ledger, processed_rows(ledger, sheets, REPORTING_CURRENCY), lake, processed)
+        return normalize(ledger, sheets, lake, REPORTING_CURRENCY, into=processed)
 
 
 class OpeningRateJoin(MergingJob):
@@ -52,10 +53,9 @@ class OpeningRateJoin(MergingJob):
         self.openings = self.lake.table("openings", f"{DATED_MESSAGES}, batch_id BIGINT", by_month("rate_date"))
         schema = f"""
             txn_id BIGINT, txn_date DATE, withdrawal_amt DOUBLE, withdrawal_currency STRING, deposit_amt DOUBLE,
-            deposit_currency STRING, status STRING, message_id BIGINT, {converted_amounts(REPORTING_CURRENCY)},
-            batch_id BIGINT
+            deposit_currency STRING, status STRING, message_id BIGINT, {converted_amounts(REPORTING_CURRENCY)}
         """
-        self.postings = self.lake.table("postings", schema, by_date("txn_date").then_by("batch_id"))
+        self.postings = BatchLog(self.lake, "postings", schema, by_date("txn_date"))
 
     def prepare(self, ledger: DataFrame, messages: DataFrame) -> DataFrame:
         live = read_messages(messages).where(F.col("readable") & is_live())
@@ -70,10 +70,10 @@ class OpeningRateJoin(MergingJob):
 
         def converted(rows: DataFrame) -> DataFrame:
             status = F.when(F.col("message_id").isNull(), "waiting").otherwise("released")
-            return to_currency(rows.select(*_HELD_COLUMNS, "batch_id"), sheets).withColumn("status", status)
+            return to_currency(rows.drop("message_id"), sheets).withColumn("status", status)
 
-        self.postings.update(self.postings.layout.folders_of_days(opened), converted)
-        self.postings.replace(converted(arrived.where(F.col("txn_id").isNotNull())))
+        self.postings.table.update(self.postings.layout.folders_of_days(opened), converted)
+        self.postings.add(converted(batch.where(F.col("txn_id").isNotNull())), batch_id)
 
     def result(self) -> DataFrame:
         stored = self.postings.read()

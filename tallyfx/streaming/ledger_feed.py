@@ -1,10 +1,11 @@
-"""Consumers of the ledger feed, which convert arriving rows with a static table of rate sheets."""
+"""Consumers of the ledger feed, which convert each batch with fixed rate sheets or with those landed by then."""
 
+from abc import abstractmethod
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyfx.functions.dates import on_days
 from tallyfx.functions.money import total
@@ -13,85 +14,96 @@ from tallyfx.operators.conversion import sgd_totals, to_currency
 from tallyfx.operators.reports import PERIOD_TOTALS, period_totals
 from tallyfx.operators.validation import accepted, check, refused
 from tallyfx.plans.normalization import processed_rows
+from tallyfx.sinks.batch_log import BatchLog
 from tallyfx.sinks.folders import cached
 from tallyfx.sinks.lake import Lake
-from tallyfx.sinks.layouts import DEFAULT_BUCKETS, by_hash, by_month
-from tallyfx.sinks.table import Table
-from tallyfx.streaming.job import MergingJob, StreamJob, append_to
+from tallyfx.sinks.layouts import by_month, by_year
+from tallyfx.sources.rate_folder import sheet_snapshot
+from tallyfx.streaming.job import MergingJob
 
 
-class LedgerNormalizer(StreamJob):
+class LedgerJob(MergingJob):
+    """A job whose ``rates`` are fixed sheets, or the path of a rate folder that is read anew for every batch."""
+
+    def __init__(self, lake: Lake, rates: DataFrame | str):
+        super().__init__(lake)
+        self._rates = rates
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        is_folder = isinstance(self._rates, str)
+        with sheet_snapshot(self.lake.spark, self._rates) if is_folder else nullcontext(self._rates) as sheets:
+            self.consume(batch, sheets, batch_id)
+
+    @abstractmethod
+    def consume(self, ledger: DataFrame, sheets: DataFrame, batch_id: int) -> None:
+        """Merge a batch of raw ledger rows into the job's tables."""
+
+
+class LedgerNormalizer(LedgerJob):
     """Appends each row exactly once, the accepted ones to a processed table and the others to a quarantine."""
 
     name = "normalized_feed"
 
-    def __init__(self, lake: Lake, sheets: DataFrame):
-        super().__init__(lake)
-        self._sheets = sheets
-        self.processed = self.lake.processed()
-        self.quarantine = self.lake.table("quarantine", lake.quarantine.schema)
+    def __init__(self, lake: Lake, rates: DataFrame | str):
+        super().__init__(lake, rates)
+        self.processed = BatchLog(self.lake, "processed", lake.processed().schema, lake.processed().layout)
+        self.quarantine = BatchLog(self.lake, "quarantine", lake.quarantine.schema)
 
-    def outputs(self, ledger: DataFrame) -> dict[str, DataStreamWriter]:
-        return {
-            "processed": append_to(self.processed, processed_rows(ledger, self._sheets)),
-            "quarantine": append_to(self.quarantine, refused(ledger)),
-        }
+    def consume(self, ledger: DataFrame, sheets: DataFrame, batch_id: int) -> None:
+        with cached(ledger):
+            self.quarantine.add(refused(ledger), batch_id)
+            self.processed.add(processed_rows(ledger, sheets), batch_id)
 
     def result(self) -> DataFrame:
         return self.processed.read()
 
 
-class RunningAggregate(MergingJob):
-    """A streaming aggregation whose changed groups are upserted into a table by ``key``.
+class DailyTotals(LedgerJob):
+    """Keeps each date's SGD totals and its numbers of accepted and rejected rows, however late rows come.
 
-    Spark's state store holds one row per group and commits with the stream's progress, so nothing counts twice.
+    A date remembers the last batch that it took in, so a repeated batch adds nothing.
     """
 
-    output_mode = "update"
-    key: str
-    table: Table
+    name = "daily_totals"
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.table.upsert(batch, [self.key])
+    def __init__(self, lake: Lake, rates: DataFrame | str):
+        super().__init__(lake, rates)
+        self.table = self.lake.table("gold", f"txn_date DATE, {PERIOD_TOTALS}, batch_id BIGINT", by_year("txn_date"))
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def consume(self, ledger: DataFrame, sheets: DataFrame, batch_id: int) -> None:
+        totals = period_totals(to_currency(check(ledger), sheets), "txn_date")
+        with cached(totals.withColumn("batch_id", F.lit(batch_id))) as arrived:
 
+            def added(stored: DataFrame) -> DataFrame:
+                rows = stored.unionByName(arrived.join(stored, ["txn_date", "batch_id"], "left_anti"))
+                sums = (F.sum(name).alias(name) for name in totals.drop("txn_date").columns)
+                return rows.groupBy("txn_date").agg(*sums, F.max("batch_id").alias("batch_id"))
 
-class DailyTotals(RunningAggregate):
-    """Keeps each date's SGD totals and its numbers of accepted and rejected rows, however late rows come."""
+            self.table.update(self.table.partitions_of(arrived), added)
 
-    name = "daily_totals"
-    key = "txn_date"
-
-    def __init__(self, lake: Lake, sheets: DataFrame):
-        super().__init__(lake)
-        self._sheets = sheets
-        self.table = self.lake.table("gold", f"txn_date DATE, {PERIOD_TOTALS}", by_month("txn_date"))
+    def result(self) -> DataFrame:
+        return self.table.read().drop("batch_id")
 
-    def prepare(self, ledger: DataFrame) -> DataFrame:
-        return period_totals(to_currency(check(ledger), self._sheets), "txn_date")
 
+class AccountBalances(LedgerJob):
+    """Keeps each account's lifetime SGD totals and the balance of its latest posting.
 
-class AccountBalances(RunningAggregate):
-    """Keeps each account's lifetime SGD totals and the balance of its latest posting."""
+    A batch writes one row for each account that it touches. An account's rows are merged on reading and on folding.
+    """
 
     name = "account_balances"
-    key = "account_id"
 
-    def __init__(self, lake: Lake, sheets: DataFrame, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(lake)
-        self._sheets = sheets
+    def __init__(self, lake: Lake, rates: DataFrame | str):
+        super().__init__(lake, rates)
         schema = """
             account_id BIGINT, txn_count BIGINT, withdrawals_sgd DOUBLE, deposits_sgd DOUBLE,
             balance_amt DOUBLE, balance_date DATE, balance_txn_id BIGINT
         """
-        self.table = self.lake.table("accounts", schema, by_hash("account_id", buckets))
+        self.table = BatchLog(self.lake, "accounts", schema, combine=self._merged)
 
-    def prepare(self, ledger: DataFrame) -> DataFrame:
-        return (
-            to_currency(accepted(with_account(ledger)), self._sheets)
+    def consume(self, ledger: DataFrame, sheets: DataFrame, batch_id: int) -> None:
+        touched = (
+            to_currency(accepted(with_account(ledger)), sheets)
             .groupBy("account_id")
             .agg(
                 F.count("*").alias("txn_count"),
@@ -101,9 +113,20 @@ class AccountBalances(RunningAggregate):
                 at_last_balance("txn_id").alias("balance_txn_id"),
             )
         )
+        self.table.add(touched, batch_id)
 
+    def result(self) -> DataFrame:
+        return self._merged(self.table.read())
 
-class WithdrawalBursts(MergingJob):
+    @staticmethod
+    def _merged(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("txn_count", "withdrawals_sgd", "deposits_sgd"))
+        order = ("balance_date", "balance_txn_id")
+        latest = (F.max_by(name, F.struct(*order)).alias(name) for name in ("balance_amt", *order))
+        return rows.groupBy("account_id").agg(*sums, *latest)
+
+
+class WithdrawalBursts(LedgerJob):
     """Alerts on accounts with many withdrawals within an hour of arrival time, in windows that start every quarter.
 
     A watermark would lose rows from files that are read late, and without one the windows would pile up as state.
@@ -112,30 +135,24 @@ class WithdrawalBursts(MergingJob):
 
     name = "withdrawal_bursts"
 
-    def __init__(self, lake: Lake, sheets: DataFrame, min_withdrawals: int = 5):
-        super().__init__(lake)
-        self._sheets, self._min_withdrawals = sheets, min_withdrawals
+    def __init__(self, lake: Lake, rates: DataFrame | str, min_withdrawals: int = 5):
+        super().__init__(lake, rates)
+        self._min_withdrawals = min_withdrawals
         figures = "withdrawal_count BIGINT, total_sgd DOUBLE, day DATE"
-        self._quarters = self.lake.table(
-            "quarters",
-            f"account_id BIGINT, quarter TIMESTAMP_NTZ, {figures}",
-            by_month("day").then_by("batch_id"),
-            sort_by=("day",),
+        self._quarters = BatchLog(
+            self.lake, "quarters", f"account_id BIGINT, quarter TIMESTAMP_NTZ, {figures}", by_month("day"), ("day",)
         )
         self.alerts = self.lake.table(
             "alerts", f"account_id BIGINT, window_start TIMESTAMP_NTZ, {figures}", by_month("day")
         )
 
-    def prepare(self, ledger: DataFrame) -> DataFrame:
-        withdrawals = accepted(with_account(ledger)).where(F.col("withdrawal_amt") > 0)
-        return to_currency(withdrawals, self._sheets).select("account_id", "received_at", "withdrawal_sgd")
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
+    def consume(self, ledger: DataFrame, sheets: DataFrame, batch_id: int) -> None:
+        batch = to_currency(accepted(with_account(ledger)).where(F.col("withdrawal_amt") > 0), sheets)
         counted = batch.groupBy("account_id", F.window("received_at", "15 minutes")["start"].alias("quarter")).agg(
             F.count("*").alias("withdrawal_count"), total("withdrawal_sgd").alias("total_sgd")
         )
         with cached(counted.withColumn("day", F.col("quarter").cast("date"))) as quarters:
-            self._quarters.replace(quarters.withColumn("batch_id", F.lit(batch_id)))
+            self._quarters.add(quarters, batch_id)
             touched = {row.day for row in quarters.select("day").distinct().collect()}
         # A window that starts late in the evening reaches into the next day.
         affected = touched | {day - timedelta(1) for day in touched}

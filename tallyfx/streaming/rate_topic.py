@@ -24,10 +24,11 @@ from tallyfx.operators.rates import (
     to_sheets,
 )
 from tallyfx.schemas import MESSAGE_SHEET, RATE_MESSAGES
+from tallyfx.sinks.batch_log import BatchLog
 from tallyfx.sinks.distinct_log import DistinctLog
 from tallyfx.sinks.folders import cached
 from tallyfx.sinks.lake import Lake
-from tallyfx.sinks.layouts import UNPARTITIONED, by_month
+from tallyfx.sinks.layouts import by_month
 from tallyfx.sources.rate_folder import write_files
 from tallyfx.streaming.job import MergingJob
 
@@ -39,16 +40,14 @@ class TopicJob(MergingJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.unreadable = self.lake.table(
-            "unreadable", f"{RATE_MESSAGES}, batch_id BIGINT", UNPARTITIONED.then_by("batch_id")
-        )
+        self.unreadable = BatchLog(self.lake, "unreadable", RATE_MESSAGES)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return read_messages(messages)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.unreadable.replace(batch.where(~F.col("readable")).withColumn("batch_id", F.lit(batch_id)))
+            self.unreadable.add(batch.where(~F.col("readable")), batch_id)
             self.consume(batch, batch_id)
 
     @abstractmethod

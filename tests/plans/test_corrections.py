@@ -1,11 +1,16 @@
 """Jobs that bring stored tables up to date, each also stopped midway."""
 
+import pytest
+
+from tallyfx.operators.controls import control_totals
+from tallyfx.operators.rates import rate_lookup
 from tallyfx.plans.changes import LedgerCopy, MonthlyAccountTotals, release_corrected
 from tallyfx.plans.histories import BalanceHistory, RateHistory
-from tallyfx.plans.normalization import normalize
+from tallyfx.plans.normalization import normalize, run_day, with_settlements
 from tallyfx.plans.restatement import Restatement
-from tests.support.comparison import files_under, rows_of, values_of
-from tests.support.conditions import run_with_stops
+from tallyfx.plans.retention import Retention
+from tests.support.comparison import files_under, rows_in, rows_of, values_of
+from tests.support.conditions import Stopped, run_with_stops, stopping_after
 from tests.support.rows import (
     at,
     change,
@@ -119,3 +124,63 @@ def test_a_balance_merge_extends_a_period_from_an_earlier_month_and_leaves_older
     periods = rows_of(history.table.read(), "valid_from", "valid_to")
     assert periods == [(day(1), day(9)), (day(9), day(100)), (day(100), None)]
     assert ended_in_january and ended_in_january < files_under(history.table.path)
+
+
+def test_a_date_published_without_a_known_landing_is_restated_only_if_its_rates_differ(lake):
+    files = landings(
+        (1, document(1, SGD=2)), (2, document(2, SGD=2)), (3, ""), (2, document(2, SGD=3)), (4, document(4))
+    )
+    normalize(
+        ledger(*(deposit(1.0, "USD", on) for on in (1, 2, 3))), rate_lookup(files.where("landing_id <= 3")), lake, "SGD"
+    )
+    assert Restatement(lake).restate(files) == [day(2)]
+    assert values_of(lake.processed("SGD").read(), "deposit_sgd") == [None, 2.0, 3.0]
+
+
+def test_processing_dates_again_neither_loses_a_released_row_nor_revives_a_settled_one(lake):
+    rows = ledger(deposit(1.0, None), deposit(2.0, None), deposit(5.0, on=2))
+    normalize(rows, steady_sheets(), lake, "SGD")
+    release_corrected(changes(change(1, "U", 1, 3, deposit(1.0, on=2)), change(2, "D", 2, 3)), steady_sheets(), lake)
+    for process in (
+        lambda: run_day(rows, day(2), lake, lake.rate_folder, "SGD"),
+        lambda: run_day(rows, day(1), lake, lake.rate_folder, "SGD"),
+        lambda: normalize(rows, steady_sheets(), lake, "SGD"),
+    ):
+        assert rows_of(process().read(), "txn_id", "txn_date") == [(1, day(2)), (3, day(2))]
+        assert lake.quarantine.read().isEmpty()
+    totals = control_totals(with_settlements(rows, lake), lake.processed("SGD").read(), lake.quarantine.read())
+    assert values_of(totals, "verdict") == ["balanced"]
+
+
+def test_a_change_of_one_row_writes_a_few_rows_however_large_the_tables_are(lake):
+    rows = ledger(*(deposit(1.0, on=1 + n % 60, account_id=n % 47, balance_amt=float(n)) for n in range(1000)))
+    copy, totals, history = LedgerCopy(lake), MonthlyAccountTotals(lake, steady_sheets()), BalanceHistory(lake)
+    for load in (copy.load, totals.load, history.merge):
+        load(rows)
+    moved, late = changes(change(1, "U", 1, 70, deposit(9.0, on=40))), balances((5000, 5, -1.0))
+    for merge, batch, most in ((copy.merge, moved, 2), (totals.merge, moved, 6), (history.merge, late, 4)):
+        earlier = files_under(lake.root)
+        merge(batch)
+        assert earlier < files_under(lake.root) and rows_in(files_under(lake.root) - earlier) <= most
+
+
+def test_an_erasure_takes_every_row_of_the_expired_accounts_and_no_other(lake):
+    expired = deposit(1.0), deposit(1.0, None, on=2), posting(None)
+    kept = deposit(1.0, account_id=2), deposit(1.0, None, 40, account_id=2)
+    kept += posting(None, account_id=2), posting(None, account_id=3)
+    retention = Retention(lake)
+    retention.fill(ledger(*expired, *kept, deposit(1.0, on=3, account_id=None)), steady_sheets())
+    with stopping_after(2), pytest.raises(Stopped):
+        retention.erase(day(40))
+    report = retention.erase(day(40)).where("layer = 'bronze'")
+    assert rows_of(report) == [("bronze", "2024-01", 3, 2, 1)]
+    left = {name: values_of(table.read(), "account_id") for name, table in retention.layers.items()}
+    assert {name: ids for name, ids in left.items() if ids} == {
+        "gold": [2], "quarantine": [2, 2, 3], "silver": [None, 2], "bronze": [None, 2]
+    }
+
+    files = files_under(lake.root)
+    assert not any(values_of(retention.erase(day(40)), "accounts_erased"))
+    assert files_under(lake.root) == files
+    with pytest.raises(RuntimeError, match="left in .*quarantine/_staged"):
+        retention.erase(day(41))

@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 from tallyfx.plans import hand_over, rate_files
 from tallyfx.plans.medallion import Medallion
 from tallyfx.sinks.catalog import registered_partitions
@@ -38,6 +40,19 @@ def test_reloading_a_bronze_day_doubles_nothing_and_leaves_the_others(spark, lak
     assert first_day and first_day < files_under(lake.bronze.path)
 
 
+def test_a_day_that_the_hand_over_no_longer_holds_is_refused_and_kept(lake):
+    rows = ledger(posting(1), posting(2))
+    for run_date in (day(1), day(2)):
+        hand_over.split_ledger(rows, lake, run_date)
+        hand_over.load_bronze(lake, "guarded_bronze", run_date)
+    with pytest.raises(ValueError, match="didn't cover 2024-01-01"):
+        hand_over.load_bronze(lake, "guarded_bronze", day(1))
+    hand_over.split_ledger(ledger(posting(2)), lake)
+    with pytest.raises(ValueError, match="didn't cover 2024-01-01"):
+        hand_over.load_bronze(lake, "guarded_bronze", day(1))
+    assert values_of(lake.bronze.read(), "txn_id") == [1, 2]
+
+
 def test_landing_reports_unanswered_dates_and_never_goes_back_to_an_older_answer(lake):
     answers = landings((2, "older"), (2, "newer"), (4, ""), (9, "out of range"), ("latest.json", "undated"))
     assert rate_files.land(answers, lake, day(1), day(4)) == [day(1), day(3)]

@@ -7,6 +7,7 @@ import pytest
 from tallyfx.plans import maintenance
 from tallyfx.sinks.layouts import by_date
 from tests.support.comparison import files_under, rows_of, values_of
+from tests.support.conditions import run_with_stops
 from tests.support.rows import day, frame
 
 SCHEMA = "txn_id BIGINT, txn_date DATE"
@@ -36,6 +37,18 @@ def test_compaction_merges_small_files_and_keeps_every_row(appended):
     assert values_of(appended.read(), "txn_id") == [1, 2, 2, 3, 3]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_compaction_leaves_as_few_files_as_the_rows_need_also_after_a_stop(lake):
+    table, rows = lake.table("scattered", SCHEMA, by_date("txn_date")), [
+        (n // 2, day(1 + n // 250)) for n in range(251)
+    ]
+    frame(SCHEMA, rows).write.option("maxRecordsPerFile", 20).partitionBy("txn_date").parquet(table.path)
+    run_with_stops(lambda: maintenance.compact(table, rows_per_file=100))
+    assert maintenance.file_counts(table) == {f"txn_date={day(1)}": 3, f"txn_date={day(2)}": 1}
+    assert rows_of(table.read()) == rows
+    assert maintenance.compact(table, rows_per_file=100) == []
+
+
 def test_the_output_of_a_stream_is_not_compacted(appended):
     Path(appended.path, "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="written by a stream"):

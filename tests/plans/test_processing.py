@@ -77,3 +77,10 @@ def test_an_incremental_load_takes_each_row_once_whatever_happens_between_runs(l
     assert rows_of(load.processed.read(), "txn_id", "txn_date", "load_run") == expected
     assert rows_of(load.quarantine.read(), "txn_id", "load_run") == [(3, 2)]
     assert stored < files_under(load.processed.path)
+
+
+def test_a_row_that_shows_up_after_a_later_stamped_one_is_still_loaded(lake):
+    load, seen = IncrementalLoad(lake), [deposit(1.0, on=3), deposit(1.0, on=9)]
+    load.run(ledger(*seen), steady_sheets())
+    load.run(ledger(*seen, deposit(1.0, on=3, received_at=at(3, 1)), deposit(1.0, on=1)), steady_sheets())
+    assert rows_of(load.processed.read(), "txn_id", "load_run") == [(1, 1), (2, 1), (3, 2), (4, 2)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyfx.sources.feeds import FileFeed
-from tallyfx.streaming.job import StreamJob
+from tallyfx.streaming.job import MergingJob
 from tests.support.conditions import run_with_stops
 
 
@@ -14,7 +14,7 @@ from tests.support.conditions import run_with_stops
 def consume(spark, tmp_path) -> Callable[..., DataFrame]:
     """Runs a job over an earlier and a later delivery on each of its streams, and returns its result."""
 
-    def run(job: StreamJob, *streams: tuple[DataFrame, DataFrame]) -> DataFrame:
+    def run(job: MergingJob, *streams: tuple[DataFrame, DataFrame]) -> DataFrame:
         feeds = [FileFeed(spark, f"{tmp_path}/feed{index}", rows.schema) for index, (rows, _) in enumerate(streams)]
         for feed, (earlier, _) in zip(feeds, streams):
             feed.deliver(earlier)

@@ -1,12 +1,28 @@
 """Consumers of the ledger feed, alone and joined with the rate topic."""
 
-from tallyfx.schemas import LEDGER_ENTRIES, RATE_MESSAGES
+from tallyfx.plans import rate_files
+from tallyfx.schemas import LEDGER_ENTRIES, RATE_FILES, RATE_MESSAGES
 from tallyfx.sources.feeds import FileFeed
+from tallyfx.sources.ledger_csv import stream_deliveries
+from tallyfx.streaming.deliveries import DeliveryImport
+from tallyfx.streaming.following import RateFollower
 from tallyfx.streaming.joined import OpeningRateJoin, land_and_convert
 from tallyfx.streaming.ledger_feed import AccountBalances, DailyTotals, LedgerNormalizer, WithdrawalBursts
 from tallyfx.streaming.rate_topic import RateLanding
-from tests.support.comparison import files_under, rows_of, values_of
-from tests.support.rows import at, day, deposit, document, ledger, messages, posting, steady_sheets, withdrawal
+from tests.support.comparison import files_under, rows_in, rows_of, values_of
+from tests.support.conditions import run_with_stops
+from tests.support.rows import (
+    at,
+    day,
+    deposit,
+    document,
+    landings,
+    ledger,
+    messages,
+    posting,
+    steady_sheets,
+    withdrawal,
+)
 
 
 def test_each_row_is_appended_once_whether_run_on_demand_or_on_a_schedule(spark, lake):
@@ -15,9 +31,8 @@ def test_each_row_is_appended_once_whether_run_on_demand_or_on_a_schedule(spark,
     job.run(feed.stream(max_files_per_batch=1))
     scheduled = job.start(feed.stream(), every="1 second")
     feed.deliver(ledger(deposit(4.0, txn_id=9)))
-    for query in scheduled:
-        query.processAllAvailable()
-        query.stop()
+    scheduled.processAllAvailable()
+    scheduled.stop()
 
     assert rows_of(job.result(), "txn_id", "normalized_deposit") == [(1, 1.0), (9, 2.0)]
     assert values_of(job.quarantine.read(), "status") == ["rejected", "undated"]
@@ -66,3 +81,72 @@ def test_converting_from_the_topic_resumes_without_consuming_messages_again(spar
 
     assert rows_of(processed.read(), "txn_id", "message_id", "deposit_sgd") == [(1, 7, 3.0), (2, None, None)]
     assert files_under(landing.documents.path) == landed
+
+
+def test_a_running_stream_uses_a_rate_file_that_landed_after_its_start(spark, lake):
+    job, feed = DailyTotals(lake, lake.rate_folder), FileFeed(spark, lake.folder("feed"), LEDGER_ENTRIES)
+    feed.deliver(ledger(deposit(1.0, "USD")))
+    running = job.start(feed.stream(), every="1 second")
+    running.processAllAvailable()
+    rate_files.land(landings((2, document(2, SGD=3))), lake)
+    feed.deliver(ledger(deposit(1.0, "USD", on=2)))
+    running.processAllAvailable()
+    running.stop()
+    assert rows_of(job.result(), "txn_date", "unconverted_count", "deposits_sgd") == [(day(1), 1, 0), (day(2), 0, 3)]
+
+
+def test_a_batch_of_one_account_writes_one_row(spark, lake):
+    job, feed = AccountBalances(lake, steady_sheets()), FileFeed(spark, lake.folder("feed"), LEDGER_ENTRIES)
+    feed.deliver(ledger(*(deposit(1.0, account_id=number) for number in range(200))))
+    job.run(feed.stream())
+    earlier = files_under(job.table.path)
+    feed.deliver(ledger(deposit(1.0)))
+    job.run(feed.stream())
+    assert rows_in(files_under(job.table.path) - earlier) == 1
+
+
+def test_rows_are_converted_again_only_when_their_dates_newest_landing_changes(lake, consume):
+    rows = ledger(
+        *(deposit(1.0, "USD", on) for on in (1, 2, 3)), posting(None)
+    ), ledger(deposit(2.0, "USD", 2, txn_id=9))
+    files = landings(
+        (1, document(1, SGD=9)), (1, document(1, SGD=2)), (3, document(3, SGD=4)), (2, document(2, SGD=3)), (3, "")
+    )
+    first = files.where("landing_id IN (2, 3)")
+    job = RateFollower(lake)
+    stored = consume(job, rows, (first, files.exceptAll(first)))
+    assert rows_of(stored, "txn_id", "stored_in", "first_deposit_sgd", "converted_in", "landing_id", "deposit_sgd") == [
+        (1, 1, 2.0, 1, 2, 2.0),
+        (2, 1, None, 2, 4, 3.0),
+        (3, 1, 4.0, 2, 5, None),
+        (9, 2, 6.0, 2, 4, 6.0),
+    ]
+    assert values_of(job.quarantine.read(), "status") == ["undated"]
+
+
+def test_a_landing_alone_starts_a_cycle_of_a_running_job(spark, lake):
+    rows, files = FileFeed(
+        spark, lake.folder("rows"), LEDGER_ENTRIES
+    ), FileFeed(spark, lake.folder("files"), RATE_FILES)
+    rows.deliver(ledger(deposit(1.0, "USD")))
+    files.deliver(landings())
+    job = RateFollower(lake)
+    running = job.start(rows.stream(), files.stream(), every="1 second")
+    running.processAllAvailable()
+    files.deliver(landings((1, document(1, SGD=2))))
+    running.processAllAvailable()
+    running.stop()
+    assert rows_of(job.result(), "first_deposit_sgd", "deposit_sgd") == [(None, 2.0)]
+
+
+def test_a_file_delivered_again_under_a_new_name_adds_no_row(spark, lake, tmp_path):
+    job, inbox = DeliveryImport(lake), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, ids in {"first.csv": (1, 2, 2, ""), "again.csv": (1, 2, 2, ""), "overlapping.csv": (2, 3)}.items():
+        # The lines are made up.
+        (inbox / name).write_text("".join(f"{txn_id},1,2024-01-01,{name},,,5,USD,,,\n" for txn_id in ids))
+        run_with_stops(lambda: job.run(stream_deliveries(spark, str(inbox))))
+    assert rows_of(job.ledger.read(), "txn_id", "details") == [
+        (1, "first.csv"), (2, "first.csv"), (3, "overlapping.csv")
+    ]
+    assert values_of(job.quarantine.read(), "status") == ["repeated"] * 5 + ["unnumbered"] * 2

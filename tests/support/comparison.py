@@ -2,11 +2,13 @@
 
 import io
 import math
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow
+import pyarrow.parquet
 from pyspark.sql import DataFrame
 
 from tests.support.awkward import SCHEMAS
@@ -44,6 +46,11 @@ def files_under(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    """The number of rows in some Parquet files."""
+    return sum(pyarrow.parquet.read_metadata(file).num_rows for file in files)
+
+
 def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | pyarrow.Table) -> None:
     """Both have the same columns and the same rows in any order. Floats may differ by the rounding of a sum."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))

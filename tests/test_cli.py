@@ -11,8 +11,9 @@ from tallyfx.plans.changes import LedgerCopy
 from tallyfx.plans.incremental import IncrementalLoad
 from tallyfx.queries.registry import QUERIES
 from tallyfx.streaming.deliveries import DeliveryImport
+from tallyfx.streaming.following import RateFollower
 from tallyfx.streaming.joined import OpeningRateJoin
-from tests.support.comparison import rows_of, values_of
+from tests.support.comparison import files_under, rows_of, values_of
 from tests.support.rows import at, change, changes, day, deposit, document, landings, ledger, messages
 
 
@@ -52,7 +53,7 @@ def test_csv_files_are_imported_once_whatever_their_age_and_feed_the_loads(lake,
     assert rows_of(IncrementalLoad(lake).processed.read(), "txn_id", "load_run") == [(1, 1), (2, 2)]
     run("daily --lake {lake} --ledger {lake}/imported/ledger --run-date 2024-01-01")
     assert rows_of(lake.processed().read(), "txn_id", "chq_no", "value_date") == [(1, 7, day(2)), (2, 7, day(2))]
-    assert values_of(DeliveryImport(lake).corrupt.read(), "corrupt_line") == ["9,1,20"] * 2
+    assert values_of(DeliveryImport(lake).quarantine.read(), "corrupt_line") == ["9,1,20"] * 2
 
 
 def test_validation_hands_over_to_bronze(spark, run):
@@ -76,12 +77,31 @@ def test_corrections_reach_the_copy_and_the_warehouse(spark, lake, run):
     run("normalize --lake {lake} --ledger {ledger_entries} --target SGD")
     run("reconcile --lake {lake} --ledger {ledger_entries} --target SGD")
     run("release-rejected --lake {lake} --changes {ledger_changes}")
+    run("reconcile --lake {lake} --ledger {ledger_entries} --target SGD")
     run("compact --folder {lake}/processed_sgd")
     run("restate --lake {lake} --landings {rate_files}")
     run("load-warehouse --lake {lake} --table corrected")
     assert values_of(spark.table("corrected_fact_movement"), "amount_sgd") == [3.0, 8.0, 18.0]
 
 
+def test_a_restatement_after_normalizing_rewrites_nothing(lake, run):
+    run("land-rates --lake {lake} --landings {rate_files}")
+    run("normalize --lake {lake} --ledger {ledger_entries} --target SGD --quarantine-by month")
+    published = files_under(lake.processed("SGD").path)
+    run("restate --lake {lake} --landings {rate_files}")
+    assert files_under(lake.processed("SGD").path) == published
+    assert lake.quarantine.stored_partitions() == ["period=202401"]
+
+    run("erase-expired --lake {lake} --cutoff 2025-01-01 --quarantine-by month")
+    assert lake.processed("SGD").read().isEmpty() and lake.quarantine.read().isEmpty()
+
+
+def test_a_command_leaves_no_intermediate_results(spark, run):
+    earlier = files_under(spark.conf.get("spark.checkpoint.dir"))
+    run("query --name repeated_postings --data {data}")
+    assert files_under(spark.conf.get("spark.checkpoint.dir")) == earlier
+
+
 def test_streams_run_once_over_what_has_arrived(spark, lake, run):
     run("stream-rates --lake {lake} --rate-job landed_rates --topic {rate_messages}")
     run("stream-ledger --lake {lake} --ledger-job daily_totals --ledger {ledger_entries}")
@@ -90,6 +110,8 @@ def test_streams_run_once_over_what_has_arrived(spark, lake, run):
     assert values_of(spark.read.parquet(lake.folder("processed_from_topic")), "deposit_sgd") == [None, 20.0]
     run("stream-opening-rates --lake {lake} --ledger {ledger_entries} --topic {rate_messages}")
     assert values_of(OpeningRateJoin(lake).result(), "status") == ["released", "waiting"]
+    run("follow-rates --lake {lake} --ledger {ledger_entries} --landings {rate_files}")
+    assert values_of(RateFollower(lake).result(), "deposit_sgd") == [8.0, 18.0]
 
 
 def test_a_query_is_shown_or_written(spark, lake, run, capsys):

@@ -6,9 +6,9 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfx.sinks import catalog
+from tallyfx.sinks import batch_log, catalog
 from tallyfx.sinks.distinct_log import DistinctLog
-from tallyfx.sinks.folders import Scratch, new_work_folder
+from tallyfx.sinks.folders import Scratch, materialize, new_work_folder, run_scope
 from tallyfx.sinks.layouts import by_date, by_day, by_hash, by_month, by_year_month_day
 from tallyfx.sinks.table import Table
 from tests.support.comparison import files_under, rows_of
@@ -100,6 +100,25 @@ def test_a_crawl_registers_each_partition_once_and_rewrites_nothing(spark, table
     assert files_under(table.path) == files
 
 
+def test_a_crawl_adds_new_columns_keeps_vanished_ones_and_refuses_another_type(spark, table):
+    def deliver(on, **columns):
+        notes((on + 2, "", on)).select("id").withColumns(columns).write.parquet(
+            f"{table.path}/txn_date={day(on)}", "overwrite"
+        )
+        return catalog.crawl(catalog.discover(spark, table.path), "evolving")
+
+    catalog.crawl(table, "evolving")
+    deliver(1, fee=F.lit(0.5))
+    deliver(2)
+    expected = [(3, None, 0.5), (4, None, None)]
+    assert rows_of(spark.sql("SELECT id, note, fee FROM evolving")) == expected
+    with pytest.raises(catalog.SchemaConflict, match="fee is both double and string"):
+        deliver(3, fee=F.lit("none"), tax=F.lit(1))
+    with pytest.raises(catalog.SchemaConflict, match="note is both string and int"):
+        deliver(3, note=F.lit(1), tax=F.lit(1))
+    assert rows_of(spark.table("evolving").drop("txn_date")) == expected
+
+
 def test_discovery_finds_nested_partitions_and_passes_over_an_empty_folder(spark, lake):
     table = lake.table("notes", SCHEMA, by_year_month_day("txn_date"))
     assert catalog.discover(spark, table.path) is None
@@ -115,6 +134,40 @@ def test_a_distinct_log_admits_each_key_once_even_when_a_batch_is_repeated(lake)
     assert stored(log) == [(1, "a"), (2, "b")]
 
 
+def test_many_batches_leave_a_bounded_number_of_files(lake, monkeypatch):
+    monkeypatch.setattr(batch_log, "SLOTS", 2)
+    log = DistinctLog(lake, "log", SCHEMA, "id", "txn_date")
+    for batch_id in (0, 1, 2, 2, 3, 4, 6):
+        log.admit(notes((0, "a", 1), (batch_id, "a", 1)), batch_id)
+        assert len(files_under(log.path)) <= 3
+    assert stored(log) == [(key, "a") for key in (0, 1, 2, 3, 4, 6)]
+
+
+def test_a_keyed_log_keeps_the_newest_row_of_each_key_through_folds_and_stops(lake, monkeypatch):
+    monkeypatch.setattr(batch_log, "SLOTS", 2)
+    log = batch_log.KeyedLog(lake, "log", SCHEMA, by_month("txn_date"), ["id"])
+    log.put(notes((1, "a", 1), (2, "b", 1), (3, "c", 40)), instead_of=notes())
+    log.put(notes((1, "moved", 40)), instead_of=notes((1, "", 1)))
+    log.put(notes(), instead_of=notes((2, "", 1), (3, "", 40)))
+    run_with_stops(lambda: log.put(notes((2, "back", 2), (1, "newest", 41)), instead_of=notes((1, "", 40))))
+    assert stored(log) == [(1, "newest"), (2, "back")]
+
+
+def test_a_refused_update_leaves_the_table_and_no_copy(table):
+    files = files_under(table.path)
+    with pytest.raises(Stopped):
+        table.update([f"txn_date={day(1)}"], lambda rows: rows.limit(1), verify=mock.Mock(side_effect=Stopped))
+    assert files_under(table.path) == files
+
+
+def test_materialized_rows_last_as_long_as_their_run(spark):
+    outside = materialize(notes((1, "a", 1)))
+    earlier = files_under(spark.conf.get("spark.checkpoint.dir"))
+    with run_scope():
+        assert materialize(outside).count() == 1
+    assert files_under(spark.conf.get("spark.checkpoint.dir")) == earlier
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     neighbour = Scratch(spark).save(notes((1, "a", 1)))
     with Scratch(spark) as scratch:
