@@ -9,7 +9,7 @@ from tallyfx.models import anomalies, categories, credit, currency_guess, demand
 from tallyfx.operators import payees
 from tallyfx.operators.accounts import applicant_histories
 from tallyfx.queries.shared import sgd_ledger, sgd_postings
-from tallyfx.sinks.folders import materialize, new_work_folder
+from tallyfx.sinks.folders import Scratch, materialize
 from tallyfx.sources.inputs import Inputs
 
 LABELS_BEFORE = date(2025, 3, 1)
@@ -19,7 +19,7 @@ LAST_MONTH = (date(2025, 6, 1), date(2025, 6, 30))
 def loan_default_model(spark: SparkSession, data_dir: str, train_before: date = LABELS_BEFORE) -> DataFrame:
     """Learn from the earlier loans how likely each later one is to default."""
     histories = materialize(applicant_histories(Inputs(spark, data_dir).applications(), sgd_postings(spark, data_dir)))
-    model_path = new_work_folder(spark, "credit-model")
+    model_path = Scratch.for_run(spark, "credit-model").path
     credit.train(histories.where(F.col("applied_on") < train_before), model_path)
     scored = credit.score(histories.where(F.col("applied_on") >= train_before), model_path)
     return scored.select("application_id", "account_id", "defaulted", "default_probability")
@@ -27,7 +27,7 @@ def loan_default_model(spark: SparkSession, data_dir: str, train_before: date =
 
 def categorize_transactions(spark: SparkSession, data_dir: str, train_before: date = LABELS_BEFORE) -> DataFrame:
     """Learn categories from the earlier hand-labelled postings, and assign one to every ledger row."""
-    inputs, model_path = Inputs(spark, data_dir), new_work_folder(spark, "category-model")
+    inputs, model_path = Inputs(spark, data_dir), Scratch.for_run(spark, "category-model").path
     labelled = F.col("category").isNotNull()
     label_use = (
         F.when(labelled & (F.col("txn_date") < train_before), "train")
