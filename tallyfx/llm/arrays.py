@@ -24,7 +24,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def row_hashes(columns: np.ndarray) -> np.ndarray:
     """One hash of each row, from one array per column."""
-    return reduce(lambda hashes, column: mix(hashes + column), columns.astype(np.uint64, copy=False), ODD)
+    return reduce(extended, columns.astype(np.uint64, copy=False), ODD)
+
+
+def extended(hashes: np.ndarray | np.uint64, column: np.ndarray) -> np.ndarray:
+    """The hashes of rows after one more column, by multiplicative hashing: their high bits are the well-mixed ones."""
+    return (hashes + column) * _FIRST
 
 
 def sort_order(keys: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """A read-only map from 64-bit hashes to rows of integers, as sorted arrays that workers map into memory.
 
-The map is cut into shards by hash, each written by one task. A shard holds its sorted keys, a directory of where the
-keys of each 16-bit prefix start, and for each key the number of its row among the shard's distinct rows. A key that
-keeps 32 bits beside that prefix takes five or six bytes with its row, and is mistaken about once in 10^8 lookups.
+The range of hashes is cut into shards, each written by one task. A shard holds its sorted keys, a directory of where
+the dozen or so keys of each prefix start, and for each key the number of its row among the shard's distinct rows. A key
+that keeps 32 bits beside its prefix takes five or six bytes with its row, and is mistaken in under one lookup in 10^8.
 """
 
 import uuid
@@ -17,7 +17,7 @@ from pyarrow import fs
 
 from tallyfx.llm.arrays import bounds_of, opens_run, row_hashes, runs, sort_order
 
-_PREFIX_BITS = 16
+_MAX_KEYS_PER_PREFIX = 16
 
 
 class _Shard(NamedTuple):
@@ -38,18 +38,19 @@ class HashArrays:
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """The shard that holds each key."""
-        return keys % self.shards
+        return (keys >> 1) // self._width
 
     def write(self, shard: int, keys: np.ndarray, rows: np.ndarray) -> None:
         """Store a shard from its sorted, distinct keys. The file appears whole, so a task may be repeated."""
-        order = sort_order(row_hashes(rows))
-        opens = opens_run(*rows[:, order])
+        order = sort_order(row_hashes(rows) >> 24)
+        opens = opens_run(*(field[order] for field in rows))
         numbers = np.empty(len(keys), np.min_scalar_type(opens.sum()))
         numbers[order] = np.cumsum(opens) - 1
-        prefixes, remainders = self._split(keys)
-        directory = bounds_of(np.bincount(prefixes, minlength=2**_PREFIX_BITS)).astype(np.int32)
+        prefix_bits = (len(keys) // _MAX_KEYS_PER_PREFIX).bit_length()
+        prefixes, remainders = self._split(keys, shard, prefix_bits)
+        directory = bounds_of(np.bincount(prefixes, minlength=2**prefix_bits)).astype(np.int32)
         distinct = rows[:, order[opens]].astype(np.min_scalar_type(rows.max(initial=0)))
-        arrays = _Shard(directory, remainders, numbers, distinct.ravel())
+        arrays = _Shard(directory, remainders, numbers, distinct.T.ravel())
         content = pa.table([pa.ListArray.from_arrays([0, len(array)], array) for array in arrays], _Shard._fields)
 
         system, path = _locate(self._path(shard))
@@ -60,28 +61,36 @@ class HashArrays:
         system.move(draft, path)
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key, and zeros for a key that is absent."""
-        shards = self.shard_of(keys)
-        order = sort_order(shards)
-        rows = np.zeros((self.field_count, len(keys)), np.int64)
-        for start, count in zip(*runs(shards[order])):
-            asked = order[start : start + count]
-            shard = _mapped(self._path(int(shards[asked[0]])))
-            found, positions = _search(shard, *self._split(keys[asked]))
-            rows[:, asked[found]] = shard.rows.reshape(self.field_count, -1)[:, shard.row_numbers[positions]]
-        return rows
+        """The row of each key, and zeros for a key that is absent. Each distinct key is searched once, in order."""
+        order = sort_order(keys)
+        opens = opens_run(keys[order])
+        distinct, which = keys[order[opens]], np.empty_like(order)
+        which[order] = np.cumsum(opens) - 1
+        shards, rows = self.shard_of(distinct), np.zeros((len(distinct), self.field_count), np.int64)
+        for start, count in zip(*runs(shards)):
+            shard = _mapped(self._path(number := int(shards[start])))
+            prefix_bits = (len(shard.directory) - 2).bit_length()
+            found, positions = _search(shard, *self._split(distinct[start : start + count], number, prefix_bits))
+            rows[start + found] = shard.rows.reshape(-1, self.field_count).take(shard.row_numbers[positions], axis=0)
+        return rows.take(which, axis=0).T
 
     def distinct_rows(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's distinct rows, and how many keys have each."""
         arrays = _mapped(self._path(shard))
-        return arrays.rows.reshape(self.field_count, -1).astype(np.int64), np.bincount(arrays.row_numbers)
+        return arrays.rows.reshape(-1, self.field_count).T.astype(np.int64), np.bincount(arrays.row_numbers)
 
     def _path(self, shard: int) -> str:
         return f"{self.folder}/{shard}.arrow"
 
-    def _split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        remainders = keys if self.whole_keys else (keys >> (32 - _PREFIX_BITS)).astype(np.uint32)
-        return (keys >> (64 - _PREFIX_BITS)).view(np.int64), remainders
+    @property
+    def _width(self) -> int:
+        """Half the number of hashes in a shard."""
+        return -(-(2**63) // self.shards)
+
+    def _split(self, keys: np.ndarray, shard: int, prefix_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        stretched = ((keys >> 1) - shard * self._width) * (2 * self.shards)
+        remainders = keys if self.whole_keys else (stretched >> (32 - prefix_bits)).astype(np.uint32)
+        return (stretched >> 1 >> (63 - prefix_bits)).view(np.int64), remainders
 
 
 def _search(shard: _Shard, prefixes: np.ndarray, remainders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

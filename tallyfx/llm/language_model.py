@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfx.llm.arrays import ODD, bounds_of, mix, ranges, row_hashes, runs, sort_order
+from tallyfx.llm.arrays import ODD, bounds_of, extended, ranges, row_hashes, runs, sort_order
 from tallyfx.llm.corpus import unwrapped, whole_text, wrapped
 from tallyfx.llm.hash_arrays import HashArrays
 from tallyfx.llm.parcels import PARCELS, pack, part_of, unpack
@@ -29,8 +29,8 @@ _UNKNOWN, _BEGIN, _FIRST_WORD = range(3)
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _BATCH_BYTES = 3 * 2**20
-_TEXT_BYTES_PER_SHARD = 4 * 2**20
-_NGRAM_SHARDS_PER_WORD_SHARD = 8
+_TEXT_BYTES_PER_SHARD = 6 * 2**20
+_NGRAM_SHARDS_PER_WORD_SHARD = 6
 
 _TOTALS = pa.schema({"tokens": pa.int64(), "types": pa.int64()})
 _SPECTRUM = pa.schema({"order": pa.int64(), "times": pa.int64(), "ngrams": pa.int64(), "total": pa.int64()})
@@ -79,15 +79,15 @@ class KneserNeyModel:
     def _probabilities(self, sequence: np.ndarray) -> np.ndarray:
         """The probability of each token after those before it, interpolated from the uniform distribution upward."""
         probabilities = np.full(len(sequence), 1 / (self.vocabulary_size + 1))
-        context, context_keys = self.root, ODD
+        context, context_keys = np.array(self.root)[:, None], ODD
         for table, discounts in zip(self.ngrams, self.discounts):
-            keys = mix(context_keys + sequence)
-            counts, *as_context = table.look_up(keys)
-            total, *followers = context
-            own = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
-            freed = sum(discount * distinct for discount, distinct in zip(discounts, followers))
+            keys = extended(context_keys, sequence)
+            rows = table.look_up(keys)
+            own = rows[0] - np.array([0, *discounts])[np.minimum(rows[0], 3)]
+            total = np.roll(context[0], 1)
+            freed = np.roll(sum(discount * distinct for discount, distinct in zip(discounts, context[1:])), 1)
             probabilities = np.where(total > 0, (own + freed * probabilities) / np.maximum(total, 1), probabilities)
-            context, context_keys = [np.roll(field, 1) for field in as_context], np.roll(keys, 1)
+            context, context_keys = rows[1:], np.roll(keys, 1)
         return probabilities
 
 
@@ -197,7 +197,7 @@ def _store_ngrams(tables: tuple[HashArrays, ...], parcels: pa.Table) -> pa.Table
 
 def _contribute(table: HashArrays, ngrams: np.ndarray, amounts: list[np.ndarray], first_field: int = 0) -> pa.Table:
     """Parcels that add amounts to consecutive fields of n-grams. Sorted by their first word they compress better."""
-    ngrams, sums = _summed(sort_order(ngrams[0] << 32 | row_hashes(ngrams) >> 32), ngrams, amounts)
+    ngrams, sums = _summed(sort_order(ngrams[0] << 21 | row_hashes(ngrams) >> 43), ngrams, amounts)
     fields = [np.zeros(ngrams.shape[1], np.uint8)] * table.field_count
     fields[first_field : first_field + len(sums)] = sums
     return pack(table.shard_of(row_hashes(ngrams)), [*ngrams, *fields])
