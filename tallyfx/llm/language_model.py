@@ -21,7 +21,7 @@ from tallyfx.llm.hash_arrays import HashArrays
 from tallyfx.llm.parcels import PARCELS, pack, part_of, unpack
 from tallyfx.llm.tasks import per_batch, per_group, per_text
 from tallyfx.llm.words import Words, in_portions, spaced_words
-from tallyfx.sinks.folders import Scratch, full_uri, new_work_folder
+from tallyfx.sinks.folders import Scratch, full_uri, matching_paths
 
 _END_MARK = np.uint64(1)
 _UNKNOWN, _BEGIN, _FIRST_WORD = range(3)
@@ -94,13 +94,16 @@ class KneserNeyModel:
 def train_kneser_ney(docs: DataFrame, order: int = 3, folder: str | None = None) -> KneserNeyModel:
     """Count a model from the ``text`` of all rows and store it in a folder that every executor can reach.
 
-    The default is a new folder under ``spark.checkpoint.dir``. Repeated rows count as often as they occur, and a null
-    text is an empty one. A model of no rows gives every text probability 1.
+    The folder must be new, since workers keep its files mapped. The default lies under ``spark.checkpoint.dir`` and
+    lasts as long as the enclosing ``run_scope``. Repeated rows count as often as they occur, and a null text is an
+    empty one. A model of no rows gives every text probability 1.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
-    folder = full_uri(spark, folder or new_work_folder(spark, "language-model"))
+    folder = full_uri(spark, folder or Scratch.for_run(spark, "language-model").path)
+    if matching_paths(spark, folder, "*"):
+        raise FileExistsError(f"{folder} is not empty")
     shards = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // _TEXT_BYTES_PER_SHARD + 1
     words = HashArrays(f"{folder}/words", shards // _NGRAM_SHARDS_PER_WORD_SHARD + 1, 2, whole_keys=True)
     ngrams = tuple(HashArrays(f"{folder}/{n}-grams", shards, 1 if n == order else 5) for n in range(1, order + 1))

@@ -78,6 +78,8 @@ def test_a_model_of_nothing_knows_nothing(spark, tmp_path):
     scored = model.score(documents(spark, [(1, "two words")]))
     assert rows_of(scored, "n_tokens", "n_known", "base_score", "score") == [(3, 0, 0.0, 0.0)]
     assert model.score(documents(spark, [])).count() == 0
+    with pytest.raises(FileExistsError):
+        train_kneser_ney(documents(spark, []), folder=str(tmp_path / "a model"))
 
 
 def test_the_report_learns_only_from_its_training_folds(spark, data_root):
