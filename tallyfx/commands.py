@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfx import schemas
 from tallyfx.operators.controls import BALANCED, control_totals
@@ -179,7 +180,8 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 
 def _read(lake: Lake, path: str, schema: str = schemas.LEDGER_ENTRIES) -> DataFrame:
-    return lake.spark.read.schema(schema).parquet(path)
+    """The declared columns alone, whatever else the folder is partitioned by."""
+    return lake.spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
 
 
 def _stored_table(spark: SparkSession, folder: str) -> Table:

@@ -54,6 +54,9 @@ def test_csv_files_are_imported_once_whatever_their_age_and_feed_the_loads(lake,
     run("daily --lake {lake} --ledger {lake}/imported/ledger --run-date 2024-01-01")
     assert rows_of(lake.processed().read(), "txn_id", "chq_no", "value_date") == [(1, 7, day(2)), (2, 7, day(2))]
     assert values_of(DeliveryImport(lake).quarantine.read(), "corrupt_line") == ["9,1,20"] * 2
+    run("validate --lake {lake} --ledger {lake}/imported/ledger")
+    run("load-bronze --lake {lake} --table from_deliveries")
+    assert values_of(lake.bronze.read(), "txn_id") == [1, 2]
 
 
 def test_validation_hands_over_to_bronze(spark, run):
