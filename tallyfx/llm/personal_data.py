@@ -86,13 +86,15 @@ def spans_in(text: str) -> list[Span]:
 
 
 def redacted(text: str) -> str:
-    """A text with placeholders for its identifiers."""
-    pieces, read = [], 0
-    for span in sorted(spans_in(text), key=lambda span: (span.start, -span.end)):
-        if span.start >= read:
-            pieces += text[read : span.start], f"<{span.kind.upper()}>"
-        read = max(read, span.end)
-    return "".join([*pieces, text[read:]])
+    """A text with placeholders for its identifiers, also for those that ran together with a neighbour before."""
+    while spans := spans_in(text):
+        pieces, read = [], 0
+        for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+            if span.start >= read:
+                pieces += text[read : span.start], f"<{span.kind.upper()}>"
+            read = max(read, span.end)
+        text = "".join([*pieces, text[read:]])
+    return text
 
 
 def _detect(text: str) -> Iterator[tuple[str, int, int]]:

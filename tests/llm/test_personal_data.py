@@ -85,6 +85,10 @@ def test_prose_is_left_alone(text):
     assert not spans_in(text)
 
 
+def test_a_number_that_a_redaction_lays_bare_is_redacted_too():
+    assert redacted("4111111111111111 1.2.3.4") == "<CARD> <IP>"
+
+
 def test_offsets_survive_growing_shrinking_and_deleting_edits():
     def first(_):
         return [Edit(0, 1, ""), Edit(1, 2, "BBB"), Edit(3, 6, "-")]
