@@ -1,10 +1,12 @@
 """Many small records of integers as a few Spark rows, for steps that shuffle a record per word or per window.
 
 A Spark row costs some forty bytes and a microsecond. A parcel holds all records that one batch sends to one ``part``,
-and a large parcel is compressed byte position by byte position, which brings a record down to a few bytes.
+and a large parcel is compressed byte position by byte position, which brings a record down to a few bytes. Its first
+field is kept as differences, so records that come sorted by that field take the least.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +23,13 @@ _MIN_COMPRESSED_RECORDS = 256
 def pack(parts: np.ndarray, fields: Sequence[np.ndarray]) -> pa.Table:
     """One parcel for each part, from the part of each record and one array of non-negative integers per field."""
     order = sort_order(parts)
-    parts, fields = parts[order].astype(np.int64), [field[order].astype("<u8", copy=False) for field in fields]
-    starts, counts = runs(parts)
-    large = counts >= _MIN_COMPRESSED_RECORDS
-    return pa.concat_tables(
-        pa.table([parts[starts[chosen]], large[chosen], encode(fields, starts[chosen], counts[chosen])], schema=PARCELS)
-        for chosen, encode in ((large, _compressed), (~large, _plain))
-    )
+    starts, counts = runs(parts[order])
+    large, tables = counts >= _MIN_COMPRESSED_RECORDS, []
+    for chosen, encode in ((large, _compressed), (~large, _plain)):
+        records = order[ranges(starts[chosen], counts[chosen])]
+        encoded = encode([field[records].astype("<u8", copy=False) for field in fields], bounds_of(counts[chosen]))
+        tables.append(pa.table([parts[order[starts[chosen]]].astype(np.int64), large[chosen], encoded], schema=PARCELS))
+    return pa.concat_tables(tables)
 
 
 def unpack(parcels: pa.Table, field_count: int) -> np.ndarray:
@@ -40,7 +42,9 @@ def unpack(parcels: pa.Table, field_count: int) -> np.ndarray:
         planes = np.frombuffer(decompressor.decompress(parcel[field_count:]), np.uint8).reshape(widths.sum(), -1)
         records = np.zeros((field_count, planes.shape[1], 8), np.uint8)
         records[np.repeat(np.arange(field_count), widths), :, ranges(0, widths)] = planes
-        pieces.append(records.view("<u8")[:, :, 0])
+        fields = records.view("<u8")[:, :, 0]
+        np.cumsum(fields[0], out=fields[0])
+        pieces.append(fields)
     return np.concatenate(pieces, axis=1, out=np.empty((field_count, sum(piece.shape[1] for piece in pieces)), "<u8"))
 
 
@@ -49,21 +53,22 @@ def part_of(parcels: pa.Table) -> int:
     return parcels["part"][0].as_py()
 
 
-def _plain(fields: list[np.ndarray], starts: np.ndarray, counts: np.ndarray) -> pa.Array:
-    chosen = ranges(starts, counts)
-    records = np.column_stack([field[chosen] for field in fields])
-    offsets = (8 * len(fields) * bounds_of(counts)).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(records)])
+def _plain(fields: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
+    offsets, records = (8 * len(fields) * bounds).astype(np.int32), np.column_stack(fields)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(records)])
 
 
-def _compressed(fields: list[np.ndarray], starts: np.ndarray, counts: np.ndarray) -> pa.Array:
+def _compressed(fields: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
+    steps = np.diff(fields[0], prepend=np.uint64(0))
+    steps[bounds[:-1]] = fields[0][bounds[:-1]]
+    fields = [steps, *fields[1:]]
     widths = [(int(field.max(initial=1)).bit_length() + 7) // 8 for field in fields]
     planes = [field.view(np.uint8)[byte::8].copy() for field, width in zip(fields, widths) for byte in range(width)]
     compressor, parcels = zstandard.ZstdCompressor(level=1), []
-    for start, count in zip(starts.tolist(), counts.tolist()):
-        stream, blocks = compressor.compressobj(size=count * len(planes)), [bytes(widths)]
+    for start, end in pairwise(bounds.tolist()):
+        stream, blocks = compressor.compressobj(size=(end - start) * len(planes)), [bytes(widths)]
         for plane in planes:
             # A block of its own gives each byte position its own entropy code.
-            blocks += stream.compress(plane[start : start + count]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            blocks += stream.compress(plane[start:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         parcels.append(b"".join([*blocks, stream.flush()]))
     return pa.array(parcels, pa.binary())
