@@ -37,7 +37,8 @@ def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pyarrow.Table:
 
 
 def frame(schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
-    return SparkSession.active().createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
+    # The active session is whichever made a DataFrame last, which may be a stream's or another test's own.
+    return SparkSession.builder.getOrCreate().createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def evaluate(expression: Column, values: Iterable, kind: str = "STRING") -> list:
