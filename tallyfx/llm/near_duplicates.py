@@ -29,7 +29,7 @@ from tallyfx.llm.parcels import PARCELS, pack, unpack
 from tallyfx.llm.tasks import per_batch, per_group
 from tallyfx.llm.words import in_portions
 from tallyfx.operators.graph import connected_components
-from tallyfx.operators.skew import broadcast_if_small, salted_join
+from tallyfx.operators.skew import broadcast_if_small, lookup_join, salted_join
 from tallyfx.sinks.folders import Scratch, materialize
 
 _SKETCHES = pa.schema(
@@ -96,7 +96,7 @@ class _Join:
             members = scratch.save(self._circles(nodes, scratch))
             needed = nodes.join(members, "node", "left_semi").drop("digest")
             contents = scratch.save(self._contents(scratch.save(needed), texts))
-            links = scratch.save(self._link_blocks(members, contents))
+            links = scratch.save(self._link_blocks(members, contents, scratch))
             links = links.unionByName(self._link_across_blocks(links, contents, scratch))
             ends = F.greatest("node", "root").alias("high"), F.least("node", "root").alias("low")
             edges = scratch.save(links.where(F.col("node") != F.col("root")).select(*ends).distinct())
@@ -135,12 +135,13 @@ class _Join:
         weight = F.least(F.greatest(F.octet_length("text"), least), most)
         return nodes.join(wanted, IDENTITY).drop(*IDENTITY).withColumn("weight", weight.cast("long"))
 
-    def _link_blocks(self, members: DataFrame, contents: DataFrame) -> DataFrame:
+    def _link_blocks(self, members: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
         circles = members.join(contents.select("node", "weight"), "node").groupBy("centre").agg(_blocks("blocks"))
         blocks = F.when(F.col("node") == F.col("centre"), _all_of("blocks")).otherwise(_one_of("blocks"))
-        dealt = salted_join(members, circles, ["centre"], ["node"]).withColumn("block", F.explode(blocks))
-        dealt = dealt.select("centre", "node", "block", (F.col("blocks") > 1).alias("is_cut"))
-        return per_group(dealt.join(contents, "node"), ["centre", "block"], self._link, _LINKS)
+        cut = scratch.save(circles.where("blocks > 1"))
+        dealt = lookup_join(members, cut, ["centre"], ["node"], "left").fillna({"blocks": 1})
+        dealt = dealt.select("centre", "node", F.explode(blocks).alias("block"), (F.col("blocks") > 1).alias("is_cut"))
+        return self._link_each(dealt.join(contents, "node"))
 
     def _link_across_blocks(self, links: DataFrame, contents: DataFrame, scratch: Scratch) -> DataFrame:
         in_cut_circles = links.where(F.isnotnull("extra") & (F.col("node") != F.col("centre")))
@@ -153,20 +154,26 @@ class _Join:
         counts = per_group(dealt, ["part"], _count_own_shingles, _OWN_COUNTS)
         own = counts.groupBy("centre", "node").agg(F.sum("n_own").alias("n_own"))
         members = in_cut_circles.select("centre", "node", "n_shingles", "weight", is_loose.alias("is_loose"))
-        smallest = members.groupBy("centre").agg(F.min("n_shingles").alias("smallest"))
-        members = salted_join(members, smallest, ["centre"], ["node"]).join(own, ["centre", "node"], "left")
+        smallest = scratch.save(members.groupBy("centre").agg(F.min("n_shingles").alias("smallest")))
+        members = lookup_join(members, smallest, ["centre"], ["node"]).join(own, ["centre", "node"], "left")
         # A partner shares no shingle that is the node's own, and is no smaller than what it shares.
         shared = F.col("n_shingles") - F.zeroifnull("n_own")
         may_link = suffices(shared, F.col("n_shingles") + F.greatest(shared, "smallest"), self.similarity)
         members = scratch.save(members.where(may_link))
 
         grids = members.groupBy("centre").agg(_blocks("rows", F.col("is_loose")), _blocks("columns")).where("rows > 0")
-        members = salted_join(members, grids, ["centre"], ["node"])
+        members = lookup_join(members, scratch.save(grids), ["centre"], ["node"])
         along_row = F.transform(_all_of("columns"), lambda column: _one_of("rows")[0] * F.col("columns") + column)
         down_column = F.transform(_all_of("rows"), lambda row: row * F.col("columns") + _one_of("columns")[0])
         tiles = F.when(F.col("is_loose"), F.array_union(along_row, down_column)).otherwise(down_column)
         tiled = members.select("centre", "node", F.explode(tiles).alias("block"), F.lit(False).alias("is_cut"))
-        return per_group(tiled.join(contents, "node"), ["centre", "block"], self._link, _LINKS)
+        return self._link_each(tiled.join(contents, "node"))
+
+    def _link_each(self, blocks: DataFrame) -> DataFrame:
+        """A circle's blocks go to tasks in turn. Dealt by hash, several full ones would often meet in one."""
+        tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = blocks.withColumn("task", F.pmod(F.hash("centre") + F.col("block"), tasks).cast("int"))
+        return per_group(dealt.repartitionById(tasks, "task"), ["task", "centre", "block"], self._link, _LINKS)
 
     def _link(self, block: pa.Table) -> pa.Table:
         """Each node with the ``root`` of its group; in a cut circle also its shingles beyond the centre's."""
