@@ -135,6 +135,7 @@ def train_language_identifier(
             for side, sign in zip(contest, (1, -1))
         ]
         entered = examples.select("features", "values", F.inline(F.array_compact(F.array(*roles))))
+        entered = entered.repartitionById(len(sides), "machine")
         for machine, fitted in per_group(entered, ["machine"], partial(_fit, penalty), _MACHINES).collect():
             weights[machine] = np.frombuffer(fitted, np.float32)
     return LanguageIdentifier(members, weights)
