@@ -9,47 +9,50 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfx.llm.corpus import whole_text
+from tallyfx.operators.skew import Blocks
 
 _OPEN_ROLE, _OPEN_TEXT, _CLOSE = "<role>", "</role><turn>", "</turn>\n"
 _TURN = f"(?s){_OPEN_ROLE}(.*?){_OPEN_TEXT}(.*?){_CLOSE}"
-_MIN_EXAMPLES_PER_BATCH = 8
 
 
 def prefix_target_examples(
-    turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False, turns_per_row: int = 1024
 ) -> DataFrame:
     """One example per turn of the trained role: all turns before it as context, and that reply alone under the loss.
 
-    Columns: ``conv_id``; ``n_turns``, the turns in the example; its ``text``; ``loss_start`` and ``loss_end``, the code
-    points of the reply; and ``is_last``, true for the example that holds the whole conversation. Turns after the last
-    reply train nothing and are left out, unless ``keep_unanswered`` adds an example with an empty loss for them.
+    Columns: ``conv_id``; ``n_turns``, the turns in the example; ``part``; ``text``; ``loss_start`` and ``loss_end``,
+    the code points of the reply; and ``is_last``, true for the example that holds the whole conversation. Turns after
+    the last reply train nothing and are left out, unless ``keep_unanswered`` adds an example with an empty loss.
+
+    An example is one row, with part 0, unless it has more than ``turns_per_row`` turns. It then goes on in further
+    parts, of which the last has the loss. So no row and no task holds all of an endless conversation, although its
+    examples together still grow with the square of its length.
 
     Turns go by ``turn``, null last, and ties by role and text. A repeated row is a turn of its own. A null text or role
     is empty, the rows with a null ``conv_id`` form one conversation, and other columns are ignored.
-
-    An example holds its conversation so far, so one conversation must fit a row, and its examples together grow with
-    the square of its length. They are dealt out in batches, so that many tasks write those of a long conversation.
     """
-    conversations = _transcripts(turns, trained_role)
-    is_last = F.col("end") == F.col("length")
-    targets = F.filter("marks", lambda mark: mark.is_reply | (F.lit(keep_unanswered) & (mark.end == F.col("length"))))
-    conversations = conversations.withColumn("marks", targets)
-
-    count = F.size("marks")
-    step = F.greatest(F.ceil(F.sqrt(count)).cast("int"), F.lit(_MIN_EXAMPLES_PER_BATCH))
-    firsts = F.when(count > 0, F.sequence(F.lit(1), count, step))
-    batches = conversations.withColumn("first", F.explode(firsts)).withColumn("marks", F.slice("marks", "first", step))
-    needed = F.substring("transcript", 1, F.element_at("marks", -1).end).alias("transcript")
-    dealt = batches.select("conv_id", "first", "length", "marks", needed).repartition("conv_id", "first")
-
+    parts = _parts(turns, trained_role, turns_per_row)
+    targets = parts.select("*", F.inline("marks")).where(F.col("is_reply") | (F.col("is_last") & keep_unanswered))
     loss_end = F.col("end") - len(_CLOSE)
-    return dealt.select("*", F.inline("marks")).select(
+    endings = targets.select(
         "conv_id",
         "n_turns",
+        "part",
         F.substring("transcript", 1, F.col("end")).alias("text"),
         F.when(F.col("is_reply"), loss_end - F.col("text_length")).otherwise(loss_end).alias("loss_start"),
         loss_end.alias("loss_end"),
-        is_last.alias("is_last"),
+        "is_last",
+    )
+
+    # One part meets the targets of one later part under each key. A struct joins although its conv_id is null.
+    meeting = F.struct("conv_id", "part", "later").alias("meeting")
+    offered = parts.where("part < last_part").withColumn("later", F.explode(F.expr("sequence(part + 1, last_part)")))
+    wanted = targets.where("part > 0").withColumnRenamed("part", "later")
+    wanted = wanted.withColumn("part", F.explode(F.expr("sequence(0, later - 1)")))
+    contexts = wanted.select(meeting, "n_turns", "is_last").join(offered.select(meeting, "transcript"), "meeting")
+    no_loss = F.lit(0), F.lit(0)
+    return endings.union(
+        contexts.select("meeting.conv_id", "n_turns", "meeting.part", "transcript", *no_loss, "is_last")
     )
 
 
@@ -76,18 +79,24 @@ def trained_text() -> Column:
     return unescaped(F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start")))
 
 
-def _transcripts(turns: DataFrame, trained_role: str) -> DataFrame:
-    """Each conversation formatted once, with its ``length`` and with ``marks`` that say where each turn ends."""
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    rows = rows.withColumns({"n_turns": F.count("*").over(so_far), "body": escaped(F.col("text"))})
+def _parts(turns: DataFrame, trained_role: str, turns_per_row: int) -> DataFrame:
+    """Each ``part`` of a conversation formatted once as a ``transcript``, with ``marks`` for where its turns end."""
+    place = F.isnull("turn").alias("unplaced"), F.zeroifnull("turn").alias("turn")
+    rows = turns.select("conv_id", *place, whole_text("role").alias("role"), whole_text().alias("text"))
+    blocks = Blocks(rows, ["conv_id"], ["unplaced", "turn", "role", "text"])
+    rows = blocks.overall(blocks.running(blocks.rows, n_turns=(F.sum, F.lit(1))), all_turns=(F.sum, F.lit(1)))
+    counts = {"part": F.col("n_turns"), "last_part": F.col("all_turns")}
+    numbers = {name: F.floor((count - 1) / turns_per_row) for name, count in counts.items()}
     formatted = F.concat(F.lit(_OPEN_ROLE), escaped(F.col("role")), F.lit(_OPEN_TEXT), "body", F.lit(_CLOSE))
-    rows = rows.withColumn("formatted", formatted).withColumn("end", F.sum(F.length("formatted")).over(so_far))
-    is_reply = F.col("role") == trained_role
-    mark = F.struct("n_turns", "end", F.length("body").alias("text_length"), is_reply.alias("is_reply"))
-    return rows.groupBy("conv_id").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "formatted"))).formatted, "").alias("transcript"),
-        F.max("end").alias("length"),
-        F.sort_array(F.collect_list(mark)).alias("marks"),
+    is_reply, is_last = F.col("role") == trained_role, F.col("n_turns") == F.col("all_turns")
+    mark = F.struct(
+        "n_turns", "end", F.length("body").alias("text_length"), is_reply.alias("is_reply"), is_last.alias("is_last")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("n_turns", "formatted")))
+    return (
+        rows.withColumns({**numbers, "body": escaped(F.col("text"))})
+        .withColumn("formatted", formatted)
+        .withColumn("end", F.sum(F.length("formatted")).over(Window.partitionBy("conv_id", "part").orderBy("n_turns")))
+        .groupBy("conv_id", *numbers)
+        .agg(F.array_join(in_order.formatted, "").alias("transcript"), F.collect_list(mark).alias("marks"))
     )
