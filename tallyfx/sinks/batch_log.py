@@ -40,7 +40,7 @@ class BatchLog:
         slot, is_earlier = batch_id % SLOTS + 1, F.col("batch_id") < batch_id
         placed = _placed(rows, batch_id, slot)
         if not matching_paths(self.table.spark, self.path, "*/" * len(self.layout.columns) + f"slot={slot}"):
-            self.table.replace(placed)
+            self.table.append(placed)
             return
         with Scratch(self.table.spark) as scratch:
             # The rows may be computed from files that folding replaces.

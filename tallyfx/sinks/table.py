@@ -65,6 +65,10 @@ class Table:
         """Replace the whole table."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as new files. Unlike the other writes, this one doubles its rows when it is repeated."""
+        self._write(rows, "append")
+
     def replace(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
         """Replace the partitions that the rows fall in and keep the others.
 
@@ -97,7 +101,7 @@ class Table:
         placed, clashes = self._with_partition_columns(rows), self.layout.folder_name().isin(clashing)
         self.update(clashing, lambda stored: stored.join(rows, list(keys), "left_anti"), placed.where(clashes))
         if len(clashing) < len(touched):
-            self._write(placed.where(~clashes), "append")
+            self.append(placed.where(~clashes))
 
     def delete(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Rewrite the rows' partitions without the stored rows that have their keys."""
