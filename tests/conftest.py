@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[8]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
