@@ -10,7 +10,9 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import unquote
 
 
 class Edit(NamedTuple):
@@ -40,26 +42,53 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+# What is said instead when a number is read aloud.
+_DIGITS |= {"oh": "0", "nought": "0", "zwo": "2"}
+_TIMES = {"double": 2, "triple": 3}
 _DIGIT_NAME = rf"\b(?:{'|'.join(_DIGITS)})\b"
 
-MAY_HOLD_IDENTIFIER = rf"[0-9@\[({{<]|[^\x00-\x7F\xC0-\xFF]|\bdot\b|{_DIGIT_NAME}"
+# The two signs with their German, French and Spanish names, and common endings of domains.
+_AT_SIGN, _DOT_SIGN = "@|ät|klammeraffe|arobase|arroba", r"\.|punkt|point|punto"
+_ENDING = r"(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es)\b"
+# English determiners. One of these after "at" starts a phrase, not a domain.
+_DETERMINER = re.compile(r"(?:a|an|the|this|that|each|every|any|some|another|my|your|his|her|its|our|their)\s", re.I)
+
+_BLANK = r"[ \t\r\n]"
+_GAP = rf"{_BLANK}{{1,3}}"
+_OPEN, _CLOSE = rf"{_BLANK}{{0,3}}[\[({{<] ?", rf" ?[\])}}>]{_BLANK}{{0,3}}"
+_MARKED_AT = rf"{_OPEN}(?:at|{_AT_SIGN}){_CLOSE}|{_GAP}(?:{_AT_SIGN}){_GAP}|(?-i:(?<=[a-z]) AT (?=[a-z]))"
+_BARE_AT = rf"{_GAP}at{_GAP}|_at_|-at-"
+_MARKED_DOT = rf"{_OPEN}(?:dot|{_DOT_SIGN}){_CLOSE}|{_GAP}dot{_GAP}|_dot_|-dot-"
+_LOOSE_DOT = rf" (?:{_DOT_SIGN}) "
+_HIDDEN_DOT = rf"{_MARKED_DOT}|{_LOOSE_DOT}(?={_ENDING})|(?<=[0-9]){_LOOSE_DOT}(?=[0-9])"
+
+MAY_HOLD_IDENTIFIER = (
+    rf"[0-9&\[({{<]|[^\x00-\x7F\xC0-\xFF]|{_AT_SIGN}|(?-i: AT )|\bdot\b|_dot_|{_LOOSE_DOT}{_ENDING}|{_DIGIT_NAME}"
+)
 """A text in which this pattern, ignoring case, finds nothing has neither a digit nor an @ after any transducer."""
 
-_OPEN, _CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
-_MARKED_AT = rf"{_OPEN}(?:at|@){_CLOSE}| @ "
-_HIDDEN_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}| dot "
-_DOMAIN = re.compile(rf"[a-z0-9-]{{1,63}}(?:(?:{_HIDDEN_DOT}|\.)[a-z0-9-]{{1,63}}){{1,8}}", re.IGNORECASE)
-_ANY_AT = re.compile(rf"(?<=[a-z0-9])(?:(?P<marked>{_MARKED_AT})|(?P<bare> at )|@)", re.IGNORECASE)
-_DOT = re.compile(rf"(?<=[a-z0-9])(?:{_HIDDEN_DOT})(?=[a-z0-9])", re.IGNORECASE)
+_ESCAPE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus|nbsp);|%(?:40|2[BbEe])")
+_SPACED_OUT = re.compile(r"\b[a-z0-9](?: [a-z0-9._+@-](?!\w)){5,}+", re.IGNORECASE)
+
+_DOMAIN = re.compile(rf"[a-z0-9-]{{1,63}}?(?:(?:{_HIDDEN_DOT}|\.)[a-z0-9-]{{1,63}}){{1,8}}", re.IGNORECASE)
+_ANY_AT = re.compile(rf"(?<=[a-z0-9])(?![a-z0-9])(?:(?P<marked>{_MARKED_AT})|(?P<bare>{_BARE_AT})|@)", re.IGNORECASE)
+_DOT = re.compile(rf"(?<=[a-z0-9])(?![a-z0-9])(?:{_HIDDEN_DOT})(?=[a-z0-9])", re.IGNORECASE)
 
-_NUMBER_PART = re.compile(rf"{_DIGIT_NAME}|[0-9]+", re.IGNORECASE)
+_NUMBER_PART = re.compile(rf"\b(?:(?:{'|'.join(_TIMES)}) )?{_DIGIT_NAME}|[0-9]+", re.IGNORECASE)
+_SEPARATOR = rf"{_MARKED_DOT}|{_LOOSE_DOT}|[ ().-]{{1,3}}|(?<![0-9]), (?![0-9])"
 _NUMBER = re.compile(
-    rf"(?P<plus>\bplus )?(?:{_NUMBER_PART.pattern})(?:(?:{_HIDDEN_DOT}|[ ().-]{{1,3}})(?:{_NUMBER_PART.pattern}))*+",
+    rf"(?:\b|(?=[0-9]))(?P<plus>plus )?(?:{_NUMBER_PART.pattern})(?:(?:{_SEPARATOR})(?:{_NUMBER_PART.pattern}))*+",
     re.IGNORECASE,
 )
 _LETTERS_IN_NUMBER = re.compile(r"[0-9]([OoIl]{1,3})(?=[0-9]|[ .-][0-9])")
 
 
+def escapes(text: str) -> Iterator[Edit]:
+    """HTML's ``&#64;``, a URL's ``%40`` and their like become the characters that they stand for."""
+    if "&" in text or "%" in text:
+        yield from (Edit(*found.span(), unescape(unquote(found[0]))) for found in _ESCAPE.finditer(text))
+
+
 def homoglyphs(text: str) -> Iterator[Edit]:
     """Wide, styled and foreign forms of ASCII characters become ASCII, and invisible characters go."""
     if not text.isascii():
@@ -68,18 +97,28 @@ def homoglyphs(text: str) -> Iterator[Edit]:
             yield from (Edit(at, at + 1, folds[text[at]]) for at in range(*run.span()) if text[at] in folds)
 
 
+def spaced_letters(text: str) -> Iterator[Edit]:
+    """``j o @ x . o r g`` loses its spaces."""
+    if " @ " in text:
+        for run in _SPACED_OUT.finditer(text):
+            if "@" in run[0]:
+                yield from (Edit(at, at + 1, "") for at in range(run.start() + 1, run.end(), 2))
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """``plus one five five`` becomes ``+155``. A single name that merely stands before or after figures is prose."""
+    """``plus one double five`` becomes ``+155``. A single name before or after figures is prose."""
     for number in _NUMBER.finditer(text):
         parts = list(_NUMBER_PART.finditer(text, *number.span()))
-        digits = [_DIGITS.get(part[0].lower()) for part in parts]
+        spoken = (part[0].lower().rpartition(" ") for part in parts)
+        digits = [_TIMES.get(times, 1) * _DIGITS.get(name, "") for times, _, name in spoken]
         if number["plus"]:
             yield Edit(*number.span("plus"), "+")
         if any(digits[1:-1]) or len(digits) > 1 and digits[0] and (digits[-1] or number["plus"]):
             for index, (part, digit) in enumerate(zip(parts, digits)):
                 if digit:
-                    joins = index and digits[index - 1] and text[parts[index - 1].end() : part.start()] in (" ", "-")
-                    yield Edit(part.start() - 1 if joins else part.start(), part.end(), digit)
+                    previous = parts[index - 1].end() if index and digits[index - 1] else part.start()
+                    joins = text[previous : part.start()] in (" ", "-", ", ")
+                    yield Edit(previous if joins else part.start(), part.end(), digit)
 
 
 def letter_digits(text: str) -> Iterator[Edit]:
@@ -90,21 +129,28 @@ def letter_digits(text: str) -> Iterator[Edit]:
 def hidden_ats(text: str) -> Iterator[Edit]:
     """``[at]`` and its like become ``@`` before a domain.
 
-    A bare ``at`` is mostly prose. It counts only before a domain with a hidden dot that isn't itself a mailbox's name.
+    A bare ``at`` is mostly prose. It counts only before a domain with a hidden dot that is neither a mailbox's name
+    nor a phrase such as "the dot com".
     """
     for found in _ANY_AT.finditer(text):
         if found.lastgroup and (domain := _DOMAIN.match(text, found.end())):
             further = _ANY_AT.match(text, domain.end())
-            if found["marked"] or _DOT.search(domain[0]) and not (further and _DOMAIN.match(text, further.end())):
+            is_no_domain = _DETERMINER.match(domain[0]) or further and _DOMAIN.match(text, further.end())
+            if found["marked"] or _DOT.search(domain[0]) and not is_no_domain:
                 yield Edit(*found.span(), "@")
 
 
 def hidden_dots(text: str) -> Iterator[Edit]:
-    """``dot``, ``(dot)`` and ``[.]`` become ``.`` between letters or digits."""
+    """``dot``, ``(dot)`` and ``[.]`` become ``.`` between letters or digits.
+
+    ``point`` and a full stop between spaces are mostly prose. They count only between digits or before a common ending.
+    """
     return (Edit(*found.span(), ".") for found in _DOT.finditer(text))
 
 
-TRANSDUCERS: tuple[Transducer, ...] = (homoglyphs, spelled_digits, letter_digits, hidden_ats, hidden_dots)
+TRANSDUCERS: tuple[Transducer, ...] = (
+    escapes, homoglyphs, spaced_letters, spelled_digits, letter_digits, hidden_ats, hidden_dots
+)
 
 
 class Normalized:

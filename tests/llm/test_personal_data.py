@@ -39,7 +39,9 @@ def plain_spans(text):
 
 
 FRAGMENTS = [
-    *"a_@.- +(1Ｏ２\u200b⑩", "b.c", "1.2.", "256", "0007", "4111111111111111", " at ", " dot ", "[at]", "one ", "plus "
+    *"a_@.- +(1Ｏ２\u200b⑩", "b.c", "1.2.", "256", "0007", "4111111111111111", " at ", " dot ", "[at]", "one ", "plus ",
+    "&#64;", "&commat;", "%40", " AT ", "_at_", "_dot_", "-dot-", " . ", " point ", "com", " arroba ", " @ ", "a b ",
+    "double ", "oh, ", "\n",
 ]
 
 
@@ -60,13 +62,28 @@ DISGUISES = [
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jо@ехаmple.com"),
     ("email", "j\u200bo\u200b@example.com"),
+    ("email", "jo AT example.com"),
+    ("email", "jo_at_example_dot_com"),
+    ("email", "jo-at-mail-dot-example-dot-com"),
+    ("email", "jo  [at]  example  [dot]  com"),
+    ("email", "jo at\nexample dot com"),
+    ("email", "jo @ example . com"),
+    ("email", "j o @ e x a m p l e . c o m"),
+    ("email", "jo arroba example punto com"),
+    ("email", "jo (ät) example (punkt) test"),
+    ("email", "&#106;o&#x40;example&period;co&#109;"),
+    ("email", "jo%40example.com"),
     ("ip", "192[.]0[.]2[.]17"),
+    ("ip", "192 . 0 . 2 . 17"),
+    ("ip", "un neuf deux point zéro point deux point un sept"),
     ("ip", "one nine two dot zero dot two dot one seven"),
     ("ip", "١٩٢.٠.٢.١٧"),
     ("card", "four one one one 1111 1111 one one one one"),
+    ("card", "four one one one, one one one one, one one one one, one triple one"),
     ("card", "4l11 1111 1111 1111"),
     ("card", "４１１１ １１１１ １１１１ １１１１"),
     ("phone", "plus one two zero two five five five zero one four three"),
+    ("phone", "plus one two oh two double five five oh one four three"),
     ("phone", "+49 drei null fünf fünf fünf null eins"),
 ]
 
@@ -78,13 +95,31 @@ def test_a_disguise_is_mapped_back_to_exactly_its_characters(kind, disguise):
     assert redacted(text) == text.replace(disguise, f"<{kind.upper()}>")
 
 
-@pytest.mark.parametrize(
-    "text", ["Look at example.com at one.", "A polka dot dress at nine", "un 111111111111117", "Привет"]
-)
+PROSE = [
+    "Look at example.com at one.",
+    "LOOK AT EXAMPLE.COM",
+    "Look at the dot com boom.",
+    "They worked at a dot com.",
+    "A polka dot dress at nine",
+    "See stay-at-home.example for more.",
+    "We are at home . Then we leave .",
+    "Sales fell at one point 3rd quarter",
+    "un 111111111111117",
+    "Tom &amp; Ann gave 100%40 times.",
+    "Привет",
+]
+
+
+@pytest.mark.parametrize("text", PROSE)
 def test_prose_is_left_alone(text):
     assert not spans_in(text)
 
 
+@pytest.mark.parametrize("after", [" . Then", " point taken", ", one day"])
+def test_the_words_after_an_address_stay(after):
+    assert redacted(f"jo@example.com{after}") == f"<EMAIL>{after}"
+
+
 def test_a_number_that_a_redaction_lays_bare_is_redacted_too():
     assert redacted("4111111111111111 1.2.3.4") == "<CARD> <IP>"
 
