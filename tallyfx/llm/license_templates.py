@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One way of stating a license: its full ``terms``, a file ``header``, a one-line ``notice`` or a ``tag``."""
+    """One way of stating a license: its ``terms``, their ``title``, a file ``header``, a ``notice`` or a ``tag``."""
 
     license: str
     form: str
@@ -32,6 +32,23 @@ _TERMS = {
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
     modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
     binary, for any purpose, commercial or non-commercial, and by any means.""",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose, including commercial applications,
+    and to alter it and redistribute it freely, subject to the following restrictions: 1. The origin of this software
+    must not be misrepresented; you must not claim that you wrote the original software.""",
+    "BSL-1.0": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+    software and accompanying documentation covered by this license (the "Software") to use, reproduce, display,
+    distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit
+    third-parties to whom the Software is furnished to do so, all subject to the following:""",
+}
+
+# The titles of the licenses whose terms run to many pages.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
 }
 
 # The headers that the licenses recommend for each file.
@@ -71,15 +88,18 @@ _NAMES = (
     ("MPL-2.0", "the Mozilla Public License 2.0"),
     ("CC0-1.0", "CC0 1.0"),
     *((name, "the GNU {} Public License, version {}".format(*parts)) for name, parts in _GNU_LICENSES.items()),
+    *((name, "the {}v{}".format(*name.split("-"))) for name in _GNU_LICENSES),
     *(
-        (f"CC-{code}-4.0", cited)
+        (f"CC-{code}-{version}", cited)
         for code, name in _CREATIVE_COMMONS.items()
-        for cited in (f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License")
+        for version, reach in (("3.0", "Unported"), ("4.0", "International"))
+        for cited in (f"CC {code} {version}", f"a Creative Commons {name} {version} {reach} License")
     ),
 )
 
 TEMPLATES = (
     *(Template(name, "terms", wording) for name, wording in _TERMS.items()),
+    *(Template(name, "title", wording) for name, wording in _TITLES.items()),
     *(Template(name, "header", wording) for name, wording in _HEADERS.items()),
     *(Template(name, "notice", f"under {cited}") for name, cited in _NAMES),
     *(Template(name, "tag", f"SPDX-License-Identifier: {name}") for name in _TERMS | _HEADERS | _GNU_LICENSES),
@@ -92,4 +112,4 @@ DECISIVE_WORDS = frozenset(
 )
 
 # Every template holds one of these, so a text without any needn't be looked at.
-CUES = r"licen[cs]|copyright|\brights\b|public\W+domain|\bcc0?\b"
+CUES = r"licen[cs]|copyright|permission|gplv|\brights\b|public\W+domain|\bcc0?\b"

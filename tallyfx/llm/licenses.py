@@ -34,10 +34,9 @@ _FINDING = pa.struct(
     }
 )
 
-_WORD = re.compile(r"[0-9]+(?:\.[0-9]+)+|[^\W_]+")
+_WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W_0-9]+")
 # British spellings of the templates' words.
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense"}
-_MAX_FOREIGN_RUN = 6
 _LEVEL = 19
 
 
@@ -123,7 +122,9 @@ class _Scanner:
         self._templates, self._winners, self._tolerance = templates, winners, tolerance
         self._wordings = [tuple(map(_normal, _WORD.findall(template.wording))) for template in templates]
         self._vocabulary = {word for wording in self._wordings for word in wording}
-        self._longest = int((1 + tolerance) * max(map(len, self._wordings), default=1)) + 1
+        most_words = max(map(len, self._wordings), default=1)
+        self._most_edits = int(tolerance * most_words)
+        self._longest = most_words + self._most_edits + 1
         self._plain = _compressor(())
         self._compressors = [_compressor(wording) for wording in self._wordings]
         self._own_sizes = np.array([len(self._plain.compress(_encoded(wording))) for wording in self._wordings])
@@ -147,9 +148,9 @@ class _Scanner:
         return [found[start] for start in sorted(found)]
 
     def _blocks(self, words: tuple[str, ...]) -> Iterator[tuple[int, int]]:
-        """Long stretches are cut into blocks that overlap by the longest template."""
+        """A stretch ends only at more foreign words than any match holds. Its blocks overlap by the longest match."""
         familiar = np.flatnonzero([word in self._vocabulary for word in words])
-        for stretch in np.split(familiar, np.flatnonzero(np.diff(familiar) > _MAX_FOREIGN_RUN + 1) + 1):
+        for stretch in np.split(familiar, np.flatnonzero(np.diff(familiar) > self._most_edits + 1) + 1):
             for start in range(stretch[0], stretch[-1] + 1, self._longest) if len(stretch) else ():
                 end = min(start + 2 * self._longest, stretch[-1] + 1)
                 if re.search(CUES, " ".join(words[start:end])):

@@ -45,6 +45,19 @@ def test_changed_wording_is_reported_word_by_word(spark):
     ]
 
 
+def test_a_long_inserted_clause_does_not_hide_the_license(spark):
+    clause = "except arms dealers tobacco growers casinos oil traders whalers spammers"
+    text = WORDINGS["MIT", "terms"].replace("permit persons", f"permit persons ({clause})")
+    found = scan_licenses(documents(spark, [(1, text)]))
+    assert rows_of(found, "license", "verdict", "added_words") == [("MIT", "altered", clause)]
+
+
+def test_short_names_keep_their_versions(spark):
+    texts = ["Released under the GPLv3.", "Released under the LGPLv2.1.", "Text is available under CC-BY-SA-3.0."]
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "license") == [(0, "GPL-3.0"), (1, "LGPL-2.1"), (2, "CC-BY-SA-3.0")]
+
+
 def test_all_statements_of_a_long_text_are_located(spark):
     notices = "Ünder 😀 the sun. All rights reserved. Released under the MIT licence, or under CC BY-SA 4.0.\n"
     text = prose("long", 50_000) + " " + notices * 100
