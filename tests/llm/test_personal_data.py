@@ -39,9 +39,9 @@ def plain_spans(text):
 
 
 FRAGMENTS = [
-    *"a_@.- +(1Ｏ２\u200b⑩", "b.c", "1.2.", "256", "0007", "4111111111111111", " at ", " dot ", "[at]", "one ", "plus ",
+    *"a_@.- +(1Ｏ２\u200b⑩", "b.c", "1.2.", "256", "0007", "4111111111111111", " at ", " dot ", "[at]", "one ",
     "&#64;", "&commat;", "%40", " AT ", "_at_", "_dot_", "-dot-", " . ", " point ", "com", " arroba ", " @ ", "a b ",
-    "double ", "oh, ", "\n",
+    "plus ", "double ", "oh, ", "\n",
 ]
 
 
