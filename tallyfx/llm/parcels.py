@@ -1,11 +1,14 @@
 """Many small records of integers as a few Spark rows, for steps that shuffle a record per word or per window.
 
 A Spark row costs some forty bytes and a microsecond. A parcel holds all records that one batch sends to one ``part``,
-and a large parcel is compressed byte position by byte position, which brings a record down to a few bytes. Its first
-field is kept as differences, so records that come sorted by that field take the least.
+field after field, in a few bytes a record. Its first field is kept as differences, so records that come sorted by that
+field take the least.
+
+A large parcel is compressed byte position by byte position. But the larger a corpus, the more parts it has and the
+smaller its parcels are. Those too small to compress hold integers of variable length, all coded in one step.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -25,26 +28,20 @@ def pack(parts: np.ndarray, fields: Sequence[np.ndarray]) -> pa.Table:
     order = sort_order(parts)
     starts, counts = runs(parts[order])
     large, tables = counts >= _MIN_COMPRESSED_RECORDS, []
-    for chosen, encode in ((large, _compressed), (~large, _plain)):
-        records = order[ranges(starts[chosen], counts[chosen])]
-        encoded = encode([field[records].astype("<u8", copy=False) for field in fields], bounds_of(counts[chosen]))
+    for chosen, encode in ((large, _encode_large), (~large, _encode_small)):
+        records, bounds = order[ranges(starts[chosen], counts[chosen])], bounds_of(counts[chosen])
+        first, *others = (field[records].astype("<u8", copy=False) for field in fields)
+        steps = np.diff(first, prepend=np.uint64(0))
+        steps[bounds[:-1]] = first[bounds[:-1]]
+        encoded = encode([steps, *others], bounds)
         tables.append(pa.table([parts[order[starts[chosen]]].astype(np.int64), large[chosen], encoded], schema=PARCELS))
     return pa.concat_tables(tables)
 
 
 def unpack(parcels: pa.Table, field_count: int) -> np.ndarray:
     """The records of all parcels, as one row of the array per field."""
-    plain = b"".join(parcels["records"].filter(pc.invert(parcels["compressed"])).to_pylist())
-    pieces = [np.frombuffer(plain, "<u8").reshape(-1, field_count).T]
-    decompressor = zstandard.ZstdDecompressor()
-    for parcel in parcels["records"].filter(parcels["compressed"]).to_pylist():
-        widths = np.frombuffer(parcel, np.uint8, field_count).astype(np.int64)
-        planes = np.frombuffer(decompressor.decompress(parcel[field_count:]), np.uint8).reshape(widths.sum(), -1)
-        records = np.zeros((field_count, planes.shape[1], 8), np.uint8)
-        records[np.repeat(np.arange(field_count), widths), :, ranges(0, widths)] = planes
-        fields = records.view("<u8")[:, :, 0]
-        np.cumsum(fields[0], out=fields[0])
-        pieces.append(fields)
+    small, large = (parcels["records"].filter(pc.equal(parcels["compressed"], flag)) for flag in (False, True))
+    pieces = [_decode_small(small, field_count), *_decode_large(large, field_count)]
     return np.concatenate(pieces, axis=1, out=np.empty((field_count, sum(piece.shape[1] for piece in pieces)), "<u8"))
 
 
@@ -53,15 +50,59 @@ def part_of(parcels: pa.Table) -> int:
     return parcels["part"][0].as_py()
 
 
-def _plain(fields: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
-    offsets, records = (8 * len(fields) * bounds).astype(np.int32), np.column_stack(fields)
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(records)])
-
-
-def _compressed(fields: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
-    steps = np.diff(fields[0], prepend=np.uint64(0))
-    steps[bounds[:-1]] = fields[0][bounds[:-1]]
-    fields = [steps, *fields[1:]]
+def _encode_small(fields: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
+    values = np.empty(len(fields) * bounds[-1], np.uint64)
+    for field, places in zip(fields, _places(bounds, len(fields))):
+        values[places] = field
+    data, offsets = _to_varints(values)
+    offsets = offsets[len(fields) * bounds].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _decode_small(parcels: pa.ChunkedArray, field_count: int) -> np.ndarray:
+    values, offsets = _from_varints(np.frombuffer(b"".join(parcels.to_pylist()), np.uint8))
+    bounds = np.searchsorted(offsets, bounds_of(pc.binary_length(parcels).to_numpy())) // field_count
+    fields = np.array([values[places] for places in _places(bounds, field_count)])
+    totals = np.insert(np.cumsum(fields[0]), 0, 0)
+    fields[0] = totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
+    return fields
+
+
+def _places(bounds: np.ndarray, field_count: int) -> Iterator[np.ndarray]:
+    """For each field, where its values lie when every parcel holds its fields one after another."""
+    counts = np.diff(bounds)
+    first, strides = ranges(field_count * bounds[:-1], counts), np.repeat(counts, counts)
+    return (first + field * strides for field in range(field_count))
+
+
+def _to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values in LEB128, seven bits to a byte whose top bit says that more follow, and their bounds."""
+    lengths = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        lengths += values >= 2**bits
+    offsets = bounds_of(lengths)
+    data, places = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        goes_on = values > 127
+        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        values, places = values[goes_on] >> 7, places[goes_on] + 1
+    return data, offsets
+
+
+def _from_varints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``_to_varints``. Each value is read from its last byte backward."""
+    lasts = np.flatnonzero(data < 128)
+    values, offsets = data[lasts].astype(np.uint64), np.concatenate([[0], lasts + 1])
+    unfinished = np.flatnonzero(lasts > offsets[:-1])
+    places = lasts[unfinished] - 1
+    while len(unfinished):
+        values[unfinished] = values[unfinished] << 7 | data[places] & 127
+        goes_on = places > offsets[unfinished]
+        unfinished, places = unfinished[goes_on], places[goes_on] - 1
+    return values, offsets
+
+
+def _encode_large(fields: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
     widths = [(int(field.max(initial=1)).bit_length() + 7) // 8 for field in fields]
     planes = [field.view(np.uint8)[byte::8].copy() for field, width in zip(fields, widths) for byte in range(width)]
     compressor, parcels = zstandard.ZstdCompressor(level=1), []
@@ -72,3 +113,15 @@ def _compressed(fields: list[np.ndarray], bounds: np.ndarray) -> pa.Array:
             blocks += stream.compress(plane[start:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         parcels.append(b"".join([*blocks, stream.flush()]))
     return pa.array(parcels, pa.binary())
+
+
+def _decode_large(parcels: pa.ChunkedArray, field_count: int) -> Iterator[np.ndarray]:
+    decompressor = zstandard.ZstdDecompressor()
+    for parcel in parcels.to_pylist():
+        widths = np.frombuffer(parcel, np.uint8, field_count).astype(np.int64)
+        planes = np.frombuffer(decompressor.decompress(parcel[field_count:]), np.uint8).reshape(widths.sum(), -1)
+        records = np.zeros((field_count, planes.shape[1], 8), np.uint8)
+        records[np.repeat(np.arange(field_count), widths), :, ranges(0, widths)] = planes
+        fields = records.view("<u8")[:, :, 0]
+        np.cumsum(fields[0], out=fields[0])
+        yield fields

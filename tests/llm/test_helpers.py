@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tallyfx.llm.arrays import mix, portions, sort_order
 from tallyfx.llm.corpus import without_repeated_rows
 from tallyfx.llm.hash_arrays import HashArrays
-from tallyfx.llm.parcels import pack, unpack
+from tallyfx.llm.parcels import PARCELS, pack, unpack
 from tallyfx.llm.words import folded_words, spaced_words
 from tests.llm.corpora import documents, words_of
 from tests.support.comparison import rows_of
@@ -51,6 +51,26 @@ def test_parcels_deliver_every_record_to_its_part(count):
         assert unpack(parcels[index : index + 1], 3).tolist() == [field[parts == part].tolist() for field in fields]
 
 
+ANY_WIDTH = st.builds(lambda bits, less: max(2**bits - less, 0) % 2**64, st.integers(0, 64), st.integers(0, 2))
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), ANY_WIDTH, ANY_WIDTH)))
+def test_small_parcels_unpacked_together_restore_values_of_every_width(records):
+    parts, *fields = np.array(records, np.uint64).reshape(-1, 3).T
+    parcels = pack(parts, fields)
+    empty = pa.table([[0], [False], [b""]], schema=PARCELS)
+    expected = [list(record[1:]) for record in sorted(records, key=lambda record: record[0])]
+    assert unpack(pa.concat_tables([empty, parcels, empty, parcels, empty]), 2).T.tolist() == expected * 2
+
+
+def test_records_stay_small_when_they_are_dealt_over_many_parts():
+    numbers = np.arange(100_000)
+    parcels = pack(mix(numbers) % 5000, [2**40 + numbers // 100, numbers % 9000, np.ones(len(numbers), np.uint8)])
+    assert not any(parcels["compressed"].to_pylist())
+    assert sum(map(len, parcels["records"].to_pylist())) < 5 * len(numbers)
+
+
 @pytest.mark.parametrize("whole_keys", [False, True])
 def test_hash_arrays_return_stored_rows_and_zeros_for_other_keys(tmp_path, whole_keys):
     table, numbers = HashArrays(str(tmp_path), 3, 2, whole_keys), np.arange(600_000)
