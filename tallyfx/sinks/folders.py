@@ -44,6 +44,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under the path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark would assume for it."""
     system, location = _locate(spark, path)
