@@ -6,17 +6,24 @@ that keeps 32 bits beside its prefix takes five or six bytes with its row, and i
 """
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
-from typing import NamedTuple
-from urllib.parse import urlsplit
+from typing import NamedTuple, Self
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
 
 from tallyfx.llm.arrays import bounds_of, opens_run, row_hashes, runs, sort_order
+from tallyfx.sinks.folders import stored_bytes
 
+SHIPPED_BYTES_SETTING = "spark.tallyfx.maxShippedBytes"
+
+_DEFAULT_SHIPPED_BYTES = 2**32
+_MOUNTED_SCHEMES = ("", "file")
 _MAX_KEYS_PER_PREFIX = 16
 
 
@@ -35,6 +42,19 @@ class HashArrays:
     shards: int
     field_count: int
     whole_keys: bool = False
+    is_shipped: bool = False
+
+    def for_lookups(self, spark: SparkSession) -> Self:
+        """The finished map as the session's tasks should read it. No other map's folder may have the same name.
+
+        Files on a remote store can't be mapped, so Spark is asked to give each executor a copy, which it also does
+        for one that replaces a lost executor. A map over the size limit stays where it is, and is fetched by shard.
+        """
+        limit = int(spark.conf.get(SHIPPED_BYTES_SETTING, str(_DEFAULT_SHIPPED_BYTES)))
+        if urlsplit(self.folder).scheme in _MOUNTED_SCHEMES or stored_bytes(spark, self.folder) > limit:
+            return self
+        spark.sparkContext.addFile(quote(self.folder, safe=":/@"), recursive=True)
+        return replace(self, is_shipped=True)
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """The shard that holds each key."""
@@ -80,7 +100,8 @@ class HashArrays:
         return arrays.rows.reshape(-1, self.field_count).T.astype(np.int64), np.bincount(arrays.row_numbers)
 
     def _path(self, shard: int) -> str:
-        return f"{self.folder}/{shard}.arrow"
+        folder = SparkFiles.get(self.folder.rpartition("/")[2]) if self.is_shipped else self.folder
+        return f"{folder}/{shard}.arrow"
 
     @property
     def _width(self) -> int:
@@ -131,4 +152,4 @@ def _arrays(content: pa.Buffer) -> _Shard:
 @lru_cache(maxsize=2**14)
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     parts = urlsplit(uri)
-    return (fs.LocalFileSystem(), parts.path) if parts.scheme in ("", "file") else fs.FileSystem.from_uri(uri)
+    return (fs.LocalFileSystem(), parts.path) if parts.scheme in _MOUNTED_SCHEMES else fs.FileSystem.from_uri(uri)

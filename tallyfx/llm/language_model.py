@@ -6,8 +6,9 @@ totals a shard of n-grams stores it, and passes on what they contribute to their
 are dealt by their own hash and summed before they travel, so no frequent word or phrase loads a single task.
 """
 
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -60,7 +61,9 @@ class KneserNeyModel:
         ``perplexity``; and ``base_score``, the log10 probability under add-one unigram counts, for comparison.
         A null or empty text is the end mark alone. All unseen tokens count as one more word of the vocabulary.
         """
-        rows = wrapped(docs, scores=per_text(docs, self._score_texts, _SCORES, _BATCH_BYTES))
+        words, *ngrams = (table.for_lookups(docs.sparkSession) for table in (self.words, *self.ngrams))
+        model = replace(self, words=words, ngrams=tuple(ngrams))
+        rows = wrapped(docs, scores=per_text(docs, model._score_texts, _SCORES, _BATCH_BYTES))
         scores = {field.name: F.col("scores")[field.name] for field in _SCORES}
         return unwrapped(rows, **scores, perplexity=F.pow(10.0, -scores["score"] / scores["n_tokens"]))
 
@@ -105,14 +108,15 @@ def train_kneser_ney(docs: DataFrame, order: int = 3, folder: str | None = None)
     if matching_paths(spark, folder, "*"):
         raise FileExistsError(f"{folder} is not empty")
     shards = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // _TEXT_BYTES_PER_SHARD + 1
-    words = HashArrays(f"{folder}/words", shards // _NGRAM_SHARDS_PER_WORD_SHARD + 1, 2, whole_keys=True)
-    ngrams = tuple(HashArrays(f"{folder}/{n}-grams", shards, 1 if n == order else 5) for n in range(1, order + 1))
+    prefix = f"{folder}/{uuid.uuid4().hex}"
+    words = HashArrays(f"{prefix}-words", shards // _NGRAM_SHARDS_PER_WORD_SHARD + 1, 2, whole_keys=True)
+    ngrams = tuple(HashArrays(f"{prefix}-{n}-grams", shards, 1 if n == order else 5) for n in range(1, order + 1))
 
     with Scratch(spark) as scratch:
         counted = _with_every_shard(per_batch(texts, partial(_count_words, words), PARCELS), words)
         totals = scratch.save(per_group(counted, ["part"], partial(_store_words, words), _TOTALS))
         train_tokens, vocabulary_size = totals.agg(F.sum("tokens"), F.sum("types")).first()
-        counted = per_batch(texts, partial(_count_ngrams, words, ngrams), PARCELS)
+        counted = per_batch(texts, partial(_count_ngrams, words.for_lookups(spark), ngrams), PARCELS)
         for n in range(order, 0, -1):
             counted = _with_every_shard(counted, ngrams[n - 1])
             counted = per_group(counted, ["part"], partial(_store_ngrams, ngrams[:n]), PARCELS)

@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyfx.llm import language_model, queries
+from tallyfx.llm import hash_arrays, language_model, queries
 from tallyfx.llm.corpus import Corpus
 from tallyfx.llm.language_model import train_kneser_ney
 from tests.llm.corpora import assert_extras_untouched, documents, prose, with_clashing_columns, words_of
 from tests.support.comparison import rows_of
+from tests.support.conditions import configured
 
 BEGIN, END = " begin", " end"
 
@@ -82,6 +83,23 @@ def test_a_model_of_nothing_knows_nothing(spark, tmp_path):
         train_kneser_ney(documents(spark, []), folder=str(tmp_path / "a model"))
 
 
+def test_remote_models_are_scored_from_the_executors_own_copies(spark, tmp_path, monkeypatch):
+    # In this process alone, local folders pass for remote ones.
+    monkeypatch.setattr(hash_arrays, "_MOUNTED_SCHEMES", ())
+    text = prose("new", 60)
+    for name, training in (("first", TRAINING[:9]), ("second", TRAINING[9:])):
+        folder = tmp_path / name / "a model"
+        model = train_kneser_ney(documents(spark, enumerate(training)), folder=str(folder))
+        with configured(spark, {hash_arrays.SHIPPED_BYTES_SETTING: "100"}):
+            assert not model.words.for_lookups(spark).is_shipped
+        scored = model.score(documents(spark, [(1, text)]))
+        # An executor fetches its copies before its next task.
+        spark.range(1).count()
+        for shard in folder.glob("*/*.arrow"):
+            shard.write_text("corrupted on purpose, now that the executor has its copy")
+        assert scored.first().score == pytest.approx(Textbook(training, 3).score(text))
+
+
 def test_the_report_learns_only_from_its_training_folds(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = dict(rows_of(Corpus(spark, folder).documents(), "doc_id", "text"))
