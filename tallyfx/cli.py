@@ -27,6 +27,8 @@ COMMANDS = (
     commands.merge_changes,
     commands.release_rejected,
     commands.load_warehouse,
+    commands.index_words,
+    commands.search,
     commands.crawl,
     commands.compact,
     commands.repair_bronze,
@@ -61,6 +63,7 @@ OPTIONS = {
     "end": {**_DATE, "help": "last date"},
     "cutoff": {**_DATE, "help": "first date on which a posting keeps its account"},
     "target": {"help": "currency to convert to (default: each day's base)"},
+    "words": {"help": "words to look for, in any order and case"},
     "every": {"help": "keep running at an interval such as '1 hour' (default: once over what has arrived)"},
     "ledger_job": {"choices": commands.LEDGER_JOBS, "help": "what to keep up to date"},
     "rate_job": {"choices": commands.RATE_JOBS, "help": "what to keep up to date"},

@@ -1,7 +1,8 @@
 """The jobs as a scheduler starts them, with locations and dates as plain arguments. ``cli`` makes each a command."""
 
 import logging
-from datetime import date
+from calendar import monthrange
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallyfx.plans.incremental import IncrementalLoad
 from tallyfx.plans.medallion import Medallion
 from tallyfx.plans.restatement import Restatement
 from tallyfx.plans.retention import Retention
+from tallyfx.plans.search import WordIndex
 from tallyfx.queries.registry import QUERIES
 from tallyfx.sinks import catalog
 from tallyfx.sinks.lake import Lake
@@ -112,11 +114,35 @@ def release_rejected(lake: Lake, changes: str, rates: str | None = None) -> None
         change_feed.release_corrected(_read(lake, changes, schemas.LEDGER_CHANGES), sheets, lake)
 
 
-def load_warehouse(lake: Lake, table: str, rates: str | None = None, jdbc_url: str | None = None) -> None:
-    """Copy the SGD table into a star schema, in the lake or in a database."""
-    target = warehouse.open_warehouse(lake, table, jdbc_url)
+def load_warehouse(
+    lake: Lake,
+    table: str,
+    rates: str | None = None,
+    jdbc_url: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> None:
+    """Copy the SGD table, or the whole months of a date range, into a star schema in the lake or in a database."""
+    processed = lake.processed(schemas.REPORTING_CURRENCY)
+    if days := _days_of(start, end):
+        days = _days_of(start.replace(day=1), end.replace(day=monthrange(end.year, end.month)[1]))
+    target = warehouse.open_warehouse(lake, table, jdbc_url, days)
     with sheet_snapshot(lake.spark, rates or lake.rate_folder) as sheets:
-        warehouse.load_star(lake.processed(schemas.REPORTING_CURRENCY).read(), sheets, target)
+        warehouse.load_star(processed.read_days(days) if days else processed.read(), sheets, target)
+
+
+def index_words(lake: Lake, target: str | None = None, start: date | None = None, end: date | None = None) -> None:
+    """Index the descriptions in the processed table by word, all of them or those of a date range."""
+    index, processed = WordIndex(lake), lake.processed(target)
+    if days := _days_of(start, end):
+        index.replace_days(processed.read_days(days), days)
+    else:
+        index.build(processed.read())
+
+
+def search(lake: Lake, words: str, output: str | None = None) -> None:
+    """Find the indexed postings whose description holds all the words."""
+    _deliver(WordIndex(lake).search([words]), output)
 
 
 def crawl(spark: SparkSession, folder: str, table: str) -> None:
@@ -172,13 +198,25 @@ def topic_to_processed(lake: Lake, ledger: str, topic: str) -> None:
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query, and write its result or show its first rows."""
-    result = QUERIES[name](spark, data)
+    _deliver(QUERIES[name](spark, data), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
         result.show()
 
 
+def _days_of(start: date | None, end: date | None) -> list[date] | None:
+    """The dates of a range, or None if no range is given."""
+    if start is None and end is None:
+        return None
+    if start is None or end is None or start > end:
+        raise ValueError("a date range needs a start and an end that doesn't lie before it")
+    return [start + timedelta(offset) for offset in range((end - start).days + 1)]
+
+
 def _read(lake: Lake, path: str, schema: str = schemas.LEDGER_ENTRIES) -> DataFrame:
     """The declared columns alone, whatever else the folder is partitioned by."""
     return lake.spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)

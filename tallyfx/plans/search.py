@@ -1,29 +1,40 @@
 """A stored word index over the descriptions of postings."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfx.functions.dates import on_days
 from tallyfx.functions.text import words_of
 from tallyfx.sinks.lake import Lake
-from tallyfx.sinks.layouts import DEFAULT_BUCKETS, by_hash
+from tallyfx.sinks.layouts import DEFAULT_BUCKETS, Layout, by_hash, by_month
 
 
 class WordIndex:
     """One row per occurrence of a lower-cased word, bucketed and sorted by word.
 
-    A search lists only the buckets of its words, and Parquet statistics skip the other words in them.
+    A search lists only the buckets of its words, and Parquet statistics skip the other words in them. Each bucket is
+    divided by month, so that indexing a day again leaves the other months alone.
     """
 
     def __init__(self, lake: Lake, buckets: int = DEFAULT_BUCKETS):
         schema = "word STRING, txn_id BIGINT, account_id BIGINT, txn_date DATE"
-        self.table = lake.table("word_index", schema, by_hash("word", buckets), sort_by=("word",))
+        self._buckets, self._by_word, self._by_month = buckets, by_hash("word", buckets), by_month("txn_date")
+        layout = Layout({**self._by_word.columns, **self._by_month.columns})
+        self.table = lake.table("word_index", schema, layout, sort_by=("word",))
 
     def build(self, postings: DataFrame) -> None:
         """Index the whole text of every posting."""
-        occurrences = postings.withColumn("word", F.explode(words_of("details")))
-        self.table.overwrite(occurrences.withColumn("word", F.lower("word")))
+        self.table.overwrite(_occurrences(postings))
+
+    def replace_days(self, postings: DataFrame, days: Collection[date]) -> None:
+        """Make the postings of these dates the only indexed ones of their dates, and keep all other dates."""
+        months, is_replaced = self._by_month.folders_of_days(days), on_days("txn_date", days)
+        folders = [f"bucket={bucket}/{month}" for bucket in range(self._buckets) for month in months]
+        self.table.update(folders, lambda stored: stored.where(~is_replaced), _occurrences(postings.where(is_replaced)))
 
     def search(self, searches: Sequence[str]) -> DataFrame:
         """For each search, every posting that holds all its words, with the number of their occurrences."""
@@ -31,8 +42,9 @@ class WordIndex:
         words = F.array_distinct(F.transform(words_of("search_text"), F.lower))
         terms = texts.select("search_text", F.size(words).alias("wanted"), F.explode(words).alias("word"))
         wanted = [row.word for row in terms.collect()]
+        buckets = replace(self.table, layout=self._by_word).partitions_of(terms)
         return (
-            self.table.read(self.table.partitions_of(terms))
+            self.table.read(buckets)
             .where(F.col("word").isin(wanted))
             # The terms are the caller's own words, so they don't grow with the data.
             .join(F.broadcast(terms), "word")
@@ -41,3 +53,7 @@ class WordIndex:
             .where(F.col("found") == F.col("wanted"))
             .drop("found", "wanted")
         )
+
+
+def _occurrences(postings: DataFrame) -> DataFrame:
+    return postings.withColumn("word", F.explode(words_of("details"))).withColumn("word", F.lower("word"))

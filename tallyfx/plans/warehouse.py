@@ -1,7 +1,8 @@
-"""The star schema behind dashboards: one fact table of money movements, and its dimensions."""
+"""The star schema behind dashboards: facts of money movements, monthly activity and prices, and their dimensions."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,39 +19,65 @@ from tallyfx.sinks.catalog import crawl
 from tallyfx.sinks.folders import Scratch
 from tallyfx.sinks.lake import Lake
 from tallyfx.sinks.layouts import UNPARTITIONED, Layout
+from tallyfx.sinks.table import Table
 
 # The key of the dimension row that stands for postings without an account. No real id can be lower.
 NO_ACCOUNT = -(2**63)
 
 
 class Warehouse(Protocol):
-    """A place that takes whole tables by name."""
+    """A place that takes tables by name."""
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace the table's rows."""
 
+    def after_writing(self, name: str, facts: DataFrame) -> DataFrame:
+        """What a table of facts will hold once these are written."""
+
     def read(self, name: str) -> DataFrame:
         """The table's rows."""
 
 
 @dataclass(frozen=True)
 class FolderWarehouse:
-    """Parquet folders registered as external tables, which a warehouse can also query in place or bulk-copy."""
+    """Parquet folders registered as external tables, which a warehouse can also query in place or bulk-copy.
+
+    Given ``months``, each by any of its days, it takes the facts of these months alone and keeps all others.
+    """
 
     lake: Lake
     name_prefix: str
+    months: Collection[date] | None = None
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace the table's rows. Facts are partitioned by month."""
-        layout = Layout({"month_key": "month_key"}) if name.startswith("fact_") else UNPARTITIONED
-        table = self.lake.table(f"warehouse/{name}", rows.schema.toNullable().toDDL(), layout)
-        table.overwrite(rows)
+        table = self._table(name, rows)
+        if self.months is None or table.layout == UNPARTITIONED:
+            table.overwrite(rows)
+        else:
+            folders = [f"month_key={key}" for key in self._month_keys]
+            table.replace(rows.where(F.col("month_key").isin(self._month_keys)), folders)
         crawl(table, f"{self.name_prefix}_{name}")
 
+    def after_writing(self, name: str, facts: DataFrame) -> DataFrame:
+        """The facts of the months being loaded, with the stored ones of the other months."""
+        if self.months is None:
+            return facts
+        is_loaded = F.col("month_key").isin(self._month_keys)
+        return facts.where(is_loaded).unionByName(self._table(name, facts).read().where(~is_loaded))
+
     def read(self, name: str) -> DataFrame:
         """The table's rows, through the catalog."""
         return self.lake.spark.table(f"{self.name_prefix}_{name}")
 
+    @property
+    def _month_keys(self) -> list[int]:
+        return sorted({day.year * 100 + day.month for day in self.months})
+
+    def _table(self, name: str, rows: DataFrame) -> Table:
+        layout = Layout({"month_key": "month_key"}) if name.startswith("fact_") else UNPARTITIONED
+        return self.lake.table(f"warehouse/{name}", rows.schema.toNullable().toDDL(), layout)
+
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
@@ -67,6 +94,10 @@ class JdbcWarehouse:
         writer = rows.write.options(truncate=True, batchsize=10_000, numPartitions=self.connections)
         writer.jdbc(self.url, f"{self.name_prefix}_{name}", "overwrite", dict(self.properties))
 
+    def after_writing(self, name: str, facts: DataFrame) -> DataFrame:
+        """The facts themselves, since they replace the whole table."""
+        return facts
+
     def read(self, name: str) -> DataFrame:
         """The table's rows. Facts are read over several connections, each with a range of dates."""
         reader = self.spark.read
@@ -77,30 +108,37 @@ class JdbcWarehouse:
         return reader.jdbc(self.url, f"{self.name_prefix}_{name}", properties=dict(self.properties))
 
 
-def open_warehouse(lake: Lake, name_prefix: str, jdbc_url: str | None = None) -> Warehouse:
-    """The database at the URL or, without one, folders in the lake."""
-    return JdbcWarehouse(lake.spark, jdbc_url, name_prefix) if jdbc_url else FolderWarehouse(lake, name_prefix)
+def open_warehouse(
+    lake: Lake, name_prefix: str, jdbc_url: str | None = None, months: Collection[date] | None = None
+) -> Warehouse:
+    """The database at the URL or, without one, folders in the lake, of which only some months may be loaded."""
+    if jdbc_url and months is not None:
+        raise ValueError("a database is loaded whole, since Spark's JDBC writer can't replace part of a table")
+    return JdbcWarehouse(lake.spark, jdbc_url, name_prefix) if jdbc_url else FolderWarehouse(lake, name_prefix, months)
 
 
 def load_star(postings: DataFrame, sheets: DataFrame, warehouse: Warehouse) -> None:
     """Load SGD-converted postings and daily prices as facts, with date, account, currency and channel dimensions.
 
     Every key is computed from the value it stands for. Facts therefore need no lookup join, and keys stay the same
-    from one load to the next. Dimensions go first, so that a fact never refers to a row that isn't there.
+    from one load to the next. Dimensions go first, so that a new fact never refers to a row that isn't there. They
+    follow from each account's monthly activity, so loading some months reads no movement of the others.
     """
     movements = legs(with_channels(postings))
     daily_prices = prices(sheets)
     with Scratch(postings.sparkSession) as scratch:
+        activity = scratch.save(_monthly_activity(movements))
         usage = scratch.save(
-            movements.groupBy("account_id", "currency").agg(
-                F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"), F.count("*").alias("legs")
-            )
+            warehouse.after_writing("fact_activity", activity)
+            .groupBy("account_id", "currency")
+            .agg(*_span("first_date", "last_date"), F.sum("legs").alias("legs"))
         )
         warehouse.write("dim_date", _dates(usage, sheets))
         warehouse.write("dim_account", _accounts(usage))
         warehouse.write("dim_currency", _currencies(usage, daily_prices))
-    channels = postings.sparkSession.tvf.explode(F.lit([*CHANNELS, OTHER_CHANNEL])).toDF("channel")
-    warehouse.write("dim_channel", channels.select(_key_of("channel"), "channel"))
+        channels = postings.sparkSession.tvf.explode(F.lit([*CHANNELS, OTHER_CHANNEL])).toDF("channel")
+        warehouse.write("dim_channel", channels.select(_key_of("channel"), "channel"))
+        warehouse.write("fact_activity", activity)
     warehouse.write(
         "fact_price",
         daily_prices.select(*_date_keys("rate_date"), _key_of("currency"), F.col("price").alias("sgd_price")),
@@ -129,8 +167,18 @@ def monthly_overview(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _monthly_activity(movements: DataFrame) -> DataFrame:
+    cells = movements.groupBy(F.trunc("txn_date", "month").alias("month_start"), "account_id", "currency")
+    activity = cells.agg(*_span("txn_date", "txn_date"), F.count("*").alias("legs"))
+    return activity.select(*_date_keys("month_start"), _account_key(), _key_of("currency"), "*").drop("month_start")
+
+
+def _span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first_date"), F.max(last).alias("last_date")]
+
+
 def _dates(usage: DataFrame, sheets: DataFrame) -> DataFrame:
-    used = usage.select(F.explode(F.array("first_date", "last_date")).alias("calendar_date"))
+    used = usage.select(F.explode(F.array(F.trunc("first_date", "month"), "last_date")).alias("calendar_date"))
     return days_spanned(used.union(sheets.select("rate_date")), "calendar_date").select(
         *_date_keys("calendar_date"),
         "calendar_date",

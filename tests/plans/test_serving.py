@@ -2,6 +2,7 @@
 
 from unittest import mock
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyfx.plans import warehouse
@@ -35,7 +36,42 @@ def test_a_database_gets_its_dimensions_before_its_facts(spark):
     with mock.patch.object(DataFrameWriter, "jdbc") as write:
         warehouse.load_star(postings(), sheets({3: RATES}), target)
     kinds = [call.args[1].rpartition("_")[0] for call in write.mock_calls]
-    assert kinds == ["ledger_dim"] * 4 + ["ledger_fact"] * 2
+    assert kinds == ["ledger_dim"] * 4 + ["ledger_fact"] * 3
+
+
+def test_a_database_refuses_a_load_of_some_months(lake):
+    with pytest.raises(ValueError, match="loaded whole"):
+        # The address is made up, and nothing connects to it.
+        warehouse.open_warehouse(lake, "ledger", "jdbc:example://warehouse.invalid/bank", [day(1)])
+
+
+def test_loading_some_months_keeps_the_others_and_updates_the_dimensions(lake):
+    january = [deposit(1.0, "USD", on=5), deposit(1.0, "EUR", on=6)]
+    later = [deposit(1.0, "EUR", on=40), deposit(1.0, "XXX", on=70, account_id=2)]
+    whole = warehouse.FolderWarehouse(lake, "monthly")
+    warehouse.load_star(in_sgd(*january, *later), sheets({3: RATES}), whole)
+    kept = lake.folder("warehouse/fact_movement/month_key=202401")
+    kept_files = files_under(kept)
+
+    corrected = in_sgd(deposit(7.0, "USD", on=41), deposit(8.0, "USD", on=42, account_id=3))
+    for _ in range(2):
+        target = warehouse.FolderWarehouse(lake, "monthly", [day(40), day(70)])
+        warehouse.load_star(corrected, sheets({3: RATES}), target)
+
+    assert kept_files and files_under(kept) == kept_files
+    facts = whole.read("fact_movement")
+    assert rows_of(facts, "month_key", "amount") == [(202401, 1.0), (202401, 1.0), (202402, 7.0), (202402, 8.0)]
+    assert rows_of(whole.read("dim_account"), "account_id", "first_date", "last_date", "main_currency") == [
+        (1, day(5), day(41), "USD"),
+        (3, day(42), day(42), "USD"),
+    ]
+    activity = whole.read("fact_activity").join(whole.read("dim_date"), "date_key")
+    assert rows_of(activity, "calendar_date", "account_id", "currency", "legs") == [
+        (day(1), 1, "EUR", 1),
+        (day(1), 1, "USD", 1),
+        (day(32), 1, "USD", 1),
+        (day(32), 3, "USD", 1),
+    ]
 
 
 def test_a_search_needs_all_its_words_whole_and_reads_only_their_buckets(lake):
@@ -46,3 +82,23 @@ def test_a_search_needs_all_its_words_whole_and_reads_only_their_buckets(lake):
     found = index.search(["Late  fee!", "café", "?"])
     assert rows_of(found, "search_text", "txn_id", "hit_count") == [("Late  fee!", 1, 4), ("café", 4, 1)]
     assert len(index.search(["café"]).inputFiles()) == 1 < len(files_under(index.table.path))
+
+
+def test_indexing_a_day_again_replaces_its_words_and_leaves_other_months_alone(lake):
+    def files_of_january():
+        return [file for file in sorted(files_under(index.table.path)) if "period=202401" in str(file)]
+
+    index = WordIndex(lake)
+    index.build(ledger(*(deposit(1.0, on=number, details="late fee") for number in (1, 40, 41))))
+    kept_files = files_of_january()
+    corrected = ledger(deposit(1.0, on=40, details="refund"), deposit(1.0, on=2, details="refund"))
+    for _ in range(2):
+        index.replace_days(corrected, [day(40)])
+
+    found = index.search(["late fee", "refund"])
+    assert rows_of(found, "search_text", "txn_date", "hit_count") == [
+        ("late fee", day(1), 2),
+        ("late fee", day(41), 2),
+        ("refund", day(40), 1),
+    ]
+    assert kept_files and files_of_january() == kept_files

@@ -21,7 +21,9 @@ from tests.support.rows import at, change, changes, day, deposit, document, land
 def run(lake, tmp_path):
     """Runs a command line in which the names of a few small inputs stand for their paths."""
     inputs = {
-        "ledger_entries": ledger(deposit(4.0, "USD"), deposit(6.0, "USD", on=2), deposit(1.0, None, on=2)),
+        "ledger_entries": ledger(
+            deposit(4.0, "USD", details="Refund"), deposit(6.0, "USD", on=2, details="REFUND"), deposit(1.0, None, on=2)
+        ),
         "rate_files": landings((1, document(1, SGD=2)), (2, document(2, SGD=3))),
         "ledger_changes": changes(change(1, "U", 3, 5, deposit(1.0, "USD", on=2))),
         "rate_messages": messages((1, at(1), document(1, SGD=5))),
@@ -85,6 +87,19 @@ def test_corrections_reach_the_copy_and_the_warehouse(spark, lake, run):
     run("restate --lake {lake} --landings {rate_files}")
     run("load-warehouse --lake {lake} --table corrected")
     assert values_of(spark.table("corrected_fact_movement"), "amount_sgd") == [3.0, 8.0, 18.0]
+    run("load-warehouse --lake {lake} --table corrected --start 2024-01-02 --end 2024-01-02")
+    assert values_of(spark.table("corrected_fact_movement"), "amount_sgd") == [3.0, 8.0, 18.0]
+
+
+def test_a_search_finds_the_days_that_have_been_indexed(spark, run, tmp_path):
+    run("land-rates --lake {lake} --landings {rate_files}")
+    run("normalize --lake {lake} --ledger {ledger_entries}")
+    for name, days, expected in (("some", "--start 2024-01-02 --end 2024-01-02", [2]), ("all", "", [1, 2])):
+        run("index-words --lake {lake} " + days)
+        run("search --lake {lake} --words refund --output {data}/" + name)
+        assert values_of(spark.read.parquet(f"{tmp_path}/{name}"), "txn_id") == expected
+    with pytest.raises(ValueError, match="date range"):
+        run("index-words --lake {lake} --start 2024-01-02")
 
 
 def test_a_restatement_after_normalizing_rewrites_nothing(lake, run):
