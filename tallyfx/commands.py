@@ -161,7 +161,7 @@ def repair_bronze(lake: Lake) -> None:
 
 
 def erase_expired(lake: Lake, cutoff: date) -> None:
-    """Erase the accounts without a posting since the cutoff from bronze, the quarantine, silver and gold."""
+    """Erase the accounts without a posting since the cutoff from all layers, the quarantine and the word index."""
     report = Retention(lake).erase(cutoff)
     for layer, erased in report.groupBy("layer").agg(F.sum(F.col("rows_before") - F.col("rows_after"))).collect():
         log.info("erased %d rows from %s", erased, layer)

@@ -10,6 +10,7 @@ from tallyfx.operators.accounts import ACCOUNT_MONTHS, monthly_totals
 from tallyfx.operators.skew import broadcast_if_small, lookup_join
 from tallyfx.operators.validation import accepted, with_declared_types
 from tallyfx.plans.normalization import normalize
+from tallyfx.plans.search import WordIndex
 from tallyfx.schemas import REPORTING_CURRENCY
 from tallyfx.sinks.folders import Scratch, materialize
 from tallyfx.sinks.lake import Lake
@@ -20,8 +21,8 @@ from tallyfx.sinks.table import Table
 class Retention:
     """The layers of a lake that hold account data.
 
-    No list of erased accounts is kept. Instead the totals and the undated rows go before the dated rows that show
-    an account to have expired, so the run after a stopped one finds all that is left.
+    No list of erased accounts is kept. Instead the indexed words, the totals and the undated rows go before the dated
+    rows that show an account to have expired, so the run after a stopped one finds all that is left.
     """
 
     def __init__(self, lake: Lake):
@@ -55,6 +56,7 @@ class Retention:
         last_days = reduce(DataFrame.union, postings).groupBy("account_id").agg(F.max("txn_date").alias("last_day"))
         with Scratch(self._lake.spark) as scratch:
             expired = scratch.save(last_days.dropna().where(F.col("last_day") < cutoff))
+            _erase_words(WordIndex(self._lake).table, broadcast_if_small(expired))
             reports = [
                 _erase_from(table, expired, scratch).select(F.lit(name).alias("layer"), "*")
                 for name, table in self.layers.items()
@@ -69,10 +71,7 @@ def _erase_from(table: Table, expired: DataFrame, scratch: Scratch) -> DataFrame
     table.update(affected, lambda stored: stored.join(accounts, "account_id", "left_anti"))
 
     after = scratch.save(_census(table, expired))
-    holding = [path for path, rows in table.staged_copies().items() if not rows.join(accounts, "account_id").isEmpty()]
-    holding += (f"{table.path}/{folder}" for folder in table.partitions_of(after.where(F.isnotnull("erased"))))
-    if holding:
-        raise RuntimeError(f"rows of expired accounts are left in {', '.join(holding)}")
+    _require_gone(table, accounts, after.where(F.isnotnull("erased")))
 
     def per_period(census: DataFrame, *figures: Column) -> DataFrame:
         period = F.coalesce(F.date_format(table.layout.date_column, "yyyy-MM"), F.lit("undated"))
@@ -85,6 +84,23 @@ def _erase_from(table: Table, expired: DataFrame, scratch: Scratch) -> DataFrame
     )
 
 
+def _erase_words(index: Table, accounts: DataFrame) -> None:
+    def indexed() -> DataFrame:
+        return index.read().join(accounts, "account_id", "left_semi")
+
+    index.recover()
+    index.update(index.partitions_of(indexed()), lambda stored: stored.join(accounts, "account_id", "left_anti"))
+    _require_gone(index, accounts, indexed())
+
+
+def _require_gone(table: Table, accounts: DataFrame, left: DataFrame) -> None:
+    """Fail if any rows are ``left`` in the table, or if a copy that was set aside holds one of the accounts."""
+    holding = [path for path, rows in table.staged_copies().items() if not rows.join(accounts, "account_id").isEmpty()]
+    holding += (f"{table.path}/{folder}" for folder in table.partitions_of(left))
+    if holding:
+        raise RuntimeError(f"rows of expired accounts are left in {', '.join(holding)}")
+
+
 def _census(table: Table, expired: DataFrame) -> DataFrame:
     """The ``count`` of rows per date and expired account, which is named in ``erased`` and null for all the others."""
     day = table.layout.date_column

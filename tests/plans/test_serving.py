@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyfx.plans import warehouse
+from tallyfx.plans.retention import Retention
 from tallyfx.plans.search import WordIndex
 from tests.support.comparison import files_under, rows_of
 from tests.support.rows import RATES, day, deposit, in_sgd, ledger, posting, sheets, withdrawal
@@ -102,3 +103,12 @@ def test_indexing_a_day_again_replaces_its_words_and_leaves_other_months_alone(l
         ("refund", day(40), 1),
     ]
     assert kept_files and files_of_january() == kept_files
+
+
+def test_an_erased_account_can_no_longer_be_found_by_its_words(lake):
+    rows = ledger(deposit(1.0, on=1, details="rent"), deposit(1.0, on=9, details="rent", account_id=2))
+    retention, index = Retention(lake), WordIndex(lake)
+    retention.fill(rows, sheets({3: RATES}))
+    index.build(rows)
+    retention.erase(day(5))
+    assert rows_of(index.search(["rent"]), "account_id") == [(2,)]
