@@ -11,6 +11,8 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from html import unescape
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -45,7 +47,11 @@ _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumera
 # What is said instead when a number is read aloud.
 _DIGITS |= {"oh": "0", "nought": "0", "zwo": "2"}
 _TIMES = {"double": 2, "triple": 3}
-_DIGIT_NAME = rf"\b(?:{'|'.join(_DIGITS)})\b"
+# Grouped by their initials, most names are ruled out for a word without being tried.
+_BY_INITIAL = [
+    f"{initial}(?:{'|'.join(name[1:] for name in names)})" for initial, names in groupby(sorted(_DIGITS), itemgetter(0))
+]
+_DIGIT_NAME = rf"\b(?:{'|'.join(_BY_INITIAL)})\b"
 
 # The two signs with their German, French and Spanish names, and common endings of domains.
 _AT_SIGN, _DOT_SIGN = "@|ät|klammeraffe|arobase|arroba", r"\.|punkt|point|punto"
@@ -77,7 +83,8 @@ _DOT = re.compile(rf"(?<=[a-z0-9])(?![a-z0-9])(?:{_HIDDEN_DOT})(?=[a-z0-9])", re
 _NUMBER_PART = re.compile(rf"\b(?:(?:{'|'.join(_TIMES)}) )?{_DIGIT_NAME}|[0-9]+", re.IGNORECASE)
 _SEPARATOR = rf"{_MARKED_DOT}|{_LOOSE_DOT}|[ ().-]{{1,3}}|(?<![0-9]), (?![0-9])"
 _NUMBER = re.compile(
-    rf"(?:\b|(?=[0-9]))(?P<plus>plus )?(?:{_NUMBER_PART.pattern})(?:(?:{_SEPARATOR})(?:{_NUMBER_PART.pattern}))*+",
+    r"(?=[0-9]|\b\w)(?P<plus>plus )?"
+    rf"(?:{_NUMBER_PART.pattern})(?:(?:{_SEPARATOR})(?:{_NUMBER_PART.pattern}))*+",
     re.IGNORECASE,
 )
 _LETTERS_IN_NUMBER = re.compile(r"[0-9]([OoIl]{1,3})(?=[0-9]|[ .-][0-9])")
