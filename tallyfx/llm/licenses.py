@@ -2,8 +2,9 @@
 
 A candidate block is a stretch around a cue word that keeps to the templates' vocabulary. It is compressed once by
 itself and once with each template as a raw Zstandard dictionary: the more a template shortens it, the more of that
-template it holds. The best-ranked templates are then aligned with the block word by word, and the exact differences
-in wording decide.
+template it holds. The templates are then aligned with the block word by word, best-ranked first, and the exact
+differences in wording decide. The ranking is only an order: a template is skipped only if a count of its words proves
+that it can't be confirmed, or can't beat a match found before.
 """
 
 import re
@@ -40,13 +41,11 @@ _SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "subli
 _LEVEL = 19
 
 
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, winners: int = 6, tolerance: float = 0.15
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *, tolerance: float = 0.15) -> DataFrame:
     """One row for each license statement in each document.
 
-    The ``winners`` best-ranked templates of a block are aligned with it. One is confirmed if the words added, left out
-    or replaced are at most the share ``tolerance`` of its own. Case, punctuation and line breaks don't count.
+    A template is confirmed if the words added, left out or replaced are at most the share ``tolerance`` of its own.
+    Case, punctuation and line breaks don't count.
 
     Columns: ``doc_id``, ``license``, ``form``, ``start`` and ``end`` in code points, ``saved_bytes``,
     ``missing_words``, ``added_words`` and a ``verdict``: ``exact``, ``reworded``, or ``altered`` if a version or a
@@ -55,7 +54,7 @@ def scan_licenses(
     """
     if uncued := [template for template in templates if not re.search(CUES, template.wording, re.IGNORECASE)]:
         raise ValueError(f"these templates hold no cue word and could never be found: {uncued}")
-    findings = per_text(docs, partial(_scan_texts, tuple(templates), winners, tolerance), pa.list_(_FINDING))
+    findings = per_text(docs, partial(_scan_texts, tuple(templates), tolerance), pa.list_(_FINDING))
     return docs.select("doc_id", F.inline(findings))
 
 
@@ -118,10 +117,13 @@ class _Match(NamedTuple):
 class _Scanner:
     """The templates with their compressors, built once in each worker."""
 
-    def __init__(self, templates: tuple[Template, ...], winners: int, tolerance: float):
-        self._templates, self._winners, self._tolerance = templates, winners, tolerance
+    def __init__(self, templates: tuple[Template, ...], tolerance: float):
+        self._templates = templates
         self._wordings = [tuple(map(_normal, _WORD.findall(template.wording))) for template in templates]
-        self._vocabulary = {word for wording in self._wordings for word in wording}
+        self._vocabulary = {word: number for number, word in enumerate(set().union(*self._wordings))}
+        counts = [self._counts(wording) for wording in self._wordings]
+        self._word_counts = np.array(counts, np.int64).reshape(len(templates), len(self._vocabulary))
+        self._allowed_edits = tolerance * self._word_counts.sum(axis=1)
         most_words = max(map(len, self._wordings), default=1)
         self._most_edits = int(tolerance * most_words)
         self._longest = most_words + self._most_edits + 1
@@ -156,23 +158,40 @@ class _Scanner:
                 if re.search(CUES, " ".join(words[start:end])):
                     yield start, end
 
-    def _find_matches(self, block: tuple[str, ...]) -> tuple[_Match, ...]:
-        """The strongest confirmed winner of a block, and those of what is left on either side of it."""
-        if not re.search(CUES, " ".join(block)):
-            return ()
+    def _counts(self, words: Sequence[str]) -> np.ndarray:
+        """How often each word of the vocabulary occurs."""
+        numbers = np.array([self._vocabulary[word] for word in words if word in self._vocabulary], np.int64)
+        return np.bincount(numbers, minlength=len(self._vocabulary))
+
+    def _candidates(self, block: tuple[str, ...]) -> Iterator[tuple[int, int, int]]:
+        """Every template that could be confirmed, best-ranked first: its index, saved bytes and words lacking."""
+        # Each word of a template that the block lacks costs an edit.
+        lacking = np.maximum(self._word_counts - self._counts(block), 0).sum(axis=1)
+        possible = np.flatnonzero(lacking <= self._allowed_edits)
+        if not len(possible):
+            return
         encoded = _encoded(block)
-        conditional = np.array([len(compressor.compress(encoded)) for compressor in self._compressors])
+        conditional = np.array([len(self._compressors[index].compress(encoded)) for index in possible])
         saved = len(self._plain.compress(encoded)) - conditional
         # Weighted by the share of the template that it explains, or a long one would win on common phrases alone.
-        ranking = np.argsort(-saved * np.abs(saved) / self._own_sizes, kind="stable")[: self._winners]
-        confirmed = [
-            _Match(self._templates[index], int(saved[index]), alignment)
-            for index in ranking
-            if (alignment := align(self._wordings[index], block)).edits <= self._tolerance * len(self._wordings[index])
-        ]
-        if not confirmed:
+        ranking = np.argsort(-saved * np.abs(saved) / self._own_sizes[possible], kind="stable")
+        yield from zip(*(values[ranking].tolist() for values in (possible, saved, lacking[possible])))
+
+    def _find_matches(self, block: tuple[str, ...]) -> tuple[_Match, ...]:
+        """The strongest confirmed match of a block, and those of what is left on either side of it."""
+        if not re.search(CUES, " ".join(block)):
+            return ()
+        best = None
+        for index, saved, lacking in self._candidates(block):
+            wording = self._wordings[index]
+            greatest_strength = len(wording) - 2 * lacking, saved
+            if best and greatest_strength <= best.strength:
+                continue
+            match = _Match(self._templates[index], saved, align(wording, block))
+            if match.alignment.edits <= self._allowed_edits[index] and (not best or match.strength > best.strength):
+                best = match
+        if not best:
             return ()
-        best = max(confirmed, key=lambda match: match.strength)
         before, after = self._matches(block[: best.alignment.start]), self._matches(block[best.alignment.end :])
         return *before, best, *(match.shifted(best.alignment.end) for match in after)
 
@@ -180,8 +199,8 @@ class _Scanner:
 _scanner = cache(_Scanner)
 
 
-def _scan_texts(templates: tuple[Template, ...], winners: int, tolerance: float, texts: pa.Array) -> pa.Array:
-    scanner = _scanner(templates, winners, tolerance)
+def _scan_texts(templates: tuple[Template, ...], tolerance: float, texts: pa.Array) -> pa.Array:
+    scanner = _scanner(templates, tolerance)
     cued = pc.if_else(pc.match_substring_regex(texts, CUES, ignore_case=True), texts, "")
     return pa.array([scanner.findings(text) if text else [] for text in cued.to_pylist()], pa.list_(_FINDING))
 

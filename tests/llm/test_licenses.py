@@ -58,6 +58,22 @@ def test_short_names_keep_their_versions(spark):
     assert rows_of(found, "doc_id", "license") == [(0, "GPL-3.0"), (1, "LGPL-2.1"), (2, "CC-BY-SA-3.0")]
 
 
+def test_a_notice_is_found_however_its_siblings_rank(spark):
+    # After these texts, at least six other templates rank above the notice's own.
+    texts = [f"{prose(seed, 12)}\nLicensed under CC BY-NC 4.0." for seed in (609, 706, 1040, 1108)]
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "license", "verdict") == [(number, "CC-BY-NC-4.0", "exact") for number in range(4)]
+
+
+def test_a_mention_of_another_license_does_not_hide_a_notice(spark):
+    texts = [
+        "Unlike the GNU Lesser General Public License, this is released under the MIT License.",
+        "See the GNU General Public License for more details. All rights reserved.",
+    ]
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "license") == [(0, "MIT"), (1, "LicenseRef-All-Rights-Reserved")]
+
+
 def test_all_statements_of_a_long_text_are_located(spark):
     notices = "Ünder 😀 the sun. All rights reserved. Released under the MIT licence, or under CC BY-SA 4.0.\n"
     text = prose("long", 50_000) + " " + notices * 100
