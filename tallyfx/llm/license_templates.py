@@ -4,7 +4,10 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One way of stating a license: its ``terms``, their ``title``, a file ``header``, a ``notice`` or a ``tag``."""
+    """One way of stating a license.
+
+    The form is its whole ``terms``, their opening ``grant``, a ``title``, a file ``header``, a ``notice`` or a ``tag``.
+    """
 
     license: str
     form: str
@@ -12,12 +15,16 @@ class Template(NamedTuple):
 
 
 # The granting clauses of the licenses, as published.
-_BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
 that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
 list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
 notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
 the distribution."""
-_TERMS = {
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization."""
+_BSD_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission."""
+_GRANTS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
     associated documentation files (the "Software"), to deal in the Software without restriction, including without
     limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -26,9 +33,9 @@ _TERMS = {
     the Software.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
     hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
-    "BSD-2-Clause": _BSD_TERMS,
-    "BSD-3-Clause": f"""{_BSD_TERMS} 3. Neither the name of the copyright holder nor the names of its contributors may
-    be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "BSD-2-Clause": _BSD_GRANT,
+    "BSD-3-Clause": f"{_BSD_GRANT} 3. {_BSD_ENDORSEMENT}",
+    "BSD-4-Clause": f"{_BSD_GRANT} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT}",
     "Unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
     modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
     binary, for any purpose, commercial or non-commercial, and by any means.""",
@@ -41,6 +48,47 @@ _TERMS = {
     third-parties to whom the Software is furnished to do so, all subject to the following:""",
 }
 
+# The whole terms of the same licenses, with a place for the granting clauses.
+_BSD_TERMS = """{} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE"""
+_ARISING = "ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+_TERMS = {
+    "MIT": f"""{{}} {_NO_WARRANTY} AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR
+    ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, {_ARISING}""",
+    "ISC": """{} THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+    INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+    SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+    PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
+    WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "BSD-2-Clause": _BSD_TERMS,
+    "BSD-3-Clause": _BSD_TERMS,
+    "BSD-4-Clause": _BSD_TERMS,
+    "Unlicense": f"""{{}} In jurisdictions that recognize copyright laws, the author or authors of this software
+    dedicate any and all copyright interest in the software to the public domain. We make this dedication for the
+    benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to be an
+    overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law.
+    {_NO_WARRANTY} AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+    LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, {_ARISING}""",
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+    be held liable for any damages arising from the use of this software. {} If you use this software in a product, an
+    acknowledgment in the product documentation would be appreciated but is not required. 2. Altered source versions
+    must be plainly marked as such, and must not be misrepresented as being the original software. 3. This notice may
+    not be removed or altered from any source distribution.""",
+    "BSL-1.0": f"""{{}} The copyright notices in the Software and this entire statement, including the above license
+    grant, this restriction and the following disclaimer, must be included in all copies of the Software, in whole or
+    in part, and all derivative works of the Software, unless such copies or derivative works are solely in the form of
+    machine-executable object code generated by a source language processor. {_NO_WARRANTY}, TITLE AND
+    NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY
+    DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT, TORT OR OTHERWISE, {_ARISING}""",
+}
+
 # The titles of the licenses whose terms run to many pages.
 _TITLES = {
     "Apache-2.0": "Apache License, Version 2.0, January 2004",
@@ -83,6 +131,7 @@ _NAMES = (
     ("ISC", "the ISC License"),
     ("BSD-2-Clause", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("BSD-4-Clause", "the BSD 4-Clause License"),
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("Apache-2.0", "the Apache License 2.0"),
     ("MPL-2.0", "the Mozilla Public License 2.0"),
@@ -98,7 +147,8 @@ _NAMES = (
 )
 
 TEMPLATES = (
-    *(Template(name, "terms", wording) for name, wording in _TERMS.items()),
+    *(Template(name, "terms", wording.format(_GRANTS[name])) for name, wording in _TERMS.items()),
+    *(Template(name, "grant", wording) for name, wording in _GRANTS.items()),
     *(Template(name, "title", wording) for name, wording in _TITLES.items()),
     *(Template(name, "header", wording) for name, wording in _HEADERS.items()),
     *(Template(name, "notice", f"under {cited}") for name, cited in _NAMES),

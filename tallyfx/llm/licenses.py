@@ -51,6 +51,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *,
     ``missing_words``, ``added_words`` and a ``verdict``: ``exact``, ``reworded``, or ``altered`` if a version or a
     decisive word differs. A null, empty or unlicensed text gives no row. Repeated rows repeat their findings, a null
     id stays null, and other columns are ignored.
+
+    A verdict speaks of the text from ``start`` to ``end``. In the form ``terms`` that is the whole license. In the form
+    ``grant`` it is only the granting clauses: the rest of the license is absent, or differs beyond the tolerance.
     """
     if uncued := [template for template in templates if not re.search(CUES, template.wording, re.IGNORECASE)]:
         raise ValueError(f"these templates hold no cue word and could never be found: {uncued}")
@@ -101,14 +104,15 @@ class _Match(NamedTuple):
         return self._replace(alignment=Alignment(start + words, end + words, *differences))
 
     @property
-    def strength(self) -> tuple[int, int]:
-        """Longer matches win, unless their extra length is mostly differences."""
-        return self.alignment.end - self.alignment.start - 2 * self.alignment.edits, self.saved_bytes
+    def strength(self) -> tuple[int, int, int]:
+        """Longer matches win, unless their extra length is mostly differences. In a tie, decisive differences lose."""
+        start, end, edits, missing, added = self.alignment
+        return end - start - 2 * edits, -len(DECISIVE_WORDS.intersection(missing + added)), self.saved_bytes
 
     @property
     def verdict(self) -> str:
         _, _, edits, missing, added = self.alignment
-        lacks_version = self.template.form != "terms" and any(word[0].isdigit() for word in missing)
+        lacks_version = self.template.form not in ("terms", "grant") and any(word[0].isdigit() for word in missing)
         if lacks_version or DECISIVE_WORDS.intersection(missing + added):
             return "altered"
         return "reworded" if edits else "exact"
@@ -184,7 +188,7 @@ class _Scanner:
         best = None
         for index, saved, lacking in self._candidates(block):
             wording = self._wordings[index]
-            greatest_strength = len(wording) - 2 * lacking, saved
+            greatest_strength = len(wording) - 2 * lacking, 0, saved
             if best and greatest_strength <= best.strength:
                 continue
             match = _Match(self._templates[index], saved, align(wording, block))

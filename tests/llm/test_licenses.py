@@ -27,8 +27,9 @@ def test_every_template_is_found_and_told_from_its_relatives(spark):
     assert rows_of(found, "doc_id", "license", "form", "verdict") == expected
 
 
-def test_changed_wording_is_reported_word_by_word(spark):
-    terms, header = WORDINGS["MIT", "terms"], WORDINGS["GPL-3.0-or-later", "header"]
+@pytest.mark.parametrize("form", ["grant", "terms"])
+def test_changed_wording_is_reported_word_by_word(spark, form):
+    terms, header = WORDINGS["MIT", form], WORDINGS["GPL-3.0-or-later", "header"]
     texts = [
         terms.upper().replace("\n", "\n * "),
         terms.replace("any person", "any living soul"),
@@ -45,13 +46,41 @@ def test_changed_wording_is_reported_word_by_word(spark):
     ]
 
 
-def test_a_long_inserted_clause_does_not_hide_the_license(spark):
+@pytest.mark.parametrize("form", ["grant", "terms"])
+def test_a_long_inserted_clause_does_not_hide_the_license(spark, form):
     clause = "except arms dealers tobacco growers casinos oil traders whalers spammers"
-    text = WORDINGS["MIT", "terms"].replace("permit persons", f"permit persons ({clause})")
+    text = WORDINGS["MIT", form].replace("permit persons", f"permit persons ({clause})")
     found = scan_licenses(documents(spark, [(1, text)]))
     assert rows_of(found, "license", "verdict", "added_words") == [("MIT", "altered", clause)]
 
 
+def test_wording_after_the_granting_clauses_is_compared(spark):
+    evil = "The Software shall be used for Good, not Evil."
+    texts = [
+        WORDINGS["MIT", "terms"].replace("THE SOFTWARE IS PROVIDED", f"{evil} THE SOFTWARE IS PROVIDED"),
+        WORDINGS["Zlib", "terms"].replace("may\n    not be removed", "may be removed"),
+        WORDINGS["BSD-3-Clause", "terms"].replace(
+            "3. Neither",
+            """3. All advertising materials mentioning features or use of this software must display the following
+            acknowledgement: This product includes software developed by the gardeners. 4. Neither""",
+        ),
+        WORDINGS["MIT", "terms"].partition("THE SOFTWARE IS PROVIDED")[0] + evil,
+    ]
+    found = rows_of(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "license", "form", "verdict")
+    assert found == [
+        (0, "MIT", "terms", "altered"),
+        (1, "Zlib", "terms", "altered"),
+        (2, "BSD-4-Clause", "terms", "reworded"),
+        (3, "MIT", "grant", "exact"),
+    ]
+
+
+def test_an_unknown_version_stays_in_its_family(spark):
+    header = WORDINGS["LGPL-2.1-or-later", "header"].replace("2.1", "2")
+    [found] = scan_licenses(documents(spark, [(1, f"{header} See the GNU General Public License.")])).collect()
+    assert found.license.startswith("LGPL") and (found.verdict, found.added_words) == ("altered", "2")
+
+
 def test_short_names_keep_their_versions(spark):
     texts = ["Released under the GPLv3.", "Released under the LGPLv2.1.", "Text is available under CC-BY-SA-3.0."]
     found = scan_licenses(documents(spark, enumerate(texts)))
