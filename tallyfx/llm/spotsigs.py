@@ -32,6 +32,10 @@ FILLERS = tuple(
 )
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# Prose has a spot every ten words or so. A text with more words than this to each is mostly something else.
+_MAX_WORDS_PER_SPOT = 30
+# Fewer words in a row without a spot are a sentence or a menu, however short the text.
+_MIN_GAP_WORDS = 20
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,7 @@ class SpotSigs:
     threshold: float = 0.8
     anchors: tuple[str, ...] = ANCHORS
     fillers: tuple[str, ...] = FILLERS
+    max_frame_share: float = 1 / 3
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1 or min(self.chain_length, self.spot_distance) < 1:
@@ -51,14 +56,19 @@ class SpotSigs:
     def signatures(self, text: Column) -> Column:
         """The sorted, distinct 64-bit signatures of a non-null text. The set is never empty.
 
-        Where no anchor precedes a content word, as in lists or other languages, every word opens a chain. A text
-        without words has one signature, the hash of all of it.
+        Where the spots are too sparse to describe the text, as in lists, tables or other languages, every word opens
+        a chain as well. That is so if they are few for its length, or if a long run of words without a spot makes up
+        more than ``max_frame_share`` of it. A text without words has one signature, the hash of all of it.
         """
 
         def of_words(words: Column) -> Column:
             everywhere = F.transform(words, lambda word, position: self._chain(word, words, position + 1))
-            otherwise = F.when(F.size(words) > 0, everywhere).otherwise(F.array(F.xxhash64(text)))
-            return _let(self._spots(words), lambda spots: F.when(F.size(spots) > 0, spots).otherwise(otherwise))
+
+            def of_spots(spots: Column) -> Column:
+                chains = spots["chain"]
+                return F.when(self._are_sparse(spots, F.size(words)), F.concat(chains, everywhere)).otherwise(chains)
+
+            return F.when(F.size(words) > 0, _let(self._spots(words), of_spots)).otherwise(F.array(F.xxhash64(text)))
 
         return F.sort_array(F.array_distinct(_let(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), of_words)))
 
@@ -128,6 +138,12 @@ class SpotSigs:
         may_match = self._suffices(F.least("left", "other_left"), size, F.col("other_size"))
         return met.where(is_longer & may_match).select("class_id", "other_class_id").distinct()
 
+    def _are_sparse(self, spots: Column, word_count: Column) -> Column:
+        starts, ends = F.array_prepend(spots["position"], -1), F.array_append(spots["position"], word_count)
+        gap = F.array_max(F.zip_with(starts, ends, lambda start, end: end - start - 1))
+        are_few = F.size(F.array_distinct(spots["chain"])) < word_count / _MAX_WORDS_PER_SPOT
+        return are_few | ((gap >= _MIN_GAP_WORDS) & (gap > word_count * self.max_frame_share))
+
     def _spots(self, words: Column) -> Column:
         common = [*self.anchors, *self.fillers]
         stops = F.array_compact(F.transform(words, lambda word, position: F.when(word.isin(common), position)))
@@ -136,7 +152,8 @@ class SpotSigs:
             def chain_at(position: Column, stops_before: Column) -> Column:
                 word, following = F.get(words, position), position - stops_before
                 is_spot = word.isin(*self.anchors) & (following < F.size(content))
-                return F.when(is_spot, self._chain(word, content, following))
+                chain = self._chain(word, content, following)
+                return F.when(is_spot, F.struct(position.alias("position"), chain.alias("chain")))
 
             return F.array_compact(F.transform(stops, chain_at))
 

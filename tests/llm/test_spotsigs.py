@@ -1,7 +1,7 @@
 """Spot signatures, against the same chains as tuples of words."""
 
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,11 +18,14 @@ def chains_of(text, settings):
         return first, *rest[settings.spot_distance - 1 :: settings.spot_distance][: settings.chain_length]
 
     spots = {
-        chain(word, content)
+        place: chain(word, content)
         for place, word in enumerate(words)
         if word in settings.anchors and (content := [later for later in words[place:][:60] if later not in common])
     }
-    return spots or {chain(word, words[place + 1 :]) for place, word in enumerate(words)} or {text or ""}
+    chains, gap = set(spots.values()), max(end - start - 1 for start, end in pairwise([-1, *spots, len(words)]))
+    if 30 * len(chains) < len(words) or (gap >= 20 and gap > settings.max_frame_share * len(words)):
+        chains |= {chain(word, words[place + 1 :]) for place, word in enumerate(words)}
+    return chains or {text or ""}
 
 
 def jaccard(first, second):
@@ -52,6 +55,33 @@ def test_page_frames_do_not_change_the_fingerprint(spark):
     assert SpotSigs().fingerprint(docs).select("fingerprint").distinct().count() == 1
 
 
+def listing(name, count):
+    return " ".join(f"{name}{number}" for number in range(count))
+
+
+def likenesses(spark, pairs, settings):
+    sets = (settings.signatures(F.col(name)) for name in "ab")
+    return [value for (value,) in spark.createDataFrame(pairs, ["a", "b"]).select(likeness(*sets)).collect()]
+
+
+def test_a_shared_line_does_not_make_different_lists_alike(spark):
+    line, names = "Released under the GNU General Public License.", ("bolt", "seed")
+    once = [f"{listing(name, 100)} {line}" for name in names]
+    on_every_page = [" ".join(f"{listing(f'{name}{page}x', 15)} {line}" for page in range(9)) for name in names]
+    assert max(likenesses(spark, [once, on_every_page], SpotSigs())) < 0.1
+
+
+def test_a_list_stays_like_a_copy_that_ends_in_prose(spark):
+    pairs = [(listing("bolt", 2 * half), f"{listing('bolt', half)} {prose(half, half)}") for half in (25, 400)]
+    assert all(0.25 < value < 0.4 for value in likenesses(spark, pairs, SpotSigs()))
+
+
+def test_long_menus_are_ignored_up_to_the_frame_share(spark):
+    pairs = [(BASE, f"{listing('menu', count)} {BASE}") for count in (60, 200)]
+    assert [value == 1 for value in likenesses(spark, pairs, SpotSigs())] == [True, False]
+    assert likenesses(spark, pairs, SpotSigs(max_frame_share=1)) == [1, 1]
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.45])
 def test_the_pruned_index_loses_no_match(spark, threshold):
     settings = SpotSigs(threshold=threshold)
