@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfx.operators.conversion import sides
 from tallyfx.operators.payees import with_channels, with_payees
-from tallyfx.operators.skew import Salting, salted_join
+from tallyfx.operators.skew import lookup_join, salted_join, split_hot
 from tallyfx.operators.validation import check
 from tallyfx.sinks.folders import materialize
 
@@ -26,8 +26,10 @@ _DEGREES_OF_FREEDOM = 20
 _LEAST_SHARE = 0.02
 # Codes are upper-cased, so none can equal this.
 _NO_CODE = "missing"
-_CELL = ["side", "channel", "currency", "time_slot"]
-_SUMS = ("legs", "sized", "size_sum", "size_squares")
+_LIKE = ["side", "channel"]
+_CELL = [*_LIKE, "currency", "time_slot"]
+# Few enough to sort in memory: a larger ledger gets more tasks, not tasks that spill.
+_LEGS_PER_TASK = 500_000
 
 
 def score(postings: DataFrame) -> DataFrame:
@@ -37,10 +39,11 @@ def score(postings: DataFrame) -> DataFrame:
     without an SGD value, and no currency surprise without a code. One that uses both sides is judged by its withdrawal.
     """
     events = materialize(_events(postings))
-    payees = materialize(events.groupBy("account", "payee").agg(F.count("*").alias("with_payee")))
-    one_offs = payees.groupBy("account").agg(F.count_if(F.col("with_payee") == 1).alias("one_off_payees"))
-    judged = salted_join(events, _habits(events).join(one_offs, "account"), ["account", *_CELL], ["txn_id"])
-    judged = Salting(events, ["account", "payee"]).join(judged, payees, ["txn_id"])
+    busy, ordinary = split_hot(events, ["account_id"])
+    judged = _with_habits_in_place(ordinary, events.count() // _LEGS_PER_TASK + 1)
+    if busy is not None:
+        judged = judged.unionByName(_with_habits_by_join(busy))
+    judged = lookup_join(judged, materialize(_bank_habits(events)), _CELL, ["txn_id"])
 
     # The share of payees met only once estimates the chance of a new one (Good-Turing).
     new_payee = F.ln((F.col("account_legs") + 1) / (F.col("one_off_payees") + 1))
@@ -66,8 +69,9 @@ def score(postings: DataFrame) -> DataFrame:
 def _events(postings: DataFrame) -> DataFrame:
     is_deposit = (F.col("withdrawal_amt") == 0) & (F.col("deposit_amt") != 0)
     weekend = (F.weekday(F.coalesce("txn_date", F.col("received_at").cast("date"))) >= 5).cast("int")
-    return (
-        sides(with_channels(with_payees(check(postings).drop("chq_no", "value_date", "balance_amt"))))
+    # Narrowed first, since resolving the payees may have to shuffle the rows.
+    legs = (
+        sides(with_channels(check(postings)))
         .where((F.col("side") == "deposit") == is_deposit)
         .select(
             "txn_id",
@@ -75,56 +79,77 @@ def _events(postings: DataFrame) -> DataFrame:
             "txn_date",
             "status",
             "side",
-            # Hashing gives postings without an account or a payee a key that joins like any other.
-            F.xxhash64("account_id").alias("account"),
-            F.xxhash64("payee_kind", "payee").alias("payee"),
+            "details",
             "channel",
             F.when(F.col("amount") != 0, F.nvl(F.trim("currency"), F.lit(_NO_CODE))).otherwise("").alias("currency"),
             (4 * weekend + F.floor(F.hour("received_at") / 6)).alias("time_slot"),
             F.ln(F.abs("amount_sgd")).alias("size"),
         )
     )
+    # Hashing gives postings without a payee a key that joins like any other.
+    return with_payees(legs).withColumn("payee", F.xxhash64("payee_kind", "payee")).drop("details", "payee_kind")
 
 
-def _habits(events: DataFrame) -> DataFrame:
-    """Per account and cell, the account's and the bank's figures that a leg in that cell is judged by.
+def _with_habits_in_place(events: DataFrame, tasks: int) -> DataFrame:
+    """Add its account's figures to each leg, in a single shuffle that brings an account's legs into one task."""
+    by_account = events.repartition(max(tasks, events.sparkSession.sparkContext.defaultParallelism), "account_id")
+    counted = by_account.withColumn("with_payee", _summed(F.lit(1), "account_id", "payee")).drop("payee")
+    one_offs = _summed((F.col("with_payee") == 1).cast("int"), "account_id")
+    return _account_habits(counted, **_terms()).withColumn("one_off_payees", one_offs)
 
-    The windows run over cells, of which an account has at most channels x currencies x time slots x 2.
-    """
-    size = F.col("size")
-    cells = materialize(
-        events.groupBy("account", *_CELL).agg(
-            F.count("*").alias("legs"),
-            F.count(size).alias("sized"),
-            F.sum(size).alias("size_sum"),
-            F.sum(size * size).alias("size_squares"),
-        )
-    )
 
-    def summed(figure: str, *keys: str) -> Column:
-        return F.sum(figure).over(Window.partitionBy(*keys))
+def _with_habits_by_join(events: DataFrame) -> DataFrame:
+    """The same for accounts too busy for one task: the figures are learned from sums and joined to the legs."""
+    # Hashing gives postings without an account a key that joins like any other.
+    account = F.xxhash64("account_id")
+    keyed = events.withColumn("account", account)
+    payees = materialize(keyed.groupBy("account", "payee").agg(F.count("*").alias("with_payee")))
+    one_offs = payees.groupBy("account").agg(F.count_if(F.col("with_payee") == 1).alias("one_off_payees"))
+    cells = _account_habits(_sums(events, "account_id", *_CELL), **{name: F.col(name) for name in _terms()})
+    habits = materialize(cells.withColumn("account", account).drop("account_id", "legs").join(one_offs, "account"))
+    # The many columns of the habits come last, so that they aren't shuffled with the legs.
+    counted = salted_join(keyed, payees, ["account", "payee"], ["txn_id"])
+    return lookup_join(counted, habits, ["account", *_CELL], ["txn_id"]).drop("account", "payee")
 
-    all_legs, like = cells.agg(F.sum("legs")).scalar(), ("side", "channel")
-    bank_mean = F.try_divide(summed("size_sum", *like), summed("sized", *like))
-    bank = cells.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in _SUMS))
-    bank = bank.select(
-        *_CELL,
-        (summed("legs", "currency") / all_legs).alias("currency_share"),
-        (summed("legs", "time_slot") / all_legs).alias("time_slot_share"),
-        bank_mean.alias("bank_mean"),
-        (F.try_divide(summed("size_squares", *like), summed("sized", *like)) - bank_mean**2).alias("bank_variance"),
+
+def _account_habits(rows: DataFrame, legs: Column, **sizes: Column) -> DataFrame:
+    """Add the account's figures of currency, timing and amount to rows that each stand for one leg or several."""
+    account = Window.partitionBy("account_id")
+    most_usual = {f"with_usual_{name}": F.max(f"with_{name}").over(account) for name in ("currency", "time_slot")}
+    return (
+        rows.withColumn("with_currency", _summed(legs, "account_id", "currency"))
+        .withColumn("with_time_slot", _summed(legs, "account_id", "time_slot"))
+        .withColumns({name: _summed(term, "account_id", *_LIKE) for name, term in sizes.items()})
+        .withColumns({"account_legs": _summed(legs, "account_id"), **most_usual})
     )
-    own = cells.repartition("account").select(
-        "account",
+
+
+def _bank_habits(events: DataFrame) -> DataFrame:
+    """Per cell, the bank's figures that a leg in that cell is judged by."""
+    cells = materialize(_sums(events, *_CELL))
+    all_legs, sized = cells.agg(F.sum("legs")).scalar(), _summed("sized", *_LIKE)
+    mean = F.try_divide(_summed("size_sum", *_LIKE), sized)
+    return cells.select(
         *_CELL,
-        summed("legs", "account").alias("account_legs"),
-        summed("legs", "account", "currency").alias("with_currency"),
-        summed("legs", "account", "time_slot").alias("with_time_slot"),
-        *(summed(name, "account", *like).alias(name) for name in _SUMS[1:]),
+        (_summed("legs", "currency") / all_legs).alias("currency_share"),
+        (_summed("legs", "time_slot") / all_legs).alias("time_slot_share"),
+        mean.alias("bank_mean"),
+        (F.try_divide(_summed("size_squares", *_LIKE), sized) - mean**2).alias("bank_variance"),
     )
-    account = Window.partitionBy("account")
-    most_usual = {f"with_usual_{name}": F.max(f"with_{name}").over(account) for name in ("currency", "time_slot")}
-    return own.withColumns(most_usual).join(materialize(bank), _CELL)
+
+
+def _terms() -> dict[str, Column]:
+    """What one leg adds to each of the sums that habits are made of."""
+    size = F.col("size")
+    return {"legs": F.lit(1), "sized": size.isNotNull().cast("int"), "size_sum": size, "size_squares": size * size}
+
+
+def _sums(events: DataFrame, *keys: str) -> DataFrame:
+    return events.groupBy(*keys).agg(*(F.sum(term).alias(name) for name, term in _terms().items()))
+
+
+def _summed(figure: Column | str, *keys: str) -> Column:
+    return F.sum(figure).over(Window.partitionBy(*keys))
 
 
 def _amount_surprise() -> Column:

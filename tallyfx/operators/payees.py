@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfx.functions.money import total
 from tallyfx.functions.text import after_channel, channel_of, description_of, words_of
-from tallyfx.operators.skew import salted_join
+from tallyfx.operators.skew import lookup_join, salted_join
 from tallyfx.sinks.folders import Scratch, materialize
 
 SHOP, BANK, PARTY = "shop", "bank", "party"
@@ -55,9 +55,11 @@ def with_payees(ledger: DataFrame, typo_share: float = 0.02) -> DataFrame:
     Notes are dropped. A name gives way to one that differs by a letter if it has at most ``typo_share`` of that one's
     rows. Cut shop names are completed. Counts are only ever compared with each other, so more of the same data resolves
     the same way.
+
+    The ledger is read twice instead of copied, and no posting moves while the spellings are few enough to broadcast.
     """
     spelling = F.when(F.col("kind") == BANK, BANK).otherwise(F.regexp_replace("remainder", _AFTER_NAME, ""))
-    spelled = materialize(with_channels(ledger).select(*ledger.columns, "kind", spelling.alias("spelling")))
+    spelled = with_channels(ledger).select(*ledger.columns, "kind", spelling.alias("spelling"))
     improvements = (_without_notes, lambda counts: _respelled(counts, typo_share), _completed)
     with Scratch(ledger.sparkSession) as scratch:
         names = scratch.save(
@@ -70,8 +72,8 @@ def with_payees(ledger: DataFrame, typo_share: float = 0.02) -> DataFrame:
             keyed = names.withColumn("name_key", _key("name"))
             renamed = salted_join(keyed, better_names(counts), ["name_key"], ["spelling"], "left")
             names = scratch.save(renamed.withColumn("name", F.coalesce("better", "name")).select(*names.columns))
-        payees = materialize(names.select("kind", "spelling", F.upper("name").alias("payee")))
-    resolved = salted_join(spelled, payees, ["kind", "spelling"], ["txn_id"], "left")
+        payees = materialize(names.select(_key("spelling").alias("_spelling"), F.upper("name").alias("payee")))
+    resolved = lookup_join(spelled.withColumn("_spelling", _key("spelling")), payees, ["_spelling"], ["txn_id"], "left")
     return resolved.select(*ledger.columns, F.col("kind").alias("payee_kind"), "payee")
 
 

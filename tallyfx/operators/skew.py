@@ -210,6 +210,15 @@ def lookup_join(
     return salted_join(facts, lookup, keys, spread_by, how)
 
 
+def split_hot(frame: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame]:
+    """The rows of the hot keys, None if no key is hot, and all other rows. The rows of a key stay on one side."""
+    hot = _hot_keys(frame, keys)
+    if hot is None:
+        return None, frame
+    marked, is_hot = hot.attach(frame, keys), F.col("_parts").isNotNull()
+    return marked.where(is_hot).drop("_parts"), marked.where(~is_hot).drop("_parts")
+
+
 def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, without bringing them into one task.
 

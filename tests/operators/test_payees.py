@@ -5,7 +5,8 @@ import pytest
 from tallyfx.operators.payees import spending_by_payee, with_payees
 from tallyfx.queries.learning import payee_spending
 from tallyfx.queries.reports import monthly_withdrawals_sgd
-from tests.support.comparison import rows_of
+from tests.support.comparison import files_under, plan_of, rows_in, rows_of
+from tests.support.conditions import configured
 from tests.support.rows import frame, ledger, posting
 
 BAKERY, BOOKS = "WOBBLETON BAKERY", "WOBBLETON BOOKS"
@@ -35,6 +36,16 @@ def test_variants_resolve_to_one_payee_and_different_payees_stay_apart():
     assert dict(resolved) == expected
 
 
+def test_postings_with_few_spellings_are_neither_copied_nor_shuffled(spark):
+    rows = ledger(*(posting(details=f"CARD {name}") for name in (BAKERY, BOOKS) * 50))
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = files_under(shared)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(with_payees(rows))
+    assert rows_in(files_under(shared) - before) == 2
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_spending_is_totalled_by_payee():
     rows = [("shop", BOOKS, 1, 2.0), ("shop", BOOKS, 1, None), ("shop", BOOKS, 2, 3.0), ("party", None, 1, 9.0)]
     withdrawals = frame("payee_kind STRING, payee STRING, account_id BIGINT, withdrawal_sgd DOUBLE", rows)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyfx.operators.skew import BROADCAST_BYTES_SETTING, Blocks, Salting, broadcast_if_small, number_rows
+from tallyfx.operators.skew import BROADCAST_BYTES_SETTING, Blocks, Salting, broadcast_if_small, number_rows, split_hot
 from tests.support.comparison import assert_same_rows, plan_of, rows_of, values_of
 from tests.support.conditions import configured
 from tests.support.rows import frame, steady_sheets
@@ -91,6 +91,13 @@ def test_a_salted_join_equals_a_plain_one(events, how):
     assert_same_rows(Salting(events, ["key"]).join(events, lookup, ["id"], how), events.join(lookup, "key", how))
 
 
+def test_hot_keys_are_split_off_whole(events):
+    hot, others = split_hot(events, ["key"])
+    assert_same_rows(hot, events.where("key = 'hot' OR key IS NULL"))
+    assert_same_rows(others, events.where("key != 'hot'"))
+    assert split_hot(events, ["id"])[0] is None
+
+
 def test_rows_are_numbered_across_partitions(spark, events):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(events, [F.desc("id")], "place")

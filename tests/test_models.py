@@ -13,8 +13,9 @@ from tallyfx.models import anomalies, categories, currency_guess, demand
 from tallyfx.queries import learning
 from tallyfx.queries.shared import sgd_postings
 from tallyfx.sources.inputs import Inputs
-from tests.support.comparison import assert_same_rows, rows_of, run_sql
-from tests.support.rows import at, frame, in_sgd, ledger, posting, withdrawal
+from tests.support.comparison import assert_same_rows, files_under, plan_of, rows_in, rows_of, run_sql
+from tests.support.conditions import AS_IF_LARGE, configured
+from tests.support.rows import at, deposit, frame, in_sgd, ledger, posting, withdrawal
 
 
 @pytest.fixture(scope="module")
@@ -146,6 +147,40 @@ def test_each_kind_of_departure_outscores_every_habitual_posting_and_is_named():
     assert list(zip(highest.txn_id, highest.main_reason)) == list(enumerate(departures, 1))
 
 
+@pytest.fixture
+def varied_postings():
+    """3,000 made-up postings: a third in one account, a third in none and the rest in 200 others."""
+    chance = random.Random(0)
+
+    def varied():
+        return chance.choice([withdrawal, deposit])(
+            chance.choice([0.0, 5.0, chance.uniform(1, 900)]),
+            chance.choice(["SGD", "USD", "XXX"]),
+            account_id=chance.choice([1, None, chance.randrange(2, 202)]),
+            details=chance.choice([None, "CARD GROCER", "CARD GROCER", "CARD " + "".join(chance.sample("ABCDEF", 6))]),
+            received_at=at(1, chance.randrange(24)),
+        )
+
+    return in_sgd(*(varied() for _ in range(3000)))
+
+
+def test_anomaly_scoring_stores_and_shuffles_the_postings_once(spark, varied_postings):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = files_under(shared)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(anomalies.score(varied_postings))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert rows_in(files_under(shared) - before) < 1.25 * varied_postings.count()
+
+
+def test_busy_accounts_get_the_same_anomaly_scores_when_spread_over_tasks(spark, varied_postings):
+    expected = anomalies.score(varied_postings).toArrow()
+    with configured(spark, AS_IF_LARGE):
+        spread = anomalies.score(varied_postings)
+        assert "_salt" in plan_of(spread)
+        assert_same_rows(spread, expected)
+
+
 def test_every_ledger_row_has_an_anomaly_score_whatever_its_status(spark, data_dir):
     scores = learning.learn_anomaly_scores(spark, data_dir).toPandas()
     assert len(scores) == Inputs(spark, data_dir).ledger().count() and numpy.isfinite(scores.anomaly_score).all()
